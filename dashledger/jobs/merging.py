@@ -1,7 +1,6 @@
 """What all jobs that change the inventory have in common."""
 
 import hashlib
-import logging
 from collections.abc import Callable
 from contextlib import nullcontext
 from datetime import datetime
@@ -15,8 +14,6 @@ from dashledger.sources.inventory import CHANGES, InventoryTable
 from dashledger.sources.scratch import cached
 from dashledger.sources.tables import Draft
 
-log = logging.getLogger(__name__)
-
 # Takes the stored rows and the incoming ones, and returns the trail.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -36,4 +33,3 @@ def store_merge(table: InventoryTable, draft: Draft, merge: Merge, rows: DataFra
         if table.change_feed:
             draft.attach(CHANGES, change_feed(trail))
     draft.report.update(counts.get)
-    log.info("%s: %s", draft.version.label, ", ".join(f"{name}={value}" for name, value in draft.report.items()))

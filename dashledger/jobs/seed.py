@@ -1,7 +1,7 @@
 """Filling the inventory from what the workspaces list.
 
-Besides the merged rows, a seed's version holds the ``pages`` it read, the workspaces that gave
-``failures``, and a ``quarantine`` of items without an id.
+Besides the merged rows, a seed's version holds its ``scan``, the ``results`` of all workspaces with the error
+of each that failed, and a ``quarantine`` of items without an id.
 """
 
 import time
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dashledger.jobs.merging import run_label, store_merge
-from dashledger.operators.paging import scanned_pages
+from dashledger.operators.paging import scan_listing, scanned_pages
 from dashledger.operators.seed import endpoint_results, listed_items, merge_seed, seed_rows
 from dashledger.operators.workspaces import resolve_workspace, workspace_endpoints
 from dashledger.sources.inventory import InventoryTable
@@ -21,8 +21,8 @@ from dashledger.sources.scratch import cached
 from dashledger.sources.tables import QUARANTINE, Draft, SnapshotTable, Version
 from dashledger.vocabulary import KEY
 
-PAGES = "pages"
-FAILURES = "failures"
+SCAN = "scan"
+RESULTS = "results"
 
 
 class ListingFailed(RuntimeError):
@@ -59,10 +59,7 @@ def seed_inventory(table: InventoryTable, directory: DataFrame, responses: DataF
     """
 
     def write(draft: Draft) -> None:
-        endpoints = workspace_endpoints(directory)
-        pages = draft.attach(PAGES, scanned_pages(responses))
-        draft.set_aside(FAILURES, endpoint_results(endpoints, pages).where(F.col("error").isNotNull()))
-        _merge_pages(table, draft, endpoints, pages, run_time)
+        _seed(table, draft, workspace_endpoints(directory), responses, run_time, must_complete=False)
 
     table.create()
     return table.publish_once(run_label("seed", run_time), write)
@@ -76,18 +73,26 @@ def seed_workspace(
     def write(draft: Draft) -> None:
         hosts = table.spark.range(1).select(F.lit(host).alias("host"))
         endpoint = resolve_workspace(hosts, directory.where(F.col("workspace_url").startswith(host)))
-        pages = draft.attach(PAGES, scanned_pages(responses.where(F.col("host") == host)))
-        if error := endpoint_results(hosts, pages).first().error:
-            raise ListingFailed(f"listing {host} ended with {error}")
-        _merge_pages(table, draft, endpoint, pages, run_time)
+        _seed(table, draft, endpoint, responses.where(F.col("host") == host), run_time, must_complete=True)
 
     table.create()
     return table.publish_once(run_label("seed", run_time, host), write)
 
 
-def _merge_pages(
-    table: InventoryTable, draft: Draft, endpoints: DataFrame, pages: DataFrame, run_time: datetime
+def _seed(
+    table: InventoryTable,
+    draft: Draft,
+    endpoints: DataFrame,
+    responses: DataFrame,
+    run_time: datetime,
+    must_complete: bool,
 ) -> None:
-    with cached(listed_items(endpoints, pages)) as items:
+    scan = draft.attach(SCAN, scan_listing(responses))
+    totals = F.count("*").alias("workspaces"), F.count("error").alias("failures")
+    results = draft.attach(RESULTS, endpoint_results(endpoints, scan), *totals)
+    if must_complete and draft.report["failures"]:
+        failed = results.first()
+        raise ListingFailed(f"listing {failed.host} ended with {failed.error}")
+    with cached(listed_items(results, scan, responses)) as items:
         draft.set_aside(QUARANTINE, items.where(F.col(KEY).isNull()))
         store_merge(table, draft, merge_seed, seed_rows(items, run_time))

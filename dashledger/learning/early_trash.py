@@ -31,7 +31,8 @@ def labelled_creations(audit: DataFrame) -> DataFrame:
     trashes lies within it. However often a dashboard is trashed, it thus brings one row per day to the join.
     """
     events = tracked_events(audit)
-    create = F.struct(F.col("event_time").alias("create_time"), "display_name", "user_email", "user_agent", "workspace_id")
+    details = "display_name", "user_email", "user_agent", "workspace_id"
+    create = F.struct(F.col("event_time").alias("create_time"), *details)
     creations = events.where(action_is(CREATE)).groupBy(KEY).agg(F.min(create).alias("create"))
     trash_days = events.where(action_is(TRASH)).groupBy(KEY, "event_date").agg(
         F.array(F.min("event_time"), F.max("event_time")).alias("ends")

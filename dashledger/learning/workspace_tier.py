@@ -6,7 +6,7 @@ workspace's events, never its name, address or number.
 """
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dashledger.learning import classifier
@@ -24,16 +24,15 @@ _HOLD_OUT = 5
 _PENALTY = 0.05
 
 
-def activity_profiles(audit: DataFrame) -> DataFrame:
-    """Per workspace number a ``profile``: the share of its distinct events with each trait.
+def trait_counts(audit: DataFrame) -> DataFrame:
+    """Per workspace number: its distinct ``events``, and the ``counts`` of those with each trait, by slot.
 
-    The traits are the action, the client program and whether it was a weekend. Square roots of the shares
-    keep rare traits from drowning.
+    The traits are the action, the client program and whether it was a weekend.
     """
     traits = {"action": F.col("action_name"), "client": F.col("user_agent"), "weekend": F.weekday("event_date") >= 5}
     slots = (F.pmod(F.hash(F.lit(name), trait), F.lit(_SLOTS)).alias(name) for name, trait in traits.items())
     events = flatten_audit(audit).where(F.col("workspace_id").isNotNull()).select("event_id", "workspace_id", *slots)
-    counts = (
+    return (
         events.distinct()
         .select("workspace_id", F.explode(F.array(*traits)).alias("slot"))
         .groupBy("workspace_id", "slot")
@@ -44,11 +43,15 @@ def activity_profiles(audit: DataFrame) -> DataFrame:
             (F.sum("count") / len(traits)).alias("events"),
         )
     )
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(_SLOTS - 1)),
-        lambda slot: F.sqrt(F.coalesce(F.col("counts")[slot], F.lit(0)) / F.col("events")),
-    )
-    return counts.select("workspace_id", profile.alias("profile"))
+
+
+def _profile() -> Column:
+    """The square root of each trait's share of the events, which keeps rare traits from drowning."""
+
+    def root_of_share(slot: Column) -> Column:
+        return F.sqrt(F.coalesce(F.col("counts")[slot], F.lit(0)) / F.col("events"))
+
+    return array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(_SLOTS - 1)), root_of_share))
 
 
 def suggest_tiers(audit: DataFrame, directory: DataFrame) -> DataFrame:
@@ -62,9 +65,10 @@ def suggest_tiers(audit: DataFrame, directory: DataFrame) -> DataFrame:
     workspaces = classify_workspaces(directory).select(
         "workspace_id", named.alias("named_environment"), split.alias("split_name")
     )
-    profiled = materialize(workspaces.join(activity_profiles(audit), "workspace_id"), "profiles")
+    profiled = materialize(workspaces.join(trait_counts(audit), "workspace_id"), "profiles")
     scored = classifier.class_probabilities(
-        profiled, array_to_vector(F.col("profile")), F.col("named_environment"), list(NAMED_TIERS), _PENALTY
+        profiled, _profile(), F.col("named_environment"), list(NAMED_TIERS), _PENALTY
     )
-    best = F.array_max(F.arrays_zip(F.map_values("probabilities").alias("p"), F.map_keys("probabilities").alias("tier")))
-    return scored.select(*workspaces.columns, best.tier.alias("predicted_environment"), best.p.alias("confidence"))
+    confidence = F.array_max(F.map_values("probabilities"))
+    likeliest = F.map_keys(F.map_filter("probabilities", lambda _, chance: chance == confidence))[0]
+    return scored.select(*workspaces.columns, likeliest.alias("predicted_environment"), confidence.alias("confidence"))

@@ -129,7 +129,8 @@ def _quoted_rows(inventory: DataFrame, rows_per_message: int) -> DataFrame:
 def _result_table() -> Column:
     quoted = F.array_size("lines")
     total = F.format_string("\nThese are the newest %s of %s dashboards.", quoted, "row_count")
-    table = F.concat_ws("\n", F.lit(markdown_header(ALERT_COLUMNS)), "lines", F.when(quoted < F.col("row_count"), total))
+    header = F.lit(markdown_header(ALERT_COLUMNS))
+    table = F.concat_ws("\n", header, "lines", F.when(quoted < F.col("row_count"), total))
     return F.when(F.col("status") == TRIGGERED, table).otherwise("No new dashboards.")
 
 

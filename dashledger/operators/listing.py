@@ -9,15 +9,13 @@ from dashledger.vocabulary import ACTIVE, KEY
 
 HTTP_OK = 200
 
-# The inventory columns that a listed item supplies.
-ITEM_COLUMNS = (KEY, "creator_user_name", "create_time", "update_time", "parent_path", "lifecycle_status")
-
-# A variant takes a value of any type, and tells a JSON null from an absent key.
+# A variant tells a string from a number, and a JSON null from an absent key. Times need neither: nothing but
+# a string can have their shape.
 _RAW_ITEMS = (
-    "ARRAY<STRUCT<dashboard_id: VARIANT, creator: VARIANT, create_time: VARIANT, update_time: VARIANT, "
+    "ARRAY<STRUCT<dashboard_id: VARIANT, creator: VARIANT, create_time: STRING, update_time: STRING, "
     "parent_path: VARIANT, lifecycle_status: VARIANT>>"
 )
-_RAW_PAGE = f"STRUCT<dashboards: {_RAW_ITEMS}, next_page_token: VARIANT>"
+_PAGE_OUTLINE = "STRUCT<dashboards: ARRAY<STRUCT<>>, next_page_token: VARIANT>"
 
 
 def page_summary(body: Column) -> Column:
@@ -30,12 +28,13 @@ def page_summary(body: Column) -> Column:
         fields = F.struct(item_count.alias("item_count"), F.when(token != "", token).alias("next_token"))
         return F.when(page.isNotNull() & only_objects, fields)
 
-    return F.get(F.transform(F.array(parse_strictly(body, _RAW_PAGE)), summary), 0)
+    return F.get(F.transform(F.array(parse_strictly(body, _PAGE_OUTLINE)), summary), 0)
 
 
 def _raw_items(body: Column) -> Column:
     """The page's items. The second, slower reading rescues the objects of an array that holds other values too."""
-    return F.coalesce(parse_strictly(body, _RAW_PAGE).dashboards, parse_loosely(body, ".dashboards", _RAW_ITEMS))
+    page = parse_strictly(body, f"STRUCT<dashboards: {_RAW_ITEMS}>")
+    return F.coalesce(page.dashboards, parse_loosely(body, ".dashboards", _RAW_ITEMS))
 
 
 def explode_listing(pages: DataFrame) -> DataFrame:
@@ -58,11 +57,11 @@ def normalize_listing(items: DataFrame) -> DataFrame:
         *items.drop("item").columns,
         text_of(item.dashboard_id).alias(KEY),
         text_of(creator).alias("creator_user_name"),
-        text_of(item.create_time).alias("create_time"),
-        text_of(item.update_time).alias("update_time"),
+        parse_timestamp(item.create_time).alias("create_time"),
+        parse_timestamp(item.update_time).alias("update_time"),
         text_of(item.parent_path).alias("parent_path"),
         status.alias("lifecycle_status"),
-    ).withColumns({name: parse_timestamp(F.col(name)) for name in ("create_time", "update_time")})
+    )
 
 
 def response_items(responses: DataFrame) -> DataFrame:

@@ -38,12 +38,12 @@ def overwrite_unless(condition: Column) -> Rule:
 
 def stored(name: str) -> Column:
     """A column of the stored side, for use in conditions."""
-    return F.col(f"stored.{name}")
+    return F.expr(f"stored.{name}")
 
 
 def incoming(name: str) -> Column:
     """A column of the incoming side, for use in conditions."""
-    return F.col(f"incoming.{name}")
+    return F.expr(f"incoming.{name}")
 
 
 def upsert(table: DataFrame, rows: DataFrame, rules: Mapping[str, Rule], admit: Column | None = None) -> DataFrame:

@@ -35,19 +35,18 @@ def sum_before(value: Column | str, keys: Sequence[str], order: str) -> Column:
 
 
 def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort rows across tasks and number the ``slice`` that each falls in.
+    """Cut rows into ranges of even size and add the number of the ``slice`` that each falls in.
 
     The boundaries come from a sample and differ between executions, so whatever reads the slice numbers
     more than once must be materialized first.
     """
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(SLICE, F.spark_partition_id())
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """``row_number`` for groups of any size, as a 64-bit column. ``order`` should leave no ties."""
-    placed = materialize(
-        in_slices(rows, [*keys, *order]).withColumn("position", F.monotonically_increasing_id()), "sorted"
-    )
+    ordered = in_slices(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
+    placed = materialize(ordered.withColumn("position", F.monotonically_increasing_id()), "sorted")
     pieces = placed.groupBy(*keys, SLICE).agg(F.min("position").alias("start"), F.count("*").alias("size"))
     shifts = pieces.select(*keys, SLICE, (sum_before("size", keys, SLICE) + 1 - F.col("start")).alias("shift"))
     numbered = join_null_safe(placed, shifts, [*keys, SLICE])

@@ -150,15 +150,6 @@ def scan_listing(responses: DataFrame, short_host_responses: int = SHORT_HOST_RE
 def scanned_pages(responses: DataFrame) -> DataFrame:
     """The scan together with the body of each answer."""
     scan = scan_listing(responses)
-    return scan.join(responses.select("host", "response_id", "body"), ["host", "response_id"], "left").select(
-        *scan.columns, "body"
-    )
-
-
-def host_results(scan: DataFrame) -> DataFrame:
-    """Per host: the ``pages`` requested, their ``item_count`` and the ``outcome`` that ended the scan."""
-    return scan.groupBy("host").agg(
-        F.count("*").alias("pages"),
-        F.sum("item_count").alias("item_count"),
-        F.max_by("outcome", "page_no").alias("outcome"),
-    )
+    # The host is part of the key so that requests without an answer do not all land in one task.
+    pages = scan.join(responses.select("host", "response_id", "body"), ["host", "response_id"], "left")
+    return pages.select(*scan.columns, "body")

@@ -46,7 +46,7 @@ def _csv_fields(line: Column) -> Column:
     def unquoted(field: Column) -> Column:
         return F.when(field.startswith('"'), F.regexp_replace(field, '^"|"("?)', "$1")).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),")), unquoted)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"\G,({_CSV_FIELD})")), unquoted)
 
 
 def _csv_records(files: DataFrame) -> DataFrame:

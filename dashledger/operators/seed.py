@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dashledger.functions.times import floor_div, instant
 from dashledger.operators.listing import explode_listing, normalize_listing
 from dashledger.operators.merge import conform_inventory, merge_counts, overwrite, upsert
-from dashledger.operators.paging import LAST, NO_RESPONSE, host_results
+from dashledger.operators.paging import LAST, NO_RESPONSE
 from dashledger.schedule import as_utc
 from dashledger.schemas import WORKSPACE_COLUMNS
 from dashledger.vocabulary import API_SEED, KEY
@@ -20,20 +20,37 @@ LISTED_COLUMNS = ("update_time", "parent_path", "lifecycle_status")
 _PAGES_PER_BLOCK = 64
 
 
-def listed_items(endpoints: DataFrame, pages: DataFrame) -> DataFrame:
-    """The items of every complete scan, with their workspace. A failed scan gives none, not even early pages.
+def endpoint_results(endpoints: DataFrame, scan: DataFrame) -> DataFrame:
+    """Each endpoint with the ``pages`` and ``item_count`` it delivered, or with its ``error``."""
+    hosts = scan.groupBy("host").agg(
+        F.count("*").alias("pages"),
+        F.sum("item_count").alias("item_count"),
+        F.max_by("outcome", "page_no").alias("outcome"),
+    )
+    complete = F.col("outcome").eqNullSafe(LAST)
+    return endpoints.join(hosts, "host", "left").select(
+        *endpoints.columns,
+        *(F.when(complete, F.col(name)).otherwise(0).alias(name) for name in ("pages", "item_count")),
+        F.when(~complete, F.coalesce("outcome", F.lit(NO_RESPONSE))).alias("error"),
+    )
+
+
+def listed_items(results: DataFrame, scan: DataFrame, responses: DataFrame) -> DataFrame:
+    """The items of every endpoint whose result has no error, with their workspace.
 
     Where endpoints share a host, its items appear once, under the greatest name, and ``endpoints`` says for
-    how many they stand. Pages are joined in blocks, so that a huge host is parsed by many tasks.
+    how many they stand. Pages meet their host in blocks and their bodies by response, so that no task gets
+    the whole of a huge host.
     """
-    by_host = endpoints.groupBy("host").agg(
+    hosts = results.where(F.col("error").isNull()).groupBy("host", "pages").agg(
         F.max(F.struct(*WORKSPACE_COLUMNS)).alias("workspace"), F.count("*").alias("endpoints")
     )
-    complete = by_host.join(host_results(pages).where(F.col("outcome") == LAST), "host")
     each_block = F.explode(F.sequence(F.lit(0), floor_div(F.col("pages"), _PAGES_PER_BLOCK)))
-    blocks = complete.select("host", each_block.alias("block"), "workspace.*", "endpoints")
-    bodies = pages.select("host", floor_div(F.col("page_no"), _PAGES_PER_BLOCK).alias("block"), "response_id", "body")
-    return normalize_listing(explode_listing(bodies.join(blocks, ["host", "block"]).drop("block")))
+    pages = scan.withColumn("block", floor_div(F.col("page_no"), _PAGES_PER_BLOCK)).join(
+        hosts.withColumn("block", each_block), ["host", "block"]
+    )
+    bodies = responses.select("response_id", "body").join(pages, "response_id")
+    return normalize_listing(explode_listing(bodies.select("workspace.*", "endpoints", "response_id", "body")))
 
 
 def newest_per_dashboard(rows: DataFrame, tie_breakers: Sequence[str], *totals: Column) -> DataFrame:
@@ -64,19 +81,9 @@ def merge_seed(inventory: DataFrame, rows: DataFrame) -> DataFrame:
     return upsert(inventory, conform_inventory(rows), dict.fromkeys(LISTED_COLUMNS, overwrite))
 
 
-def endpoint_results(endpoints: DataFrame, scan: DataFrame) -> DataFrame:
-    """Each endpoint with the ``pages`` and ``item_count`` it delivered, or with its ``error``."""
-    complete = F.col("outcome").eqNullSafe(LAST)
-    return endpoints.join(host_results(scan), "host", "left").select(
-        *endpoints.columns,
-        *(F.when(complete, F.col(name)).otherwise(0).alias(name) for name in ("pages", "item_count")),
-        F.when(~complete, F.coalesce("outcome", F.lit(NO_RESPONSE))).alias("error"),
-    )
-
-
-def ingest_report(endpoints: DataFrame, scan: DataFrame) -> DataFrame:
+def ingest_report(results: DataFrame) -> DataFrame:
     """Pages, items and error per workspace, and a row of totals that is there even without workspaces."""
-    lines = endpoint_results(endpoints, scan).select(
+    lines = results.select(
         F.lit(False).alias("is_total"),
         "workspace_name",
         "pages",

@@ -18,10 +18,10 @@ def _checked(rows: str, run_dates: str) -> str:
         FROM (SELECT run_date, unnest([1, 2, 3, 4]) AS check_order,
                      unnest(['SIT', 'Test', 'Dev', 'Production']) AS tier FROM ({run_dates}))),
     summaries AS (
-        SELECT run_date, 'TRIGGERED: ' || string_agg(workspace_environment || '=' || new_count, ', ' ORDER BY check_order)
-                         AS line
+        SELECT run_date, string_agg(workspace_environment || '=' || new_count, ', ' ORDER BY check_order) AS tiers
         FROM counts WHERE new_count > 0 GROUP BY run_date)
-    SELECT counts.*, coalesce(line, 'OK') AS summary FROM counts LEFT JOIN summaries USING (run_date)"""
+    SELECT counts.*, coalesce('TRIGGERED: ' || tiers, 'OK') AS summary
+    FROM counts LEFT JOIN summaries USING (run_date)"""
 
 
 def _alerted(rows: str, run_date: str) -> str:

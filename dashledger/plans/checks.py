@@ -2,11 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dashledger.operators.paging import scanned_pages
-from dashledger.operators.workspaces import workspace_endpoints
 from dashledger.reports import quality, reconcile
 from dashledger.sources.inputs import Inputs
-from dashledger.sources.scratch import materialize
 
 
 def audit_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +33,6 @@ def snapshot_law_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.impossible_changes(inputs["inventory_earlier"], inputs["inventory"])
 
 
-def listing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboards on which the listings and the stored inventory disagree."""
-    inputs = Inputs(spark, data_dir)
-    pages = materialize(scanned_pages(inputs["listing_responses"]), "pages")
-    return reconcile.listing_differences(inputs["inventory"], workspace_endpoints(inputs["workspaces"]), pages)
-
-
 def events_lost_to_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit events that were delivered only after the cursor had passed their time."""
     inputs = Inputs(spark, data_dir)

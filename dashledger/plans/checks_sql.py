@@ -1,6 +1,6 @@
 """The results of the quality and reconciliation queries, stated in DuckDB SQL."""
 
-from dashledger.plans.seed_sql import COMPLETE_PAGES, INITIAL_SETUP, LISTING_ITEMS, SEED_ENDPOINTS
+from dashledger.plans.seed_sql import LISTING_ITEMS
 from dashledger.plans.shared_sql import (
     CHANGE_ROWS,
     DIRECTORY,
@@ -14,6 +14,7 @@ from dashledger.plans.shared_sql import (
 )
 
 _CURSOR = cursor_of("inventory")
+_INSERT_DAY = utc_day("seed_timestamp")
 _IS_STORED = "dashboard_id IN (SELECT dashboard_id FROM inventory)"
 
 AUDIT_LOG_VALIDATION = f"""
@@ -57,7 +58,7 @@ _VIOLATIONS = {
     "sit_not_deprecated": "workspace_environment = 'SIT' AND is_deprecated IS NOT TRUE",
     "no_workspace": "workspace_id IS NULL OR workspace_environment IS NULL",
     "no_insert_time": "seed_timestamp IS NULL",
-    "first_seen_mismatch": f"seed_timestamp IS NOT NULL AND (first_seen_date = {utc_day('seed_timestamp')}) IS NOT TRUE",
+    "first_seen_mismatch": f"seed_timestamp IS NOT NULL AND first_seen_date IS DISTINCT FROM {_INSERT_DAY}",
     "updated_before_created": "update_time < create_time",
 }
 
@@ -85,21 +86,6 @@ UNION ALL {_offences("filled_value_changed", "was IS NOT NULL AND was IS DISTINC
                      "creator_user_name", "workspace_name", "workspace_id", "workspace_environment", "is_deprecated")}
 UNION ALL {_offences("moved_back", "was IS NOT NULL AND (became >= was) IS NOT TRUE", "update_time")}"""
 
-LISTING_RECONCILE = f"""
-WITH scanned AS (SELECT workspace_id FROM ({SEED_ENDPOINTS}) SEMI JOIN ({COMPLETE_PAGES}) USING (host))
-SELECT * FROM (
-    SELECT dashboard_id,
-           CASE WHEN i.dashboard_id IS NULL THEN 'not_stored'
-                WHEN l.dashboard_id IS NULL
-                    THEN if(i.lifecycle_status = 'ACTIVE' AND i.workspace_id IN (FROM scanned), 'not_listed', NULL)
-                WHEN i.lifecycle_status IS DISTINCT FROM l.lifecycle_status THEN 'status_differs'
-                WHEN i.workspace_id IS DISTINCT FROM l.workspace_id THEN 'workspace_differs'
-                WHEN i.parent_path IS DISTINCT FROM l.parent_path THEN 'path_differs' END AS finding,
-           i.lifecycle_status AS stored_status, l.lifecycle_status AS listed_status,
-           i.workspace_id AS stored_workspace_id, l.workspace_id AS listed_workspace_id
-    FROM inventory i FULL JOIN ({INITIAL_SETUP}) l USING (dashboard_id))
-WHERE finding IS NOT NULL"""
-
 EVENTS_LOST_TO_CURSOR = f"""
 SELECT event_id, dashboard_id, action_name, event_time, delivered_at, min(seed_timestamp) AS passed_at,
        bool_or({_IS_STORED}) AS in_inventory

@@ -74,7 +74,8 @@ answers AS MATERIALIZED (
                 WHEN items = 0 OR next_token IS NULL THEN 'last'
                 ELSE 'more' END AS verdict
     FROM tries
-    QUALIFY row_number() OVER (PARTITION BY host, page_token ORDER BY if(http_status = 429, 11 - attempts, attempts)) = 1),
+    QUALIFY row_number() OVER (PARTITION BY host, page_token
+                               ORDER BY if(http_status = 429, 11 - attempts, attempts)) = 1),
 walk AS (
     SELECT DISTINCT host, 1 AS page_no, NULL::VARCHAR AS token, []::VARCHAR[] AS asked FROM listing_responses
     UNION ALL
@@ -86,11 +87,11 @@ SELECT w.host, page_no, response_id, coalesce(attempts, 0) AS attempts,
        if(verdict IN ('last', 'more'), items, NULL) AS item_count
 FROM walk w LEFT JOIN answers a ON w.host = a.host AND token IS NOT DISTINCT FROM page_token"""
 
-COMPLETE_PAGES = f"FROM ({LISTING_SCAN}) QUALIFY bool_or(outcome = 'last') OVER (PARTITION BY host)"
+_COMPLETE_PAGES = f"FROM ({LISTING_SCAN}) QUALIFY bool_or(outcome = 'last') OVER (PARTITION BY host)"
 
 
 def _listed(endpoints: str) -> str:
-    return f"FROM ({endpoints}) JOIN ({COMPLETE_PAGES}) USING (host) JOIN ({LISTING_ITEMS}) USING (response_id)"
+    return f"FROM ({endpoints}) JOIN ({_COMPLETE_PAGES}) USING (host) JOIN ({LISTING_ITEMS}) USING (response_id)"
 
 
 def _staged(endpoints: str) -> str:
@@ -134,3 +135,18 @@ SELECT count(*) AS listed, count(*) - count(dashboard_id) AS rejected,
        (SELECT count(*) FROM (FROM inventory EXCEPT FROM merged)) AS changed,
        (SELECT count(*) FROM merged) AS total_rows
 {_listed(SEED_ENDPOINTS)}"""
+
+LISTING_RECONCILE = f"""
+WITH scanned AS (SELECT workspace_id FROM ({SEED_ENDPOINTS}) SEMI JOIN ({_COMPLETE_PAGES}) USING (host))
+SELECT * FROM (
+    SELECT dashboard_id,
+           CASE WHEN i.dashboard_id IS NULL THEN 'not_stored'
+                WHEN l.dashboard_id IS NULL
+                    THEN if(i.lifecycle_status = 'ACTIVE' AND i.workspace_id IN (FROM scanned), 'not_listed', NULL)
+                WHEN i.lifecycle_status IS DISTINCT FROM l.lifecycle_status THEN 'status_differs'
+                WHEN i.workspace_id IS DISTINCT FROM l.workspace_id THEN 'workspace_differs'
+                WHEN i.parent_path IS DISTINCT FROM l.parent_path THEN 'path_differs' END AS finding,
+           i.lifecycle_status AS stored_status, l.lifecycle_status AS listed_status,
+           i.workspace_id AS stored_workspace_id, l.workspace_id AS listed_workspace_id
+    FROM inventory i FULL JOIN ({INITIAL_SETUP}) l USING (dashboard_id))
+WHERE finding IS NOT NULL"""

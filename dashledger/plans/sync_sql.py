@@ -91,4 +91,5 @@ SELECT CASE WHEN dashboard_id IN (SELECT dashboard_id FROM same) THEN 'unchanged
 FROM merged JOIN touched USING (dashboard_id)
 UNION ALL
 SELECT 'dropped', event_rows, l.*
-FROM ({_logged_rows(_AFTER_CURSOR, SYNC_TIME)}) l JOIN touched USING (dashboard_id) ANTI JOIN merged USING (dashboard_id)"""
+FROM ({_logged_rows(_AFTER_CURSOR, SYNC_TIME)}) l JOIN touched USING (dashboard_id)
+ANTI JOIN merged USING (dashboard_id)"""

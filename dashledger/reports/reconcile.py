@@ -13,7 +13,7 @@ from dashledger.functions.times import instant, utc_date
 from dashledger.operators.asof import with_next_instant
 from dashledger.operators.audit import action_is, events_since, final_status, tracked_events
 from dashledger.operators.check import is_active
-from dashledger.operators.seed import endpoint_results, listed_items, newest_per_dashboard
+from dashledger.operators.seed import newest_per_dashboard
 from dashledger.operators.sync import sync_cursor
 from dashledger.operators.workspaces import classify_workspaces, workspace_number
 from dashledger.schedule import ALERTS_AT, HISTORY_FLOOR, ZONE
@@ -25,10 +25,10 @@ def _flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> D
     return rows.join(members.select(key, F.lit(True).alias(flag)), key, "left").fillna(False, flag)
 
 
-def listing_differences(inventory: DataFrame, endpoints: DataFrame, pages: DataFrame) -> DataFrame:
+def listing_differences(inventory: DataFrame, items: DataFrame, results: DataFrame) -> DataFrame:
     """Dashboards that are listed but not stored, stored but no longer listed, or listed differently.
 
-    Only a complete scan of its workspace can show that a dashboard is gone.
+    ``items`` and ``results`` are those of a seed. Only a complete scan can show that a dashboard is gone.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -43,7 +43,7 @@ def listing_differences(inventory: DataFrame, endpoints: DataFrame, pages: DataF
     def differs(suffix: str) -> Column:
         return ~F.col(f"stored_{suffix}").eqNullSafe(F.col(f"listed_{suffix}"))
 
-    listed = newest_per_dashboard(listed_items(endpoints, pages), ["response_id", "item_no"])
+    listed = newest_per_dashboard(items, ["response_id", "item_no"])
     finding = (
         F.when(F.col("stored").isNull(), "not_stored")
         .when(F.col("listed").isNull(), F.when(F.col("stored_status") == ACTIVE, "not_listed"))
@@ -52,7 +52,7 @@ def listing_differences(inventory: DataFrame, endpoints: DataFrame, pages: DataF
         .when(differs("path"), "path_differs")
     )
     found = side(inventory, "stored").join(side(listed, "listed"), KEY, "full").withColumn("finding", finding)
-    complete = endpoint_results(endpoints, pages).where(F.col("error").isNull())
+    complete = results.where(F.col("error").isNull())
     scanned = complete.select(F.col("workspace_id").alias("stored_workspace_id"))
     return (
         _flag_members(found.dropna(subset="finding"), scanned, "stored_workspace_id", "scanned")
@@ -72,7 +72,7 @@ def lost_events(inventory: DataFrame, audit: DataFrame, floor: datetime = HISTOR
 
 
 def missing_dashboards(inventory: DataFrame, audit: DataFrame, floor: datetime = HISTORY_FLOOR) -> DataFrame:
-    """Dashboards that the log knows and the inventory lacks. Only those that are ``pending`` will come by themselves."""
+    """Dashboards that the log knows and the inventory lacks. The next sync adds only the ``pending`` ones."""
     logged = tracked_events(audit).groupBy(KEY).agg(
         F.count_distinct("event_id").alias("event_count"),
         F.min("event_time").alias("first_event"),

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default encoding of timestamps has no statistics, so filters on time could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job has more generated classes than the default cache holds, and streams need them again each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

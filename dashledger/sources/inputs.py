@@ -13,6 +13,9 @@ from dashledger.sources.files import FileSystem
 CATALOG_PREFIX = "table:"
 BYTE_ORDER_MARK = "\ufeff"
 
+# Inputs whose rows cost far more to parse than to move.
+_KEYS_OF_PARSED_INPUTS = {"listing_responses": "response_id", "record_files": "file_path"}
+
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read Parquet at a path, or a catalog table given as ``table:catalog.schema.name``."""
@@ -55,11 +58,20 @@ class Inputs:
         return f"{self._folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.location(name), INPUT_SCHEMAS[name])
+        return self._spread(name, read_table(self.spark, self.location(name), INPUT_SCHEMAS[name]))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input as a stream."""
-        return stream_table(self.spark, self.location(name), INPUT_SCHEMAS[name], files_per_batch)
+        return self._spread(name, stream_table(self.spark, self.location(name), INPUT_SCHEMAS[name], files_per_batch))
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """A single file may be a single row group, which would leave all the parsing to one task."""
+        location = self.location(name)
+        if name not in _KEYS_OF_PARSED_INPUTS or location.startswith(CATALOG_PREFIX):
+            return rows
+        if not FileSystem(self.spark, location).is_file(location):
+            return rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, _KEYS_OF_PARSED_INPUTS[name])
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

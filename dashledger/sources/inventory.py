@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from dashledger.schemas import INVENTORY
 from dashledger.sources.buckets import buckets_for, sql_text
 from dashledger.sources.files import FileSystem
-from dashledger.sources.tables import Draft, KeyedTable, Version
+from dashledger.sources.tables import ROWS, Draft, KeyedTable, Version
 
 CHANGES = "changes"
 CREATION = "create"
@@ -74,7 +74,7 @@ class InventoryTable(KeyedTable):
             )
             self._apply_settings(**draft.report)
             if not start_from:
-                draft.write(self.empty())
+                draft.attach(ROWS, self.empty())
 
     @contextmanager
     def publish(self, label: str) -> Iterator[Draft]:
@@ -89,8 +89,8 @@ class InventoryTable(KeyedTable):
         return latest.read()
 
     def rows_of(self, version: Version) -> DataFrame:
-        if self._lies_elsewhere(version):
-            return self.spark.read.schema(self.schema).parquet(self.start_from)
+        if version.label == CREATION:
+            return self.spark.read.schema(self.schema).parquet(self._location(version))
         return super().rows_of(version)
 
     def changes(self, after_version: int = 0) -> DataFrame:
@@ -102,14 +102,13 @@ class InventoryTable(KeyedTable):
             return self.spark.createDataFrame([], _CHANGE_FEED)
         return self.spark.read.schema(_CHANGE_FEED).option("basePath", f"{self.path}/{CHANGES}").parquet(*folders)
 
-    def _lies_elsewhere(self, version: Version) -> bool:
-        return version.label == CREATION and self.start_from is not None
+    def _location(self, version: Version) -> str:
+        return self.start_from if version.label == CREATION and self.start_from else version.folder()
 
     def _point_catalog(self) -> None:
         if not self.catalog_name:
             return
-        latest = self.latest()
-        location = sql_text(self.start_from if self._lies_elsewhere(latest) else latest.folder())
+        location = sql_text(self._location(self.latest()))
         table = f"IDENTIFIER({sql_text(self.catalog_name)})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({self.schema.toDDL()}) USING parquet "

@@ -82,6 +82,15 @@ def fetch_host(host: str, client: ListingClient, sleep: Callable[[float], None])
         token = _next_token(reply)
 
 
+def by_host(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Deal rows out to a fixed number of tasks by ``host``.
+
+    Hosts are tiny rows that take long to process. Partitioned by the bare column, they might keep the
+    partitions of an earlier step, which Spark would then merge into one because of their small size.
+    """
+    return rows.repartition(tasks or rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64("host"))
+
+
 def fetch_listings(
     hosts: DataFrame, client: ListingClient, tasks: int | None = None, sleep: Callable[[float], None] = time.sleep
 ) -> DataFrame:
@@ -98,8 +107,5 @@ def fetch_listings(
         for chunk in batched(responses, _RESPONSES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(chunk), schema=arrow_schema)
 
-    # Hosts are tiny rows that take long to process, so the number of tasks must not be left to their size.
-    spread = hosts.select("host").dropna().distinct().repartition(
-        tasks or hosts.sparkSession.sparkContext.defaultParallelism, "host"
-    )
+    spread = by_host(hosts.select("host").dropna().distinct(), tasks)
     return spread.mapInArrow(fetch, FETCHED_RESPONSES).withColumn("response_id", F.monotonically_increasing_id())

@@ -16,12 +16,14 @@ import json
 import logging
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,31 +72,41 @@ class Version:
         return self.table.rows_of(self) if part == ROWS else self.table.spark.read.parquet(self.folder(part))
 
 
-@dataclass
 class Draft:
-    """A version being written, on top of the version ``base``."""
+    """A version being written on top of the version ``base``. What is put in ``report`` is kept with it."""
 
-    version: Version
-    base: Version | None
-    report: dict[str, Any] = field(default_factory=dict)
+    def __init__(self, version: Version, base: Version | None, background: Executor):
+        self.version = version
+        self.base = base
+        self.report: dict[str, Any] = {}
+        self._background = background
+        self._set_aside: dict[str, Future] = {}
 
     def write(self, rows: DataFrame) -> None:
         """Store the version's rows in the table's layout."""
         self.version.table.write_rows(rows, self.version.folder())
 
-    def attach(self, part: str, rows: DataFrame) -> DataFrame:
-        """Store a further part and return it as stored."""
-        folder = self.version.folder(part)
-        rows.write.parquet(folder)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    def attach(self, part: str, rows: DataFrame, *totals: Column) -> DataFrame:
+        """Store a further part and return it as stored. Named aggregates over it go into the report."""
+        self.report.update(self._write_part(part, rows, *totals))
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.version.folder(part))
 
     def set_aside(self, part: str, rows: DataFrame) -> None:
-        """Store rows that the run could not use, and report how many there are."""
-        counted = Observation()
-        rows.observe(counted, F.count("*").alias(part)).write.parquet(self.version.folder(part))
-        self.report.update(counted.get)
-        if self.report[part]:
-            log.warning("%d rows were set aside in %s", self.report[part], self.version.folder(part))
+        """Store and count rows that the run cannot use, while it goes on with the others."""
+        write = inheritable_thread_target(rows.sparkSession)(self._write_part)
+        self._set_aside[part] = self._background.submit(write, part, rows, F.count("*").alias(part))
+
+    def finish(self) -> None:
+        """Wait for the rows that were set aside; raises if storing them failed."""
+        for part, writing in self._set_aside.items():
+            self.report.update(writing.result())
+            if self.report[part]:
+                log.warning("%d rows were set aside in %s", self.report[part], self.version.folder(part))
+
+    def _write_part(self, part: str, rows: DataFrame, *totals: Column) -> dict[str, Any]:
+        observed = Observation()
+        (rows.observe(observed, *totals) if totals else rows).write.parquet(self.version.folder(part))
+        return observed.get if totals else {}
 
 
 class VersionedTable:
@@ -126,13 +138,16 @@ class VersionedTable:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label holds letters, digits, underscores and hyphens only: {label!r}")
         base = self.latest()
-        draft = Draft(Version(self, self._claim_number(), label), base)
-        yield draft
+        with ThreadPoolExecutor() as background:
+            draft = Draft(Version(self, self._claim_number(), label), base, background)
+            yield draft
+            draft.finish()
         if self.latest() != base:
             raise OverlappingRuns(f"{self.path} changed during the run {label}; run it again")
-        pending = f"{draft.version.marker}.pending"
-        self.files.create_text(pending, json.dumps(draft.report, default=str))
+        pending, report = f"{draft.version.marker}.pending", json.dumps(draft.report, default=str)
+        self.files.create_text(pending, report)
         self.files.rename(pending, draft.version.marker)
+        log.info("%s is at version %d after %s: %s", self.path, draft.version.number, label, report)
 
     def publish_once(self, label: str, write: Callable[[Draft], None]) -> Version:
         """Publish what ``write`` stores, unless a run with this label has finished before."""
