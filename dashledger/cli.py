@@ -7,6 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +21,7 @@ from dashledger.schedule import HISTORY_FLOOR, as_utc
 from dashledger.schemas import INPUT_SCHEMAS
 from dashledger.session import build_session
 from dashledger.sources.inputs import Inputs, read_folder
-from dashledger.sources.inventory import InventoryTable, create_inventory
+from dashledger.sources.inventory import InventoryTable, create_inventory, open_inventory
 from dashledger.sources.rules import default_rules
 from dashledger.sources.tables import OverlappingRuns, Version
 from dashledger.streaming.alerts import alert_stream
@@ -44,7 +45,12 @@ class Run:
 
     @property
     def table(self) -> InventoryTable:
-        return InventoryTable(self.spark, self.args.table)
+        """The inventory, which must exist: a mistyped path would otherwise make every dashboard new."""
+        return open_inventory(self.spark, self.args.table)
+
+    @property
+    def new_or_existing_table(self) -> InventoryTable:
+        return create_inventory(self.spark, self.args.table)
 
     @property
     def inventory(self) -> DataFrame:
@@ -75,8 +81,8 @@ class Run:
         if not self.args.client:
             return self.inputs["listing_responses"]
         hosts = self.spark.createDataFrame([(host,)], "host STRING") if host else workspace_endpoints(self.directory)
-        client = pkgutil.resolve_name(self.args.client)
-        return seed.fetch_responses(f"{self.args.table}/responses", hosts, client, self.time, self.args.tasks).read()
+        path, client = f"{self.args.table}/responses", pkgutil.resolve_name(self.args.client)
+        return seed.fetch_responses(path, hosts, client, self.time, self.args.tasks, scope=host).read()
 
 
 def utc_time(text: str) -> datetime:
@@ -168,14 +174,16 @@ def _create(run: Run) -> Result:
 
 def _seed(run: Run) -> Result:
     """Upsert what all running workspaces list, or what one host lists."""
+    table = run.new_or_existing_table
     if host := run.args.host:
-        return seed.seed_workspace(run.table, run.directory, run.responses(host), run.time, host)
-    return seed.seed_inventory(run.table, run.directory, run.responses(), run.time)
+        return seed.seed_workspace(table, run.directory, run.responses(host), run.time, host)
+    return seed.seed_inventory(table, run.directory, run.responses(), run.time)
 
 
 def _install(run: Run) -> Result:
     """Create and seed the inventory, then merge the audit history."""
-    return workflows.install(run.table, run.audit, run.directory, run.responses(), run.time, run.time, run.args.floor)
+    table = run.new_or_existing_table
+    return workflows.install(table, run.audit, run.directory, run.responses(), run.time, run.time, run.args.floor)
 
 
 def _sync(run: Run) -> Result:
@@ -325,7 +333,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         _conclude(args.action(Run(spark or build_session(), args)))
-    except (seed.ListingFailed, OverlappingRuns, FileNotFoundError, ValueError) as failure:
+    except (seed.ListingFailed, OverlappingRuns, AnalysisException, FileNotFoundError, ValueError) as failure:
         log.error("%s failed: %s", args.command, failure)
         return 1
     return 0

@@ -25,7 +25,7 @@ _STATUSES = "alert_name STRING, run_date DATE, row_count BIGINT, status STRING"
 _MESSAGES = (
     "alert_name STRING, run_date DATE, subscriber STRING, status STRING, row_count BIGINT, subject STRING, body STRING"
 )
-_MESSAGE_KEY = ("alert_name", "run_date", "subscriber", "status")
+_EVALUATION = ["alert_name", "run_date", "status"]
 
 
 class CheckResult(NamedTuple):
@@ -78,10 +78,15 @@ def outbox(spark: SparkSession, path: str) -> LogTable:
 def queue_alerts(path: str, inventory: DataFrame, rules: DataFrame, through: date | None = None) -> Version:
     """Evaluate all alerts up to a day and queue the messages that are due and not yet in the outbox.
 
-    Days that were skipped are made up for. Returns the version of the outbox with the new messages.
+    Days that were skipped are made up for. Only evaluations that earlier runs have not stored can notify, so
+    a new subscriber is not sent the past. Returns the version of the outbox with the new messages.
     """
     spark = inventory.sparkSession
     statuses, messages = alert_statuses(spark, path), outbox(spark, path)
-    history = statuses.store("evaluate", extend_history(statuses.read(), evaluate_alerts(inventory, rules, through)))
-    due = build_outbox(decide_notifications(history.read(), rules), inventory, rules)
-    return messages.store("queue", messages.unseen(due, _MESSAGE_KEY))
+    # The statuses count only once the messages are queued, so a run that stops in between loses none.
+    with statuses.publish("evaluate") as draft:
+        handled = statuses.read()
+        draft.write(extend_history(handled, evaluate_alerts(inventory, rules, through)))
+        decisions = decide_notifications(draft.version.read(), rules)
+        due = build_outbox(decisions.join(handled, _EVALUATION, "left_anti"), inventory, rules)
+        return messages.store("queue", messages.unseen(due, [*_EVALUATION, "subscriber"]))

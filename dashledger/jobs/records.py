@@ -7,7 +7,7 @@ from dashledger.jobs.merging import store_merge
 from dashledger.operators.records import import_rows, read_records, rejected_files
 from dashledger.operators.seed import merge_seed
 from dashledger.sources.inventory import InventoryTable
-from dashledger.sources.scratch import cached
+from dashledger.sources.scratch import materialize
 from dashledger.sources.tables import QUARANTINE, SnapshotTable, Version
 from dashledger.vocabulary import KEY
 
@@ -26,8 +26,9 @@ def load_records(path: str, files: DataFrame) -> Version:
 def import_records(table: InventoryTable, files: DataFrame) -> Version:
     """Upsert the files' records by the seed's rules. Records without an id go to ``quarantine`` unconverted."""
     table.create()
-    with table.publish("import") as draft, cached(read_records(files)) as records:
+    with table.publish("import") as draft:
         draft.set_aside(REJECTED_FILES, rejected_files(files))
+        records = materialize(read_records(files), "records")
         draft.set_aside(QUARANTINE, records.where(F.col(KEY).isNull() | (F.col(KEY) == "")))
         store_merge(table, draft, merge_seed, import_rows(records))
     return draft.version

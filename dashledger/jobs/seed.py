@@ -17,7 +17,7 @@ from dashledger.operators.seed import endpoint_results, listed_items, merge_seed
 from dashledger.operators.workspaces import resolve_workspace, workspace_endpoints
 from dashledger.sources.inventory import InventoryTable
 from dashledger.sources.listing_client import FETCHED_RESPONSES, ListingClient, fetch_listings
-from dashledger.sources.scratch import cached
+from dashledger.sources.scratch import materialize
 from dashledger.sources.tables import QUARANTINE, Draft, SnapshotTable, Version
 from dashledger.vocabulary import KEY
 
@@ -36,14 +36,15 @@ def fetch_responses(
     run_time: datetime,
     tasks: int | None = None,
     sleep: Callable[[float], None] = time.sleep,
+    scope: str | None = None,
 ) -> Version:
     """List the given hosts through ``client`` and store every response, ready to be passed to a seed.
 
-    A retry of a finished run asks no host again.
+    A retry of a finished run asks no host again. Runs at the same time for other hosts need their own ``scope``.
     """
     table = SnapshotTable(hosts.sparkSession, path, FETCHED_RESPONSES)
     responses = fetch_listings(hosts, client, tasks, sleep)
-    return table.publish_once(run_label("fetch", run_time), lambda draft: draft.write(responses))
+    return table.publish_once(run_label("fetch", run_time, scope), lambda draft: draft.write(responses))
 
 
 def store_pages(path: str, responses: DataFrame) -> Version:
@@ -93,6 +94,6 @@ def _seed(
     if must_complete and draft.report["failures"]:
         failed = results.first()
         raise ListingFailed(f"listing {failed.host} ended with {failed.error}")
-    with cached(listed_items(results, scan, responses)) as items:
-        draft.set_aside(QUARANTINE, items.where(F.col(KEY).isNull()))
-        store_merge(table, draft, merge_seed, seed_rows(items, run_time))
+    items = materialize(listed_items(results, scan, responses), "items")
+    draft.set_aside(QUARANTINE, items.where(F.col(KEY).isNull()))
+    store_merge(table, draft, merge_seed, seed_rows(items, run_time))

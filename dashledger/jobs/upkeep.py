@@ -15,8 +15,9 @@ CORRECTIONS = "corrections"
 
 def refresh_workspaces(table: InventoryTable, directory: DataFrame) -> Version:
     """Update stored names, tiers and flags after renames. The version lists its ``corrections``."""
+    table.create()
     with table.publish("refresh") as draft:
-        corrections = draft.attach(CORRECTIONS, workspace_corrections(table.read(), directory))
+        corrections = draft.attach(CORRECTIONS, workspace_corrections(draft.base.read(), directory))
         store_merge(table, draft, merge_corrections, corrections)
     return draft.version
 

@@ -28,22 +28,25 @@ def labelled_creations(audit: DataFrame) -> DataFrame:
     """Each dashboard's first create, and whether a trash followed within a week (``trashed_early``).
 
     A week holds whole days and the ends of two more, so a day's first and last trash tell whether any of its
-    trashes lies within it. However often a dashboard is trashed, it thus brings one row per day to the join.
+    trashes lies within it. However often a dashboard is trashed, only two times per day are thus kept.
     """
-    events = tracked_events(audit)
     details = "display_name", "user_email", "user_agent", "workspace_id"
-    create = F.struct(F.col("event_time").alias("create_time"), *details)
-    creations = events.where(action_is(CREATE)).groupBy(KEY).agg(F.min(create).alias("create"))
-    trash_days = events.where(action_is(TRASH)).groupBy(KEY, "event_date").agg(
-        F.array(F.min("event_time"), F.max("event_time")).alias("ends")
+    create = F.when(action_is(CREATE), F.struct(F.col("event_time").alias("create_time"), *details))
+    trash = F.when(action_is(TRASH), F.col("event_time"))
+    dashboards = (
+        tracked_events(audit)
+        .where(action_is(CREATE, TRASH))
+        .groupBy(KEY, "event_date")
+        .agg(F.min(create).alias("create"), F.array_compact(F.array(F.min(trash), F.max(trash))).alias("trashes"))
+        .groupBy(KEY)
+        .agg(F.min("create").alias("create"), F.flatten(F.collect_list("trashes")).alias("trashes"))
     )
-    trashes = trash_days.groupBy(KEY).agg(F.flatten(F.collect_list("ends")).alias("trash_times"))
 
     def is_early(trash_time: Column) -> Column:
         return micros_between("create.create_time", trash_time).between(0, EARLY_DAYS * DAY)
 
-    trashed_early = F.coalesce(F.exists("trash_times", is_early), F.lit(False))
-    return creations.join(trashes, KEY, "left").select(KEY, "create.*", trashed_early.alias("trashed_early"))
+    created = dashboards.where(F.col("create").isNotNull())
+    return created.select(KEY, "create.*", F.exists("trashes", is_early).alias("trashed_early"))
 
 
 def _evidence() -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dashledger.functions.times import instant
-from dashledger.operators.audit import final_status
+from dashledger.operators.audit import action_is
 from dashledger.operators.ordering import SLICE, in_slices, sum_before
 from dashledger.sources.scratch import materialize
-from dashledger.vocabulary import KEY
+from dashledger.vocabulary import ACTIVE, KEY, TRASH, TRASHED
 
 
 def status_intervals(events: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def status_intervals(events: DataFrame) -> DataFrame:
         both.where(F.col("concerns") > 0)
         .groupBy(KEY, "concerns")
         .agg(
-            F.max(F.when(is_own, F.col("status"))).alias("lifecycle_status"),
+            F.when(F.bool_or(is_own & F.col("trashed")), TRASHED).otherwise(ACTIVE).alias("lifecycle_status"),
             F.min(F.when(is_own, F.col("start"))).alias("valid_from"),
             F.min(F.when(~is_own, F.col("start"))).alias("valid_to"),
             F.sum(F.when(is_own, F.col("events"))).alias("event_count"),
@@ -40,14 +40,14 @@ def status_intervals(events: DataFrame) -> DataFrame:
 
 def _runs_within_slices(events: DataFrame) -> DataFrame:
     instants = events.groupBy(KEY, "event_time").agg(
-        final_status().alias("status"), F.count_distinct("event_id").alias("events")
+        F.bool_or(action_is(TRASH)).alias("trashed"), F.count_distinct("event_id").alias("events")
     )
     timeline = Window.partitionBy(KEY, SLICE).orderBy("event_time")
     return (
         in_slices(instants, [KEY, "event_time"])
-        .withColumn("opens_run", ~F.lag("status").over(timeline).eqNullSafe(F.col("status")))
+        .withColumn("opens_run", ~F.lag("trashed").over(timeline).eqNullSafe(F.col("trashed")))
         .withColumn("run_no", F.count_if("opens_run").over(timeline))
-        .groupBy(KEY, SLICE, "run_no", "status")
+        .groupBy(KEY, SLICE, "run_no", "trashed")
         .agg(F.min("event_time").alias("start"), F.sum("events").alias("events"))
     )
 
@@ -56,11 +56,11 @@ def _runs_before_slice(pieces: DataFrame) -> DataFrame:
     """How many of a dashboard's intervals end before its first run in each slice begins."""
     slices = pieces.groupBy(KEY, SLICE).agg(
         F.count("*").alias("runs"),
-        F.min_by("status", "run_no").alias("first_status"),
-        F.max_by("status", "run_no").alias("last_status"),
+        F.min_by("trashed", "run_no").alias("starts_trashed"),
+        F.max_by("trashed", "run_no").alias("ends_trashed"),
     )
-    status_before = F.lag("last_status").over(Window.partitionBy(KEY).orderBy(SLICE))
-    joined_up = slices.withColumn("continues", status_before.eqNullSafe(F.col("first_status")).cast("int"))
+    trashed_before = F.lag("ends_trashed").over(Window.partitionBy(KEY).orderBy(SLICE))
+    joined_up = slices.withColumn("continues", trashed_before.eqNullSafe(F.col("starts_trashed")).cast("int"))
     runs_before = sum_before(F.col("runs") - F.col("continues"), [KEY], SLICE) - F.col("continues")
     return joined_up.select(KEY, SLICE, runs_before.alias("runs_before"))
 

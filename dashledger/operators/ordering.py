@@ -21,11 +21,15 @@ SLICE = "slice"
 _VALUES_PER_BAND = 1 << 16
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which null is a key like any other."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which null is a key like any other.
+
+    Spark can split a hot key only if both sides are shuffled for the join itself. A plain join to an
+    aggregate reuses that aggregate's partitions; this one does not, so it also suits keys that are never null.
+    """
     aliases = {key: f"other_{key}" for key in keys}
     same = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
-    return left.join(right.withColumnsRenamed(aliases), same).drop(*aliases.values())
+    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
 def sum_before(value: Column | str, keys: Sequence[str], order: str) -> Column:

@@ -5,10 +5,11 @@ A host with few responses is then walked within one row. A host with very many i
 place: its chain is followed by pointer doubling, in a number of joins that is logarithmic in its length.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from dashledger.operators.listing import HTTP_OK, page_summary
+from dashledger.operators.ordering import join_null_safe
 from dashledger.sources.scratch import materialize
 
 MAX_ATTEMPTS = 5
@@ -26,7 +27,7 @@ HTTP_ERROR = "http_error"
 BAD_BODY = "bad_body"
 
 # Hosts with up to this many responses are walked within one row.
-SHORT_HOST_RESPONSES = 512
+SHORT_HOST_RESPONSES = 2048
 
 
 def consumed_attempts(responses: DataFrame) -> DataFrame:
@@ -101,27 +102,30 @@ def _walk_within_rows(requests: DataFrame) -> DataFrame:
 def _walk_by_doubling(requests: DataFrame) -> DataFrame:
     """The requests that each host's scan makes, for chains of any length.
 
-    ``jumps`` leads from a request to the one ``stride`` pages later. Each pass jumps from every page reached
-    so far and then doubles the stride. A request met again, in a loop, keeps its first page number.
+    Each pass knows the ``page_no`` of a scan's first ``stride`` requests, and for every request the
+    ``target`` that lies ``stride`` pages further. Leaping once from all of them doubles both. A request that
+    is reached again, in a loop, keeps its first page number.
     """
     place = ["host", "request"]
-    jumps = requests.where(F.col("next_request").isNotNull()).select(*place, F.col("next_request").alias("target"))
-    reached = requests.select("host", F.lit("").alias("request"), F.lit(1).alias("page_no")).distinct()
+    first_pages = requests.select("host", F.lit("").alias("request"), F.lit(1).alias("page_no"))
+    links = requests.select(*place, F.col("next_request").alias("target"))
+    facts = first_pages.unionByName(links, allowMissingColumns=True)
     stride = 1
     while True:
-        further = reached.join(jumps, place).select(
-            "host", F.col("target").alias("request"), (F.col("page_no") + stride).alias("page_no")
-        )
-        first_visits = reached.unionByName(further).groupBy(*place).agg(F.min("page_no").alias("page_no"))
-        reached = materialize(first_visits, "reached")
-        stride *= 2
-        if reached.where(F.col("page_no") == stride).isEmpty():
+        progress = Observation()
+        known = facts.groupBy(*place).agg(F.min("page_no").alias("page_no"), F.max("target").alias("target"))
+        known = materialize(known.observe(progress, F.max("page_no").alias("furthest")), "chains")
+        reached = known.where(F.col("page_no").isNotNull()).drop("target")
+        if progress.get["furthest"] < stride:
             break
-        first_legs = jumps.select("host", F.col("request").alias("origin"), F.col("target").alias("request"))
-        doubled = first_legs.join(jumps, place).select("host", F.col("origin").alias("request"), "target")
-        jumps = materialize(doubled, "jumps")
-    lengths = materialize(reached.groupBy("host").agg(F.max("page_no").alias("pages")), "lengths")
-    return reached.join(lengths, "host").join(requests, place, "left").select("host", "page_no", "pages", "result")
+        leaps = known.dropna(subset="target").toDF("host", "origin", "page_no", "request")
+        further = leaps.select(*place, (F.col("page_no") + stride).alias("page_no")).dropna()
+        links = leaps.join(known, place).select("host", F.col("origin").alias("request"), "target")
+        facts = reached.union(further).unionByName(links, allowMissingColumns=True)
+        stride *= 2
+    lengths = reached.groupBy("host").agg(F.max("page_no").alias("pages"))
+    visits = join_null_safe(reached, lengths, ["host"]).join(requests, place, "left")
+    return visits.select("host", "page_no", "pages", "result")
 
 
 def scan_listing(responses: DataFrame, short_host_responses: int = SHORT_HOST_RESPONSES) -> DataFrame:
@@ -131,8 +135,7 @@ def scan_listing(responses: DataFrame, short_host_responses: int = SHORT_HOST_RE
     if long_hosts.isEmpty():
         visits = _walk_within_rows(requests)
     else:
-        long_hosts = materialize(long_hosts, "long-hosts")
-        marked = materialize(requests.join(long_hosts, "host", "left"), "requests")
+        marked = materialize(join_null_safe(requests, long_hosts, ["host"], "left"), "requests")
         is_long = F.col("count").isNotNull()
         visits = _walk_within_rows(marked.where(~is_long)).unionByName(_walk_by_doubling(marked.where(is_long)))
     result = F.col("result")

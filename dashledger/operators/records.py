@@ -50,18 +50,22 @@ def _csv_fields(line: Column) -> Column:
 
 
 def _csv_records(files: DataFrame) -> DataFrame:
+    def place(name: Column) -> Column:
+        """Where the header has a name, from 0; the last place if it has it twice."""
+        from_the_end = F.array_position(F.reverse("header"), name).cast("int")
+        return F.when(from_the_end > 0, F.array_size("header") - from_the_end)
+
     non_blank = F.array_remove(F.regexp_extract_all("file_text", F.lit(_CSV_LINE)), "")
     lines = (
         files.select("file_path", non_blank.alias("lines"))
         .withColumn("header", _csv_fields(F.get("lines", 0)))
-        .select("file_path", "header", F.posexplode_outer("lines").alias("record_no", "line"))
+        .withColumn("places", F.transform(F.lit(list(INVENTORY_COLUMNS)), place))
+        .select("file_path", "places", F.posexplode_outer("lines").alias("record_no", "line"))
         .where(F.col("record_no") > 0)
         .withColumn("fields", _csv_fields(F.col("line")))
     )
-    values = (
-        F.get("fields", F.array_position("header", name).cast("int") - 1).alias(name) for name in INVENTORY_COLUMNS
-    )
-    return lines.select("file_path", "record_no", *values)
+    values = (f"get(fields, places[{number}]) AS {name}" for number, name in enumerate(INVENTORY_COLUMNS))
+    return lines.selectExpr("file_path", "record_no", *values)
 
 
 def read_records(files: DataFrame) -> DataFrame:

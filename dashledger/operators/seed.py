@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dashledger.functions.times import floor_div, instant
 from dashledger.operators.listing import explode_listing, normalize_listing
 from dashledger.operators.merge import conform_inventory, merge_counts, overwrite, upsert
+from dashledger.operators.ordering import join_null_safe
 from dashledger.operators.paging import LAST, NO_RESPONSE
 from dashledger.schedule import as_utc
 from dashledger.schemas import WORKSPACE_COLUMNS
@@ -28,7 +29,7 @@ def endpoint_results(endpoints: DataFrame, scan: DataFrame) -> DataFrame:
         F.max_by("outcome", "page_no").alias("outcome"),
     )
     complete = F.col("outcome").eqNullSafe(LAST)
-    return endpoints.join(hosts, "host", "left").select(
+    return join_null_safe(endpoints, hosts, ["host"], "left").select(
         *endpoints.columns,
         *(F.when(complete, F.col(name)).otherwise(0).alias(name) for name in ("pages", "item_count")),
         F.when(~complete, F.coalesce("outcome", F.lit(NO_RESPONSE))).alias("error"),

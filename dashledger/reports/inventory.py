@@ -98,14 +98,16 @@ def decommission_worklist(
 ) -> DataFrame:
     """Active dashboards of retiring workspaces with their recent use; ``priority`` 1 is a workspace's most used."""
     is_recent = (F.col("event_time") >= instant(as_of - period)) & (F.col("event_time") < instant(as_of))
+    retiring = inventory.where(is_active() & F.col("is_deprecated")).select(KEY, "workspace_id", "creator_user_name")
     events = flatten_audit(audit).where(is_recent & action_is(VIEW, UPDATE) & F.col(KEY).isNotNull())
-    distinct_events = events.select("event_id", KEY, "action_name", F.lower("user_email").alias("user")).distinct()
-    use = distinct_events.groupBy(KEY).agg(
+    their_events = join_null_safe(events, retiring.select(KEY), [KEY]).select(
+        "event_id", KEY, "action_name", F.lower("user_email").alias("user")
+    )
+    use = their_events.distinct().groupBy(KEY).agg(
         F.count_if(action_is(VIEW)).alias("view_count"),
         F.count_if(action_is(UPDATE)).alias("update_count"),
         F.count_distinct("user").alias("user_count"),
     )
-    retiring = inventory.where(is_active() & F.col("is_deprecated")).select(KEY, "workspace_id", "creator_user_name")
     worklist = retiring.join(use, KEY, "left").fillna(0, ["view_count", "update_count", "user_count"])
     most_used_first = [(F.col("view_count") + F.col("update_count")).desc(), KEY]
     return number_rows(worklist, ["workspace_id"], most_used_first, "priority")

@@ -26,6 +26,8 @@ class FileSystem:
 
     def size(self, path: str) -> int:
         """Bytes in and below a path."""
+        if not self._hadoop.exists(self._path(path)):
+            raise FileNotFoundError(f"{path} does not exist")
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
     def read_text(self, path: str) -> str:

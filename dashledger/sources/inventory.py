@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from dashledger.schemas import INVENTORY
-from dashledger.sources.buckets import buckets_for, sql_text
+from dashledger.sources.buckets import MOST_BUCKETS, buckets_for, sql_text
 from dashledger.sources.files import FileSystem
 from dashledger.sources.tables import ROWS, Draft, KeyedTable, Version
 
@@ -64,6 +64,8 @@ class InventoryTable(KeyedTable):
             return
         if catalog_name and self.spark.catalog.tableExists(catalog_name):
             raise ValueError(f"the catalog has a table {catalog_name} already")
+        if buckets is not None and not 0 < buckets <= MOST_BUCKETS:
+            raise ValueError(f"the number of buckets must be from 1 to {MOST_BUCKETS}")
         if start_from:
             files = FileSystem(self.spark, start_from)
             start_from, size = files.qualified(start_from), files.size(start_from)
@@ -82,12 +84,6 @@ class InventoryTable(KeyedTable):
             yield draft
         self._point_catalog()
 
-    def read(self) -> DataFrame:
-        """The inventory as it is now. A mistyped path is an error, lest it pass for a day without alerts."""
-        if not (latest := self.latest()):
-            raise FileNotFoundError(f"there is no inventory at {self.path}")
-        return latest.read()
-
     def rows_of(self, version: Version) -> DataFrame:
         if version.label == CREATION:
             return self.spark.read.schema(self.schema).parquet(self._location(version))
@@ -118,6 +114,14 @@ class InventoryTable(KeyedTable):
         self.spark.catalog.refreshTable(self.catalog_name)
 
 
+def open_inventory(spark: SparkSession, path: str) -> InventoryTable:
+    """Open an inventory that exists. A wrong path is an error, lest it pass for a day without dashboards."""
+    table = InventoryTable(spark, path)
+    if not table.latest():
+        raise FileNotFoundError(f"there is no inventory at {table.path}; create or seed it first")
+    return table
+
+
 def create_inventory(spark: SparkSession, path: str, **settings) -> InventoryTable:
     """Open the inventory at a path, first creating it with ``InventoryTable.create`` unless it exists."""
     table = InventoryTable(spark, path)

@@ -83,8 +83,10 @@ class Draft:
         self._set_aside: dict[str, Future] = {}
 
     def write(self, rows: DataFrame) -> None:
-        """Store the version's rows in the table's layout."""
-        self.version.table.write_rows(rows, self.version.folder())
+        """Store the version's rows in the table's layout, and report how many they are."""
+        table, counted = self.version.table, Observation()
+        table.write_rows(table.arrange(rows).observe(counted, F.count("*").alias("total_rows")), self.version.folder())
+        self.report.update(counted.get)
 
     def attach(self, part: str, rows: DataFrame, *totals: Column) -> DataFrame:
         """Store a further part and return it as stored. Named aggregates over it go into the report."""
@@ -175,11 +177,13 @@ class VersionedTable:
         columns = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in self.schema]
         return self.spark.range(0).select(*columns).limit(0)
 
-    def write_rows(self, rows: DataFrame, folder: str) -> None:
-        """Write rows to a new folder. A large partition is spread over tasks and a small one gets one file."""
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's schema. A large partition is spread over tasks and a small one gets one file."""
         rows = rows.to(self.schema.toNullable())
-        if self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by)
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
+    def write_rows(self, rows: DataFrame, folder: str) -> None:
+        """Write arranged rows to a new folder."""
         rows.write.parquet(folder, partitionBy=self.partition_by)
 
     def rows_of(self, version: Version) -> DataFrame:
@@ -222,7 +226,7 @@ class KeyedTable(SnapshotTable):
 
     def write_rows(self, rows: DataFrame, folder: str) -> None:
         if self.buckets:
-            write_bucketed(rows.to(self.schema.toNullable()), folder, self.buckets)
+            write_bucketed(rows, folder, self.buckets)
         else:
             super().write_rows(rows, folder)
 

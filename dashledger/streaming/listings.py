@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from dashledger.operators.listing import response_items, unreadable_responses
 from dashledger.operators.merge import incoming, merged_rows, overwrite_unless, stored, upsert
 from dashledger.operators.seed import newest_per_dashboard
-from dashledger.sources.scratch import cached
 from dashledger.sources.tables import QUARANTINE, Draft, SnapshotTable
 from dashledger.streaming.batches import Progress, start_batches
 from dashledger.vocabulary import KEY
 
+ITEMS = "items"
 UNREADABLE = "unreadable"
 
 _STAGED_ITEMS = (
@@ -39,15 +39,15 @@ def _keep_newest(staged: DataFrame, arrivals: DataFrame) -> DataFrame:
 def listing_stream(responses: DataFrame, path: str, progress: Progress) -> StreamingQuery:
     """Upsert the items of every successful response, whether or not its host's scan completes.
 
-    Each batch's version holds the ``unreadable`` bodies and a ``quarantine`` of items without an id.
+    Each batch's version holds its ``items``, the ``unreadable`` bodies and a ``quarantine`` of items without an id.
     """
     table = staged_items(responses.sparkSession, path)
 
     def write(batch: DataFrame, draft: Draft) -> None:
         draft.set_aside(UNREADABLE, unreadable_responses(batch))
-        with cached(response_items(batch)) as items:
-            draft.set_aside(QUARANTINE, items.where(F.col(KEY).isNull()))
-            arrivals = newest_per_dashboard(items, _TIE_BREAKERS, F.count("*").alias("times_listed"))
-            draft.write(_keep_newest(draft.base.read(), arrivals) if draft.base else arrivals)
+        items = draft.attach(ITEMS, response_items(batch))
+        draft.set_aside(QUARANTINE, items.where(F.col(KEY).isNull()))
+        arrivals = newest_per_dashboard(items, _TIE_BREAKERS, F.count("*").alias("times_listed"))
+        draft.write(_keep_newest(draft.base.read(), arrivals) if draft.base else arrivals)
 
     return start_batches(responses, progress, lambda batch, label: table.publish_once(label, partial(write, batch)))

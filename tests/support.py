@@ -3,6 +3,7 @@
 import itertools
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from dashledger.schedule import as_utc
 from dashledger.schemas import INPUT_SCHEMAS
+from dashledger.sources.files import FileSystem
 from dashledger.sources.inventory import create_inventory
 
 HOST = "https://one.example"
@@ -112,6 +114,20 @@ def failing(rows):
     return rows.union(faulty)
 
 
+@contextmanager
+def crash_after_next_version(monkeypatch):
+    """Let the next table version finish, and fail straight after."""
+    finish_version = FileSystem.rename
+
+    def finish_and_crash(*arguments):
+        finish_version(*arguments)
+        raise OSError("a made-up crash")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FileSystem, "rename", finish_and_crash)
+        yield
+
+
 def read_input(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

@@ -1,5 +1,8 @@
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from dashledger.jobs.alerts import (
     AlertLists,
     alert_statuses,
@@ -11,7 +14,7 @@ from dashledger.jobs.alerts import (
 from dashledger.operators.alerts import alert_rows, build_outbox, decide_notifications, evaluate_alerts, notify_always
 from dashledger.plans.alerts import alert_outbox
 from dashledger.plans.alerts_sql import ALERT_RECIPIENTS
-from tests.support import assert_matches_sql, at, bag, dashboard, frame, rule
+from tests.support import assert_matches_sql, at, bag, crash_after_next_version, dashboard, frame, rule
 
 DAY = date(2025, 10, 2)
 
@@ -91,6 +94,18 @@ def test_later_runs_queue_no_message_twice_and_keep_past_statuses(spark, tmp_pat
     assert bag(alert_statuses(spark, path).read().select("status")) == {("TRIGGERED",): 2, ("OK",): 1}
 
 
+def test_a_run_stopped_after_queueing_repeats_nothing_and_newcomers_get_no_past(spark, tmp_path, monkeypatch):
+    path, inventory = str(tmp_path), frame(spark, "inventory", inserted_on(1, 2))
+    rules = frame(spark, "alert_rules", [rule("dev", notify_mode="always", subscribers=["ann"])])
+    with crash_after_next_version(monkeypatch), pytest.raises(OSError, match="made-up crash"):
+        queue_alerts(path, inventory, rules, date(2025, 10, 1))
+    queue_alerts(path, inventory, rules, date(2025, 10, 1))
+    queue_alerts(path, inventory, rules.withColumn("subscribers", F.lit(["ann", "bo"])), DAY)
+
+    queued = outbox(spark, path).read().select(F.day("run_date"), "subscriber")
+    assert bag(queued) == {(1, "ann"): 1, (2, "ann"): 1, (2, "bo"): 1}
+
+
 def test_a_rerun_replaces_the_lists_of_its_day(spark, tmp_path):
     path, rules = str(tmp_path), frame(spark, "alert_rules", [rule("one"), rule("two")])
     for day in (date(2025, 10, 1), DAY):

@@ -38,7 +38,9 @@ def test_two_days_from_seed_to_outbox(spark, tmp_path, call):
 
 
 def test_failures_end_with_status_one(tmp_path, call):
-    assert call("check", "--table", tmp_path / "mistyped") == (1, "")
+    assert call("daily", "--table", tmp_path / "mistyped") == (1, "")
+    assert call("check", "--input", f"inventory={tmp_path}/absent") == (1, "")
+    assert call("create", "--table", tmp_path / "inventory", "--start-from", tmp_path / "absent") == (1, "")
     assert call("seed", "--table", tmp_path / "inventory", "--host", f"{HOST}.absent") == (1, "")
 
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from dashledger.operators.listing import response_items, unreadable_responses
-from dashledger.operators.paging import scan_listing
+from dashledger.operators.paging import SHORT_HOST_RESPONSES, scan_listing
 from tests.odd_tables import odd_rows
 from tests.support import bag, by_id, frame, page, response
 
@@ -50,7 +50,7 @@ def chain(host, length, final_token=None):
     return [response(page("d", next_token=tokens[n + 1]), tokens[n], host=host) for n in range(length)]
 
 
-@pytest.mark.parametrize("short_host_responses", [0, 6, 512])
+@pytest.mark.parametrize("short_host_responses", [0, 6, SHORT_HOST_RESPONSES])
 def test_scan_agrees_with_a_plain_walk_whichever_way_hosts_are_followed(spark, short_host_responses):
     responses = [
         {**row, "host": f"{row['host']}/{seed}", "response_id": row["response_id"] * 10 + seed}
@@ -64,10 +64,10 @@ def test_scan_agrees_with_a_plain_walk_whichever_way_hosts_are_followed(spark, s
 
 def test_long_chains_are_followed_to_their_end(spark):
     responses = [
-        *chain("ends", 1024),
-        *chain("loops", 700, final_token="t345"),
-        *chain("breaks", 513, final_token="gone"),
-        *chain("longest short one", 512, final_token="gone"),
+        *chain("ends", 2 * SHORT_HOST_RESPONSES),
+        *chain("loops", SHORT_HOST_RESPONSES + 700, final_token="t345"),
+        *chain("breaks", SHORT_HOST_RESPONSES + 1, final_token="gone"),
+        *chain("longest short one", SHORT_HOST_RESPONSES, final_token="gone"),
     ]
     assert bag(scan_listing(frame(spark, "listing_responses", responses))) == scan_by_hand(responses)
 

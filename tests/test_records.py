@@ -90,7 +90,7 @@ def test_awkward_texts_are_read_as_python_reads_them(spark):
         '\n\r\n"source",dashboard_id\r\n"a,""b""\r\n\r\nc",\\\n\n,\n \n""\nx"y,"z"',
         'source,parent_path\n"""",""""""\n"open\n',
         'source\n"' + 'long ""1"",\n' * 10_000 + '"',
-        *("", "source", "Source, source\n1,2,3"),
+        *("", "source", "Source, source\n1,2,3", "source,source\n1,2"),
     ]
     files = [
         {"file_path": f"{number}{suffix}", "file_text": text}

@@ -8,14 +8,24 @@ from pyspark.errors import StreamingQueryException
 from dashledger.jobs.records import import_records
 from dashledger.plans import streams_sql
 from dashledger.plans.scenario import SYNC_TIME
-from dashledger.sources.files import FileSystem
 from dashledger.sources.inputs import Inputs
 from dashledger.sources.inventory import InventoryTable, create_inventory
 from dashledger.streaming import alerts, events, listings
 from dashledger.streaming.batches import Progress
 from dashledger.streaming.sync import sync_stream
 from tests.odd_tables import odd_rows
-from tests.support import add_file, assert_matches_sql, bag, by_id, event, frame, page, response, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    bag,
+    by_id,
+    crash_after_next_version,
+    event,
+    frame,
+    page,
+    response,
+    write_tables,
+)
 
 
 def start_sync(inputs, path, progress, buckets=None):
@@ -75,14 +85,7 @@ def test_batches_restarts_and_replays_do_not_matter(spark, tmp_path, monkeypatch
     for source, rows in arriving.items():
         add_file(tmp_path, source, rows[1::3])
         add_file(tmp_path, source, rows[2::3])
-    finish_version = FileSystem.rename
-
-    def crash_after_one_table(*arguments):
-        finish_version(*arguments)
-        raise OSError("a made-up crash")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(FileSystem, "rename", crash_after_one_table)
+    with crash_after_next_version(monkeypatch), pytest.raises(StreamingQueryException, match="made-up crash"):
         run(start)
     run(start)
 
@@ -123,7 +126,8 @@ def test_unreadable_pages_and_nameless_items_are_set_aside(spark, tmp_path, run)
     responses = [response("<html>"), response(page("a", None, None)), response(status=500)]
     write_tables(tmp_path, listing_responses=responses)
     run(start_listings)
-    assert listings.staged_items(spark, f"{tmp_path}/table").latest().report == {"unreadable": 1, "quarantine": 2}
+    batch = listings.staged_items(spark, f"{tmp_path}/table").latest()
+    assert batch.report == {"total_rows": 1, "unreadable": 1, "quarantine": 2}
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):

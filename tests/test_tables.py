@@ -12,7 +12,7 @@ from dashledger.plans.sync_sql import SYNC_CATCH_UP
 from dashledger.schemas import INVENTORY
 from dashledger.sources.buckets import buckets_for
 from dashledger.sources.inputs import Inputs
-from dashledger.sources.inventory import InventoryTable, create_inventory
+from dashledger.sources.inventory import InventoryTable, create_inventory, open_inventory
 from dashledger.sources.scratch import scratch_path, shared_folder
 from dashledger.sources.tables import QUARANTINE, OverlappingRuns, SnapshotTable
 from tests.support import (
@@ -57,7 +57,7 @@ def test_overlapping_runs_are_caught(spark, numbers):
 
 def test_a_missing_inventory_is_not_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        InventoryTable(spark, str(tmp_path)).read()
+        open_inventory(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("buckets", [None, 2])
