@@ -23,7 +23,7 @@ from dashledger.session import build_session
 from dashledger.sources.inputs import Inputs, read_folder
 from dashledger.sources.inventory import InventoryTable, create_inventory, open_inventory
 from dashledger.sources.rules import default_rules
-from dashledger.sources.tables import OverlappingRuns, Version
+from dashledger.sources.versions import OverlappingRuns, Version
 from dashledger.streaming.alerts import alert_stream
 from dashledger.streaming.batches import Progress
 from dashledger.streaming.events import landing_stream, short_life_stream, tier_activity_stream
@@ -163,7 +163,7 @@ REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "forecast": lambda run: forecast.forecast_creates(run.audit, run.directory, run.day),
 }
 
-Result = Version | list[Version] | StreamingQuery | str | None
+Result = Version | list[Version] | list[str] | StreamingQuery | str | None
 
 
 def _create(run: Run) -> Result:
@@ -249,6 +249,16 @@ def _history(run: Run) -> Result:
     return upkeep.store_status_history(run.args.out, run.audit)
 
 
+def _versions(run: Run) -> Result:
+    """Print the report of every finished run on the inventory."""
+    return run.table.versions()
+
+
+def _obsolete(run: Run) -> Result:
+    """Print the inventory's folders that may be removed."""
+    return run.table.obsolete_folders()
+
+
 def _stream_sync(run: Run) -> Result:
     """Stream the audit log into the inventory."""
     return sync_stream(run.stream(), run.directory, run.table, run.progress, run.args.run_time, run.args.floor)
@@ -303,6 +313,8 @@ COMMANDS = {
     "refresh": (_refresh, "table", ""),
     "compare": (_compare, "out", "table"),
     "history": (_history, "out", ""),
+    "versions": (_versions, "table", ""),
+    "obsolete": (_obsolete, "table", ""),
     "stream-sync": (_stream_sync, "table checkpoint", "floor interval files-per-batch"),
     "stream-alerts": (_stream_alerts, "out checkpoint", "table subscriber floor interval files-per-batch"),
     "stream-landing": (_stream_landing, "out checkpoint", "interval files-per-batch"),
@@ -344,8 +356,8 @@ def _conclude(result: Result) -> None:
         case Version():
             print(json.dumps({"version": result.number, "label": result.label, **result.report}))
         case list():
-            for version in result:
-                _conclude(version)
+            for entry in result:
+                _conclude(entry)
         case StreamingQuery():
             result.awaitTermination()
         case str():

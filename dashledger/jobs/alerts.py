@@ -14,7 +14,8 @@ from dashledger.operators.alerts import (
     extend_history,
 )
 from dashledger.operators.check import tier_messages
-from dashledger.sources.tables import LogTable, SnapshotTable, Version, VersionedTable
+from dashledger.sources.tables import LogTable, SnapshotTable
+from dashledger.sources.versions import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 

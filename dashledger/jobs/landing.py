@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dashledger.functions.times import within_days
 from dashledger.operators.audit import tracked_events, unidentified_events
-from dashledger.sources.tables import QUARANTINE, DailyTable, Version
+from dashledger.sources.tables import DailyTable
+from dashledger.sources.versions import QUARANTINE, Version
 
 LANDED_EVENTS = (
     "event_id STRING, event_time TIMESTAMP, event_date DATE, action_name STRING, dashboard_id STRING, "

@@ -12,7 +12,7 @@ from dashledger.operators.merge import merge_counts, merged_rows
 from dashledger.schedule import as_utc
 from dashledger.sources.inventory import CHANGES, InventoryTable
 from dashledger.sources.scratch import cached
-from dashledger.sources.tables import Draft
+from dashledger.sources.versions import Draft
 
 # Takes the stored rows and the incoming ones, and returns the trail.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]

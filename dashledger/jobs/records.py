@@ -8,7 +8,8 @@ from dashledger.operators.records import import_rows, read_records, rejected_fil
 from dashledger.operators.seed import merge_seed
 from dashledger.sources.inventory import InventoryTable
 from dashledger.sources.scratch import materialize
-from dashledger.sources.tables import QUARANTINE, SnapshotTable, Version
+from dashledger.sources.tables import SnapshotTable
+from dashledger.sources.versions import QUARANTINE, Version
 from dashledger.vocabulary import KEY
 
 REJECTED_FILES = "rejected_files"

@@ -18,7 +18,8 @@ from dashledger.operators.workspaces import resolve_workspace, workspace_endpoin
 from dashledger.sources.inventory import InventoryTable
 from dashledger.sources.listing_client import FETCHED_RESPONSES, ListingClient, fetch_listings
 from dashledger.sources.scratch import materialize
-from dashledger.sources.tables import QUARANTINE, Draft, SnapshotTable, Version
+from dashledger.sources.tables import SnapshotTable
+from dashledger.sources.versions import QUARANTINE, Draft, Version
 from dashledger.vocabulary import KEY
 
 SCAN = "scan"

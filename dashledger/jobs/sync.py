@@ -11,7 +11,7 @@ from dashledger.jobs.merging import run_label, store_merge
 from dashledger.operators.sync import merge_audit, pending_changes, sync_cursor
 from dashledger.schedule import HISTORY_FLOOR, as_utc, sync_times
 from dashledger.sources.inventory import InventoryTable
-from dashledger.sources.tables import Draft, Version
+from dashledger.sources.versions import Draft, Version
 
 
 def sync_inventory(

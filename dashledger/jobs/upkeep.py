@@ -8,7 +8,8 @@ from dashledger.operators.changes import inventory_changes
 from dashledger.operators.history import status_intervals
 from dashledger.operators.refresh import merge_corrections, workspace_corrections
 from dashledger.sources.inventory import InventoryTable
-from dashledger.sources.tables import SnapshotTable, Version
+from dashledger.sources.tables import SnapshotTable
+from dashledger.sources.versions import Version
 
 CORRECTIONS = "corrections"
 

@@ -9,7 +9,7 @@ from dashledger.jobs.seed import seed_inventory
 from dashledger.jobs.sync import sync_inventory
 from dashledger.schedule import HISTORY_FLOOR, as_utc
 from dashledger.sources.inventory import InventoryTable
-from dashledger.sources.tables import Version
+from dashledger.sources.versions import Version
 
 
 def install(

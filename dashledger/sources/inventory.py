@@ -9,7 +9,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from dashledger.schemas import INVENTORY
 from dashledger.sources.buckets import MOST_BUCKETS, buckets_for, sql_text
 from dashledger.sources.files import FileSystem
-from dashledger.sources.tables import ROWS, Draft, KeyedTable, Version
+from dashledger.sources.tables import KeyedTable
+from dashledger.sources.versions import ROWS, STREAM_LABEL_PREFIX, Draft, Version
 
 CHANGES = "changes"
 CREATION = "create"
@@ -98,6 +99,16 @@ class InventoryTable(KeyedTable):
             return self.spark.createDataFrame([], _CHANGE_FEED)
         return self.spark.read.schema(_CHANGE_FEED).option("basePath", f"{self.path}/{CHANGES}").parquet(*folders)
 
+    def last_batch_version(self) -> Version:
+        """The newest version that no stream wrote. A stream derives its rows from this one."""
+        return next(v for v in reversed(self.versions()) if not v.label.startswith(STREAM_LABEL_PREFIX))
+
+    def obsolete_folders(self) -> list[str]:
+        """The rows of earlier and of stopped runs that no job will read again. Removing them is up to the caller."""
+        newest, still_needed = self.latest().number, self.last_batch_version().number
+        numbered = {int(f.rpartition("=")[2]): f for f in self.files.glob(f"{self.path}/{ROWS}/version=*")}
+        return [numbered[number] for number in sorted(numbered) if number < newest and number != still_needed]
+
     def _location(self, version: Version) -> str:
         return self.start_from if version.label == CREATION and self.start_from else version.folder()
 

@@ -1,208 +1,15 @@
-"""Parquet tables that a job can write while it reads them.
+"""The ways in which a table's versions add up to its rows."""
 
-Parquet cannot be changed in place, so every run writes new folders and then a marker::
-
-    <table>/rows/version=7/...           the rows
-    <table>/quarantine/version=7/...     further parts that belong to the same run
-    <table>/_versions/7.<label>.json     written last; holds the run's report
-
-Folders without a marker are ignored. A stopped run therefore leaves the table as it was, and a label tells
-whether a run or a stream's batch has finished. Nothing is ever overwritten or deleted.
-"""
-
-from __future__ import annotations
-
-import json
-import logging
-import re
-from collections.abc import Callable, Collection, Iterator, Sequence
-from concurrent.futures import Executor, Future, ThreadPoolExecutor
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Collection, Sequence
 from datetime import date
-from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dashledger.sources.buckets import read_bucketed, write_bucketed
-from dashledger.sources.files import FileSystem
+from dashledger.sources.versions import Version, VersionedTable
 from dashledger.vocabulary import KEY
 
-log = logging.getLogger(__name__)
-
-ROWS = "rows"
-QUARANTINE = "quarantine"
-
-_LABEL = r"[\w-]+"
-_MARKER = re.compile(rf"/(\d+)\.({_LABEL})\.json$")
-_CLAIM = re.compile(r"/(\d+)\.started$")
-
-
-class OverlappingRuns(RuntimeError):
-    """Another run finished on the same table while this one was working."""
-
-
-@dataclass(frozen=True)
-class Version:
-    """What one finished run stored."""
-
-    table: VersionedTable = field(repr=False, compare=False)
-    number: int
-    label: str
-
-    @property
-    def marker(self) -> str:
-        """The file that makes this version count."""
-        return f"{self.table.path}/_versions/{self.number}.{self.label}.json"
-
-    @property
-    def report(self) -> dict[str, Any]:
-        """The counts and settings the run recorded."""
-        return json.loads(self.table.files.read_text(self.marker))
-
-    def folder(self, part: str = ROWS) -> str:
-        """Where a part of this version lies."""
-        return f"{self.table.path}/{part}/version={self.number}"
-
-    def read(self, part: str = ROWS) -> DataFrame:
-        """The rows this run wrote, or one of its further parts."""
-        return self.table.rows_of(self) if part == ROWS else self.table.spark.read.parquet(self.folder(part))
-
-
-class Draft:
-    """A version being written on top of the version ``base``. What is put in ``report`` is kept with it."""
-
-    def __init__(self, version: Version, base: Version | None, background: Executor):
-        self.version = version
-        self.base = base
-        self.report: dict[str, Any] = {}
-        self._background = background
-        self._set_aside: dict[str, Future] = {}
-
-    def write(self, rows: DataFrame) -> None:
-        """Store the version's rows in the table's layout, and report how many they are."""
-        table, counted = self.version.table, Observation()
-        table.write_rows(table.arrange(rows).observe(counted, F.count("*").alias("total_rows")), self.version.folder())
-        self.report.update(counted.get)
-
-    def attach(self, part: str, rows: DataFrame, *totals: Column) -> DataFrame:
-        """Store a further part and return it as stored. Named aggregates over it go into the report."""
-        self.report.update(self._write_part(part, rows, *totals))
-        return rows.sparkSession.read.schema(rows.schema).parquet(self.version.folder(part))
-
-    def set_aside(self, part: str, rows: DataFrame) -> None:
-        """Store and count rows that the run cannot use, while it goes on with the others."""
-        write = inheritable_thread_target(rows.sparkSession)(self._write_part)
-        self._set_aside[part] = self._background.submit(write, part, rows, F.count("*").alias(part))
-
-    def finish(self) -> None:
-        """Wait for the rows that were set aside; raises if storing them failed."""
-        for part, writing in self._set_aside.items():
-            self.report.update(writing.result())
-            if self.report[part]:
-                log.warning("%d rows were set aside in %s", self.report[part], self.version.folder(part))
-
-    def _write_part(self, part: str, rows: DataFrame, *totals: Column) -> dict[str, Any]:
-        observed = Observation()
-        (rows.observe(observed, *totals) if totals else rows).write.parquet(self.version.folder(part))
-        return observed.get if totals else {}
-
-
-class VersionedTable:
-    """A folder of versions, whose rows may be split into one folder per value of ``partition_by``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None):
-        self.spark = spark
-        self.files = FileSystem(spark, path)
-        self.path = self.files.qualified(path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = partition_by
-
-    def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        markers = filter(None, map(_MARKER.search, self.files.glob(f"{self.path}/_versions/*.json")))
-        return sorted((Version(self, int(m[1]), m[2]) for m in markers), key=lambda version: version.number)
-
-    def latest(self, label: str | None = None) -> Version | None:
-        """The newest finished version, or the newest with a given label."""
-        return next((v for v in reversed(self.versions()) if label in (None, v.label)), None)
-
-    @contextmanager
-    def publish(self, label: str) -> Iterator[Draft]:
-        """Write a new version, which counts only if the block ends without an error.
-
-        A table has one writer at a time. The check at the end catches a scheduler that lets two runs
-        overlap; it is not a lock.
-        """
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"a label holds letters, digits, underscores and hyphens only: {label!r}")
-        base = self.latest()
-        with ThreadPoolExecutor() as background:
-            draft = Draft(Version(self, self._claim_number(), label), base, background)
-            yield draft
-            draft.finish()
-        if self.latest() != base:
-            raise OverlappingRuns(f"{self.path} changed during the run {label}; run it again")
-        pending, report = f"{draft.version.marker}.pending", json.dumps(draft.report, default=str)
-        self.files.create_text(pending, report)
-        self.files.rename(pending, draft.version.marker)
-        log.info("%s is at version %d after %s: %s", self.path, draft.version.number, label, report)
-
-    def publish_once(self, label: str, write: Callable[[Draft], None]) -> Version:
-        """Publish what ``write`` stores, unless a run with this label has finished before."""
-        if finished := self.latest(label):
-            log.info("%s has finished on %s before; nothing to do", label, self.path)
-            return finished
-        with self.publish(label) as draft:
-            write(draft)
-        return draft.version
-
-    def store(self, label: str, rows: DataFrame) -> Version:
-        """Publish a version that has nothing but rows."""
-        with self.publish(label) as draft:
-            draft.write(rows)
-        return draft.version
-
-    def _claim_number(self) -> int:
-        claims = filter(None, map(_CLAIM.search, self.files.glob(f"{self.path}/_versions/*.started")))
-        number = max((int(claim[1]) for claim in claims), default=0) + 1
-        self.files.create_text(f"{self.path}/_versions/{number}.started", "")
-        return number
-
-    def empty(self) -> DataFrame:
-        """No rows, in the table's schema."""
-        columns = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in self.schema]
-        return self.spark.range(0).select(*columns).limit(0)
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Rows in the table's schema. A large partition is spread over tasks and a small one gets one file."""
-        rows = rows.to(self.schema.toNullable())
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-
-    def write_rows(self, rows: DataFrame, folder: str) -> None:
-        """Write arranged rows to a new folder."""
-        rows.write.parquet(folder, partitionBy=self.partition_by)
-
-    def rows_of(self, version: Version) -> DataFrame:
-        """The rows that one version wrote."""
-        return self._read_folders([version.folder()])
-
-    def _read_folders(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return self.empty()
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{ROWS}")
-        return reader.parquet(*folders).select(*self.schema.names)
-
-    def _partition_folders(self, versions: Sequence[Version]) -> list[tuple[str, str]]:
-        """Each partition's value and folder in these versions, oldest version first."""
-        age = {version.folder(): version.number for version in versions}
-        folders = self.files.glob(f"{self.path}/{ROWS}/version=*/{self.partition_by}=*")
-        found = sorted((age[parent], f) for f in folders if (parent := f.rpartition("/")[0]) in age)
-        return [(folder.rpartition("=")[2], folder) for _, folder in found]
-
 
 class SnapshotTable(VersionedTable):
     """Every version holds the whole table."""

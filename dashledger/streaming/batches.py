@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dashledger.sources.tables import LogTable, Version
-
-LABEL_PREFIX = "stream-"
+from dashledger.sources.tables import LogTable
+from dashledger.sources.versions import STREAM_LABEL_PREFIX, Version
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,7 @@ def start_batches(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The query's id is kept in the checkpoint, so batch 0 of a new checkpoint is not taken for a replay.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply_batch(batch, f"{LABEL_PREFIX}{query_id}-{batch_id}")
+        apply_batch(batch, f"{STREAM_LABEL_PREFIX}{query_id}-{batch_id}")
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     return stream.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=progress.checkpoint)

@@ -11,7 +11,8 @@ from dashledger.functions.times import DAY, micros_between
 from dashledger.jobs.landing import LANDED_EVENTS
 from dashledger.operators.audit import action_is, change_events, tracked_events
 from dashledger.operators.workspaces import with_tier
-from dashledger.sources.tables import Draft, LogTable, SnapshotTable, Version
+from dashledger.sources.tables import LogTable, SnapshotTable
+from dashledger.sources.versions import Draft, Version
 from dashledger.streaming.batches import Progress, append_unseen, start_batches
 from dashledger.vocabulary import CREATE, KEY, TRASH, UNKNOWN, UPDATE
 

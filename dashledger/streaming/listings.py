@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from dashledger.operators.listing import response_items, unreadable_responses
 from dashledger.operators.merge import incoming, merged_rows, overwrite_unless, stored, upsert
 from dashledger.operators.seed import newest_per_dashboard
-from dashledger.sources.tables import QUARANTINE, Draft, SnapshotTable
+from dashledger.sources.tables import SnapshotTable
+from dashledger.sources.versions import QUARANTINE, Draft
 from dashledger.streaming.batches import Progress, start_batches
 from dashledger.vocabulary import KEY
 

@@ -12,8 +12,9 @@ from dashledger.operators.merge import KEPT, effect_is, merged_rows, replace_row
 from dashledger.operators.sync import audit_rows, combine_summaries, merge_audit, summarize_events
 from dashledger.schedule import HISTORY_FLOOR
 from dashledger.sources.inventory import InventoryTable
-from dashledger.sources.tables import Draft, KeyedTable
-from dashledger.streaming.batches import LABEL_PREFIX, Progress, start_batches
+from dashledger.sources.tables import KeyedTable
+from dashledger.sources.versions import Draft
+from dashledger.streaming.batches import Progress, start_batches
 from dashledger.vocabulary import KEY
 
 _SUMMARIES = (
@@ -49,8 +50,7 @@ def sync_stream(
         draft.write(combine_summaries(draft.base.read(), latest) if draft.base else latest)
 
     def update_inventory(events: DataFrame, draft: Draft) -> None:
-        origin = next(v for v in reversed(table.versions()) if not v.label.startswith(LABEL_PREFIX))
-        rows = audit_rows(summaries.read())
+        origin, rows = table.last_batch_version(), audit_rows(summaries.read())
         if len(summaries.versions()) > 1:
             rows = rows.join(table.align(events.select(KEY).distinct()), KEY, "left_semi")
         if origin == draft.base:

@@ -21,7 +21,7 @@ def scan_by_hand(responses):
         while outcome == "more":
             tries = recorded[host, asked[-1]][:5]
             answer = next((row for row in tries if row["http_status"] != 429), None)
-            outcome, count, token = judge(answer, asked) if answer else ("rate_limited", None, None)
+            outcome, count, token = outcome_of(answer, asked) if answer else ("rate_limited", None, None)
             attempts = tries.index(answer) + 1 if answer else len(tries)
             outcome = outcome if tries else "no_response"
             requests[host, len(asked), answer and answer["response_id"], attempts, outcome, count] += 1
@@ -29,7 +29,7 @@ def scan_by_hand(responses):
     return requests
 
 
-def judge(answer, asked):
+def outcome_of(answer, asked):
     if answer["http_status"] != 200:
         return "denied" if answer["http_status"] in (401, 403) else "http_error", None, None
     try:

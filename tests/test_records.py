@@ -14,7 +14,7 @@ from dashledger.plans.loads import import_record_files, read_record_files, rejec
 from dashledger.schemas import INVENTORY_COLUMNS
 from dashledger.sources.inputs import read_folder
 from dashledger.sources.inventory import InventoryTable
-from dashledger.sources.tables import QUARANTINE
+from dashledger.sources.versions import QUARANTINE
 from tests.support import at, bag, by_id, frame, read_input
 
 

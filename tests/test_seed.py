@@ -4,7 +4,7 @@ from pyspark.errors import PySparkException
 from dashledger.jobs.seed import RESULTS, ListingFailed, seed_inventory, seed_workspace, store_pages
 from dashledger.operators.merge import conform_inventory
 from dashledger.sources.inventory import InventoryTable
-from dashledger.sources.tables import QUARANTINE
+from dashledger.sources.versions import QUARANTINE
 from tests.support import HOST, at, bag, by_id, dashboard, frame, page, response, stored_table, workspace
 
 RUN = at("2025-11-05 10:00")

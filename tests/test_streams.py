@@ -112,6 +112,7 @@ def test_the_sync_keeps_insert_times_and_what_batch_jobs_did_in_between(spark, t
     assert final["b"]["seed_timestamp"] > inserted["seed_timestamp"]
     last_changes = table.changes(imported.number).select("dashboard_id", "change_type")
     assert set(bag(last_changes)) == {("a", "update_preimage"), ("a", "update_postimage"), ("b", "insert")}
+    assert table.obsolete_folders() == [version.folder() for version in table.versions()[:2]]
 
 
 def test_a_redelivered_event_without_id_is_quarantined_once(spark, tmp_path, run):

@@ -14,7 +14,8 @@ from dashledger.sources.buckets import buckets_for
 from dashledger.sources.inputs import Inputs
 from dashledger.sources.inventory import InventoryTable, create_inventory, open_inventory
 from dashledger.sources.scratch import scratch_path, shared_folder
-from dashledger.sources.tables import QUARANTINE, OverlappingRuns, SnapshotTable
+from dashledger.sources.tables import SnapshotTable
+from dashledger.sources.versions import QUARANTINE, OverlappingRuns
 from tests.support import (
     assert_matches_sql,
     at,
