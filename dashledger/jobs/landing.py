@@ -4,8 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dashledger.functions.times import within_days
-from dashledger.operators.audit import tracked_events, unidentified_events
+from dashledger.operators.audit import events_on, tracked_events, unidentified_events
 from dashledger.sources.tables import DailyTable
 from dashledger.sources.versions import QUARANTINE, Version
 
@@ -27,7 +26,7 @@ def land_events(path: str, audit: DataFrame, days: tuple[date, date] | None = No
     """
     table = landed_events(audit.sparkSession, path)
     if days:
-        audit = audit.where(within_days("event_time", *days))
+        audit = events_on(audit, *days)
     with table.publish("land") as draft:
         draft.set_aside(QUARANTINE, unidentified_events(audit).distinct())
         draft.write(tracked_events(audit).select(*table.schema.names).distinct())

@@ -1,14 +1,18 @@
 """Audit events: flattening them, choosing the ones that matter, and folding them per dashboard."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dashledger.functions.times import instant, utc_date
+from dashledger.functions.times import instant, utc_date, within_days
 from dashledger.operators.workspaces import workspace_number
+from dashledger.schedule import as_utc
 from dashledger.vocabulary import ACTIVE, CHANGE_ACTIONS, CREATE, KEY, TRASH, TRASHED
 
+# The log's own dates may be those of another time zone.
+_ZONE_MARGIN = timedelta(days=1)
+
 
 def action_is(*actions: str) -> Column:
     """Whether an event has one of these actions."""
@@ -47,9 +51,21 @@ def unidentified_events(audit: DataFrame) -> DataFrame:
     return change_events(audit).where(F.col(KEY).isNull())
 
 
-def events_since(events: DataFrame, cursor: datetime) -> DataFrame:
-    """Events strictly after a cursor. It is a literal so that the scan can skip older files."""
-    return events.where(F.col("event_time") > instant(cursor))
+def events_since(audit: DataFrame, cursor: datetime) -> DataFrame:
+    """Audit rows strictly after a cursor. It is a literal so that the scan can skip older files."""
+    recent = audit.where(F.col("event_time") > instant(cursor))
+    return _skip_folders(recent, F.col("event_date") < as_utc(cursor).date() - _ZONE_MARGIN)
+
+
+def events_on(audit: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Audit rows from a first to a last UTC date."""
+    within = audit.where(within_days("event_time", first_day, last_day))
+    return _skip_folders(within, ~F.col("event_date").between(first_day - _ZONE_MARGIN, last_day + _ZONE_MARGIN))
+
+
+def _skip_folders(audit: DataFrame, out_of_range: Column) -> DataFrame:
+    """If the log is stored in folders by ``event_date``, do not even open those of other days."""
+    return audit.where(~out_of_range.eqNullSafe(True)) if "event_date" in audit.columns else audit
 
 
 def last_trash_time() -> Column:

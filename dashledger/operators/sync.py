@@ -66,7 +66,7 @@ def audit_rows(summaries: DataFrame) -> DataFrame:
 
 def pending_changes(audit: DataFrame, directory: DataFrame, cursor: datetime, run_time: datetime) -> DataFrame:
     """One inventory row for each dashboard with tracked events after the cursor."""
-    return audit_rows(summarize_events(events_since(tracked_events(audit), cursor), directory, run_time))
+    return audit_rows(summarize_events(tracked_events(events_since(audit, cursor)), directory, run_time))
 
 
 def merge_audit(inventory: DataFrame, rows: DataFrame, keep_newer_status: bool = False) -> DataFrame:

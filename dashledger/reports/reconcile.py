@@ -65,7 +65,7 @@ def lost_events(inventory: DataFrame, audit: DataFrame, floor: datetime = HISTOR
     """Events that no daily sync will read, because the cursor had passed them (``passed_at``) before they came."""
     cursors = inventory.where(F.col("source") == AUDIT_LOG).select("seed_timestamp")
     columns = ["event_id", KEY, "action_name", "event_time", "delivered_at"]
-    events = events_since(tracked_events(audit), floor).select(*columns)
+    events = tracked_events(events_since(audit, floor)).select(*columns)
     passed = with_next_instant(events, "event_time", cursors, "passed_at")
     lost = passed.where(F.col("passed_at") < F.col("delivered_at")).distinct()
     return _flag_members(lost, inventory, KEY, "in_inventory").select(*columns, "passed_at", "in_inventory")

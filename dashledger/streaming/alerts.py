@@ -40,5 +40,5 @@ def alert_stream(
         alerts = route_alerts(unknown.join(classify_workspaces(directory), "workspace_id"), rules)
         append_unseen(table, label, alerts, "alert_name", KEY, "workspace_id")
 
-    creates = events_since(tracked_events(audit), floor).where(action_is(CREATE)).select(KEY, "workspace_id")
+    creates = tracked_events(events_since(audit, floor)).where(action_is(CREATE)).select(KEY, "workspace_id")
     return start_batches(creates, progress, apply_batch)

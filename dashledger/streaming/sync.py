@@ -63,4 +63,4 @@ def sync_stream(
         summaries.publish_once(label, partial(extend_summaries, events))
         table.publish_once(label, partial(update_inventory, events))
 
-    return start_batches(events_since(tracked_events(audit), floor), progress, apply_batch)
+    return start_batches(tracked_events(events_since(audit, floor)), progress, apply_batch)

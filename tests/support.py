@@ -167,7 +167,8 @@ def run_sql(folder, statement):
 def assert_matches_sql(rows, folder, statement):
     expected = run_sql(folder, statement)
     assert rows.columns == expected.column_names
-    assert bag(rows) == bag(expected)
+    found, wanted = bag(rows), bag(expected)
+    assert found == wanted, f"in {folder}: surplus {list(found - wanted)[:3]}, missing {list(wanted - found)[:3]}"
 
 
 def physical_plan(rows):

@@ -14,7 +14,7 @@ from dashledger.reports.inventory import top_creators
 from dashledger.reports.quality import listing_faults
 from dashledger.schedule import HISTORY_FLOOR
 from dashledger.sources.inputs import Inputs
-from tests.support import physical_plan
+from tests.support import bag, physical_plan
 
 
 @pytest.fixture
@@ -32,6 +32,19 @@ def test_the_sync_reads_little_and_folds_before_its_only_shuffle(inputs):
     assert "partial_min" in before_shuffle
 
 
+def test_older_folders_of_a_log_stored_by_day_are_not_opened(spark, tmp_path, inputs):
+    inputs["audit_log"].withColumn("event_date", F.to_date("event_time")).write.parquet(
+        f"{tmp_path}/audit_log.parquet", partitionBy="event_date"
+    )
+    # A made-up broken file, which fails any scan that opens it.
+    (tmp_path / "audit_log.parquet" / "event_date=2025-08-20" / "broken.parquet").write_text("not Parquet")
+    by_day, whole = (
+        bag(pending_changes(source["audit_log"], inputs["workspaces"], HISTORY_FLOOR, SYNC_TIME).drop("first_event"))
+        for source in (Inputs(spark, str(tmp_path)), inputs)
+    )
+    assert by_day == whole
+
+
 def test_the_check_is_one_scan_of_one_day(inputs):
     plan = physical_plan(tier_messages(inputs["inventory"], TODAY))
     assert plan.count("FileScan") == 1

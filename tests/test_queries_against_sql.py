@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,5 +21,9 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_returns_the_stated_rows(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_returns_the_stated_rows(spark, sample_dir, odd_dir, empty_dir, query, statement):
+    def compare(folder):
+        assert_matches_sql(query(spark, folder), folder, statement)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, (sample_dir, odd_dir, empty_dir)))

@@ -3,16 +3,20 @@ from datetime import date, timedelta
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from dashledger.jobs import sync as sync_jobs
+from dashledger.jobs.merging import store_merge
 from dashledger.jobs.sync import catch_up, resync_inventory, sync_inventory
 from dashledger.jobs.workflows import install, sync_and_check
 from dashledger.operators.changes import apply_changes, change_feed
-from dashledger.operators.merge import merged_rows
+from dashledger.operators.merge import merge_counts, merged_rows
 from dashledger.operators.sync import merge_audit, pending_changes, sync_cursor
 from dashledger.schedule import HISTORY_FLOOR
-from dashledger.sources.inventory import InventoryTable
+from dashledger.sources.inputs import Inputs
+from dashledger.sources.inventory import InventoryTable, create_inventory
 from tests.support import at, bag, by_id, dashboard, event, failing, frame, page, response, stored_table, workspace
 
 CURSOR, T1, T2, T3 = "2025-10-10", "2025-10-11", "2025-10-12", "2025-10-13"
@@ -118,6 +122,27 @@ def test_a_stopped_sync_leaves_the_table_readable_and_a_rerun_publishes_once(spa
     assert table.changes(after_version=table.latest().number).isEmpty()
 
 
+def test_retried_tasks_change_neither_rows_nor_counts(spark, tmp_path, odd_dir):
+    @F.udf("boolean")
+    def lose_first_attempt(dashboard_id):
+        if TaskContext.get().attemptNumber() == 0 and dashboard_id > "d5":
+            raise OSError("a made-up loss of an executor")
+        return True
+
+    def shaky_merge(stored, rows):
+        return merge_audit(stored, rows).where(lose_first_attempt("dashboard_id"))
+
+    inputs = Inputs(spark, odd_dir)
+    table = create_inventory(spark, str(tmp_path), start_from=inputs.location("inventory"))
+    rows = pending_changes(inputs["audit_log"], inputs["workspaces"], HISTORY_FLOOR, RUN)
+    with table.publish("shaky") as draft:
+        store_merge(table, draft, shaky_merge, rows)
+
+    steady = merge_audit(inputs["inventory"], rows)
+    assert bag(table.read()) == bag(merged_rows(steady))
+    assert table.latest().report == steady.agg(*merge_counts()).first().asDict()
+
+
 def test_events_behind_the_cursor_need_a_lookback_or_a_resync(spark, tmp_path, directory):
     table = stored_table(spark, tmp_path, [dashboard("old", source="AUDIT_LOG", seed_timestamp=at(T3))])
     audit = frame(spark, "audit_log", [event("create", "late", T2), event("create", "very late", "2025-09-10")])
