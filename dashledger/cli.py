@@ -15,7 +15,7 @@ from dashledger.jobs import alerts, landing, records, seed, sync, upkeep, workfl
 from dashledger.learning import early_trash, forecast, workspace_tier
 from dashledger.operators.alerts import notify_always
 from dashledger.operators.check import check_history
-from dashledger.operators.workspaces import classify_workspaces, workspace_endpoints
+from dashledger.operators.workspaces import classify_workspaces, single_host, workspace_endpoints
 from dashledger.reports import activity, estimates, inventory, quality, reconcile
 from dashledger.schedule import HISTORY_FLOOR, as_utc
 from dashledger.schemas import INPUT_SCHEMAS
@@ -80,7 +80,7 @@ class Run:
         """Responses fetched now, if there is a client, and kept beside the table; else the recorded ones."""
         if not self.args.client:
             return self.inputs["listing_responses"]
-        hosts = self.spark.createDataFrame([(host,)], "host STRING") if host else workspace_endpoints(self.directory)
+        hosts = single_host(self.spark, host) if host else workspace_endpoints(self.directory)
         path, client = f"{self.args.table}/responses", pkgutil.resolve_name(self.args.client)
         return seed.fetch_responses(path, hosts, client, self.time, self.args.tasks, scope=host).read()
 
@@ -140,6 +140,8 @@ REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "inventory-violations": lambda run: quality.inventory_violations(run.inventory),
     "impossible-changes": lambda run: quality.impossible_changes(run.inputs["inventory_earlier"], run.inventory),
     "lost-events": lambda run: reconcile.lost_events(run.inventory, run.audit, run.args.floor),
+    "lookback-recovery": lambda run: reconcile.lookback_recovery(run.inventory, run.audit, run.args.floor),
+    "missed-syncs": lambda run: reconcile.missed_syncs(run.inventory, run.audit, run.day),
     "missing-dashboards": lambda run: reconcile.missing_dashboards(run.inventory, run.audit, run.args.floor),
     "outdated-statuses": lambda run: reconcile.outdated_statuses(run.inventory, run.audit, run.args.floor),
     "creator-conflicts": lambda run: reconcile.creator_conflicts(run.inventory, run.audit),
@@ -152,6 +154,7 @@ REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "detection-delay": lambda run: inventory.detection_delay(run.inventory),
     "decommission-worklist": lambda run: inventory.decommission_worklist(run.inventory, run.audit, run.time),
     "stale-dashboards": lambda run: inventory.stale_dashboards(run.inventory, run.audit, run.day),
+    "orphaned-dashboards": lambda run: inventory.orphaned_dashboards(run.inventory, run.audit, run.time),
     "active-by-day": lambda run: activity.active_by_day(run.inventory, run.audit),
     "creation-bursts": lambda run: activity.creation_bursts(run.audit),
     "cross-workspace-dashboards": lambda run: activity.cross_workspace_dashboards(run.audit, run.directory),

@@ -1,6 +1,6 @@
 """Dates and times in UTC, whatever the session's time zone is."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +47,18 @@ def within_days(moment: str, first_day: date, last_day: date) -> Column:
     return (F.col(moment) >= instant(start)) & (F.col(moment) < instant(end))
 
 
+def local_time_on(day: Column, clock: time, zone: str) -> Column:
+    """The instant at which a zone's clocks show a time on a date."""
+    hour, minute, second = F.lit(clock.hour), F.lit(clock.minute), F.lit(clock.second)
+    return F.make_timestamp(F.year(day), F.month(day), F.day(day), hour, minute, second, F.lit(zone))
+
+
+def next_scheduled_day(moment: str, clock: time, zone: str) -> Column:
+    """The local date of the first daily run at or after a timestamp."""
+    day = utc_date(F.from_utc_timestamp(moment, zone))
+    return F.when(F.col(moment) <= local_time_on(day, clock, zone), day).otherwise(F.date_add(day, 1))
+
+
 def utc_minute_text(moment: Column | str) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm`` in UTC."""
     clock = F.timestamp_add("MICROSECOND", F.unix_micros(moment), F.expr("TIMESTAMP_NTZ '1970-01-01'"))

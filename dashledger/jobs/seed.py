@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dashledger.jobs.merging import run_label, store_merge
 from dashledger.operators.paging import scan_listing, scanned_pages
 from dashledger.operators.seed import endpoint_results, listed_items, merge_seed, seed_rows
-from dashledger.operators.workspaces import resolve_workspace, workspace_endpoints
+from dashledger.operators.workspaces import resolve_workspace, single_host, workspace_endpoints
 from dashledger.sources.inventory import InventoryTable
 from dashledger.sources.listing_client import FETCHED_RESPONSES, ListingClient, fetch_listings
 from dashledger.sources.scratch import materialize
@@ -49,7 +49,10 @@ def fetch_responses(
 
 
 def store_pages(path: str, responses: DataFrame) -> Version:
-    """Scan every host in the responses and store each request's outcome and page."""
+    """Scan every host in the responses and store each request's outcome and page.
+
+    The stored rows can stand in for both the scan and the responses in ``operators.seed``.
+    """
     pages = scanned_pages(responses)
     return SnapshotTable(responses.sparkSession, path, pages.schema).store("scan", pages)
 
@@ -73,8 +76,8 @@ def seed_workspace(
     """Upsert the listing of one host. If it fails, ``ListingFailed`` is raised and the table stays as it is."""
 
     def write(draft: Draft) -> None:
-        hosts = table.spark.range(1).select(F.lit(host).alias("host"))
-        endpoint = resolve_workspace(hosts, directory.where(F.col("workspace_url").startswith(host)))
+        candidates = directory.where(F.col("workspace_url").startswith(host))
+        endpoint = resolve_workspace(single_host(table.spark, host), candidates)
         _seed(table, draft, endpoint, responses.where(F.col("host") == host), run_time, must_complete=True)
 
     table.create()

@@ -1,4 +1,4 @@
-"""An as-of lookup: for each row, the first of a set of instants at or after its time."""
+"""As-of lookups: for each row, the nearest of a set of instants on one side of its time."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,35 +14,50 @@ def with_next_instant(
     rows: DataFrame, time: str, instants: DataFrame, name: str, inline_instants: int = INLINE_INSTANTS
 ) -> DataFrame:
     """Add ``name``: the earliest value of the one-column ``instants`` that is not before the non-null ``time``."""
-    marks = instants.toDF("mark").dropna().select(F.unix_micros("mark").alias("mark")).distinct()
-    few = [mark for (mark,) in marks.take(inline_instants + 1)]
-    if len(few) <= inline_instants:
-        return rows.withColumn(name, F.timestamp_micros(_search(few, F.unix_micros(time))))
-    return _sort_together(rows, time, marks, name)
+    marks = instants.select(F.unix_micros(instants[0]).alias("mark"))
+    found = _with_next_mark(rows, F.unix_micros(time), marks, inline_instants)
+    return found.select(*rows.columns, F.timestamp_micros("next_mark").alias(name))
 
 
-def _search(marks: list[int], micros: Column) -> Column:
-    """Binary search for the smallest mark that is at least ``micros``."""
+def with_previous_instant(
+    rows: DataFrame, time: str, instants: DataFrame, name: str, inline_instants: int = INLINE_INSTANTS
+) -> DataFrame:
+    """Add ``name``: the latest of the ``instants`` strictly before ``time``, by letting time run backwards."""
+    marks = instants.select((-F.unix_micros(instants[0])).alias("mark"))
+    found = _with_next_mark(rows, 1 - F.unix_micros(time), marks, inline_instants)
+    return found.select(*rows.columns, F.timestamp_micros(-F.col("next_mark")).alias(name))
+
+
+def _with_next_mark(rows: DataFrame, position: Column, marks: DataFrame, inline_marks: int) -> DataFrame:
+    marks = marks.dropna().distinct()
+    few = [mark for (mark,) in marks.take(inline_marks + 1)]
+    if len(few) <= inline_marks:
+        return rows.withColumn("next_mark", _search(few, position))
+    return _sort_together(rows, position, marks)
+
+
+def _search(marks: list[int], position: Column) -> Column:
+    """Binary search for the smallest mark that is at least ``position``."""
     ordered = F.expr(f"array({', '.join(f'{mark}L' for mark in sorted(marks))})").cast("array<bigint>")
     strides = F.lit([1 << bit for bit in range(len(marks).bit_length(), -1, -1)])
 
     def skip_smaller(skipped: Column, stride: Column) -> Column:
-        return F.when(F.get(ordered, skipped + stride - 1) < micros, skipped + stride).otherwise(skipped)
+        return F.when(F.get(ordered, skipped + stride - 1) < position, skipped + stride).otherwise(skipped)
 
     return F.get(ordered, F.aggregate(strides, F.lit(0), skip_smaller))
 
 
-def _sort_together(rows: DataFrame, time: str, marks: DataFrame, name: str) -> DataFrame:
-    """Sort rows and marks into one timeline. A row with no later mark in its slice takes a later slice's first."""
-    timeline = rows.withColumn("micros", F.unix_micros(time)).unionByName(
-        marks.withColumn("micros", F.col("mark")), allowMissingColumns=True
+def _sort_together(rows: DataFrame, position: Column, marks: DataFrame) -> DataFrame:
+    """Sort rows and marks into one line. A row with no later mark in its slice takes a later slice's first."""
+    line = rows.withColumn("position", position).unionByName(
+        marks.withColumn("position", F.col("mark")), allowMissingColumns=True
     )
-    # A mark sorts after the rows of its own instant, and the hash spreads rows that share an instant.
-    sliced = in_slices(timeline, ["micros", "mark", F.xxhash64(*rows.columns)])
-    backwards = Window.partitionBy(SLICE).orderBy(F.desc("micros"), F.desc("mark"))
+    # A mark sorts after the rows at its own position, and the hash spreads rows that share a position.
+    sliced = in_slices(line, ["position", "mark", F.xxhash64(*rows.columns)])
+    backwards = Window.partitionBy(SLICE).orderBy(F.desc("position"), F.desc("mark"))
     nearby = F.min("mark").over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = materialize(sliced.withColumn("nearby", nearby), "timeline")
     is_mark = F.col("mark").isNotNull()
     slice_firsts = [first for _, first in placed.where(is_mark).groupBy(SLICE).agg(F.min("mark")).collect()]
-    found = F.coalesce("nearby", _search(slice_firsts, F.col("micros")))
-    return placed.where(~is_mark).select(*rows.columns, F.timestamp_micros(found).alias(name))
+    found = F.coalesce("nearby", _search(slice_firsts, F.col("position")))
+    return placed.where(~is_mark).withColumn("next_mark", found)

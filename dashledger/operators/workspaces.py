@@ -4,7 +4,7 @@ The directory grows with the account, so nothing here forces a broadcast. Spark
 small, and beyond that splits a hot workspace across tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dashledger.functions.tiers import seed_deprecated, seed_tier, sync_deprecated, sync_tier
@@ -73,6 +73,11 @@ def workspace_endpoints(directory: DataFrame) -> DataFrame:
     return classify_workspaces_seed(endpoints)
 
 
+def single_host(spark: SparkSession, host: str) -> DataFrame:
+    """A table of one ``host``."""
+    return spark.sql("SELECT * FROM VALUES (:host) AS hosts(host)", {"host": host})
+
+
 def resolve_workspace(hosts: DataFrame, directory: DataFrame) -> DataFrame:
     """The workspace behind each distinct ``host``, whatever its status.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dashledger.plans.scenario import TODAY
 from dashledger.reports import quality, reconcile
 from dashledger.sources.inputs import Inputs
 
@@ -39,6 +40,18 @@ def events_lost_to_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.lost_events(inputs["inventory"], inputs["audit_log"])
 
 
+def lookback_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per action and lookback in days: the share of the lost events that a sync would have read with it."""
+    inputs = Inputs(spark, data_dir)
+    return reconcile.lookback_recovery(inputs["inventory"], inputs["audit_log"])
+
+
+def missed_syncs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days up to today on which creates were waiting but no sync inserted anything."""
+    inputs = Inputs(spark, data_dir)
+    return reconcile.missed_syncs(inputs["inventory"], inputs["audit_log"], TODAY)
+
+
 def dashboards_missing_from_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboards with tracked events but no inventory row, and the reason."""
     inputs = Inputs(spark, data_dir)

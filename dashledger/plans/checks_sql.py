@@ -93,6 +93,25 @@ FROM ({TRACKED_EVENTS}) JOIN (SELECT DISTINCT seed_timestamp FROM inventory WHER
   ON seed_timestamp >= event_time AND seed_timestamp < delivered_at
 WHERE event_time > {FLOOR} GROUP BY ALL"""
 
+LOOKBACK_RECOVERY = f"""
+WITH lost AS (
+    SELECT *, (SELECT max(seed_timestamp) FROM inventory WHERE source = 'AUDIT_LOG' AND seed_timestamp < delivered_at)
+              AS cursor_time
+    FROM ({EVENTS_LOST_TO_CURSOR})),
+needs AS (
+    SELECT action_name, ((epoch_us(cursor_time) - epoch_us(event_time)) // 86400000000 + 1)::INT AS lookback_days,
+           cume_dist() OVER (PARTITION BY action_name ORDER BY lookback_days) AS recovered_share
+    FROM lost)
+SELECT action_name, lookback_days, count(*) AS events, recovered_share FROM needs GROUP BY ALL"""
+
+MISSED_SYNCS = f"""
+WITH synced AS (SELECT {_INSERT_DAY} AS run_date FROM inventory WHERE source = 'AUDIT_LOG'),
+creates AS (
+    SELECT dashboard_id, (timezone('America/New_York', delivered_at) - INTERVAL '08:00:46.000001')::DATE + 1 AS run_date
+    FROM ({TRACKED_EVENTS}) WHERE action_name = 'createDashboard')
+SELECT run_date, count(DISTINCT dashboard_id) AS waiting FROM creates ANTI JOIN synced USING (run_date)
+WHERE run_date BETWEEN (SELECT min(run_date) FROM synced) AND DATE '2025-11-05' GROUP BY run_date"""
+
 DASHBOARDS_MISSING_FROM_INVENTORY = f"""
 SELECT dashboard_id, count(*) AS event_count, min(event_time) AS first_event, max(event_time) AS last_event,
        CASE WHEN NOT bool_or(action_name = 'createDashboard') THEN 'no_create'

@@ -33,6 +33,12 @@ def decommission_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.decommission_worklist(inputs["inventory"], inputs["audit_log"], SYNC_TIME)
 
 
+def orphaned_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboards used in the last 30 days whose creator was not seen in them, and whom to ask instead."""
+    inputs = Inputs(spark, data_dir)
+    return inventory.orphaned_dashboards(inputs["inventory"], inputs["audit_log"], SYNC_TIME)
+
+
 def stale_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active dashboards that have been neither changed nor used for 60 days."""
     inputs = Inputs(spark, data_dir)

@@ -47,11 +47,24 @@ SELECT workspace_environment, source, count(*) AS dashboards,
 FROM (SELECT *, {whole_seconds("create_time", "seed_timestamp")} AS delay FROM inventory)
 WHERE delay IS NOT NULL GROUP BY workspace_environment, source"""
 
+_RECENT_EVENTS = f"""
+SELECT DISTINCT event_id, dashboard_id, action_name, user_email FROM ({AUDIT_ROWS})
+WHERE event_time >= {SYNC_TIME} - INTERVAL 720 HOUR AND event_time < {SYNC_TIME}"""
+
+_RECENT_USES = f"{_RECENT_EVENTS} AND action_name IN ('getDashboard', 'updateDashboard')"
+
+ORPHANED_DASHBOARDS = f"""
+SELECT dashboard_id, workspace_environment, creator_user_name, lower(user_email) AS contact,
+       count(*) FILTER (action_name = 'updateDashboard') AS update_count,
+       count(*) FILTER (action_name = 'getDashboard') AS view_count
+FROM inventory JOIN ({_RECENT_USES}) USING (dashboard_id)
+WHERE lifecycle_status = 'ACTIVE' AND user_email IS NOT NULL
+  AND NOT EXISTS (FROM ({_RECENT_EVENTS}) e WHERE lower(e.user_email) = lower(creator_user_name))
+GROUP BY dashboard_id, workspace_environment, creator_user_name, contact
+QUALIFY row_number() OVER (PARTITION BY dashboard_id ORDER BY update_count DESC, view_count DESC, contact) = 1"""
+
 DECOMMISSION_WORKLIST = f"""
-WITH recent AS (
-    SELECT DISTINCT event_id, dashboard_id, action_name, user_email FROM ({AUDIT_ROWS})
-    WHERE action_name IN ('getDashboard', 'updateDashboard')
-      AND event_time >= {SYNC_TIME} - INTERVAL 720 HOUR AND event_time < {SYNC_TIME})
+WITH recent AS ({_RECENT_USES})
 SELECT dashboard_id, workspace_id, creator_user_name,
        count(*) FILTER (action_name = 'getDashboard') AS view_count,
        count(*) FILTER (action_name = 'updateDashboard') AS update_count,

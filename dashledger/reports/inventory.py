@@ -3,15 +3,18 @@
 from datetime import date, datetime, timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dashledger.functions.times import DAY, SECOND, instant, seconds_between, utc_date
-from dashledger.operators.audit import action_is, flatten_audit
+from dashledger.operators.audit import action_is, events_since, flatten_audit
 from dashledger.operators.check import is_active
 from dashledger.operators.ordering import exact_quantiles, join_null_safe, number_rows
+from dashledger.sources.scratch import materialize
 from dashledger.vocabulary import KEY, TRASHED, UPDATE, VIEW
 
+RECENTLY = timedelta(days=30)
+
 _TIER = "workspace_environment"
 
 
@@ -93,26 +96,52 @@ def detection_delay(inventory: DataFrame) -> DataFrame:
     )
 
 
+def _recent_events(audit: DataFrame, as_of: datetime, period: timedelta) -> DataFrame:
+    """Flat events from the start of the period up to but excluding ``as_of``, with the lower-cased ``user``."""
+    recent = events_since(audit, as_of - period - timedelta.resolution).where(F.col("event_time") < instant(as_of))
+    return flatten_audit(recent).withColumn("user", F.lower("user_email"))
+
+
+def _uses(dashboards: DataFrame, events: DataFrame) -> DataFrame:
+    """The distinct views and updates of some dashboards."""
+    uses = events.where(action_is(VIEW, UPDATE) & F.col(KEY).isNotNull()).select("event_id", KEY, "action_name", "user")
+    return join_null_safe(uses, dashboards.select(KEY), [KEY]).distinct()
+
+
+def _use_counts() -> list[Column]:
+    return [F.count_if(action_is(VIEW)).alias("view_count"), F.count_if(action_is(UPDATE)).alias("update_count")]
+
+
 def decommission_worklist(
-    inventory: DataFrame, audit: DataFrame, as_of: datetime, period: timedelta = timedelta(days=30)
+    inventory: DataFrame, audit: DataFrame, as_of: datetime, period: timedelta = RECENTLY
 ) -> DataFrame:
     """Active dashboards of retiring workspaces with their recent use; ``priority`` 1 is a workspace's most used."""
-    is_recent = (F.col("event_time") >= instant(as_of - period)) & (F.col("event_time") < instant(as_of))
     retiring = inventory.where(is_active() & F.col("is_deprecated")).select(KEY, "workspace_id", "creator_user_name")
-    events = flatten_audit(audit).where(is_recent & action_is(VIEW, UPDATE) & F.col(KEY).isNotNull())
-    their_events = join_null_safe(events, retiring.select(KEY), [KEY]).select(
-        "event_id", KEY, "action_name", F.lower("user_email").alias("user")
-    )
-    use = their_events.distinct().groupBy(KEY).agg(
-        F.count_if(action_is(VIEW)).alias("view_count"),
-        F.count_if(action_is(UPDATE)).alias("update_count"),
-        F.count_distinct("user").alias("user_count"),
-    )
-    worklist = retiring.join(use, KEY, "left").fillna(0, ["view_count", "update_count", "user_count"])
+    uses = _uses(retiring, _recent_events(audit, as_of, period))
+    counts = uses.groupBy(KEY).agg(*_use_counts(), F.count_distinct("user").alias("user_count"))
+    worklist = retiring.join(counts, KEY, "left").fillna(0, ["view_count", "update_count", "user_count"])
     most_used_first = [(F.col("view_count") + F.col("update_count")).desc(), KEY]
     return number_rows(worklist, ["workspace_id"], most_used_first, "priority")
 
 
+def orphaned_dashboards(
+    inventory: DataFrame, audit: DataFrame, as_of: datetime, period: timedelta = RECENTLY
+) -> DataFrame:
+    """Active dashboards in recent use whose creator is unknown or has lately done nothing at all.
+
+    Nobody would answer a review or a request to move them. The ``contact`` is who updated them most, then
+    who viewed them most, then the smallest address; the counts are that person's.
+    """
+    events = _recent_events(audit, as_of, period).where(F.col("user").isNotNull())
+    owned = inventory.where(is_active()).withColumn("user", F.lower("creator_user_name"))
+    orphans = join_null_safe(owned, events.select("user").distinct(), ["user"], "left_anti")
+    orphans = materialize(orphans.select(KEY, _TIER, "creator_user_name"), "orphans")
+    per_user = _uses(orphans, events).groupBy(KEY, F.col("user").alias("contact")).agg(*_use_counts())
+    closeness = F.struct(-F.col("update_count"), -F.col("view_count"), "contact")
+    closest = F.min_by(F.struct("contact", "update_count", "view_count"), closeness)
+    return orphans.join(per_user.groupBy(KEY).agg(closest.alias("closest")), KEY).select(*orphans.columns, "closest.*")
+
+
 def stale_dashboards(inventory: DataFrame, audit: DataFrame, as_of: date, idle_days: int = 60) -> DataFrame:
     """Active dashboards without a change or an event of any kind for ``idle_days``, or without any known time."""
     logged = flatten_audit(audit).groupBy(KEY).agg(F.max("event_time").alias("last_event"))

@@ -3,20 +3,28 @@
 The log is reduced to a row per dashboard before it meets the inventory, so a hot dashboard skews no join.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dashledger.functions.tiers import seed_deprecated, seed_tier
-from dashledger.functions.times import instant, utc_date
-from dashledger.operators.asof import with_next_instant
+from dashledger.functions.times import (
+    DAY,
+    floor_div,
+    instant,
+    local_time_on,
+    micros_between,
+    next_scheduled_day,
+    utc_date,
+)
+from dashledger.operators.asof import with_next_instant, with_previous_instant
 from dashledger.operators.audit import action_is, events_since, final_status, tracked_events
 from dashledger.operators.check import is_active
 from dashledger.operators.seed import newest_per_dashboard
 from dashledger.operators.sync import sync_cursor
 from dashledger.operators.workspaces import classify_workspaces, workspace_number
-from dashledger.schedule import ALERTS_AT, HISTORY_FLOOR, ZONE
+from dashledger.schedule import ALERTS_AT, HISTORY_FLOOR, SYNC_AT, ZONE
 from dashledger.vocabulary import ACTIVE, AUDIT_LOG, CREATE, KEY, RUNNING
 
 
@@ -61,16 +69,53 @@ def listing_differences(inventory: DataFrame, items: DataFrame, results: DataFra
     )
 
 
+def _sync_stamps(inventory: DataFrame) -> DataFrame:
+    """The times of past syncs that inserted rows. Each was the cursor until the next."""
+    return inventory.where(F.col("source") == AUDIT_LOG).select("seed_timestamp")
+
+
 def lost_events(inventory: DataFrame, audit: DataFrame, floor: datetime = HISTORY_FLOOR) -> DataFrame:
     """Events that no daily sync will read, because the cursor had passed them (``passed_at``) before they came."""
-    cursors = inventory.where(F.col("source") == AUDIT_LOG).select("seed_timestamp")
     columns = ["event_id", KEY, "action_name", "event_time", "delivered_at"]
     events = tracked_events(events_since(audit, floor)).select(*columns)
-    passed = with_next_instant(events, "event_time", cursors, "passed_at")
+    passed = with_next_instant(events, "event_time", _sync_stamps(inventory), "passed_at")
     lost = passed.where(F.col("passed_at") < F.col("delivered_at")).distinct()
     return _flag_members(lost, inventory, KEY, "in_inventory").select(*columns, "passed_at", "in_inventory")
 
 
+def lookback_recovery(inventory: DataFrame, audit: DataFrame, floor: datetime = HISTORY_FLOOR) -> DataFrame:
+    """What each lookback would have saved of the lost events, per action.
+
+    ``events`` counts those that need exactly ``lookback_days``, because they lay that far behind the cursor
+    when they came. ``recovered_share`` is the share of all lost events that such a lookback reaches.
+    """
+    events = tracked_events(events_since(audit, floor)).select("event_id", "action_name", "event_time", "delivered_at")
+    arrivals = with_previous_instant(events, "delivered_at", _sync_stamps(inventory), "cursor")
+    lookback_days = (floor_div(micros_between("event_time", "cursor"), DAY) + 1).cast("int").alias("lookback_days")
+    needs = (
+        arrivals.where(F.col("event_time") <= F.col("cursor"))
+        .groupBy("action_name", lookback_days)
+        .agg(F.count_distinct("event_id").alias("events"))
+    )
+    action = Window.partitionBy("action_name")
+    reached = F.sum("events").over(action.orderBy("lookback_days"))
+    return needs.withColumn("recovered_share", reached / F.sum("events").over(action))
+
+
+def missed_syncs(inventory: DataFrame, audit: DataFrame, through: date) -> DataFrame:
+    """Days since the first sync on which no sync inserted a row, although creates were ``waiting`` for it.
+
+    A create waits for the first scheduled sync at or after its delivery. The daily check reports OK on such
+    a day, so nothing else shows that the job did not run.
+    """
+    run_date = next_scheduled_day("delivered_at", SYNC_AT, ZONE).alias("run_date")
+    creates = tracked_events(audit).where(action_is(CREATE))
+    due = creates.groupBy(run_date).agg(F.count_distinct(KEY).alias("waiting"))
+    synced = _sync_stamps(inventory).select(utc_date("seed_timestamp").alias("run_date")).distinct()
+    in_service = F.col("run_date").between(synced.agg(F.min("run_date")).scalar(), through)
+    return due.join(synced, "run_date", "left_anti").where(in_service)
+
+
 def missing_dashboards(inventory: DataFrame, audit: DataFrame, floor: datetime = HISTORY_FLOOR) -> DataFrame:
     """Dashboards that the log knows and the inventory lacks. The next sync adds only the ``pending`` ones."""
     logged = tracked_events(audit).groupBy(KEY).agg(
@@ -156,9 +201,7 @@ def workspace_coverage(inventory: DataFrame, audit: DataFrame, directory: DataFr
 
 def unalerted_dashboards(inventory: DataFrame, rules: DataFrame) -> DataFrame:
     """Active dashboards that no scheduled alert could report, each with the first reason that applies."""
-    day = utc_date("seed_timestamp")
-    local_time = map(F.lit, (ALERTS_AT.hour, ALERTS_AT.minute, ALERTS_AT.second, ZONE))
-    alert_time = F.make_timestamp(F.year(day), F.month(day), F.day(day), *local_time)
+    alert_time = local_time_on(utc_date("seed_timestamp"), ALERTS_AT, ZONE)
     reason = (
         F.when(F.col("workspace_environment").isNull(), "no_tier")
         .when(~F.col("watched"), "no_rule")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dashledger.operators.asof import with_next_instant
+from dashledger.operators.asof import with_next_instant, with_previous_instant
 from dashledger.operators.ordering import SLICE, exact_quantiles, in_slices, number_rows
 from dashledger.plans import loads, loads_sql
 from tests.support import assert_matches_sql, bag, event, write_tables
@@ -45,14 +45,17 @@ def test_quantiles_are_exact(skewed):
 
 
 @pytest.mark.parametrize("inline_instants", [0, 1000])
-def test_the_next_instant_is_found_by_search_and_by_sorting(spark, skewed, inline_instants):
+def test_nearest_instants_are_found_by_search_and_by_sorting(spark, skewed, inline_instants):
     marks = range(-29_995, 200_000, 1000)
     instants = spark.range(marks.start, marks.stop, marks.step).select(F.timestamp_micros("id"))
     rows = skewed.withColumn("time", F.timestamp_micros("value"))
-    found = with_next_instant(rows, "time", instants.union(instants), "next", inline_instants)
-    pairs = found.select("value", F.unix_micros("next")).collect()
-    assert len(pairs) == 3000
-    assert all(mark == [*marks, None][bisect_left(marks, value)] for value, mark in pairs)
+    rows = with_previous_instant(rows, "time", instants, "previous", inline_instants)
+    rows = with_next_instant(rows, "time", instants.union(instants), "next", inline_instants)
+    found = rows.select("value", F.unix_micros("previous"), F.unix_micros("next")).collect()
+    assert len(found) == 3000
+    for value, *neighbours in found:
+        place = bisect_left(marks, value)
+        assert neighbours == [None, *marks, None][place : place + 2]
 
 
 def test_status_runs_are_joined_up_across_slices(spark, tmp_path):
