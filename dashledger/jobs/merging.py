@@ -2,16 +2,14 @@
 
 import hashlib
 from collections.abc import Callable
-from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 
-from dashledger.operators.changes import change_feed
-from dashledger.operators.merge import merge_counts, merged_rows
+from dashledger.operators.changes import change_feed, new_images
+from dashledger.operators.merge import merge_counts, merged_rows, replace_rows
 from dashledger.schedule import as_utc
 from dashledger.sources.inventory import CHANGES, InventoryTable
-from dashledger.sources.scratch import cached
 from dashledger.sources.versions import Draft
 
 # Takes the stored rows and the incoming ones, and returns the trail.
@@ -25,11 +23,13 @@ def run_label(job: str, run_time: datetime, variant: str | None = None) -> str:
 
 
 def store_merge(table: InventoryTable, draft: Draft, merge: Merge, rows: DataFrame) -> None:
-    """Merge rows into the draft's base and store the result. The counts are taken during the write."""
-    trail = merge(table.align(draft.base.read()), table.align(rows))
-    counts = Observation()
-    with cached(trail) if table.change_feed else nullcontext():
-        draft.write(merged_rows(trail.observe(counts, *merge_counts())))
-        if table.change_feed:
-            draft.attach(CHANGES, change_feed(trail))
+    """Merge rows into the draft's base and store the result. The counts are taken during the write.
+
+    With a change feed, the changes are stored first and the new rows are built from them, so the two agree.
+    """
+    base, counts = table.align(draft.base.read()), Observation()
+    trail = merge(base, table.align(rows)).observe(counts, *merge_counts())
+    if table.change_feed:
+        trail = replace_rows(base, table.align(new_images(draft.attach(CHANGES, change_feed(trail)))))
+    draft.write(merged_rows(trail))
     draft.report.update(counts.get)

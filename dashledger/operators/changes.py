@@ -36,7 +36,11 @@ def inventory_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return _images(replace_rows(before, after), INSERTED, CHANGED, KEPT)
 
 
+def new_images(feed: DataFrame) -> DataFrame:
+    """The inserted and the changed rows of a feed, as they are afterwards."""
+    return feed.where(F.col("change_type").isin(INSERT, POSTIMAGE)).drop("change_type")
+
+
 def apply_changes(table: DataFrame, feed: DataFrame) -> DataFrame:
     """Bring a copy of the table up to date with one version's feed. Applying it twice does no harm."""
-    additions = feed.where(F.col("change_type").isin(INSERT, POSTIMAGE)).select(*table.columns)
-    return table.join(feed, KEY, "left_anti").unionByName(additions)
+    return table.join(feed, KEY, "left_anti").unionByName(new_images(feed).select(*table.columns))

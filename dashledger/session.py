@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot workspace or dashboard in a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A merge with a change feed is cached, and should still write files of a sensible size.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default encoding of timestamps has no statistics, so filters on time could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job has more generated classes than the default cache holds, and streams need them again each batch.
