@@ -68,7 +68,7 @@ def workspace_endpoints(directory: DataFrame) -> DataFrame:
     url = F.nullif(F.col("workspace_url"), F.lit(""))
     with_scheme = F.when(url.startswith(SCHEME), url).otherwise(F.concat(F.lit(SCHEME), url))
     endpoints = dedupe_workspaces(running_workspaces(directory)).select(
-        "workspace_name", "workspace_id", F.rtrim(with_scheme, F.lit("/")).alias("host")
+        "workspace_name", "workspace_id", F.regexp_replace(with_scheme, r"/+\z", "").alias("host")
     )
     return classify_workspaces_seed(endpoints)
 

@@ -14,6 +14,7 @@ from dashledger.reports.inventory import top_creators
 from dashledger.reports.quality import listing_faults
 from dashledger.schedule import HISTORY_FLOOR
 from dashledger.sources.inputs import Inputs
+from dashledger.streaming.batches import Progress, start_batches
 from tests.support import bag, physical_plan
 
 
@@ -66,6 +67,16 @@ def test_limits_per_group_apply_before_the_shuffle(inputs):
         assert any("WindowGroupLimit" in line and "Partial" in line for line in physical_plan(rows).splitlines())
 
 
+def test_a_stream_batch_can_split_hot_keys_too(tmp_path, inputs):
+    plans = []
+
+    def note_plan(batch, _label):
+        plans.append(physical_plan(batch.groupBy("workspace_id").count()))
+
+    start_batches(inputs.stream("audit_log"), Progress(str(tmp_path)), note_plan).awaitTermination()
+    assert plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_a_large_directory_is_not_broadcast_and_a_hot_workspace_is_split(spark, inputs, configure):
     configure(
         {
