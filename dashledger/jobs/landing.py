@@ -5,14 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dashledger.operators.audit import events_on, tracked_events, unidentified_events
+from dashledger.schemas import LANDED_EVENTS
 from dashledger.sources.tables import DailyTable
 from dashledger.sources.versions import QUARANTINE, Version
 
-LANDED_EVENTS = (
-    "event_id STRING, event_time TIMESTAMP, event_date DATE, action_name STRING, dashboard_id STRING, "
-    "user_email STRING, workspace_id BIGINT"
-)
-
 
 def landed_events(spark: SparkSession, path: str) -> DailyTable:
     """The table that ``land_events`` writes."""
@@ -29,5 +25,5 @@ def land_events(path: str, audit: DataFrame, days: tuple[date, date] | None = No
         audit = events_on(audit, *days)
     with table.publish("land") as draft:
         draft.set_aside(QUARANTINE, unidentified_events(audit).distinct())
-        draft.write(tracked_events(audit).select(*table.schema.names).distinct())
+        draft.write(tracked_events(audit).select(*LANDED_EVENTS.names).distinct())
     return draft.version

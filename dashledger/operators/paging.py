@@ -94,8 +94,9 @@ def _walk_within_rows(requests: DataFrame) -> DataFrame:
         return F.when(~F.array_contains(path, following), F.array_append(path, following)).otherwise(path)
 
     walked = hosts.withColumn("path", F.aggregate(F.map_keys(recorded), F.array(F.lit("")), advance))
-    results = walked.select("host", F.transform("path", lambda request: recorded[request].result).alias("results"))
-    visits = results.select("host", F.array_size("results").alias("pages"), F.posexplode_outer("results"))
+    results = F.transform("path", lambda request: recorded[request].result)
+    scans = walked.select("host", F.array_size("path").alias("pages"), results.alias("results"))
+    visits = scans.select("host", "pages", F.posexplode_outer("results"))
     return visits.select("host", (F.col("pos") + 1).alias("page_no"), "pages", F.col("col").alias("result"))
 
 
@@ -154,5 +155,5 @@ def scanned_pages(responses: DataFrame) -> DataFrame:
     """The scan together with the body of each answer."""
     scan = scan_listing(responses)
     # The host is part of the key so that requests without an answer do not all land in one task.
-    pages = scan.join(responses.select("host", "response_id", "body"), ["host", "response_id"], "left")
-    return pages.select(*scan.columns, "body")
+    key = ["host", "response_id"]
+    return scan.hint("shuffle_hash").join(responses.select(*key, "body"), key, "left").select(*scan.columns, "body")

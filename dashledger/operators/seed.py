@@ -50,7 +50,8 @@ def listed_items(results: DataFrame, scan: DataFrame, responses: DataFrame) -> D
     pages = scan.withColumn("block", floor_div(F.col("page_no"), _PAGES_PER_BLOCK)).join(
         hosts.withColumn("block", each_block), ["host", "block"]
     )
-    bodies = responses.select("response_id", "body").join(pages, "response_id")
+    # Hashing the narrow side keeps the bodies from being sorted, or broadcast because they compress well.
+    bodies = responses.select("response_id", "body").join(pages.hint("shuffle_hash"), "response_id")
     return normalize_listing(explode_listing(bodies.select("workspace.*", "endpoints", "response_id", "body")))
 
 

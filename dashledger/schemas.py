@@ -60,6 +60,17 @@ AUDIT_LOG = _struct(
     user_agent=_TEXT,
 )
 
+# Tracked events, flat and typed.
+LANDED_EVENTS = _struct(
+    event_id=_TEXT,
+    event_time=_TIME,
+    event_date=DateType(),
+    action_name=_TEXT,
+    dashboard_id=_TEXT,
+    user_email=_TEXT,
+    workspace_id=LongType(),
+)
+
 WORKSPACES = _struct(workspace_id=_TEXT, workspace_name=_TEXT, workspace_url=_TEXT, status=_TEXT)
 
 LISTING_RESPONSES = _struct(

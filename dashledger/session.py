@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,4 +25,13 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("dashledger").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get(_PARTITIONS, None) is None:
+        context = spark.sparkContext
+        spark.conf.set(_PARTITIONS, shuffle_partitions(context.master, context.defaultParallelism))
+    return spark
+
+
+def shuffle_partitions(master: str, cores: int) -> int:
+    """A default that errs high on a cluster: Spark merges small partitions, but cannot split an aggregate's."""
+    return 4 * cores if master.startswith("local") else max(4 * cores, 4096)

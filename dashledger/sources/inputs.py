@@ -17,11 +17,17 @@ BYTE_ORDER_MARK = "\ufeff"
 _KEYS_OF_PARSED_INPUTS = {"listing_responses": "response_id", "record_files": "file_path"}
 
 
+def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns in their order and types, and the ``event_date`` by which a log may be partitioned."""
+    wanted = StructType([*schema, *(field for field in rows.schema if field.name == "event_date")]).toNullable()
+    return rows if rows.schema == wanted else rows.to(wanted)
+
+
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read Parquet at a path, or a catalog table given as ``table:catalog.schema.name``."""
     if location.startswith(CATALOG_PREFIX):
-        return spark.table(location.removeprefix(CATALOG_PREFIX)).to(schema.toNullable())
-    return spark.read.schema(schema).parquet(location)
+        return _as_declared(spark.table(location.removeprefix(CATALOG_PREFIX)), schema)
+    return _as_declared(spark.read.schema(schema).parquet(location), schema)
 
 
 def stream_table(
@@ -32,11 +38,11 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if location.startswith(CATALOG_PREFIX):
-        return reader.table(location.removeprefix(CATALOG_PREFIX)).to(schema.toNullable())
+        return _as_declared(reader.table(location.removeprefix(CATALOG_PREFIX)), schema)
     if FileSystem(spark, location).is_file(location):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern of one choice.
         location = re.sub(r"[^/]+$", r"{\g<0>}", location)
-    return reader.schema(schema).parquet(location)
+    return _as_declared(reader.schema(schema).parquet(location), schema)
 
 
 class Inputs:

@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from dashledger.schemas import INVENTORY
 from dashledger.sources.buckets import MOST_BUCKETS, buckets_for, sql_text
 from dashledger.sources.files import FileSystem
+from dashledger.sources.inputs import read_table
 from dashledger.sources.tables import KeyedTable
 from dashledger.sources.versions import ROWS, STREAM_LABEL_PREFIX, Draft, Version
 
@@ -87,7 +88,7 @@ class InventoryTable(KeyedTable):
 
     def rows_of(self, version: Version) -> DataFrame:
         if version.label == CREATION:
-            return self.spark.read.schema(self.schema).parquet(self._location(version))
+            return read_table(self.spark, self._location(version), self.schema)
         return super().rows_of(version)
 
     def changes(self, after_version: int = 0) -> DataFrame:

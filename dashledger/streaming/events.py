@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dashledger.functions.times import DAY, micros_between
-from dashledger.jobs.landing import LANDED_EVENTS
 from dashledger.operators.audit import action_is, change_events, tracked_events
 from dashledger.operators.workspaces import with_tier
+from dashledger.schemas import LANDED_EVENTS
 from dashledger.sources.tables import LogTable, SnapshotTable
 from dashledger.sources.versions import Draft, Version
 from dashledger.streaming.batches import Progress, append_unseen, start_batches
@@ -31,7 +31,7 @@ _COUNTS = {"creates": CREATE, "updates": UPDATE, "trashes": TRASH}
 
 def streamed_events(spark: SparkSession, path: str) -> LogTable:
     """The table that ``landing_stream`` appends to."""
-    return LogTable(spark, path, f"{LANDED_EVENTS}, workspace_environment STRING", partition_by="event_date")
+    return LogTable(spark, path, f"{LANDED_EVENTS.toDDL()}, workspace_environment STRING", partition_by="event_date")
 
 
 def quarantined_events(spark: SparkSession, path: str) -> LogTable:
@@ -48,7 +48,7 @@ def landing_stream(audit: DataFrame, directory: DataFrame, path: str, progress:
     landed, quarantine = streamed_events(spark, path), quarantined_events(spark, path)
 
     def land(events: DataFrame, draft: Draft) -> None:
-        tracked = events.where(F.col(KEY).isNotNull()).select(*(c for c in landed.schema.names if c in events.columns))
+        tracked = events.where(F.col(KEY).isNotNull()).select(*LANDED_EVENTS.names)
         draft.write(with_tier(landed.unseen(tracked, ["event_id"]), directory))
 
     def apply_batch(events: DataFrame, label: str) -> None:

@@ -34,16 +34,15 @@ def test_the_sync_reads_little_and_folds_before_its_only_shuffle(inputs):
 
 
 def test_older_folders_of_a_log_stored_by_day_are_not_opened(spark, tmp_path, inputs):
-    inputs["audit_log"].withColumn("event_date", F.to_date("event_time")).write.parquet(
-        f"{tmp_path}/audit_log.parquet", partitionBy="event_date"
-    )
+    def changes(location):
+        audit = Inputs(spark, None, {"audit_log": location})["audit_log"]
+        return bag(pending_changes(audit, inputs["workspaces"], HISTORY_FLOOR, SYNC_TIME).drop("first_event"))
+
+    dated = inputs["audit_log"].withColumns({"event_date": F.to_date("event_time"), "region": F.lit("north")})
+    dated.write.saveAsTable("log_by_day", format="parquet", partitionBy="event_date", path=f"{tmp_path}/log")
     # A made-up broken file, which fails any scan that opens it.
-    (tmp_path / "audit_log.parquet" / "event_date=2025-08-20" / "broken.parquet").write_text("not Parquet")
-    by_day, whole = (
-        bag(pending_changes(source["audit_log"], inputs["workspaces"], HISTORY_FLOOR, SYNC_TIME).drop("first_event"))
-        for source in (Inputs(spark, str(tmp_path)), inputs)
-    )
-    assert by_day == whole
+    (tmp_path / "log" / "event_date=2025-08-20" / "broken.parquet").write_text("not Parquet")
+    assert changes(f"{tmp_path}/log") == changes("table:log_by_day") == changes(inputs.location("audit_log"))
 
 
 def test_the_check_is_one_scan_of_one_day(inputs):

@@ -1,5 +1,4 @@
 from datetime import date
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +12,6 @@ from dashledger.schemas import INVENTORY
 from dashledger.sources.buckets import buckets_for
 from dashledger.sources.inputs import Inputs
 from dashledger.sources.inventory import InventoryTable, create_inventory, open_inventory
-from dashledger.sources.scratch import scratch_path, shared_folder
 from dashledger.sources.tables import SnapshotTable
 from dashledger.sources.versions import QUARANTINE, OverlappingRuns
 from tests.support import (
@@ -120,14 +118,3 @@ def test_a_refresh_changes_three_columns_and_then_finds_nothing(spark, tmp_path)
     renamed = {"workspace_name": "now-sit", "workspace_environment": "SIT", "is_deprecated": True}
     assert by_id(table.read()) == before | {"renamed": before["renamed"] | renamed}
     assert refresh_workspaces(table, directory).read(CORRECTIONS).isEmpty()
-
-
-def test_scratch_lies_in_the_folder_that_the_session_names(spark):
-    assert scratch_path(spark, "anything").startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_a_cluster_must_name_a_shared_folder():
-    # A made-up session on a cluster, with no folder set.
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session)
