@@ -11,6 +11,7 @@ from dashledger.operators.listing import response_items
 from dashledger.operators.paging import MAX_ATTEMPTS, consumed_attempts
 from dashledger.operators.workspaces import with_tier
 from dashledger.schemas import WORKSPACE_COLUMNS
+from dashledger.sources.scratch import materialize
 from dashledger.vocabulary import ACTIVE, API_SEED, AUDIT_LOG, KEY, NAMED_TIERS, SIT, TRASHED, UNCLASSIFIED
 
 # Columns that a sync sets on insert only, and columns that it sets once they are null no more.
@@ -64,24 +65,18 @@ def listing_faults(responses: DataFrame) -> DataFrame:
         "no_status": F.col("lifecycle_status").isNull(),
     }
     pairs = response_items(responses).groupBy("host", KEY).agg(F.count("*").alias("item_count"), *_counts(gaps))
-    # Grouping by host and by id at once needs no join, which an id that most hosts list would skew.
-    grouped = (
-        pairs.withColumns({"lister": F.col("host"), "distinct_ids": F.col(KEY).isNotNull().cast("int")})
-        .groupingSets([["host"], [KEY]], "host", KEY)
-        .agg(F.min("lister").alias("lister"), F.count("*").alias("hosts"), *_sums("item_count", "distinct_ids", *gaps))
-    )
-    is_host, is_unshared_id = F.col("host").isNotNull(), F.col(KEY).isNotNull() & (F.col("hosts") == 1)
-    host_totals = (F.max(F.when(is_host, F.col(name))).alias(name) for name in ("item_count", "distinct_ids", *gaps))
-    per_host = grouped.where(is_host | is_unshared_id).groupBy("lister").agg(
-        *host_totals, F.count_if(is_unshared_id).alias("unshared_ids")
-    )
-    return per_host.select(
-        F.col("lister").alias("host"),
+    pairs = materialize(pairs, "listed-ids")
+    # Counting the ids that only one host lists needs no join by id, which an id listed everywhere would skew.
+    listers = pairs.dropna(subset=KEY).groupBy(KEY).agg(F.min("host").alias("host"), F.count("*").alias("hosts"))
+    unshared = listers.where(F.col("hosts") == 1).groupBy("host").agg(F.count("*").alias("unshared_ids"))
+    per_host = pairs.groupBy("host").agg(*_sums("item_count", *gaps), F.count(KEY).alias("distinct_ids"))
+    return per_host.join(unshared, "host", "left").select(
+        "host",
         "item_count",
         "no_id",
         "distinct_ids",
         (F.col("item_count") - F.col("no_id") - F.col("distinct_ids")).alias("repeated"),
-        (F.col("distinct_ids") - F.col("unshared_ids")).alias("shared_ids"),
+        (F.col("distinct_ids") - F.zeroifnull("unshared_ids")).alias("shared_ids"),
         "no_creator",
         "no_create_time",
         "no_status",

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from dashledger.operators.alerts import build_outbox, decide_notifications, evaluate_alerts
 from dashledger.operators.check import tier_messages
+from dashledger.operators.listing import response_items
 from dashledger.operators.paging import scan_listing
 from dashledger.operators.records import read_records
 from dashledger.operators.sync import pending_changes
 from dashledger.operators.workspaces import with_tier
 from dashledger.plans.scenario import SYNC_TIME, TODAY
 from dashledger.reports.inventory import top_creators
-from dashledger.reports.quality import listing_faults
 from dashledger.schedule import HISTORY_FLOOR
 from dashledger.sources.inputs import Inputs
 from dashledger.streaming.batches import Progress, start_batches
@@ -53,7 +53,7 @@ def test_the_check_is_one_scan_of_one_day(inputs):
 
 def test_texts_are_parsed_once_and_inside_the_jvm(inputs):
     responses = inputs["listing_responses"]
-    for rows in (scan_listing(responses), listing_faults(responses), read_records(inputs["record_files"])):
+    for rows in (scan_listing(responses), response_items(responses), read_records(inputs["record_files"])):
         plan = physical_plan(rows)
         assert plan.count("from_json(") == 1
         assert "Python" not in plan
