@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dashledger.jobs import alerts, landing, records, seed, sync, upkeep, workflows
 from dashledger.learning import early_trash, forecast, workspace_tier
-from dashledger.operators.alerts import notify_always
+from dashledger.operators.alerts import notify_always, silenced_days
 from dashledger.operators.check import check_history
 from dashledger.operators.workspaces import classify_workspaces, single_host, workspace_endpoints
-from dashledger.reports import activity, estimates, inventory, quality, reconcile
+from dashledger.reports import activity, dry_runs, estimates, inventory, quality, reconcile
 from dashledger.schedule import HISTORY_FLOOR, as_utc
 from dashledger.schemas import INPUT_SCHEMAS
 from dashledger.session import build_session
@@ -64,11 +64,19 @@ class Run:
     def directory(self) -> DataFrame:
         return self.inputs["workspaces"]
 
+    @property
+    def recorded(self) -> DataFrame:
+        return self.inputs["listing_responses"]
+
     @property
     def rules(self) -> DataFrame:
         subscribers = self.args.subscriber
         return default_rules(self.spark, subscribers) if subscribers else self.inputs["alert_rules"]
 
+    @property
+    def floor(self) -> datetime:
+        return self.args.floor
+
     @property
     def progress(self) -> Progress:
         return Progress(self.args.checkpoint, self.args.interval)
@@ -79,7 +87,7 @@ class Run:
     def responses(self, host: str | None = None) -> DataFrame:
         """Responses fetched now, if there is a client, and kept beside the table; else the recorded ones."""
         if not self.args.client:
-            return self.inputs["listing_responses"]
+            return self.recorded
         hosts = single_host(self.spark, host) if host else workspace_endpoints(self.directory)
         path, client = f"{self.args.table}/responses", pkgutil.resolve_name(self.args.client)
         return seed.fetch_responses(path, hosts, client, self.time, self.args.tasks, scope=host).read()
@@ -133,17 +141,22 @@ OPTIONS = {
 
 REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "workspace-tiers": lambda run: classify_workspaces(run.directory),
+    "seed-totals": lambda run: dry_runs.seed_totals(run.inventory, run.directory, run.recorded, run.time),
+    "sync-totals": lambda run: dry_runs.sync_totals(run.inventory, run.audit, run.directory, run.time, run.floor),
+    "sync-effects": lambda run: dry_runs.sync_effects(run.inventory, run.audit, run.directory, run.time, run.floor),
+    "silenced-alerts": lambda run: silenced_days(run.inventory, run.rules),
     "check-history": lambda run: check_history(run.inventory),
     "audit-log-faults": lambda run: quality.audit_log_faults(run.audit, run.directory),
-    "listing-faults": lambda run: quality.listing_faults(run.inputs["listing_responses"]),
-    "throttling": lambda run: quality.throttling(run.inputs["listing_responses"]),
+    "listing-faults": lambda run: quality.listing_faults(run.recorded),
+    "throttling": lambda run: quality.throttling(run.recorded),
     "inventory-violations": lambda run: quality.inventory_violations(run.inventory),
     "impossible-changes": lambda run: quality.impossible_changes(run.inputs["inventory_earlier"], run.inventory),
-    "lost-events": lambda run: reconcile.lost_events(run.inventory, run.audit, run.args.floor),
-    "lookback-recovery": lambda run: reconcile.lookback_recovery(run.inventory, run.audit, run.args.floor),
+    "listing-differences": lambda run: reconcile.listing_differences(run.inventory, run.directory, run.recorded),
+    "lost-events": lambda run: reconcile.lost_events(run.inventory, run.audit, run.floor),
+    "lookback-recovery": lambda run: reconcile.lookback_recovery(run.inventory, run.audit, run.floor),
     "missed-syncs": lambda run: reconcile.missed_syncs(run.inventory, run.audit, run.day),
-    "missing-dashboards": lambda run: reconcile.missing_dashboards(run.inventory, run.audit, run.args.floor),
-    "outdated-statuses": lambda run: reconcile.outdated_statuses(run.inventory, run.audit, run.args.floor),
+    "missing-dashboards": lambda run: reconcile.missing_dashboards(run.inventory, run.audit, run.floor),
+    "outdated-statuses": lambda run: reconcile.outdated_statuses(run.inventory, run.audit, run.floor),
     "creator-conflicts": lambda run: reconcile.creator_conflicts(run.inventory, run.audit),
     "tier-rule-conflicts": lambda run: reconcile.tier_rule_conflicts(run.inventory, run.directory),
     "workspace-coverage": lambda run: reconcile.workspace_coverage(run.inventory, run.audit, run.directory),
@@ -186,12 +199,12 @@ def _seed(run: Run) -> Result:
 def _install(run: Run) -> Result:
     """Create and seed the inventory, then merge the audit history."""
     table = run.new_or_existing_table
-    return workflows.install(table, run.audit, run.directory, run.responses(), run.time, run.time, run.args.floor)
+    return workflows.install(table, run.audit, run.directory, run.responses(), run.time, run.time, run.floor)
 
 
 def _sync(run: Run) -> Result:
     """Merge the audit events after the table's cursor."""
-    return sync.sync_inventory(run.table, run.audit, run.directory, run.time, run.args.floor, run.args.lookback)
+    return sync.sync_inventory(run.table, run.audit, run.directory, run.time, run.floor, run.args.lookback)
 
 
 def _resync(run: Run) -> Result:
@@ -201,13 +214,12 @@ def _resync(run: Run) -> Result:
 
 def _catch_up(run: Run) -> Result:
     """Run the daily syncs of a range of days, resuming after a stop."""
-    return sync.catch_up(run.table, run.audit, run.directory, *run.args.days, run.args.floor)
+    return sync.catch_up(run.table, run.audit, run.directory, *run.args.days, run.floor)
 
 
 def _daily(run: Run) -> Result:
     """Sync, then check for new dashboards."""
-    args = run.args
-    return workflows.sync_and_check(run.table, run.audit, run.directory, run.time, args.floor, args.lookback).summary
+    return workflows.sync_and_check(run.table, run.audit, run.directory, run.time, run.floor, run.args.lookback).summary
 
 
 def _check(run: Run) -> Result:
@@ -264,13 +276,13 @@ def _obsolete(run: Run) -> Result:
 
 def _stream_sync(run: Run) -> Result:
     """Stream the audit log into the inventory."""
-    return sync_stream(run.stream(), run.directory, run.table, run.progress, run.args.run_time, run.args.floor)
+    return sync_stream(run.stream(), run.directory, run.table, run.progress, run.args.run_time, run.floor)
 
 
 def _stream_alerts(run: Run) -> Result:
     """Raise alerts as the creates of unknown dashboards arrive."""
     sources = run.stream(), run.directory, run.inventory, run.rules
-    return alert_stream(*sources, run.args.out, run.progress, run.args.floor)
+    return alert_stream(*sources, run.args.out, run.progress, run.floor)
 
 
 def _stream_landing(run: Run) -> Result:

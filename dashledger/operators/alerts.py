@@ -107,8 +107,9 @@ def decide_notifications(history: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def silenced_days(decisions: DataFrame) -> DataFrame:
+def silenced_days(inventory: DataFrame, rules: DataFrame) -> DataFrame:
     """Triggered evaluations that did not notify, with the day on which their alert ``last_notified``."""
+    decisions = decide_notifications(evaluate_alerts(inventory, rules), rules)
     so_far = Window.partitionBy("alert_name").orderBy("run_date")
     last_notified = F.max(F.when(F.col("notify"), F.col("run_date"))).over(so_far)
     silenced = decisions.withColumn("last_notified", last_notified).where(

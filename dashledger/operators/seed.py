@@ -10,9 +10,11 @@ from dashledger.functions.times import floor_div, instant
 from dashledger.operators.listing import explode_listing, normalize_listing
 from dashledger.operators.merge import conform_inventory, merge_counts, overwrite, upsert
 from dashledger.operators.ordering import join_null_safe
-from dashledger.operators.paging import LAST, NO_RESPONSE
+from dashledger.operators.paging import LAST, NO_RESPONSE, scan_listing
+from dashledger.operators.workspaces import workspace_endpoints
 from dashledger.schedule import as_utc
 from dashledger.schemas import WORKSPACE_COLUMNS
+from dashledger.sources.scratch import materialize
 from dashledger.vocabulary import API_SEED, KEY
 
 # A listing is the truth about these columns; the others keep what was stored first.
@@ -55,6 +57,13 @@ def listed_items(results: DataFrame, scan: DataFrame, responses: DataFrame) -> D
     return normalize_listing(explode_listing(bodies.select("workspace.*", "endpoints", "response_id", "body")))
 
 
+def scan_workspaces(directory: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``endpoint_results`` and ``listed_items`` of all running workspaces, for those who store nothing."""
+    scan = materialize(scan_listing(responses), "scan")
+    results = materialize(endpoint_results(workspace_endpoints(directory), scan), "results")
+    return results, listed_items(results, scan, responses)
+
+
 def newest_per_dashboard(rows: DataFrame, tie_breakers: Sequence[str], *totals: Column) -> DataFrame:
     """Per id the whole row with the latest ``update_time``, then the greatest tie breakers; nulls are lowest.
 

@@ -63,8 +63,8 @@ def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silenced_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an alert found dashboards but told nobody, because it notifies only once per streak."""
-    rules = Inputs(spark, data_dir)["alert_rules"]
-    return alerts.silenced_days(alerts.decide_notifications(alert_status_history(spark, data_dir), rules))
+    inputs = Inputs(spark, data_dir)
+    return alerts.silenced_days(inputs["inventory"], inputs["alert_rules"])
 
 
 def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from dashledger.jobs.seed import ListingFailed, seed_inventory, seed_workspace, store_pages
 from dashledger.operators.listing import HTTP_OK, response_items
 from dashledger.operators.paging import scan_listing
-from dashledger.operators.seed import endpoint_results, ingest_report, listed_items, merge_seed, seed_metrics, seed_rows
+from dashledger.operators.seed import endpoint_results, ingest_report
 from dashledger.operators.workspaces import resolve_workspace, workspace_endpoints
 from dashledger.plans.scenario import SEED_TIME, new_table, stored_table
+from dashledger.reports.dry_runs import seed_totals
 from dashledger.reports.reconcile import listing_differences
 from dashledger.sources.inputs import Inputs
 from dashledger.sources.scratch import materialize, scratch_path
@@ -65,11 +66,6 @@ def listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_items(Inputs(spark, data_dir)["listing_responses"]).drop("host")
 
 
-def _scan_endpoints(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    scan = materialize(scan_listing(inputs["listing_responses"]), "scan")
-    return materialize(endpoint_results(workspace_endpoints(inputs["workspaces"]), scan), "results"), scan
-
-
 def seed_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each workspace delivered to a seed, or why it failed, and the totals."""
     inputs = Inputs(spark, data_dir)
@@ -80,13 +76,10 @@ def seed_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of ``reseed_inventory``: how many listed items are rejected, repeated, inserted and matched."""
     inputs = Inputs(spark, data_dir)
-    results, scan = _scan_endpoints(inputs)
-    rows = seed_rows(listed_items(results, scan, inputs["listing_responses"]), SEED_TIME)
-    return seed_metrics(merge_seed(inputs["inventory"], rows), results)
+    return seed_totals(inputs["inventory"], inputs["workspaces"], inputs["listing_responses"], SEED_TIME)
 
 
 def listing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboards on which the listings and the stored inventory disagree."""
     inputs = Inputs(spark, data_dir)
-    results, scan = _scan_endpoints(inputs)
-    return listing_differences(inputs["inventory"], listed_items(results, scan, inputs["listing_responses"]), results)
+    return listing_differences(inputs["inventory"], inputs["workspaces"], inputs["listing_responses"])

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dashledger.jobs.sync import catch_up, resync_inventory, sync_inventory
 from dashledger.jobs.workflows import install
-from dashledger.operators.merge import KEPT, effect_is
-from dashledger.operators.sync import merge_audit, pending_changes, sync_cursor, sync_metrics
 from dashledger.operators.workspaces import classify_workspaces
 from dashledger.plans.scenario import LAST_SYNC_DAY, SEED_TIME, SYNC_TIME, TODAY, new_table, stored_table
+from dashledger.reports.dry_runs import sync_effects, sync_totals
 from dashledger.schedule import HISTORY_FLOOR
-from dashledger.schemas import INVENTORY_COLUMNS
 from dashledger.sources.inputs import Inputs
 
 LOOKBACK = timedelta(days=7)
@@ -74,17 +72,10 @@ def sync_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of ``daily_sync`` in one row: its cursor, what it reads, and what it inserts, changes and drops."""
     inputs = Inputs(spark, data_dir)
-    cursor = sync_cursor(inputs["inventory"])
-    rows = pending_changes(inputs["audit_log"], inputs["workspaces"], cursor, SYNC_TIME)
-    return sync_metrics(merge_audit(inputs["inventory"], rows), cursor)
+    return sync_totals(inputs["inventory"], inputs["audit_log"], inputs["workspaces"], SYNC_TIME)
 
 
 def sync_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of ``daily_sync`` by dashboard: the effect on each that has new events, and its row afterwards.
-
-    Unlike the change feed it also shows the dashboards that are dropped for want of a create.
-    """
+    """A dry run of ``daily_sync`` by dashboard: whether each with new events is inserted, changed or dropped."""
     inputs = Inputs(spark, data_dir)
-    rows = pending_changes(inputs["audit_log"], inputs["workspaces"], sync_cursor(inputs["inventory"]), SYNC_TIME)
-    touched = merge_audit(inputs["inventory"], rows).where(~effect_is(KEPT))
-    return touched.select("effect", "event_rows", *INVENTORY_COLUMNS)
+    return sync_effects(inputs["inventory"], inputs["audit_log"], inputs["workspaces"], SYNC_TIME)

@@ -21,7 +21,7 @@ from dashledger.functions.times import (
 from dashledger.operators.asof import with_next_instant, with_previous_instant
 from dashledger.operators.audit import action_is, events_since, final_status, tracked_events
 from dashledger.operators.check import is_active
-from dashledger.operators.seed import newest_per_dashboard
+from dashledger.operators.seed import newest_per_dashboard, scan_workspaces
 from dashledger.operators.sync import sync_cursor
 from dashledger.operators.workspaces import classify_workspaces, workspace_number
 from dashledger.schedule import ALERTS_AT, HISTORY_FLOOR, SYNC_AT, ZONE
@@ -33,10 +33,10 @@ def _flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> D
     return rows.join(members.select(key, F.lit(True).alias(flag)), key, "left").fillna(False, flag)
 
 
-def listing_differences(inventory: DataFrame, items: DataFrame, results: DataFrame) -> DataFrame:
+def listing_differences(inventory: DataFrame, directory: DataFrame, responses: DataFrame) -> DataFrame:
     """Dashboards that are listed but not stored, stored but no longer listed, or listed differently.
 
-    ``items`` and ``results`` are those of a seed. Only a complete scan can show that a dashboard is gone.
+    Only a complete scan of its workspace can show that a dashboard is gone.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -51,6 +51,7 @@ def listing_differences(inventory: DataFrame, items: DataFrame, results: DataFra
     def differs(suffix: str) -> Column:
         return ~F.col(f"stored_{suffix}").eqNullSafe(F.col(f"listed_{suffix}"))
 
+    results, items = scan_workspaces(directory, responses)
     listed = newest_per_dashboard(items, ["response_id", "item_no"])
     finding = (
         F.when(F.col("stored").isNull(), "not_stored")

@@ -35,7 +35,7 @@ def sync_stream(
     run_time: datetime | None = None,
     floor: datetime = HISTORY_FLOOR,
 ) -> StreamingQuery:
-    """Merge a stream of audit rows into the inventory, storing a version per batch.
+    """Merge a stream of audit rows into the inventory, storing a version for each batch with tracked events.
 
     Merging batch after batch would depend on the order of arrival: a trash that comes before its create
     would be dropped. So the stream keeps a running summary of each dashboard's events, and derives the rows
@@ -60,7 +60,8 @@ def sync_stream(
             store_merge(table, draft, replace_rows, merged_rows(derived))
 
     def apply_batch(events: DataFrame, label: str) -> None:
-        summaries.publish_once(label, partial(extend_summaries, events))
-        table.publish_once(label, partial(update_inventory, events))
+        if not events.isEmpty():
+            summaries.publish_once(label, partial(extend_summaries, events))
+            table.publish_once(label, partial(update_inventory, events))
 
     return start_batches(tracked_events(events_since(audit, floor)), progress, apply_batch)

@@ -115,6 +115,12 @@ def test_the_sync_keeps_insert_times_and_what_batch_jobs_did_in_between(spark, t
     assert table.obsolete_folders() == [version.folder() for version in table.versions()[:2]]
 
 
+def test_a_batch_without_changes_does_not_rewrite_the_inventory(spark, tmp_path, run):
+    write_tables(tmp_path, audit_log=[event("get", "a", "2025-11-01")])
+    run(start_sync)
+    assert len(InventoryTable(spark, f"{tmp_path}/table").versions()) == 1
+
+
 def test_a_redelivered_event_without_id_is_quarantined_once(spark, tmp_path, run):
     nameless = event("trash", None, "2025-11-01")
     write_tables(tmp_path, files=2, audit_log=[nameless, nameless])
