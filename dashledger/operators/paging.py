@@ -12,6 +12,7 @@ from dashledger.operators.listing import HTTP_OK, page_summary
 from dashledger.operators.ordering import join_null_safe
 from dashledger.sources.scratch import materialize
 
+# How often a rate-limited request is tried, and the HTTP statuses with a meaning of their own.
 MAX_ATTEMPTS = 5
 HTTP_RATE_LIMITED = 429
 HTTP_DENIED = (401, 403)

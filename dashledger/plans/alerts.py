@@ -71,3 +71,10 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rendered message to each subscriber for every evaluation that notifies."""
     inputs = Inputs(spark, data_dir)
     return queue_alerts(scratch_path(spark, "alerts"), inputs["inventory"], inputs["alert_rules"]).read()
+
+
+def alert_outbox_later_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that a run on the current inventory adds to those of a run on the earlier one."""
+    inputs, path = Inputs(spark, data_dir), scratch_path(spark, "alerts")
+    queue_alerts(path, inputs["inventory_earlier"], inputs["alert_rules"])
+    return queue_alerts(path, inputs["inventory"], inputs["alert_rules"]).read()

@@ -33,6 +33,36 @@ def _alerted(rows: str, run_date: str) -> str:
     WHERE lifecycle_status = 'ACTIVE' AND create_time IS NOT NULL AND {_INSERT_DAY} = DATE '{run_date}'"""
 
 
+def _evaluated(table: str) -> str:
+    run_dates = days_of("seed_timestamp", table, "run_date")
+    return f"""
+    SELECT *, if(row_count > 0, 'TRIGGERED', 'OK') AS status
+    FROM (
+        SELECT alert_name, run_date,
+               (SELECT count(create_time) FROM {table} i WHERE i.workspace_environment = r.workspace_environment
+                  AND lifecycle_status = 'ACTIVE' AND {_INSERT_DAY} = run_date) AS row_count
+        FROM (SELECT *, unnest((SELECT list(run_date) FROM ({run_dates}))) AS run_date FROM alert_rules) r)"""
+
+
+def _decided(evaluations: str) -> str:
+    return f"""
+    WITH days AS ({evaluations})
+    SELECT t.alert_name, t.run_date, t.status, coalesce(y.status, 'OK') AS previous_status,
+           CASE previous_status || '>' || t.status
+               WHEN 'OK>TRIGGERED' THEN true
+               WHEN 'TRIGGERED>TRIGGERED' THEN notify_mode = 'always'
+               WHEN 'TRIGGERED>OK' THEN notify_on_ok END IS TRUE AS notify
+    FROM days t JOIN alert_rules r USING (alert_name)
+    LEFT JOIN days y ON y.alert_name = t.alert_name AND y.run_date = t.run_date - 1"""
+
+
+def _recipients(evaluations: str) -> str:
+    return f"""
+    SELECT alert_name, run_date, unnest(list_distinct(subscribers)) AS subscriber, status, row_count
+    FROM ({_decided(evaluations)}) JOIN ({evaluations}) USING (alert_name, run_date, status)
+    JOIN alert_rules USING (alert_name) WHERE notify"""
+
+
 NEW_DASHBOARD_CHECK = f"""
 SELECT check_order, workspace_environment, new_count,
        if(new_count = 0, 'No new dashboards',
@@ -56,23 +86,9 @@ DAILY_SYNC_TO_ALERTS = _alerted(DAILY_SYNC, "2025-11-05")
 
 SEED_BACKFILL_ALERT_ROWS = _alerted(INITIAL_SETUP, "2025-11-05")
 
-ALERT_STATUS_HISTORY = f"""
-SELECT *, if(row_count > 0, 'TRIGGERED', 'OK') AS status
-FROM (
-    SELECT alert_name, run_date,
-           (SELECT count(create_time) FROM inventory i WHERE i.workspace_environment = r.workspace_environment
-              AND lifecycle_status = 'ACTIVE' AND {_INSERT_DAY} = run_date) AS row_count
-    FROM (SELECT *, unnest((SELECT list(run_date) FROM ({_RUN_DATES}))) AS run_date FROM alert_rules) r)"""
-
-ALERT_NOTIFICATIONS = f"""
-WITH days AS ({ALERT_STATUS_HISTORY})
-SELECT t.alert_name, t.run_date, t.status, coalesce(y.status, 'OK') AS previous_status,
-       CASE previous_status || '>' || t.status
-           WHEN 'OK>TRIGGERED' THEN true
-           WHEN 'TRIGGERED>TRIGGERED' THEN notify_mode = 'always'
-           WHEN 'TRIGGERED>OK' THEN notify_on_ok END IS TRUE AS notify
-FROM days t JOIN alert_rules r USING (alert_name)
-LEFT JOIN days y ON y.alert_name = t.alert_name AND y.run_date = t.run_date - 1"""
+ALERT_STATUS_HISTORY = _evaluated("inventory")
+
+ALERT_NOTIFICATIONS = _decided(ALERT_STATUS_HISTORY)
 
 SILENCED_ALERTS = f"""
 WITH decided AS ({ALERT_NOTIFICATIONS})
@@ -82,8 +98,14 @@ SELECT alert_name, run_date, row_count,
 FROM decided d JOIN ({ALERT_STATUS_HISTORY}) USING (alert_name, run_date)
 WHERE row_count > 0 AND NOT notify"""
 
-# The outbox without its rendered texts.
-ALERT_RECIPIENTS = f"""
-SELECT alert_name, run_date, unnest(list_distinct(subscribers)) AS subscriber, status, row_count
-FROM ({ALERT_NOTIFICATIONS}) JOIN ({ALERT_STATUS_HISTORY}) USING (alert_name, run_date, status)
-JOIN alert_rules USING (alert_name) WHERE notify"""
+_EARLIER_HISTORY = _evaluated("inventory_earlier")
+
+_JOINT_HISTORY = f"""
+FROM ({_EARLIER_HISTORY} UNION ALL {ALERT_STATUS_HISTORY})
+QUALIFY row_number() OVER (PARTITION BY alert_name, run_date ORDER BY row_count DESC) = 1"""
+
+# The messages of a first and of a later run, without their rendered texts.
+ALERT_RECIPIENTS = _recipients(ALERT_STATUS_HISTORY)
+
+LATER_RECIPIENTS = f"""
+SELECT * FROM ({_recipients(_JOINT_HISTORY)}) ANTI JOIN ({_EARLIER_HISTORY}) USING (alert_name, run_date, status)"""

@@ -14,7 +14,7 @@ from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -23,6 +23,7 @@ from dashledger.operators.listing import HTTP_OK
 from dashledger.operators.paging import HTTP_RATE_LIMITED, MAX_ATTEMPTS
 from dashledger.schemas import LISTING_RESPONSES
 
+# What each request asks for, and how long it may take.
 PAGE_SIZE = 100
 TIMEOUT_SECONDS = 60
 
@@ -32,6 +33,8 @@ FETCHED_RESPONSES = StructType(
 )
 
 _RESPONSES_PER_BATCH = 256
+_HOST_GROUPS = 1 << 16
+_REQUEST_BITS = 30
 
 # Send this module along with the tasks, so that the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -91,21 +94,32 @@ def by_host(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     return rows.repartition(tasks or rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64("host"))
 
 
+def _numbered(hosts: DataFrame) -> DataFrame:
+    """The distinct hosts with a unique ``host_no`` that depends on nothing but the set of hosts."""
+    group = F.pmod(F.hash("host"), F.lit(_HOST_GROUPS))
+    place = F.row_number().over(Window.partitionBy(group).orderBy("host")).cast("bigint")
+    return hosts.select("host").dropna().distinct().withColumn("host_no", place * _HOST_GROUPS + group)
+
+
 def fetch_listings(
     hosts: DataFrame, client: ListingClient, tasks: int | None = None, sleep: Callable[[float], None] = time.sleep
 ) -> DataFrame:
     """Every response from scanning each distinct ``host``, spread over ``tasks`` tasks.
 
     A host's pages can only be asked for one after another, but they are handed on in small batches and never
-    held together. Each action on the result calls the hosts again, so store it before using it.
+    held together. Response ids break ties in a seed, so they do not depend on the tasks. Each action on the
+    result calls the hosts again: store it before using it.
     """
     arrow_schema = to_arrow_schema(FETCHED_RESPONSES)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = (host for batch in batches for host in batch["host"].to_pylist())
-        responses = (response for host in names for response in fetch_host(host, client, sleep))
+        responses = (
+            {**response, "response_id": (row["host_no"] << _REQUEST_BITS) + response["request_no"]}
+            for batch in batches
+            for row in batch.to_pylist()
+            for response in fetch_host(row["host"], client, sleep)
+        )
         for chunk in batched(responses, _RESPONSES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(chunk), schema=arrow_schema)
 
-    spread = by_host(hosts.select("host").dropna().distinct(), tasks)
-    return spread.mapInArrow(fetch, FETCHED_RESPONSES).withColumn("response_id", F.monotonically_increasing_id())
+    return by_host(_numbered(hosts), tasks).mapInArrow(fetch, FETCHED_RESPONSES)

@@ -11,9 +11,17 @@ from dashledger.jobs.alerts import (
     queue_alerts,
     store_alert_rows,
 )
-from dashledger.operators.alerts import alert_rows, build_outbox, decide_notifications, evaluate_alerts, notify_always
-from dashledger.plans.alerts import alert_outbox
-from dashledger.plans.alerts_sql import ALERT_RECIPIENTS
+from dashledger.operators.alerts import (
+    ROWS_PER_MESSAGE,
+    alert_rows,
+    build_outbox,
+    decide_notifications,
+    evaluate_alerts,
+    notify_always,
+)
+from dashledger.plans.alerts import alert_outbox, alert_outbox_later_run
+from dashledger.plans.alerts_sql import ALERT_RECIPIENTS, LATER_RECIPIENTS
+from dashledger.sources.inputs import Inputs
 from tests.support import assert_matches_sql, at, bag, crash_after_next_version, dashboard, frame, rule
 
 DAY = date(2025, 10, 2)
@@ -51,6 +59,20 @@ def test_every_subscriber_of_a_notifying_alert_gets_one_message(spark, data_dir)
     assert_matches_sql(alert_outbox(spark, data_dir).drop("subject", "body"), data_dir, ALERT_RECIPIENTS)
 
 
+def test_a_later_run_queues_only_what_is_new(spark, data_dir):
+    assert_matches_sql(alert_outbox_later_run(spark, data_dir).drop("subject", "body"), data_dir, LATER_RECIPIENTS)
+
+
+def test_a_message_lists_what_the_full_list_begins_with(spark, sample_dir):
+    inputs, backfill_day = Inputs(spark, sample_dir), date(2025, 9, 15)
+    listed = alert_rows(inputs["inventory"], inputs["alert_rules"], backfill_day).orderBy("row_no").collect()
+    messages = alert_outbox(spark, sample_dir).where(F.col("run_date") == backfill_day).collect()
+    assert max(message.row_count for message in messages) > ROWS_PER_MESSAGE
+    for message in messages:
+        quoted = [line.split()[1] for line in message.body.splitlines() if line.startswith("| ")][2:]
+        assert quoted == [row.dashboard_id for row in listed if row.alert_name == message.alert_name][:ROWS_PER_MESSAGE]
+
+
 def test_messages_quote_the_newest_rows_and_state_the_total(spark):
     rows = [
         dashboard("oldest", create_time=at("2025-09-01")),

@@ -61,6 +61,16 @@ def test_hosts_are_fetched_by_many_tasks(spark):
     assert len({task for (task,) in responses.select(F.spark_partition_id()).collect()}) == tasks
 
 
+def test_response_ids_are_unique_and_the_same_for_any_number_of_tasks(spark):
+    hosts = spark.range(1000).select(F.col("id").cast("string").alias("host"))
+    few, many = (
+        bag(fetch_listings(hosts, lambda *_: (429,), tasks, sleep=lambda _: None).select("response_id", "host"))
+        for tasks in (1, 3)
+    )
+    assert few == many
+    assert len({response_id for response_id, _ in few}) == 5000
+
+
 def test_fetched_responses_are_stored_once_and_can_be_seeded(spark, tmp_path):
     pages = {None: page("a", next_token="t"), "t": page("b")}
     calls = spark.sparkContext.accumulator(0)

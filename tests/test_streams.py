@@ -130,6 +130,7 @@ def test_a_redelivered_event_without_id_is_quarantined_once(spark, tmp_path, run
 
 
 def test_unreadable_pages_and_nameless_items_are_set_aside(spark, tmp_path, run):
+    # Made-up responses; the first is broken on purpose.
     responses = [response("<html>"), response(page("a", None, None)), response(status=500)]
     write_tables(tmp_path, listing_responses=responses)
     run(start_listings)
