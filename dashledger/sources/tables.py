@@ -60,13 +60,14 @@ class LogTable(VersionedTable):
 
     def days_of(self, version: Version) -> set[date]:
         """The days for which a version added rows."""
-        return {date.fromisoformat(day) for day, _ in self._partition_folders([version])}
+        folders = self.files.glob(f"{version.folder()}/{self.partition_by}=*")
+        return {date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
 
     def read_days(self, days: Collection[date], before: Version | None = None) -> DataFrame:
         """The rows of some days, optionally only those added before a version. No other file is opened."""
         versions = [v for v in self.versions() if before is None or v.number < before.number]
-        wanted = set(map(str, days))
-        return self._read_folders([folder for day, folder in self._partition_folders(versions) if day in wanted])
+        any_of_them = "{" + ",".join(map(str, days)) + "}"
+        return self._read_folders([folder for _, folder in self._partition_folders(versions, any_of_them)])
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The distinct rows whose key the table lacks. Rows with the same key must be copies."""

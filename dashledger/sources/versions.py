@@ -194,9 +194,9 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{ROWS}")
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def _partition_folders(self, versions: Sequence[Version]) -> list[tuple[str, str]]:
-        """Each partition's value and folder in these versions, oldest version first."""
+    def _partition_folders(self, versions: Sequence[Version], pattern: str = "*") -> list[tuple[str, str]]:
+        """Value and folder of each partition in these versions whose value matches, oldest version first."""
         age = {version.folder(): version.number for version in versions}
-        folders = self.files.glob(f"{self.path}/{ROWS}/version=*/{self.partition_by}=*")
+        folders = self.files.glob(f"{self.path}/{ROWS}/version=*/{self.partition_by}={pattern}")
         found = sorted((age[parent], f) for f in folders if (parent := f.rpartition("/")[0]) in age)
         return [(folder.rpartition("=")[2], folder) for _, folder in found]

@@ -12,7 +12,7 @@ from dashledger.schemas import INVENTORY
 from dashledger.sources.buckets import buckets_for
 from dashledger.sources.inputs import Inputs
 from dashledger.sources.inventory import InventoryTable, create_inventory, open_inventory
-from dashledger.sources.tables import SnapshotTable
+from dashledger.sources.tables import LogTable, SnapshotTable
 from dashledger.sources.versions import QUARANTINE, OverlappingRuns
 from tests.support import (
     assert_matches_sql,
@@ -54,6 +54,19 @@ def test_overlapping_runs_are_caught(spark, numbers):
     assert numbers.read().count() == 3
 
 
+def test_copies_are_looked_for_only_in_the_days_of_the_new_rows(spark, tmp_path):
+    def rows(start, end):
+        return spark.range(start, end).selectExpr("id", "date_add(DATE '2025-11-01', int(id / 10)) AS day")
+
+    table = LogTable(spark, str(tmp_path), "id BIGINT, day DATE", partition_by="day")
+    table.store("first", rows(0, 25))
+    unseen = table.unseen(rows(22, 32), ["id"])
+
+    assert sorted(row.id for row in unseen.collect()) == list(range(25, 32))
+    assert {file.split("/")[-2] for file in unseen.inputFiles()} == {"day=2025-11-03"}
+    assert table.read_days([]).isEmpty()
+
+
 def test_a_missing_inventory_is_not_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_inventory(spark, str(tmp_path))
