@@ -54,10 +54,10 @@ def _without_lines(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     text, lines = F.col("row.text").cast("string"), F.col("lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
     cleaned = F.array_join(F.transform(kept, lambda place: lines[place]), "\n")
-    result = (
-        F.col("row")
-        .withField("text", F.when(F.col("dropped").isNull(), text).otherwise(cleaned))
-        .withField("n_lines", F.when(text != "", F.size(lines)).otherwise(0).cast("long"))
-        .withField("n_lines_dropped", F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"))
-    )
-    return rows.withColumn("lines", F.split(text, "\n")).select(F.inline(F.array(result)))
+    columns = {name: F.col("row")[name] for name in documents.columns} | {
+        "text": F.when(F.col("dropped").isNull(), text).otherwise(cleaned),
+        "n_lines": F.when(text != "", F.size(lines)).otherwise(0).cast("long"),
+        "n_lines_dropped": F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"),
+    }
+    split = rows.withColumn("lines", F.split(text, "\n"))
+    return split.select(*(column.alias(name) for name, column in columns.items()))
