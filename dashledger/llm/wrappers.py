@@ -26,7 +26,8 @@ class _Slot:
     def __init__(self, label: tuple[str, ...]):
         self.label = label
         self.children: list[_Slot] = []
-        self.pages = self.chars = self.link_chars = 0
+        self.pages: set[tuple[str, ...]] = set()
+        self.chars = self.link_chars = 0
         self.texts: Counter[str] = Counter()
         self.template: set[str] = set()
         self.varying_chars = 0.0
@@ -34,10 +35,10 @@ class _Slot:
     def settle(self, constant_share: float) -> None:
         """Decide, here and below, which texts are constant and how much other text a page has on average."""
         # Two pages may share a paragraph by chance, but hardly a whole slot.
-        needed = max(constant_share * self.pages, 2 if set(self.texts.values()) == {self.pages} else 3)
+        needed = max(constant_share * len(self.pages), 2 if set(self.texts.values()) == {len(self.pages)} else 3)
         self.template = {text for text, pages in self.texts.items() if pages >= needed}
         constant_chars = sum(len(text) * self.texts[text] for text in self.template)
-        self.varying_chars = max(self.chars - constant_chars - self.link_chars, 0) / max(self.pages, 1)
+        self.varying_chars = max(self.chars - constant_chars - self.link_chars, 0) / max(len(self.pages), 1)
         for child in self.children:
             child.settle(constant_share)
 
@@ -75,13 +76,11 @@ def _fold(siblings: Sequence[Element]) -> list[_Part]:
 
 def extract_articles(pages: Sequence[str], constant_share: float) -> list[str]:
     """Induce a wrapper from some pages of one host, and return the main text of each."""
-    wrapper, trees, seen = _Slot(()), [], set()
+    wrapper, trees = _Slot(()), []
     for html in pages:
         root, title = parse_page(html)
         tree = _Part((), [root])
-        identity = _identity(tree, title)
-        _absorb(wrapper, tree, _simple_tree_matching(wrapper, tree)[1], is_evidence=identity not in seen)
-        seen.add(identity)
+        _absorb(wrapper, tree, _simple_tree_matching(wrapper, tree)[1], _identity(tree, title))
         trees.append(tree)
     wrapper.settle(constant_share)
     return ["\n\n".join(block.text for block in sorted(_content(tree))) for tree in trees]
@@ -115,12 +114,12 @@ def _simple_tree_matching(slot: _Slot, part: _Part) -> tuple[int, tuple]:
     return size + 1 + any(block.text in slot.texts for block in part.blocks[:1]), pairs
 
 
-def _absorb(slot: _Slot, part: _Part, pairs: tuple, is_evidence: bool) -> None:
+def _absorb(slot: _Slot, part: _Part, pairs: tuple, page: tuple[str, ...]) -> None:
     """Record a page in the wrapper. A child without a match gets a new slot after that of the child before it."""
     part.slot = slot
-    if is_evidence:
+    if page not in slot.pages:
         link_chars = {block.text: block.link_chars for block in part.blocks}
-        slot.pages += 1
+        slot.pages.add(page)
         slot.texts.update(link_chars.keys())
         slot.chars += sum(map(len, link_chars))
         slot.link_chars += sum(link_chars.values())
@@ -130,7 +129,7 @@ def _absorb(slot: _Slot, part: _Part, pairs: tuple, is_evidence: bool) -> None:
             slot.children.insert(place, _Slot(child.label))
         child_slot, below = matches.get(child) or (slot.children[place], ())
         place = slot.children.index(child_slot, place) + 1
-        _absorb(child_slot, child, below, is_evidence)
+        _absorb(child_slot, child, below, page)
 
 
 def _content(tree: _Part) -> list[Block]:
