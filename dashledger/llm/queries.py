@@ -20,6 +20,22 @@ from dashledger.llm.toxicity import ToxicityModel, infer_spans, sample_examples,
 CONTEXT_TOKENS = 1024
 SOURCE_WEIGHTS = (3, 1, 2)
 
+# What ``boilerplate_free_texts`` returns, stated in DuckDB SQL.
+BOILERPLATE_FREE_TEXTS = """
+WITH split AS (
+    SELECT doc_id, source, count(*) OVER (PARTITION BY source) AS pages, string_split(text, chr(10)) AS lines
+    FROM documents),
+lines AS (SELECT doc_id, source, pages, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split),
+counted AS (
+    SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content,
+           count(DISTINCT doc_id) OVER (PARTITION BY source, content) AS holders
+    FROM lines),
+judged AS (SELECT doc_id, line, place, content <> '' AND holders >= 3 AND holders / pages > 0.02 AS goes FROM counted)
+SELECT doc_id, source,
+       if(d.text IS NULL, NULL, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS text,
+       count(*) FILTER (d.text <> '') AS n_lines, count(*) FILTER (goes) AS n_lines_dropped
+FROM documents d LEFT JOIN judged USING (doc_id) GROUP BY doc_id, source, d.text"""
+
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""

@@ -48,7 +48,8 @@ def jaccard_groups(texts, length, similarity):
             holders[shingle].append(doc_id)
     for doc_id, own in sets.items():
         overlaps = Counter(other for shingle in own for other in holders[shingle] if other != doc_id)
-        links[doc_id] = [other for other, n in overlaps.items() if n * below >= above * (len(own) + len(sets[other]) - n)]
+        unions = {other: len(own) + len(sets[other]) - shared for other, shared in overlaps.items()}
+        links[doc_id] = [other for other, shared in overlaps.items() if shared * below >= above * unions[other]]
     roots = smallest_reachable(links)
     return {doc_id: (len(sets[doc_id]), roots[doc_id], len(links[doc_id])) for doc_id in sets}
 
