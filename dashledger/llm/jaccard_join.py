@@ -4,12 +4,14 @@ A set of ``n`` shingles can only link with a set that has ``T = ceil(similarity
 search in three steps, none of which can lose a link:
 
 1. A document with fewer than ``T`` shingles that anybody else has is not searched.
-2. Documents with equal sets are searched once, through the one with the smallest id.
+2. Documents with equal sets are searched once, through the one with the smallest id. So are *twins*: sets of one
+   size that differ only in shingles of their own, such as a form letter with a serial number.
 3. Each set is indexed in one shard, chosen by its rarest shared shingle. It is sent as a query only to the shards
    that hold a smaller set with one of its rarest shingles.
 
 Each shard then answers its queries with DivideSkip. Links are counted and joined up where they are found, so a
-group of near copies leaves a task as a tree and never as all its pairs.
+group of near copies leaves a task as a tree and never as all its pairs. Counting the links does take time in
+proportion to the pairs of near copies that are not twins; that work is spread over tiles of bounded size.
 """
 
 from collections.abc import Iterator
@@ -59,20 +61,15 @@ def jaccard_join(
         "doc_id long, size long, fingerprint binary, shingles array<long>",
     )
     sets = store(sets, "sets")
+    shared = store(_shared_shingles(store(_classes_of_copies(sets), "classes"), threshold), "shared")
+    twins = store(_classes_of_twins(shared), "twins")
+    found = store(_search(twins, threshold, tile_shingles), "found")
     members = sets.select("doc_id", "size", "fingerprint").distinct()
-    classes = store(_classes_of_copies(sets), "classes")
-    found = store(_search(classes, threshold, tile_shingles), "found")
-
-    outcomes = (
-        classes.select("fingerprint", "id", "copies")
-        .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        .join(connected_components(found, "id", "partner").withColumnRenamed("node", "id"), "id", "left")
-    )
-    return members.join(outcomes, "fingerprint", "left").select(
+    return members.join(_outcomes(shared, twins, found, threshold), "fingerprint", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.coalesce("root", "id", "doc_id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
@@ -149,30 +146,67 @@ def _at_least(share: Fraction, size: Column) -> Column:
     return -floor_div(-size * share.numerator, share.denominator)
 
 
-def _prefixes(classes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rarest shared shingles of each set, so many that any partner has one of them among its own.
+def _shared_shingles(classes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each distinct set with the ``shingles`` that others have too, rarest first, if they are enough for a link.
 
-    A set needs more overlap with a larger partner than with a smaller one, so fewer are ``offered`` than ``asked``.
+    Twins have the same ``signature``. A set that cannot link has its fingerprint for a signature.
     """
-    held = classes.select("id", "size", F.explode("shingles").alias("shingle"))
+    held = classes.select("id", F.explode("shingles").alias("shingle"))
     frequencies = store(held.groupBy("shingle").count().where(F.col("count") > 1), "frequencies")
-    ranked = held.join(frequencies, "shingle").groupBy("id", "size")
-    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("rarest_first"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles")
+    ranked = held.join(frequencies, "shingle").groupBy("id").agg(rarest_first)
+    may_link = F.array_size("shingles") >= _at_least(threshold, F.col("size"))
+    signature = F.unhex(F.md5(F.struct("size", "shingles").cast("string")))
+    joined = classes.drop("shingles").join(ranked, "id", "left")
+    return joined.withColumns(
+        {
+            "signature": F.when(may_link, signature).otherwise(F.col("fingerprint")),
+            "shingles": F.when(may_link, F.col("shingles")),
+        }
+    )
+
+
+def _classes_of_twins(shared: DataFrame) -> DataFrame:
+    """One row per group of twins that may link, with its smallest ``id`` and the ``copies`` of all its sets."""
+    searched = shared.where(F.col("signature") != F.col("fingerprint"))
+    counts = searched.groupBy("signature").agg(F.min("id").alias("id"), F.sum("copies").alias("copies"))
+    return counts.join(searched.select("id", "size", "shingles"), "id")
+
+
+def _outcomes(shared: DataFrame, twins: DataFrame, found: DataFrame, threshold: Fraction) -> DataFrame:
+    """By fingerprint, ``component_id`` and ``n_links``. Twins have the same partners, but need not link themselves."""
+    groups = (
+        twins.withColumn("are_linked", F.size(_prefix(_among_equals(threshold))) > 0)
+        .select("signature", "are_linked", F.col("id").alias("node"), F.col("copies").alias("twins"))
+        .join(found.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links")), "node", "left")
+        .join(connected_components(found, "id", "partner"), "node", "left")
+    )
+    group = F.when(F.col("are_linked") | (F.col("links") > 0), F.coalesce("root", "node")).otherwise(F.col("id"))
+    alike = F.when(F.col("are_linked"), F.col("twins")).otherwise(F.col("copies"))
+    return shared.join(groups, "signature", "left").select(
+        "fingerprint", group.alias("component_id"), (F.coalesce("links", F.lit(0)) + alike - 1).alias("n_links")
+    )
 
-    def prefix(overlap: Fraction) -> Column:
-        length = F.size("rarest_first") - _at_least(overlap, F.col("size")) + 1
-        return F.slice("rarest_first", 1, F.greatest(length, F.lit(0)).cast("int"))
 
-    asked, offered = prefix(threshold), prefix(2 * threshold / (1 + threshold))
-    return ranked.select("id", "size", asked.alias("asked"), offered.alias("offered")).where(F.size("asked") > 0)
+def _among_equals(threshold: Fraction) -> Fraction:
+    """The share of its shingles that a set must have in common with a partner of its own size or more."""
+    return 2 * threshold / (1 + threshold)
 
 
-def _search(classes: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+def _prefix(overlap: Fraction) -> Column:
+    """A set's rarest shared shingles, so many that a partner with that overlap has one of them in its own prefix."""
+    length = F.size("shingles") - _at_least(overlap, F.col("size")) + 1
+    return F.slice("shingles", 1, F.greatest(length, F.lit(0)).cast("int"))
+
+
+def _search(twins: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """Rows of ``id``, a ``partner`` in the same group, and a part of the number of its ``links``."""
-    prefixes = _prefixes(classes, threshold).withColumn("weight", F.greatest("size", F.lit(_MIN_WEIGHT)))
-    prefixes = store(prefixes, "prefixes")
+    weight = F.greatest("size", F.lit(_MIN_WEIGHT))
+    prefixes = twins.withColumns(
+        {"weight": weight, "asked": _prefix(threshold), "offered": _prefix(_among_equals(threshold))}
+    )
     total_weight = prefixes.agg(F.sum("weight")).first()[0] or 0
-    shards = max(4 * total_weight // tile_shingles, 4 * classes.sparkSession.sparkContext.defaultParallelism)
+    shards = max(4 * total_weight // tile_shingles, 4 * twins.sparkSession.sparkContext.defaultParallelism)
     indexed = prefixes.where(F.size("offered") > 0).withColumn("shard", F.pmod(F.get("offered", 0), F.lit(shards)))
     directory = (
         indexed.withColumn("shingle", F.explode("offered"))
@@ -187,7 +221,7 @@ def _search(classes: DataFrame, threshold: Fraction, tile_shingles: int) -> Data
     entries = indexed.select("shard", F.lit(False).alias("is_query"), "id", "weight").union(
         queries.select("shard", F.lit(True), "id", "weight").distinct()
     )
-    sets = classes.select("id", "size", "copies", "shingles")
+    sets = twins.select("id", "size", "copies", "shingles")
     search = partial(_search_tile, threshold=threshold)
     return search_in_tiles(store(entries, "entries"), sets, sets, search, _FOUND, tile_shingles)
 
@@ -200,14 +234,13 @@ def _search_tile(indexed: pa.Table, queries: pa.Table, threshold: Fraction) -> p
     groups, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
     shingles, offsets = from_lists(queries["shingles"])
     answers = []
-    for query_id, query_copies, query in zip(
-        queries["id"].to_pylist(), queries["copies"].to_pylist(), np.split(shingles, offsets[1:-1])
-    ):
-        required = -(-len(query) * threshold.numerator // threshold.denominator)
-        first, same_size, larger = np.searchsorted(sizes, [required, len(query), len(query) + 1])
+    described = zip(*(queries[name].to_pylist() for name in ("id", "size", "copies")))
+    for (query_id, size, query_copies), query in zip(described, np.split(shingles, offsets[1:-1])):
+        required = -(-size * threshold.numerator // threshold.denominator)
+        first, same_size, larger = np.searchsorted(sizes, [required, size, size + 1])
         stop = same_size + np.searchsorted(ids[same_size:larger], query_id)
-        found, overlaps = index.search(query, required, first, stop)
-        found = found[overlaps * threshold.denominator >= (len(query) + sizes[found] - overlaps) * threshold.numerator]
+        found, overlaps = index.search(np.sort(query), required, first, stop)
+        found = found[overlaps * threshold.denominator >= (size + sizes[found] - overlaps) * threshold.numerator]
         if len(found):
             links[found] += query_copies
             groups[np.isin(groups, groups[found])] = groups[found[0]]

@@ -29,6 +29,10 @@ def near_copies(seed, count, length, edits):
         yield " ".join(copy)
 
 
+def form_letters(length, count):
+    return [" ".join([*prose(length, length), f"no{serial}"]) for serial in range(count)]
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(_sets, min_size=1, max_size=30), _sets, st.integers(0, 8), st.integers(0, 5), st.integers(0, 5))
 def test_divide_skip_finds_exactly_the_sets_with_enough_overlap(sets, query, slack, skipped, cut):
@@ -49,6 +53,10 @@ def test_odd_and_repeated_rows_and_a_group_that_spans_many_tiles(spark, shingle_
         *odd_texts(),
         *near_copies("large", 300, 90, 3),
         *near_copies("small", 20, 30, 2),
+        *(letter for length in (6, 10, 14, 30) for letter in form_letters(length, 4)),
+        *(" ".join(prose(length, length)) for length in (6, 10, 14)),
+        *form_letters(9, 3) * 2,
+        *form_letters(15, 3) * 2,
         *(" ".join(drifting[start : start + 80]) for start in range(0, 200, 3)),
         *(" ".join(prose(n, 25, 2)) for n in range(100)),
     ]
@@ -57,6 +65,11 @@ def test_odd_and_repeated_rows_and_a_group_that_spans_many_tiles(spark, shingle_
     assert groups_of(found) == plain.jaccard_groups(dict(enumerate(texts)), shingle_words, similarity)
 
 
+def test_a_huge_group_of_form_letters_is_not_compared_pair_by_pair(spark):
+    found = jaccard_join(documents(spark, form_letters(20, 100_000)))
+    assert found.groupBy("n_shingles", "component_id", "n_links").count().collect() == [(17, 0, 99_999, 100_000)]
+
+
 def test_a_pair_at_the_threshold_links_and_one_below_does_not(spark):
     texts = ["a b c d e f g h i j", "A b c d e f g h i", "k l m n o p q r s", "k l m n o p q r"]
     found = groups_of(jaccard_join(documents(spark, texts), shingle_words=1, similarity=0.9))
