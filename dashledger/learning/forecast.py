@@ -6,16 +6,16 @@ foreseen, so days far above their weekday's median are clipped before either is
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dashledger.operators.audit import action_is, tracked_events
 from dashledger.operators.workspaces import with_tier
 from dashledger.vocabulary import CREATE, KEY, UNKNOWN
 
-# Days of history for the weekday weights, and the half-life of a day's say in the level.
-_HISTORY_DAYS = 70
-_HALF_LIFE_DAYS = 7
+# Every day of the history counts. Its say halves in so many days, in the level and in its weekday's weight.
+_LEVEL_HALF_LIFE = 7
+_WEEKDAY_HALF_LIFE = 56
 
 _TIER = "workspace_environment"
 
@@ -32,7 +32,7 @@ def _dense_series(daily: DataFrame, first_day: date, last_day: date) -> DataFram
         F.min("event_date").alias("began"),
         F.map_from_entries(F.collect_list(F.struct("event_date", "actual"))).alias("counts"),
     )
-    days = F.sequence(F.greatest("began", F.lit(first_day - timedelta(days=_HISTORY_DAYS))), F.lit(last_day))
+    days = F.sequence("began", F.lit(last_day))
     calendar = tiers.where(F.col("began") < first_day).withColumn("event_date", F.explode(days))
     return calendar.select(_TIER, "event_date", F.zeroifnull(F.col("counts")[F.col("event_date")]).alias("actual"))
 
@@ -45,11 +45,16 @@ def forecast_creates(audit: DataFrame, directory: DataFrame, first_day: date, da
     usual = F.median(F.when(is_past, F.col("actual"))).over(weekday)
     # Leaves room for a fifth of growth and two standard deviations of counting noise.
     ceiling = usual * 1.2 + F.sqrt(usual + 1) * 2
-    say = F.when(is_past, F.pow(0.5, F.date_diff(F.lit(first_day), "event_date") / _HALF_LIFE_DAYS))
+    age = F.when(is_past, F.date_diff(F.lit(first_day), "event_date"))
+    say, weekday_say = F.pow(0.5, age / _LEVEL_HALF_LIFE), F.pow(0.5, age / _WEEKDAY_HALF_LIFE)
+
+    def faded_mean(window: WindowSpec) -> Column:
+        return F.try_divide(F.sum(weekday_say * F.col("clipped")).over(window), F.sum(weekday_say).over(window))
+
     level = F.try_divide(F.sum(say * F.col("clipped")).over(tier), F.sum(say * F.col("weight")).over(tier))
     return (
         series.withColumn("clipped", F.when(is_past, F.least("actual", ceiling)))
-        .withColumn("weight", F.coalesce(F.avg("clipped").over(weekday), F.avg("clipped").over(tier)))
+        .withColumn("weight", F.coalesce(faded_mean(weekday), faded_mean(tier)))
         .withColumn("forecast", F.zeroifnull(level * F.col("weight")))
         .where(~is_past)
         .select(_TIER, "event_date", "actual", "forecast")

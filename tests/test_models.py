@@ -93,3 +93,14 @@ def test_a_forecast_follows_the_weekdays_and_ignores_bursts_and_the_future(spark
     events = [event("create", f"{day}/{n}", str(day)) for day, count in counts.items() for n in range(count)]
     week = forecast_creates(frame(spark, "audit_log", events), frame(spark, "workspaces", []), monday)
     assert [row.forecast for row in week.orderBy("event_date").collect()] == pytest.approx([10] * 5 + [0, 0], rel=0.25)
+
+
+def test_a_create_a_hundred_days_back_moves_the_forecast(spark):
+    monday = date(2025, 10, 27)
+
+    def forecasts(*days_back):
+        events = [event("create", str(n), str(monday - timedelta(days=back))) for n, back in enumerate(days_back)]
+        week = forecast_creates(frame(spark, "audit_log", events), frame(spark, "workspaces", []), monday)
+        return [row.forecast for row in week.orderBy("event_date").collect()]
+
+    assert forecasts(*range(1, 120), 100) != pytest.approx(forecasts(*range(1, 120)))
