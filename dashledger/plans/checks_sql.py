@@ -106,11 +106,15 @@ SELECT action_name, lookback_days, count(*) AS events, recovered_share FROM need
 
 MISSED_SYNCS = f"""
 WITH synced AS (SELECT {_INSERT_DAY} AS run_date FROM inventory WHERE source = 'AUDIT_LOG'),
+days AS (
+    SELECT unnest(generate_series(min(run_date), DATE '2025-11-05', INTERVAL 1 DAY))::DATE AS run_date FROM synced),
 creates AS (
-    SELECT dashboard_id, (timezone('America/New_York', delivered_at) - INTERVAL '08:00:46.000001')::DATE + 1 AS run_date
-    FROM ({TRACKED_EVENTS}) WHERE action_name = 'createDashboard')
-SELECT run_date, count(DISTINCT dashboard_id) AS waiting FROM creates ANTI JOIN synced USING (run_date)
-WHERE run_date BETWEEN (SELECT min(run_date) FROM synced) AND DATE '2025-11-05' GROUP BY run_date"""
+    SELECT dashboard_id, (timezone('America/New_York', delivered_at) - INTERVAL '08:00:46.000001')::DATE + 1 AS due
+    FROM ({TRACKED_EVENTS}) WHERE action_name = 'createDashboard' AND event_time > {FLOOR})
+SELECT run_date, count(DISTINCT dashboard_id) AS waiting
+FROM days ANTI JOIN synced USING (run_date) JOIN creates c ON due <= run_date
+WHERE NOT EXISTS (FROM inventory i WHERE i.dashboard_id = c.dashboard_id AND ({_INSERT_DAY} > run_date) IS NOT TRUE)
+GROUP BY run_date"""
 
 DASHBOARDS_MISSING_FROM_INVENTORY = f"""
 SELECT dashboard_id, count(*) AS event_count, min(event_time) AS first_event, max(event_time) AS last_event,

@@ -23,7 +23,8 @@ def _merge_group() -> Column:
 def distinct_editors(audit: DataFrame, directory: DataFrame) -> DataFrame:
     """About how many people changed how many dashboards, per tier and week; a null week stands for all time.
 
-    The all-time figures come from merging the weekly sketches, so the log is read once.
+    The all-time figures come from merging the weekly sketches, so the log is read once. Repeated edits are dropped
+    before the tiers are looked up, so a robot that keeps saving one dashboard skews no join.
     """
 
     def sketch(value: Column) -> Column:
@@ -36,9 +37,10 @@ def distinct_editors(audit: DataFrame, directory: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
 
     monday = F.date_sub("event_date", F.weekday("event_date")).alias("week_start")
+    edits = tracked_events(audit).select("workspace_id", monday, "user_email", KEY).distinct()
     weekly = (
-        with_tier(tracked_events(audit), directory, UNKNOWN)
-        .select("workspace_environment", monday, _merge_group(), "user_email", KEY)
+        with_tier(edits, directory, UNKNOWN)
+        .select("workspace_environment", "week_start", _merge_group(), "user_email", KEY)
         .groupBy("workspace_environment", "week_start", "merge_group")
         .agg(sketch(F.lower("user_email")).alias("editors"), sketch(F.col(KEY)).alias("dashboards"))
     )

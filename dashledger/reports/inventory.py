@@ -103,13 +103,12 @@ def _recent_events(audit: DataFrame, as_of: datetime, period: timedelta) -> Data
 
 
 def _uses(dashboards: DataFrame, events: DataFrame) -> DataFrame:
-    """The distinct views and updates of some dashboards."""
+    """The distinct views and updates of some dashboards, per user. They are counted before they are joined."""
     uses = events.where(action_is(VIEW, UPDATE) & F.col(KEY).isNotNull()).select("event_id", KEY, "action_name", "user")
-    return join_null_safe(uses, dashboards.select(KEY), [KEY]).distinct()
-
-
-def _use_counts() -> list[Column]:
-    return [F.count_if(action_is(VIEW)).alias("view_count"), F.count_if(action_is(UPDATE)).alias("update_count")]
+    per_user = uses.distinct().groupBy(KEY, "user").agg(
+        F.count_if(action_is(VIEW)).alias("view_count"), F.count_if(action_is(UPDATE)).alias("update_count")
+    )
+    return per_user.join(dashboards.select(KEY), KEY)
 
 
 def decommission_worklist(
@@ -118,7 +117,8 @@ def decommission_worklist(
     """Active dashboards of retiring workspaces with their recent use; ``priority`` 1 is a workspace's most used."""
     retiring = inventory.where(is_active() & F.col("is_deprecated")).select(KEY, "workspace_id", "creator_user_name")
     uses = _uses(retiring, _recent_events(audit, as_of, period))
-    counts = uses.groupBy(KEY).agg(*_use_counts(), F.count_distinct("user").alias("user_count"))
+    sums = (F.sum(name).alias(name) for name in ("view_count", "update_count"))
+    counts = uses.groupBy(KEY).agg(*sums, F.count("user").alias("user_count"))
     worklist = retiring.join(counts, KEY, "left").fillna(0, ["view_count", "update_count", "user_count"])
     most_used_first = [(F.col("view_count") + F.col("update_count")).desc(), KEY]
     return number_rows(worklist, ["workspace_id"], most_used_first, "priority")
@@ -136,7 +136,7 @@ def orphaned_dashboards(
     owned = inventory.where(is_active()).withColumn("user", F.lower("creator_user_name"))
     orphans = join_null_safe(owned, events.select("user").distinct(), ["user"], "left_anti")
     orphans = materialize(orphans.select(KEY, _TIER, "creator_user_name"), "orphans")
-    per_user = _uses(orphans, events).groupBy(KEY, F.col("user").alias("contact")).agg(*_use_counts())
+    per_user = _uses(orphans, events).withColumnRenamed("user", "contact")
     closeness = F.struct(-F.col("update_count"), -F.col("view_count"), "contact")
     closest = F.min_by(F.struct("contact", "update_count", "view_count"), closeness)
     return orphans.join(per_user.groupBy(KEY).agg(closest.alias("closest")), KEY).select(*orphans.columns, "closest.*")

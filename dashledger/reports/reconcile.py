@@ -103,18 +103,31 @@ def lookback_recovery(inventory: DataFrame, audit: DataFrame, floor: datetime =
     return needs.withColumn("recovered_share", reached / F.sum("events").over(action))
 
 
-def missed_syncs(inventory: DataFrame, audit: DataFrame, through: date) -> DataFrame:
-    """Days since the first sync on which no sync inserted a row, although creates were ``waiting`` for it.
+def missed_syncs(inventory: DataFrame, audit: DataFrame, through: date, floor: datetime = HISTORY_FLOOR) -> DataFrame:
+    """Days since the first sync on which no sync inserted a row, although dashboards were ``waiting`` for it.
 
-    A create waits for the first scheduled sync at or after its delivery. The daily check reports OK on such
-    a day, so nothing else shows that the job did not run.
+    A dashboard waits from the first scheduled sync at or after the delivery of a create until the day of its insert,
+    so one that is stored already never waits. The daily check reports OK on such a day, so nothing else shows that
+    the job did not run.
     """
-    run_date = next_scheduled_day("delivered_at", SYNC_AT, ZONE).alias("run_date")
-    creates = tracked_events(audit).where(action_is(CREATE))
-    due = creates.groupBy(run_date).agg(F.count_distinct(KEY).alias("waiting"))
+    creates = tracked_events(events_since(audit, floor)).where(action_is(CREATE))
+    first_creates = creates.groupBy(KEY).agg(F.min("delivered_at").alias("delivered_at"))
+    inserts = inventory.select(KEY, utc_date("seed_timestamp").alias("inserted"), F.lit(True).alias("is_stored"))
+    waits = (
+        first_creates.withColumn("due", next_scheduled_day("delivered_at", SYNC_AT, ZONE))
+        .join(inserts, KEY, "left")
+        .where(F.col("is_stored").isNull() | (F.col("inserted") > F.col("due")))
+    )
+    movements = waits.selectExpr("stack(2, due, 1, inserted, -1) AS (run_date, change)").dropna()
     synced = _sync_stamps(inventory).select(utc_date("seed_timestamp").alias("run_date")).distinct()
-    in_service = F.col("run_date").between(synced.agg(F.min("run_date")).scalar(), through)
-    return due.join(synced, "run_date", "left_anti").where(in_service)
+    first_sync = synced.where(F.col("run_date") <= through).agg(F.min("run_date").alias("run_date"))
+    calendar = first_sync.select(F.explode(F.sequence("run_date", F.lit(through))), F.lit(0))
+    daily = movements.union(calendar).groupBy("run_date").agg(
+        F.sum("change").alias("change"), F.bool_or(F.col("change") == 0).alias("in_service")
+    )
+    backlog = daily.withColumn("waiting", F.sum("change").over(Window.orderBy("run_date")))
+    backed_up = backlog.where(F.col("in_service") & (F.col("waiting") > 0)).select("run_date", "waiting")
+    return backed_up.join(synced, "run_date", "left_anti")
 
 
 def missing_dashboards(inventory: DataFrame, audit: DataFrame, floor: datetime = HISTORY_FLOOR) -> DataFrame:
