@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dashledger.jobs import alerts, landing, records, seed, sync, upkeep, workflows
 from dashledger.learning import early_trash, forecast, workspace_tier
-from dashledger.operators.alerts import notify_always, silenced_days
+from dashledger.operators.alerts import ROWS_PER_MESSAGE, notify_always, silenced_days
 from dashledger.operators.check import check_history
 from dashledger.operators.workspaces import classify_workspaces, single_host, workspace_endpoints
 from dashledger.reports import activity, dry_runs, estimates, inventory, quality, reconcile
@@ -68,10 +68,14 @@ class Run:
     def recorded(self) -> DataFrame:
         return self.inputs["listing_responses"]
 
+    @property
+    def files(self) -> DataFrame:
+        return read_folder(self.spark, self.args.folder) if self.args.folder else self.inputs["record_files"]
+
     @property
     def rules(self) -> DataFrame:
-        subscribers = self.args.subscriber
-        return default_rules(self.spark, subscribers) if subscribers else self.inputs["alert_rules"]
+        subscribers, link = self.args.subscriber, getattr(self.args, "link", None)
+        return default_rules(self.spark, subscribers, link) if subscribers else self.inputs["alert_rules"]
 
     @property
     def floor(self) -> datetime:
@@ -89,7 +93,7 @@ class Run:
         if not self.args.client:
             return self.recorded
         hosts = single_host(self.spark, host) if host else workspace_endpoints(self.directory)
-        path, client = f"{self.args.table}/responses", pkgutil.resolve_name(self.args.client)
+        path, client = f"{self.table.path}/responses", pkgutil.resolve_name(self.args.client)
         return seed.fetch_responses(path, hosts, client, self.time, self.args.tasks, scope=host).read()
 
 
@@ -118,9 +122,9 @@ OPTIONS = {
         help="a Parquet path or table:<catalog name> for one input; may be repeated",
     ),
     "run-time": dict(type=utc_time, metavar="TIME", help="ISO time of the run, by default now; repeat it to retry"),
-    "table": dict(metavar="PATH", help="the inventory table"),
+    "table": dict(metavar="TARGET", help="the inventory: a path, or table:<catalog name>"),
     "out": dict(metavar="PATH", help="where to store the result"),
-    "start-from": dict(metavar="PATH", help="Parquet rows to begin with; they are read in place"),
+    "start-from": dict(metavar="LOCATION", help="rows to begin with: a Parquet path, or table:<catalog name>"),
     "buckets": dict(type=int, help="store the rows in buckets by id, so that merges do not shuffle them"),
     "change-feed": dict(action="store_true", help="store the row-level changes of every merge"),
     "catalog-name": dict(metavar="NAME", help="keep a catalog table pointing at the newest version"),
@@ -132,8 +136,12 @@ OPTIONS = {
     "cursor": dict(type=utc_time, metavar="TIME", help="merge the events after this time"),
     "days": dict(type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), help="a range of days"),
     "subscriber": dict(action="append", metavar="ADDRESS", help="use the default rules and tell this address"),
+    "link": dict(metavar="URL", help="let the default rules link to URL/<alert name>"),
+    "since": dict(type=date.fromisoformat, metavar="DAY", help="queue no message for a day before this one"),
+    "rows-per-message": dict(type=int, default=ROWS_PER_MESSAGE, metavar="N", help="dashboards quoted in a message"),
+    "schema": dict(metavar="DDL", help='store typed records with these fields, such as "id BIGINT, name STRING"'),
     "notify-always": dict(action="store_true", help="notify on every triggered day, whatever the rules say"),
-    "folder": dict(metavar="PATH", help="read the files in this folder instead of the input record_files"),
+    "folder": dict(metavar="PATH", help="read this file or folder instead of the input record_files"),
     "checkpoint": dict(metavar="PATH", help="where the stream saves its progress"),
     "interval": dict(help='keep running and look for more this often, such as "10 minutes"'),
     "files-per-batch": dict(type=int, metavar="N", help="take at most this many input files into a batch"),
@@ -154,7 +162,7 @@ REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "listing-differences": lambda run: reconcile.listing_differences(run.inventory, run.directory, run.recorded),
     "lost-events": lambda run: reconcile.lost_events(run.inventory, run.audit, run.floor),
     "lookback-recovery": lambda run: reconcile.lookback_recovery(run.inventory, run.audit, run.floor),
-    "missed-syncs": lambda run: reconcile.missed_syncs(run.inventory, run.audit, run.day),
+    "missed-syncs": lambda run: reconcile.missed_syncs(run.inventory, run.audit, run.day, run.floor),
     "missing-dashboards": lambda run: reconcile.missing_dashboards(run.inventory, run.audit, run.floor),
     "outdated-statuses": lambda run: reconcile.outdated_statuses(run.inventory, run.audit, run.floor),
     "creator-conflicts": lambda run: reconcile.creator_conflicts(run.inventory, run.audit),
@@ -218,8 +226,11 @@ def _catch_up(run: Run) -> Result:
 
 
 def _daily(run: Run) -> Result:
-    """Sync, then check for new dashboards."""
-    return workflows.sync_and_check(run.table, run.audit, run.directory, run.time, run.floor, run.args.lookback).summary
+    """Sync, then check for new dashboards. With --out, then queue the alerts too."""
+    check = workflows.sync_and_check(run.table, run.audit, run.directory, run.time, run.floor, run.args.lookback)
+    if run.args.out:
+        _alerts(run)
+    return check.summary
 
 
 def _check(run: Run) -> Result:
@@ -235,13 +246,17 @@ def _alert_lists(run: Run) -> Result:
 def _alerts(run: Run) -> Result:
     """Evaluate the alerts up to the run's date and queue the messages that are due."""
     rules = notify_always(run.rules) if run.args.notify_always else run.rules
-    return alerts.queue_alerts(run.args.out, run.inventory, rules, run.day)
+    return alerts.queue_alerts(run.args.out, run.inventory, rules, run.day, run.args.since, run.args.rows_per_message)
 
 
 def _import(run: Run) -> Result:
     """Upsert the records of JSON and CSV files."""
-    files = read_folder(run.spark, run.args.folder) if run.args.folder else run.inputs["record_files"]
-    return records.import_records(run.table, files)
+    return records.import_records(run.table, run.files)
+
+
+def _load(run: Run) -> Result:
+    """Store the records of JSON and CSV files with whatever fields they have."""
+    return records.load_any_records(run.args.out, run.files, run.args.schema)
 
 
 def _land(run: Run) -> Result:
@@ -264,6 +279,11 @@ def _history(run: Run) -> Result:
     return upkeep.store_status_history(run.args.out, run.audit)
 
 
+def _follow(run: Run) -> Result:
+    """Keep every state of every inventory row, from the change feed."""
+    return upkeep.follow_changes(run.args.out, run.table)
+
+
 def _versions(run: Run) -> Result:
     """Print the report of every finished run on the inventory."""
     return run.table.versions()
@@ -281,7 +301,7 @@ def _stream_sync(run: Run) -> Result:
 
 def _stream_alerts(run: Run) -> Result:
     """Raise alerts as the creates of unknown dashboards arrive."""
-    sources = run.stream(), run.directory, run.inventory, run.rules
+    sources = run.stream(), lambda: run.directory, run.inventory, run.rules
     return alert_stream(*sources, run.args.out, run.progress, run.floor)
 
 
@@ -311,6 +331,8 @@ def _report(run: Run) -> Result:
     return rows.write.parquet(run.args.out) if run.args.out else rows.show(truncate=False)
 
 
+_ALERT_OPTIONS = "subscriber link since rows-per-message notify-always"
+
 # Each command with its required and its further options.
 COMMANDS = {
     "create": (_create, "table", "start-from buckets change-feed catalog-name"),
@@ -319,15 +341,17 @@ COMMANDS = {
     "sync": (_sync, "table", "floor lookback"),
     "resync": (_resync, "table cursor", ""),
     "catch-up": (_catch_up, "table days", "floor"),
-    "daily": (_daily, "table", "floor lookback"),
+    "daily": (_daily, "table", f"floor lookback out {_ALERT_OPTIONS}"),
     "check": (_check, "", "table"),
     "alert-lists": (_alert_lists, "out", "table subscriber"),
-    "alerts": (_alerts, "out", "table subscriber notify-always"),
+    "alerts": (_alerts, "out", f"table {_ALERT_OPTIONS}"),
     "import": (_import, "table", "folder"),
+    "load": (_load, "out", "folder schema"),
     "land": (_land, "out", "days"),
     "refresh": (_refresh, "table", ""),
     "compare": (_compare, "out", "table"),
     "history": (_history, "out", ""),
+    "follow": (_follow, "table out", ""),
     "versions": (_versions, "table", ""),
     "obsolete": (_obsolete, "table", ""),
     "stream-sync": (_stream_sync, "table checkpoint", "floor interval files-per-batch"),

@@ -1,32 +1,120 @@
-"""Strict reading of JSON whose values may have any type."""
+"""Strict reading of JSON whose values may have any type.
+
+Asked for strings, Spark's parser returns any value as text, but forgets its type and respells numbers. So a text is
+first *tagged*: every string, keys included, gets a leading colon, and every number becomes a string with a trailing
+one. Each value then tells its type by its first character.
+"""
+
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
+# A name that no input can know, and so cannot forge.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
+# All repetitions are possessive: matching is linear in the text and needs no stack, however long a value is.
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_NEXT_SCALAR = rf'\G([^"\d-]*+)(?:"({_CHARACTERS})"|({_NUMBER})(?!\s*+:))'
+_TAGGED_SCALAR = rf'"([^":]++):"|("):({_CHARACTERS}")'
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body looks at it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _parse_sealed(text: Column, data_type: str, seal: str, is_seal: Callable[[Column], Column]) -> Column:
+    """The text as exactly one value. Spark stops after the first, so the text is put in an array before a seal.
+
+    A text that holds more than one value, or closes the array itself, moves the seal or hides it.
+    """
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+
+    def only_value(result: Column) -> Column:
+        values = result[_SEAL]
+        is_intact = result.misfit.isNull() & (F.array_size(values) == 2) & is_seal(F.get(values, 1))
+        return F.when(is_intact, F.get(values, 0))
+
+    return let(F.from_json(enclosed, f"{_SEAL} ARRAY<{data_type}>, misfit STRING", _STRICT), only_value)
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """The text as an object with fields such as ``a: INT, b: STRING``; null if any part is invalid or does not fit."""
+    return _parse_sealed(text, f"STRUCT<{fields}, {_SEAL}: BOOLEAN>", f'{{"{_SEAL}":true}}', lambda last: last[_SEAL])
+
+
+def parse_tagged(text: Column) -> Column:
+    """The text as a tagged value; null if it is not JSON."""
+    tagged = F.regexp_replace(text, _NEXT_SCALAR, '$1"$3:$2"')
+    return _parse_sealed(tagged, "STRING", f'"{_SEAL}"', lambda last: last == _SEAL)
+
+
+def tagged_string(text: Column) -> Column:
+    """Plain text as a tagged value."""
+    return F.concat(F.lit(":"), text)
+
+
+def is_object(tagged: Column) -> Column:
+    """Whether a tagged value is an object; never null."""
+    return tagged.startswith("{").eqNullSafe(True)
+
+
+def elements_of(tagged: Column) -> Column:
+    """The tagged elements of an array; null for any other value."""
+    return F.when(tagged.startswith("["), F.from_json(tagged, "ARRAY<STRING>"))
+
+
+def members_of(tagged: Column, *names: str) -> Column:
+    """The named members of an object as a struct of tagged values. Of a repeated name the last counts."""
+    as_tagged, as_named = (", ".join(f"`{tag}{name}` STRING" for name in names) for tag in (":", ""))
+    members = let(tagged, lambda value: F.when(is_object(value), F.from_json(value, as_tagged)))
+    return members.cast(f"STRUCT<{as_named}>")
+
+
+def has_member(tagged: Column, name: str) -> Column:
+    """Whether an object has a name, even with a null."""
+    return F.array_contains(F.json_object_keys(tagged), f":{name}")
+
+
+def entries_of(tagged: Column) -> Column:
+    """Every ``name`` and tagged ``value`` of an object in order, repeats included."""
+    entries = F.map_entries(F.from_json(tagged, "MAP<STRING, STRING>"))
+    return F.transform(entries, lambda entry: F.struct(string_of(entry.key).alias("name"), entry.value.alias("value")))
+
 
-def _enclose(text: Column) -> Column:
-    """Spark stops reading after the first JSON value. Inside an array it has to read to the end."""
-    return F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
+def kind_of(tagged: Column) -> Column:
+    """``string``, ``array``, ``object``, ``boolean``, ``integer`` or ``float``; null for a null."""
+    return (
+        F.when(tagged.startswith(":"), "string")
+        .when(tagged.startswith("["), "array")
+        .when(tagged.startswith("{"), "object")
+        .when(~tagged.endswith(":"), "boolean")
+        .when(tagged.rlike("[.eE]"), "float")
+        .when(tagged.isNotNull(), "integer")
+    )
 
 
-def parse_strictly(text: Column, data_type: str) -> Column:
-    """The text as one JSON value of the given type; null if any part of it is invalid or does not fit."""
-    parsed = F.from_json(_enclose(text), f"values ARRAY<{data_type}>, misfit STRING", _STRICT)
+def string_of(tagged: Column) -> Column:
+    """A string's content; null for any other value."""
+    return F.when(tagged.startswith(":"), F.substr(tagged, F.lit(2)))
 
-    def whole_value(result: Column) -> Column:
-        return F.when(result.misfit.isNull() & (F.array_size(result.values) == 2), F.get(result.values, 0))
 
-    # The lambda names the result, so the text is parsed once however often the result is looked at.
-    return F.get(F.transform(F.array(parsed), whole_value), 0)
+def scalar_text(tagged: Column) -> Column:
+    """A string's content, or a number or boolean as it was spelled; null for any other value."""
+    is_nested = tagged.startswith("[") | tagged.startswith("{")
+    return F.coalesce(string_of(tagged), F.when(~is_nested, F.substring_index(tagged, ":", 1)))
 
 
-def parse_loosely(text: Column, path: str, data_type: str) -> Column:
-    """The value at a path such as ``.items`` of valid JSON, with null for each part that does not fit."""
-    return F.try_variant_get(F.try_parse_json(_enclose(text)), f"$.values[0]{path}", data_type)
+def any_text(tagged: Column) -> Column:
+    """Like ``scalar_text``, but an array or object as JSON text."""
+    return F.coalesce(scalar_text(tagged), F.regexp_replace(tagged, _TAGGED_SCALAR, "$1$2$3"))
 
 
-def text_of(value: Column, json_types: tuple[str, ...] = ("STRING",)) -> Column:
-    """A variant as text if it has one of the given types, else null."""
-    return F.when(F.schema_of_variant(value).isin(*json_types), value.cast("string"))
+def variant_string(value: Column) -> Column:
+    """A variant's content if it is a string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -5,13 +5,16 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dashledger.operators.alerts import (
+    ROWS_PER_MESSAGE,
     alert_rows,
     build_outbox,
     decide_notifications,
     evaluate_alerts,
     extend_history,
+    notified_rows,
 )
 from dashledger.operators.check import tier_messages
 from dashledger.sources.tables import LogTable, SnapshotTable
@@ -19,6 +22,10 @@ from dashledger.sources.versions import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
+# Parts of a version of the outbox: the evaluations that its messages announce, and their full lists.
+DUE = "due"
+LISTS = "lists"
+
 _ALERT_ROWS = (
     "alert_name STRING, row_no BIGINT, dashboard_id STRING, creator STRING, workspace_name STRING, created_at STRING"
 )
@@ -42,6 +49,7 @@ def check_new_dashboards(inventory: DataFrame, run_date: date) -> CheckResult:
     lines = tiers.collect()
     for line in lines:
         log.info("%s", ". ".join(filter(None, (line.message, line.advice))))
+    log.info("%s", lines[0].summary)
     return CheckResult(lines[0].summary, tiers)
 
 
@@ -76,18 +84,32 @@ def outbox(spark: SparkSession, path: str) -> LogTable:
     return LogTable(spark, f"{path}/outbox", _MESSAGES)
 
 
-def queue_alerts(path: str, inventory: DataFrame, rules: DataFrame, through: date | None = None) -> Version:
+def queue_alerts(
+    path: str,
+    inventory: DataFrame,
+    rules: DataFrame,
+    through: date | None = None,
+    since: date | None = None,
+    rows_per_message: int = ROWS_PER_MESSAGE,
+) -> Version:
     """Evaluate all alerts up to a day and queue the messages that are due and not yet in the outbox.
 
-    Days that were skipped are made up for. Only evaluations that earlier runs have not stored can notify, so
-    a new subscriber is not sent the past. Returns the version of the outbox with the new messages.
+    Days that were skipped are made up for, but none before ``since``. Only evaluations that earlier runs have not
+    stored can notify, so a new subscriber is not sent the past. Returns the version of the outbox with the new
+    messages. Each quotes ``rows_per_message`` dashboards at most, and the version's ``lists`` hold them all.
     """
     spark = inventory.sparkSession
     statuses, messages = alert_statuses(spark, path), outbox(spark, path)
     # The statuses count only once the messages are queued, so a run that stops in between loses none.
-    with statuses.publish("evaluate") as draft:
+    with statuses.publish("evaluate") as evaluated, messages.publish("queue") as queued:
         handled = statuses.read()
-        draft.write(extend_history(handled, evaluate_alerts(inventory, rules, through)))
-        decisions = decide_notifications(draft.version.read(), rules)
-        due = build_outbox(decisions.join(handled, _EVALUATION, "left_anti"), inventory, rules)
-        return messages.store("queue", messages.unseen(due, [*_EVALUATION, "subscriber"]))
+        evaluated.write(extend_history(handled, evaluate_alerts(inventory, rules, through)))
+        decisions = decide_notifications(evaluated.version.read(), rules).join(handled, _EVALUATION, "left_anti")
+        is_due = F.col("notify") & (F.col("run_date") >= since) if since else F.col("notify")
+        due = queued.attach(DUE, decisions.where(is_due))
+        lists = queued.attach(LISTS, notified_rows(due, inventory, rules))
+        rendered = build_outbox(due, lists, queued.version.folder(LISTS), rules, rows_per_message)
+        of_stopped_runs = messages.read(evaluated.base.report["outbox_version"] + 1 if evaluated.base else 0)
+        queued.write(rendered.join(of_stopped_runs, [*_EVALUATION, "subscriber"], "left_anti"))
+        evaluated.report["outbox_version"] = queued.version.number
+    return queued.version

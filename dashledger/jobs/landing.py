@@ -12,18 +12,20 @@ from dashledger.sources.versions import QUARANTINE, Version
 
 def landed_events(spark: SparkSession, path: str) -> DailyTable:
     """The table that ``land_events`` writes."""
-    return DailyTable(spark, path, LANDED_EVENTS, partition_by="event_date")
+    return DailyTable(spark, path, LANDED_EVENTS)
 
 
 def land_events(path: str, audit: DataFrame, days: tuple[date, date] | None = None) -> Version:
     """Land each tracked event once, for the whole log or from a first to a last day.
 
-    The days written replace those landed before. Changes that name no dashboard go to ``quarantine``.
+    The days asked for replace those landed before, even if they are empty now. A run over the whole log leaves alone
+    the days that the log no longer has. Changes that name no dashboard go to ``quarantine``.
     """
     table = landed_events(audit.sparkSession, path)
     if days:
         audit = events_on(audit, *days)
     with table.publish("land") as draft:
+        draft.report["days"] = days and [str(day) for day in days]
         draft.set_aside(QUARANTINE, unidentified_events(audit).distinct())
         draft.write(tracked_events(audit).select(*LANDED_EVENTS.names).distinct())
     return draft.version

@@ -7,11 +7,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 
 from dashledger.operators.changes import change_feed, new_images
-from dashledger.operators.merge import merge_counts, merged_rows, replace_rows
+from dashledger.operators.merge import (
+    Pairing,
+    merge_counts,
+    merged_rows,
+    pair_with_changes,
+    pair_with_snapshot,
+    replace_rows,
+)
 from dashledger.schedule import as_utc
 from dashledger.sources.inventory import CHANGES, InventoryTable
 from dashledger.sources.versions import Draft
 
+# The part of a version that holds the rows it merged.
+INCOMING = "incoming"
+
 # Takes the stored rows and the incoming ones, and returns the trail.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -22,6 +32,11 @@ def run_label(job: str, run_time: datetime, variant: str | None = None) -> str:
     return label if variant is None else f"{label}-{hashlib.sha256(variant.encode()).hexdigest()[:12]}"
 
 
+def pairing_for(table: InventoryTable) -> Pairing:
+    """How changes meet a table. Buckets are joined where they lie, and a single join keeps each in one sorted file."""
+    return pair_with_snapshot if table.buckets else pair_with_changes
+
+
 def store_merge(table: InventoryTable, draft: Draft, merge: Merge, rows: DataFrame) -> None:
     """Merge rows into the draft's base and store the result. The counts are taken during the write.
 
@@ -30,6 +45,7 @@ def store_merge(table: InventoryTable, draft: Draft, merge: Merge, rows: DataFra
     base, counts = table.align(draft.base.read()), Observation()
     trail = merge(base, table.align(rows)).observe(counts, *merge_counts())
     if table.change_feed:
-        trail = replace_rows(base, table.align(new_images(draft.attach(CHANGES, change_feed(trail)))))
+        changed = new_images(draft.attach(CHANGES, change_feed(trail)))
+        trail = replace_rows(base, table.align(changed), pairing_for(table))
     draft.write(merged_rows(trail))
     draft.report.update(counts.get)

@@ -1,11 +1,21 @@
 """Loading exported record files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dashledger.jobs.merging import store_merge
-from dashledger.operators.records import import_rows, read_records, rejected_files
+from dashledger.operators.records import (
+    as_columns,
+    discover_schema,
+    import_rows,
+    read_fields,
+    read_records,
+    rejected_files,
+)
 from dashledger.operators.seed import merge_seed
+from dashledger.sources.files import FileSystem
+from dashledger.sources.inputs import read_folder
 from dashledger.sources.inventory import InventoryTable
 from dashledger.sources.scratch import materialize
 from dashledger.sources.tables import SnapshotTable
@@ -16,8 +26,34 @@ REJECTED_FILES = "rejected_files"
 
 
 def load_records(path: str, files: DataFrame) -> Version:
-    """Store the files' records as text, with the ``rejected_files`` and their reasons next to them."""
-    records = read_records(files)
+    """Store the files' inventory records as text, with the ``rejected_files`` and their reasons next to them."""
+    return _store(path, read_records(files), files)
+
+
+def load_any_records(path: str, files: DataFrame, schema: StructType | str | None = None) -> Version:
+    """Store records with whatever fields they have, with the ``rejected_files`` and their reasons next to them.
+
+    Without a schema there is a row per record and field, as from ``read_fields``. With one there is a typed
+    ``record`` per row. ``read_folder`` gives the files for the path of a file or a folder.
+    """
+    fields = read_fields(files)
+    if schema is None:
+        return _store(path, fields, files)
+    return _store(path, as_columns(fields, StructType.fromDDL(schema) if isinstance(schema, str) else schema), files)
+
+
+def read_file_as_table(spark: SparkSession, file: str) -> DataFrame:
+    """One JSON or CSV file with its own fields as typed columns. A file that would be rejected is an error."""
+    if not FileSystem(spark, file).is_file(file):
+        raise FileNotFoundError(f"{file} is not a file")
+    files = read_folder(spark, file)
+    if rejected := rejected_files(files).first():
+        raise ValueError(f"{file} cannot be loaded: {rejected.reason}")
+    fields = read_fields(files)
+    return as_columns(fields, discover_schema(fields)).orderBy("record_no").select("record.*")
+
+
+def _store(path: str, records: DataFrame, files: DataFrame) -> Version:
     with SnapshotTable(files.sparkSession, path, records.schema).publish("load") as draft:
         draft.set_aside(REJECTED_FILES, rejected_files(files))
         draft.write(records)

@@ -1,7 +1,7 @@
 """Filling the inventory from what the workspaces list.
 
-Besides the merged rows, a seed's version holds its ``scan``, the ``results`` of all workspaces with the error
-of each that failed, and a ``quarantine`` of items without an id.
+Besides the merged rows, a seed's version holds its parsed ``pages``, its ``scan``, the ``results`` of all workspaces
+with the error of each that failed, and a ``quarantine`` of items without an id.
 """
 
 import time
@@ -12,19 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dashledger.jobs.merging import run_label, store_merge
-from dashledger.operators.paging import scan_listing, scanned_pages
+from dashledger.operators.listing import parse_responses
+from dashledger.operators.paging import scan_listing
 from dashledger.operators.seed import endpoint_results, listed_items, merge_seed, seed_rows
 from dashledger.operators.workspaces import resolve_workspace, single_host, workspace_endpoints
 from dashledger.sources.inventory import InventoryTable
 from dashledger.sources.listing_client import FETCHED_RESPONSES, ListingClient, fetch_listings
-from dashledger.sources.scratch import materialize
 from dashledger.sources.tables import SnapshotTable
 from dashledger.sources.versions import QUARANTINE, Draft, Version
 from dashledger.vocabulary import KEY
 
+PAGES = "pages"
 SCAN = "scan"
 RESULTS = "results"
 
+_REQUESTS = "host STRING, page_no INT, response_id BIGINT, attempts INT, outcome STRING, item_count INT"
+
 
 class ListingFailed(RuntimeError):
     """The only workspace of a seed could not be listed."""
@@ -49,12 +52,10 @@ def fetch_responses(
 
 
 def store_pages(path: str, responses: DataFrame) -> Version:
-    """Scan every host in the responses and store each request's outcome and page.
-
-    The stored rows can stand in for both the scan and the responses in ``operators.seed``.
-    """
-    pages = scanned_pages(responses)
-    return SnapshotTable(responses.sparkSession, path, pages.schema).store("scan", pages)
+    """Scan every host in the responses, and store each request's outcome with the parsed ``pages`` beside it."""
+    with SnapshotTable(responses.sparkSession, path, _REQUESTS).publish("scan") as draft:
+        draft.write(scan_listing(draft.attach(PAGES, parse_responses(responses))))
+    return draft.version
 
 
 def seed_inventory(table: InventoryTable, directory: DataFrame, responses: DataFrame, run_time: datetime) -> Version:
@@ -92,12 +93,13 @@ def _seed(
     run_time: datetime,
     must_complete: bool,
 ) -> None:
-    scan = draft.attach(SCAN, scan_listing(responses))
+    pages = draft.attach(PAGES, parse_responses(responses))
+    scan = draft.attach(SCAN, scan_listing(pages))
     totals = F.count("*").alias("workspaces"), F.count("error").alias("failures")
     results = draft.attach(RESULTS, endpoint_results(endpoints, scan), *totals)
     if must_complete and draft.report["failures"]:
         failed = results.first()
         raise ListingFailed(f"listing {failed.host} ended with {failed.error}")
-    items = materialize(listed_items(results, scan, responses), "items")
+    items = listed_items(results, scan, pages)
     draft.set_aside(QUARANTINE, items.where(F.col(KEY).isNull()))
     store_merge(table, draft, merge_seed, seed_rows(items, run_time))

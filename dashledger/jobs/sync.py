@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dashledger.functions.times import instant
-from dashledger.jobs.merging import run_label, store_merge
+from dashledger.jobs.merging import INCOMING, pairing_for, run_label, store_merge
 from dashledger.operators.sync import merge_audit, pending_changes, sync_cursor
 from dashledger.schedule import HISTORY_FLOOR, as_utc, sync_times
+from dashledger.schemas import INVENTORY_COLUMNS
 from dashledger.sources.inventory import InventoryTable
 from dashledger.sources.versions import Draft, Version
 
@@ -26,14 +27,14 @@ def sync_inventory(
 
     The cursor is the time of a past run, so an event that is stamped before it but delivered after it is
     never read. A ``lookback`` starts that much earlier, though not before the floor, to catch such events.
+    They cannot undo a newer status, while events after the cursor take effect just as without a lookback.
     """
 
     def write(draft: Draft) -> None:
         cursor = sync_cursor(draft.base.read(), floor)
         start = max(cursor - lookback, min(cursor, as_utc(floor)))
-        draft.report["cursor"] = start
-        merge = partial(merge_audit, keep_newer_status=bool(lookback))
-        store_merge(table, draft, merge, pending_changes(audit, directory, start, run_time))
+        draft.report["cursor"] = str(start)
+        _merge_changes(table, draft, pending_changes(audit, directory, start, run_time), cursor if lookback else None)
 
     if lookback < timedelta(0):
         raise ValueError("a negative lookback would skip events")
@@ -48,8 +49,8 @@ def resync_inventory(
     cursor = as_utc(cursor)
 
     def write(draft: Draft) -> None:
-        draft.report["cursor"] = cursor
-        store_merge(table, draft, merge_audit, pending_changes(audit, directory, cursor, run_time))
+        draft.report["cursor"] = str(cursor)
+        _merge_changes(table, draft, pending_changes(audit, directory, cursor, run_time))
 
     table.create()
     return table.publish_once(run_label("resync", run_time, cursor.isoformat()), write)
@@ -71,3 +72,8 @@ def catch_up(
         sync_inventory(table, audit.where(F.col("delivered_at") <= instant(run_time)), directory, run_time, floor)
         for run_time in sync_times(first_day, last_day)
     ]
+
+
+def _merge_changes(table: InventoryTable, draft: Draft, changes: DataFrame, late_until: datetime | None = None) -> None:
+    rows = draft.attach(INCOMING, changes.select(*INVENTORY_COLUMNS))
+    store_merge(table, draft, partial(merge_audit, late_until=late_until, pair=pairing_for(table)), rows)

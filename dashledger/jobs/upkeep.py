@@ -1,15 +1,17 @@
 """Occasional jobs: correcting the inventory, and deriving tables from it and from the log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from dashledger.jobs.merging import store_merge
+from dashledger.jobs.merging import pairing_for, store_merge
 from dashledger.operators.audit import tracked_events
-from dashledger.operators.changes import inventory_changes
+from dashledger.operators.changes import extend_periods, first_periods, inventory_changes
 from dashledger.operators.history import status_intervals
 from dashledger.operators.refresh import merge_corrections, workspace_corrections
 from dashledger.sources.inventory import InventoryTable
 from dashledger.sources.tables import SnapshotTable
-from dashledger.sources.versions import Version
+from dashledger.sources.versions import Draft, Version
 
 CORRECTIONS = "corrections"
 
@@ -19,7 +21,7 @@ def refresh_workspaces(table: InventoryTable, directory: DataFrame) -> Version:
     table.create()
     with table.publish("refresh") as draft:
         corrections = draft.attach(CORRECTIONS, workspace_corrections(draft.base.read(), directory))
-        store_merge(table, draft, merge_corrections, corrections)
+        store_merge(table, draft, partial(merge_corrections, pair=pairing_for(table)), corrections)
     return draft.version
 
 
@@ -29,6 +31,22 @@ def store_changes(path: str, before: DataFrame, after: DataFrame) -> Version:
     return SnapshotTable(after.sparkSession, path, changes.schema).store("compare", changes)
 
 
+def follow_changes(path: str, table: InventoryTable) -> Version:
+    """Keep every state of every row, with the versions in which it held, from version 0 and the change feed.
+
+    A later run takes only the versions that have been added since, and does nothing if there are none.
+    """
+    history = SnapshotTable(table.spark, path, f"{table.schema.toDDL()}, from_version INT, to_version INT")
+    newest = table.latest().number
+
+    def write(draft: Draft) -> None:
+        periods = draft.base.read() if draft.base else first_periods(table.version(0).read(), 0)
+        draft.write(extend_periods(periods, table.changes(draft.base.report["through"] if draft.base else 0)))
+        draft.report["through"] = newest
+
+    return history.publish_once(f"through-{newest}", write)
+
+
 def store_status_history(path: str, audit: DataFrame) -> Version:
     """Store every dashboard's periods of being active and trashed."""
     intervals = status_intervals(tracked_events(audit))

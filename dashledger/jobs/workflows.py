@@ -1,14 +1,17 @@
 """Jobs in sequence. Each step starts from what the one before has stored, and only if that succeeded."""
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from dashledger.jobs.alerts import CheckResult, check_new_dashboards, store_alert_rows
+from dashledger.jobs.alerts import CheckResult, check_new_dashboards, queue_alerts, store_alert_rows
 from dashledger.jobs.seed import seed_inventory
 from dashledger.jobs.sync import sync_inventory
 from dashledger.schedule import HISTORY_FLOOR, as_utc
-from dashledger.sources.inventory import InventoryTable
+from dashledger.sources.inputs import CATALOG_PREFIX
+from dashledger.sources.inventory import InventoryTable, open_inventory
+from dashledger.sources.rules import default_rules
 from dashledger.sources.versions import Version
 
 
@@ -51,3 +54,23 @@ def sync_and_list_alerts(
     """Sync, then store each alert's list for the run's UTC date."""
     synced = sync_inventory(table, audit, directory, run_time, floor)
     return store_alert_rows(lists_path, synced.read(), rules, as_utc(run_time).date())
+
+
+def morning_run(
+    table_name: str,
+    audit: DataFrame,
+    directory: DataFrame,
+    run_time: datetime,
+    alerts_path: str,
+    since: date,
+    subscribers: Sequence[str],
+    link: str | None = None,
+) -> Version:
+    """The whole morning on a catalog table: sync, check, and queue the default alerts of the days from ``since``.
+
+    Returns the version of the outbox. The name holds the merged rows as soon as the sync has finished.
+    """
+    table = open_inventory(audit.sparkSession, CATALOG_PREFIX + table_name)
+    sync_and_check(table, audit, directory, run_time)
+    rules = default_rules(table.spark, subscribers, link)
+    return queue_alerts(alerts_path, table.read(), rules, as_utc(run_time).date(), since)

@@ -17,7 +17,7 @@ ALWAYS = "always"
 # What an alert shows of each dashboard.
 ALERT_COLUMNS = (KEY, "creator", "workspace_name", "created_at")
 
-# A message quotes this many of the newest dashboards and states the total; ``alert_rows`` lists them all.
+# By default a message quotes this many of the newest dashboards. It states the total and where the full list is.
 ROWS_PER_MESSAGE = 100
 
 # Placeholders that describe the condition, which is the same for every alert.
@@ -53,10 +53,20 @@ def alert_rows(inventory: DataFrame, rules: DataFrame, run_date: date) -> DataFr
 
     After a first seed the whole inventory is new, so no tier is sorted in a single task.
     """
-    found = _alertable(new_dashboards(inventory, run_date)).drop("run_date")
-    numbered = number_rows(found, ["workspace_environment"], _newest_first(), "row_no")
-    shown = numbered.withColumn("created_at", utc_minute_text("create_time"))
-    return route_alerts(shown, rules).select("alert_name", "row_no", *ALERT_COLUMNS)
+    numbered = _numbered(_alertable(new_dashboards(inventory, run_date)))
+    return route_alerts(numbered, rules).select("alert_name", "row_no", *ALERT_COLUMNS)
+
+
+def _numbered(found: DataFrame) -> DataFrame:
+    numbered = number_rows(found, _TIER_AND_DAY, _newest_first(), "row_no")
+    return numbered.withColumn("created_at", utc_minute_text("create_time"))
+
+
+def notified_rows(decisions: DataFrame, inventory: DataFrame, rules: DataFrame) -> DataFrame:
+    """The full numbered list behind each evaluation that notifies. Other tiers and days are not sorted."""
+    due = decisions.where("notify").join(rules, "alert_name").select("alert_name", *_TIER_AND_DAY)
+    numbered = _numbered(_alertable(inventory).join(due, _TIER_AND_DAY, "left_semi"))
+    return numbered.join(due, _TIER_AND_DAY).select("alert_name", "run_date", "row_no", *ALERT_COLUMNS)
 
 
 def evaluate_alerts(inventory: DataFrame, rules: DataFrame, through: date | None = None) -> DataFrame:
@@ -118,41 +128,43 @@ def silenced_days(inventory: DataFrame, rules: DataFrame) -> DataFrame:
     return silenced.select("alert_name", "run_date", "row_count", "last_notified")
 
 
-def _quoted_rows(inventory: DataFrame, rows_per_message: int) -> DataFrame:
-    """The Markdown ``lines`` for each tier and day. Every task keeps only its newest rows for the shuffle."""
-    row_no = F.row_number().over(Window.partitionBy(*_TIER_AND_DAY).orderBy(*_newest_first()))
-    newest = _alertable(inventory).withColumn("row_no", row_no).where(F.col("row_no") <= rows_per_message)
+def _quoted_rows(lists: DataFrame, rows_per_message: int) -> DataFrame:
     lines = F.sort_array(F.collect_list(F.struct("row_no", markdown_row(ALERT_COLUMNS).alias("line")))).line
-    shown = newest.withColumn("created_at", utc_minute_text("create_time"))
-    return shown.groupBy(*_TIER_AND_DAY).agg(lines.alias("lines"))
+    return lists.where(F.col("row_no") <= rows_per_message).groupBy("alert_name", "run_date").agg(lines.alias("lines"))
 
 
-def _result_table() -> Column:
-    quoted = F.array_size("lines")
-    total = F.format_string("\nThese are the newest %s of %s dashboards.", quoted, "row_count")
+def _result_table(lists_location: str) -> Column:
+    quoted = F.coalesce(F.array_size("lines"), F.lit(0))
+    note = "\nThese are the newest %s of %s dashboards. All of them are listed in `%s`."
+    total = F.format_string(note, quoted, "row_count", F.lit(lists_location))
     header = F.lit(markdown_header(ALERT_COLUMNS))
     table = F.concat_ws("\n", header, "lines", F.when(quoted < F.col("row_count"), total))
     return F.when(F.col("status") == TRIGGERED, table).otherwise("No new dashboards.")
 
 
 def build_outbox(
-    decisions: DataFrame, inventory: DataFrame, rules: DataFrame, rows_per_message: int = ROWS_PER_MESSAGE
+    decisions: DataFrame,
+    lists: DataFrame,
+    lists_location: str,
+    rules: DataFrame,
+    rows_per_message: int = ROWS_PER_MESSAGE,
 ) -> DataFrame:
-    """One rendered message for each notifying evaluation and distinct subscriber."""
+    """One rendered message for each notifying evaluation and distinct subscriber, quoting its ``notified_rows``."""
     values = {
         "@ALERT_NAME": F.col("alert_name"),
         "@ALERT_STATUS": F.col("status"),
         "@ALERT_URL": F.coalesce("alert_url", F.lit("")),
         **{placeholder: F.lit(text) for placeholder, text in _CONDITION.items()},
     }
+    result_table = _result_table(lists_location)
     messages = (
         decisions.where("notify")
         .join(rules, "alert_name")
-        .join(_quoted_rows(inventory, rows_per_message), _TIER_AND_DAY, "left")
+        .join(_quoted_rows(lists, rows_per_message), ["alert_name", "run_date"], "left")
         .withColumns(
             {
                 "subject": fill_template(F.col("subject_template"), values),
-                "body": fill_template(F.col("body_template"), {**values, "@QUERY_RESULT_TABLE": _result_table()}),
+                "body": fill_template(F.col("body_template"), {**values, "@QUERY_RESULT_TABLE": result_table}),
             }
         )
     )

@@ -1,9 +1,17 @@
 """Row-level change feeds, for consumers that follow the inventory instead of reading it whole."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dashledger.operators.merge import CHANGED, INSERTED, KEPT, effect_is, replace_rows, table_columns
+from dashledger.operators.merge import (
+    CHANGED,
+    INSERTED,
+    KEPT,
+    effect_is,
+    pair_with_snapshot,
+    replace_rows,
+    table_columns,
+)
 from dashledger.vocabulary import KEY
 
 INSERT = "insert"
@@ -33,7 +41,11 @@ def change_feed(trail: DataFrame) -> DataFrame:
 
 def inventory_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The feed that leads from one version of the table to another, deletes included."""
-    return _images(replace_rows(before, after), INSERTED, CHANGED, KEPT)
+    return _images(replace_rows(before, after, pair_with_snapshot), INSERTED, CHANGED, KEPT)
+
+
+def _outcomes(feed: DataFrame) -> DataFrame:
+    return feed.where(F.col("change_type") != PREIMAGE)
 
 
 def new_images(feed: DataFrame) -> DataFrame:
@@ -42,5 +54,42 @@ def new_images(feed: DataFrame) -> DataFrame:
 
 
 def apply_changes(table: DataFrame, feed: DataFrame) -> DataFrame:
-    """Bring a copy of the table up to date with one version's feed. Applying it twice does no harm."""
-    return table.join(feed, KEY, "left_anti").unionByName(new_images(feed).select(*table.columns))
+    """Bring a copy of the table up to date with a feed. Applying it twice does no harm.
+
+    A feed with a ``version`` column may span many versions; each id then ends as its last change left it.
+    """
+    outcomes = _outcomes(feed)
+    if "version" in feed.columns:
+        last = F.max_by(F.struct(*feed.drop(KEY).columns), "version")
+        outcomes = outcomes.groupBy(KEY).agg(last.alias("last")).select(KEY, "last.*")
+    return table.join(feed, KEY, "left_anti").unionByName(new_images(outcomes).select(*table.columns))
+
+
+def first_periods(table: DataFrame, version: int) -> DataFrame:
+    """The history of a table's first version: every row in a period from ``from_version`` with no ``to_version``."""
+    return table.withColumns({"from_version": F.lit(version), "to_version": F.lit(None).cast("int")})
+
+
+def extend_periods(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """End the periods that a feed with versions ends, and add those it begins.
+
+    Changes that the history has already add nothing. Only the changed ids are shuffled, with a row per version at most.
+    """
+    columns = history.drop("from_version", "to_version").columns
+    ended = history.join(feed, KEY, "left_semi").withColumn("change_type", F.lit(POSTIMAGE))
+    begun = _outcomes(feed).withColumnRenamed("version", "from_version")
+    states = (
+        ended.unionByName(begun, allowMissingColumns=True)
+        .repartition(KEY)
+        .groupBy(*columns, "from_version", (F.col("change_type") == DELETE).alias("is_gone"))
+        .agg(F.min("to_version").alias("to_version"))
+    )
+    next_change = F.lead("from_version").over(Window.partitionBy(KEY).orderBy("from_version"))
+    periods = states.withColumn("to_version", F.least("to_version", next_change)).where(~F.col("is_gone"))
+    return history.join(feed, KEY, "left_anti").unionByName(periods.drop("is_gone"))
+
+
+def as_of_version(history: DataFrame, version: int) -> DataFrame:
+    """The table as a given version held it."""
+    holds = (F.col("from_version") <= version) & (F.col("to_version").isNull() | (F.col("to_version") > version))
+    return history.where(holds).drop("from_version", "to_version")

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dashledger.functions.json_text import parse_loosely, parse_strictly, text_of
+from dashledger.functions.json_text import (
+    elements_of,
+    has_member,
+    is_object,
+    let,
+    members_of,
+    parse_object,
+    parse_tagged,
+    string_of,
+    variant_string,
+)
 from dashledger.functions.times import parse_timestamp
 from dashledger.vocabulary import ACTIVE, KEY
 
@@ -11,65 +21,112 @@ HTTP_OK = 200
 
 # A variant tells a string from a number, and a JSON null from an absent key. Times need neither: nothing but
 # a string can have their shape.
-_RAW_ITEMS = (
-    "ARRAY<STRUCT<dashboard_id: VARIANT, creator: VARIANT, create_time: STRING, update_time: STRING, "
-    "parent_path: VARIANT, lifecycle_status: VARIANT>>"
-)
-_PAGE_OUTLINE = "STRUCT<dashboards: ARRAY<STRUCT<>>, next_page_token: VARIANT>"
+_ITEM_FIELDS = {
+    KEY: "VARIANT",
+    "creator": "VARIANT",
+    "create_time": "STRING",
+    "update_time": "STRING",
+    "parent_path": "VARIANT",
+    "lifecycle_status": "VARIANT",
+}
+
+
+def _item(texts: dict[str, Column], creator: Column, has_status: Column) -> Column:
+    """An item that does not mention its status is active, but an explicit null stays null."""
+    status = F.when(has_status, texts["lifecycle_status"]).otherwise(ACTIVE)
+    fields = {**texts, "creator": creator, "lifecycle_status": status}
+    return F.struct(*(text.alias(name) for name, text in fields.items()))
+
+
+def _usual_page(body: Column) -> Column:
+    """The ``items`` and ``token`` of a page that lists nothing but objects and repeats no key in a nested value."""
+
+    def item(raw: Column) -> Column:
+        texts = {key: variant_string(raw[key]) if kind == "VARIANT" else raw[key] for key, kind in _ITEM_FIELDS.items()}
+        creator = F.coalesce(F.try_variant_get(raw.creator, "$.user_name", "variant"), raw.creator)
+        return F.when(raw.isNotNull(), _item(texts, variant_string(creator), raw.lifecycle_status.isNotNull()))
+
+    def page(raw: Column) -> Column:
+        items, token = F.transform(raw.dashboards, item), variant_string(raw.next_page_token)
+        return F.when(raw.isNotNull(), F.struct(items.alias("items"), token.alias("token")))
 
+    item_fields = ", ".join(f"{name}: {kind}" for name, kind in _ITEM_FIELDS.items())
+    return let(parse_object(body, f"dashboards: ARRAY<STRUCT<{item_fields}>>, next_page_token: VARIANT"), page)
 
-def page_summary(body: Column) -> Column:
-    """A page's ``item_count`` and ``next_token``; null unless it is an object listing nothing but objects."""
 
-    def summary(page: Column) -> Column:
-        only_objects = F.coalesce(F.forall(page.dashboards, lambda item: item.isNotNull()), F.lit(True))
-        item_count = F.coalesce(F.array_size(page.dashboards), F.lit(0))
-        token = text_of(page.next_page_token)
-        fields = F.struct(item_count.alias("item_count"), F.when(token != "", token).alias("next_token"))
-        return F.when(page.isNotNull() & only_objects, fields)
+def _any_page(body: Column) -> Column:
+    """The same for every object whose ``dashboards`` is an array, null or absent. This reading is slower."""
 
-    return F.get(F.transform(F.array(parse_strictly(body, _PAGE_OUTLINE)), summary), 0)
+    def item(tagged: Column) -> Column:
+        def typed(raw: Column) -> Column:
+            creator = string_of(F.coalesce(members_of(raw.creator, "user_name").user_name, raw.creator))
+            texts = {name: string_of(raw[name]) for name in _ITEM_FIELDS}
+            return _item(texts, creator, has_member(tagged, "lifecycle_status"))
 
+        return F.when(is_object(tagged), let(members_of(tagged, *_ITEM_FIELDS), typed))
 
-def _raw_items(body: Column) -> Column:
-    """The page's items. The second, slower reading rescues the objects of an array that holds other values too."""
-    page = parse_strictly(body, f"STRUCT<dashboards: {_RAW_ITEMS}>")
-    return F.coalesce(page.dashboards, parse_loosely(body, ".dashboards", _RAW_ITEMS))
+    def page(raw: Column) -> Column:
+        items, token = F.transform(elements_of(raw.dashboards), item), string_of(raw.next_page_token)
+        is_page = raw.isNotNull() & (raw.dashboards.isNull() | raw.dashboards.startswith("["))
+        return F.when(is_page, F.struct(items.alias("items"), token.alias("token")))
+
+    return let(members_of(parse_tagged(body), "dashboards", "next_page_token"), page)
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Replace each ``body``, in one reading, by its ``items``, ``item_count`` and ``next_token``.
+
+    Only successful responses are read. A listed value that is no object gives a null item, and the count is null
+    unless the body is an object that lists nothing but objects.
+    """
+    body, items, token = F.col("body"), F.col("items"), F.col("token")
+    page = F.when(F.col("http_status") == HTTP_OK, F.coalesce(_usual_page(body), _any_page(body)))
+    # A generator keeps the optimizer from copying the parser into each filter on its result.
+    parsed = responses.withColumn("page", F.explode(F.array(page))).select("*", "page.*")
+    is_well_formed = F.col("page").isNotNull() & ~F.exists(items, F.isnull).eqNullSafe(True)
+    return parsed.select(
+        *responses.drop("body").columns,
+        items,
+        F.when(is_well_formed, F.coalesce(F.array_size(items), F.lit(0))).alias("item_count"),
+        F.when(token != "", token).alias("next_token"),
+    )
 
 
 def explode_listing(pages: DataFrame) -> DataFrame:
-    """Replace each page's ``body`` by one row per listed object: ``item``, and ``item_no`` from 1."""
-    kept = pages.drop("body").columns
-    items = pages.select(*kept, F.posexplode(_raw_items(F.col("body"))).alias("position", "item"))
+    """Replace each parsed page's ``items`` by one row per listed object: ``item``, and ``item_no`` from 1."""
+    kept = pages.drop("items").columns
+    items = pages.select(*kept, F.posexplode("items").alias("position", "item"))
     return items.where(F.col("item").isNotNull()).select(*kept, (F.col("position") + 1).alias("item_no"), "item")
 
 
 def normalize_listing(items: DataFrame) -> DataFrame:
     """Replace ``item`` by typed columns; a value that is no string or no valid time gives null.
 
-    The creator may be an object with a ``user_name`` or the name itself. An item that does not mention its
-    status is active, but an explicit null stays null.
+    The creator may have been an object with a ``user_name`` or the name itself.
     """
     item = F.col("item")
-    creator = F.coalesce(F.try_variant_get(item.creator, "$.user_name", "variant"), item.creator)
-    status = F.when(item.lifecycle_status.isNull(), ACTIVE).otherwise(text_of(item.lifecycle_status))
     return items.select(
         *items.drop("item").columns,
-        text_of(item.dashboard_id).alias(KEY),
-        text_of(creator).alias("creator_user_name"),
+        f"item.{KEY}",
+        item.creator.alias("creator_user_name"),
         parse_timestamp(item.create_time).alias("create_time"),
         parse_timestamp(item.update_time).alias("update_time"),
-        text_of(item.parent_path).alias("parent_path"),
-        status.alias("lifecycle_status"),
+        "item.parent_path",
+        "item.lifecycle_status",
     )
 
 
+def page_items(pages: DataFrame) -> DataFrame:
+    """The typed items of parsed responses, whether or not a scan gets as far as those responses."""
+    return normalize_listing(explode_listing(pages.select("host", "response_id", "items")))
+
+
 def response_items(responses: DataFrame) -> DataFrame:
-    """The items of every successful response, whether or not a scan gets as far as that response."""
-    answered = responses.where(F.col("http_status") == HTTP_OK).select("host", "response_id", "body")
-    return normalize_listing(explode_listing(answered))
+    """The typed items of every successful response."""
+    return page_items(parse_responses(responses.where(F.col("http_status") == HTTP_OK)))
 
 
-def unreadable_responses(responses: DataFrame) -> DataFrame:
-    """Responses that report success but whose body is not a well-formed page."""
-    return responses.where((F.col("http_status") == HTTP_OK) & page_summary(F.col("body")).isNull())
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """Parsed responses that report success but whose body is not a well-formed page."""
+    unreadable = pages.where((F.col("http_status") == HTTP_OK) & F.col("item_count").isNull())
+    return unreadable.drop("items", "item_count", "next_token")

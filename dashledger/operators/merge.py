@@ -1,6 +1,6 @@
 """Upserts with a rule per column.
 
-A merge is one full outer join on the dashboard id. Both sides have at most one row per id, so it cannot be
+A merge pairs stored and incoming rows by dashboard id. Both sides have at most one row per id, so it cannot be
 skewed. It returns a *trail*: the merged columns, what happened to each row (``effect``) and the old values
 of changed rows (``before``). The new table, its counts and its change feed are all read off the trail.
 """
@@ -25,6 +25,9 @@ UNCHANGED = "unchanged"
 # Gives a matched row's value from the stored and the incoming one. ``F.coalesce`` and ``F.greatest`` are rules.
 Rule = Callable[[Column, Column], Column]
 
+# Joins a table and incoming rows into their ``stored`` and ``incoming`` sides, keeping the unmatched rows of both.
+Pairing = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def overwrite(_stored: Column, incoming_value: Column) -> Column:
     """Rule: take the incoming value, even a null."""
@@ -46,7 +49,30 @@ def incoming(name: str) -> Column:
     return F.expr(f"incoming.{name}")
 
 
-def upsert(table: DataFrame, rows: DataFrame, rules: Mapping[str, Rule], admit: Column | None = None) -> DataFrame:
+def pair_with_snapshot(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairing for rows that restate most of the table: one full outer join, which shuffles any unbucketed side."""
+    return table.alias("stored").join(rows.alias("incoming"), stored(KEY) == incoming(KEY), "full")
+
+
+def pair_with_changes(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairing for rows that concern part of the table. If Spark broadcasts them, the stored rows are not shuffled.
+
+    The rows are read more than once, so store them first, which also tells Spark their size.
+    """
+    joined = table.alias("stored").join(rows.alias("incoming"), stored(KEY) == incoming(KEY), "left")
+    unknown = rows.join(table.select(KEY).join(rows, KEY, "left_semi"), KEY, "left_anti")
+    return joined.selectExpr("struct(stored.*) AS stored", "struct(incoming.*) AS incoming").union(
+        unknown.select(F.lit(None).cast(table.schema), F.struct(*rows.columns))
+    )
+
+
+def upsert(
+    table: DataFrame,
+    rows: DataFrame,
+    rules: Mapping[str, Rule],
+    admit: Column | None = None,
+    pair: Pairing = pair_with_changes,
+) -> DataFrame:
     """Merge ``rows`` into ``table`` and return the trail.
 
     A matched row keeps every column without a rule. An unmatched row is inserted if ``admit`` holds.
@@ -69,8 +95,7 @@ def upsert(table: DataFrame, rows: DataFrame, rules: Mapping[str, Rule], admit:
         return value.otherwise(stored(name)).alias(name)
 
     names = table.columns
-    joined = table.alias("stored").join(rows.alias("incoming"), stored(KEY) == incoming(KEY), "full")
-    return joined.select(
+    return pair(table, rows).select(
         *map(merged, names),
         *(incoming(name) for name in rows.columns if name not in names),
         effect.alias("effect"),
@@ -78,9 +103,9 @@ def upsert(table: DataFrame, rows: DataFrame, rules: Mapping[str, Rule], admit:
     )
 
 
-def replace_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
+def replace_rows(table: DataFrame, rows: DataFrame, pair: Pairing = pair_with_changes) -> DataFrame:
     """The merge in which an incoming row replaces the stored one whole."""
-    return upsert(table, rows, dict.fromkeys(table.drop(KEY).columns, overwrite))
+    return upsert(table, rows, dict.fromkeys(table.drop(KEY).columns, overwrite), pair=pair)
 
 
 def effect_is(*effects: str) -> Column:
@@ -114,4 +139,6 @@ def conform_inventory(rows: DataFrame) -> DataFrame:
     types = {field.name: field.dataType for field in rows.schema}
     if misfits := [field.simpleString() for field in INVENTORY if types.get(field.name) != field.dataType]:
         raise ValueError(f"the staged rows lack the inventory columns {', '.join(misfits)}")
-    return rows.where(F.when(F.col(KEY).isNull(), F.raise_error(f"a staged row has no {KEY}")).otherwise(True))
+    # Naming a second column keeps the optimizer from moving the check before the step that staged the rows.
+    complaint = F.format_string(f"a staged row of the workspace %s has no {KEY}", "workspace_name")
+    return rows.where(F.when(F.col(KEY).isNull(), F.raise_error(complaint)).otherwise(True))

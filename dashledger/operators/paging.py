@@ -1,6 +1,6 @@
 """Following each host's chain of page tokens through stored responses.
 
-Bodies are reduced to an item count and a next token where they are read, so only narrow rows are shuffled.
+A scan needs only the item count and the next token of each parsed response, so only narrow rows are shuffled.
 A host with few responses is then walked within one row. A host with very many is never gathered in one
 place: its chain is followed by pointer doubling, in a number of joins that is logarithmic in its length.
 """
@@ -8,7 +8,7 @@ place: its chain is followed by pointer doubling, in a number of joins that is l
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from dashledger.operators.listing import HTTP_OK, page_summary
+from dashledger.operators.listing import HTTP_OK
 from dashledger.operators.ordering import join_null_safe
 from dashledger.sources.scratch import materialize
 
@@ -54,11 +54,10 @@ def _request_key(token: Column) -> Column:
     return F.concat(F.lit("="), token)
 
 
-def _requests(responses: DataFrame) -> DataFrame:
+def _requests(pages: DataFrame) -> DataFrame:
     """One row per recorded request: its ``result``, and the request that follows it if there is more."""
-    summaries = responses.select(
-        "host", "page_token", "response_id", "http_status", page_summary(F.col("body")).alias("page")
-    )
+    page = F.struct("item_count", "next_token").alias("page")
+    summaries = pages.select("host", "page_token", "response_id", "http_status", page)
     final_attempt = F.max(F.struct("attempt", "throttled", "response_id", "http_status", "page"))
     settled = consumed_attempts(summaries).groupBy("host", "page_token").agg(final_attempt.alias("final"))
     final = F.col("final")
@@ -66,7 +65,7 @@ def _requests(responses: DataFrame) -> DataFrame:
         F.when(final.throttled, RATE_LIMITED)
         .when(final.http_status.isin(*HTTP_DENIED), DENIED)
         .when(~final.http_status.eqNullSafe(HTTP_OK), HTTP_ERROR)
-        .when(final.page.isNull(), BAD_BODY)
+        .when(final.page.item_count.isNull(), BAD_BODY)
         .when((final.page.item_count == 0) | final.page.next_token.isNull(), LAST)
         .otherwise(MORE)
     )
@@ -85,17 +84,36 @@ def _requests(responses: DataFrame) -> DataFrame:
 
 
 def _walk_within_rows(requests: DataFrame) -> DataFrame:
-    """The requests that each host's scan makes, for hosts known to have few."""
-    entry = F.struct("request", F.struct("next_request", "result"))
-    hosts = requests.groupBy("host").agg(F.map_from_entries(F.collect_list(entry)).alias("recorded"))
+    """The requests that each host's scan makes, for hosts known to have few.
+
+    Tokens are first resolved to places in the sorted requests, by bisection; one that nobody answered gets the place
+    after the last. The path and the leaps along it then double in each round, so ``n`` requests cost ``n log n``.
+    """
+    hosts = requests.groupBy("host").agg(
+        F.sort_array(F.collect_list(F.struct("request", "next_request", "result"))).alias("recorded"),
+        F.expr("transform(sequence(int(ceil(log2(count(*) + 1))) - 1, 0), bit -> shiftleft(1, bit))").alias("strides"),
+    )
     recorded = F.col("recorded")
 
-    def advance(path: Column, _: Column) -> Column:
-        following = recorded[F.element_at(path, -1)].next_request
-        return F.when(~F.array_contains(path, following), F.array_append(path, following)).otherwise(path)
+    def place_of(request: Column) -> Column:
+        def narrow(low: Column, stride: Column) -> Column:
+            return F.when(F.get(recorded, low + stride).request <= request, low + stride).otherwise(low)
+
+        def confirm(low: Column) -> Column:
+            return F.when(F.get(recorded, low).request == request, low).when(request.isNotNull(), F.size(recorded))
+
+        return F.aggregate("strides", F.lit(0), narrow, confirm)
 
-    walked = hosts.withColumn("path", F.aggregate(F.map_keys(recorded), F.array(F.lit("")), advance))
-    results = F.transform("path", lambda request: recorded[request].result)
+    def double(walk: Column, _: Column) -> Column:
+        def leap_from(places: Column) -> Column:
+            return F.transform(places, lambda place: F.get(walk.leaps, place))
+
+        return F.struct(F.concat(walk.path, leap_from(walk.path)).alias("path"), leap_from(walk.leaps).alias("leaps"))
+
+    steps = F.transform(recorded, lambda request: place_of(request.next_request))
+    start = F.struct(F.array(place_of(F.lit(""))).alias("path"), steps.alias("leaps"))
+    walked = hosts.withColumn("path", F.array_distinct(F.array_compact(F.aggregate("strides", start, double).path)))
+    results = F.transform("path", lambda place: F.get(recorded, place).result)
     scans = walked.select("host", F.array_size("path").alias("pages"), results.alias("results"))
     visits = scans.select("host", "pages", F.posexplode_outer("results"))
     return visits.select("host", (F.col("pos") + 1).alias("page_no"), "pages", F.col("col").alias("result"))
@@ -130,10 +148,13 @@ def _walk_by_doubling(requests: DataFrame) -> DataFrame:
     return visits.select("host", "page_no", "pages", "result")
 
 
-def scan_listing(responses: DataFrame, short_host_responses: int = SHORT_HOST_RESPONSES) -> DataFrame:
-    """One row per request that a scan of each host makes, with its outcome. Hosts fail independently."""
-    requests = _requests(responses)
-    long_hosts = responses.groupBy("host").count().where(F.col("count") > short_host_responses)
+def scan_listing(pages: DataFrame, short_host_responses: int = SHORT_HOST_RESPONSES) -> DataFrame:
+    """One row per request that a scan of each host makes, with its outcome. Hosts fail independently.
+
+    ``pages`` are the result of ``parse_responses``. They are read twice, so store them first.
+    """
+    requests = _requests(pages)
+    long_hosts = pages.groupBy("host").count().where(F.col("count") > short_host_responses)
     if long_hosts.isEmpty():
         visits = _walk_within_rows(requests)
     else:
@@ -150,11 +171,3 @@ def scan_listing(responses: DataFrame, short_host_responses: int = SHORT_HOST_RE
         F.when(ends_with_more, LOOP).otherwise(F.coalesce(result.outcome, F.lit(NO_RESPONSE))).alias("outcome"),
         "result.item_count",
     )
-
-
-def scanned_pages(responses: DataFrame) -> DataFrame:
-    """The scan together with the body of each answer."""
-    scan = scan_listing(responses)
-    # The host is part of the key so that requests without an answer do not all land in one task.
-    key = ["host", "response_id"]
-    return scan.hint("shuffle_hash").join(responses.select(*key, "body"), key, "left").select(*scan.columns, "body")

@@ -1,4 +1,4 @@
-"""Exported record files, JSON or CSV, as inventory rows.
+"""Exported record files, JSON or CSV, with the inventory's fields or with whatever fields they have.
 
 Spark's own readers cannot be used: they apply one header to all CSV files, turn empty fields into nulls,
 respell JSON numbers, and keep part of a broken file. A file is cut into records where it is read.
@@ -6,21 +6,38 @@ respell JSON numbers, and keep part of a broken file. A file is cut into records
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, TimestampType
-
-from dashledger.functions.json_text import parse_strictly, text_of
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from dashledger.functions import json_text
 from dashledger.functions.times import parse_date, parse_timestamp
 from dashledger.operators.seed import newest_per_dashboard
 from dashledger.schemas import INVENTORY, INVENTORY_COLUMNS
+from dashledger.sources.inputs import HIDDEN_FILE
+from dashledger.sources.scratch import materialize
 
+# Why a file is rejected.
 UNSUPPORTED_SUFFIX = "unsupported_suffix"
 NOT_AN_ARRAY_OF_OBJECTS = "not_a_json_array_of_objects"
+HIDDEN_NAME = "hidden_file_name"
+TOO_LARGE = "too_large"
 
-# All repetitions are possessive: matching is linear in the text and needs no stack, however long a value is.
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?!\s*+:)'
+MAX_COLUMNS = 1000
 
+_RECORD = ["file_path", "record_no"]
+
+# All repetitions are possessive: matching is linear in the text and needs no stack, however long a value is.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_LINE = rf"\G({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
 
@@ -30,16 +47,14 @@ def _has_suffix(suffix: str) -> Column:
 
 
 def _json_objects() -> Column:
-    """The file's objects; null unless it is an array of nothing else. Numbers are quoted to keep their spelling."""
-    fields = ", ".join(f"{name}: VARIANT" for name in INVENTORY_COLUMNS)
-    parsed = parse_strictly(F.regexp_replace("file_text", _UP_TO_NEXT_NUMBER, '$1"$2"'), f"ARRAY<STRUCT<{fields}>>")
-    return F.get(F.filter(F.array(parsed), lambda objects: F.forall(objects, lambda one: one.isNotNull())), 0)
+    """The file's objects as tagged JSON; null unless it is an array of nothing else."""
+    elements = json_text.let(json_text.parse_tagged(F.col("file_text")), json_text.elements_of)
+    return json_text.let(elements, lambda values: F.when(F.forall(values, json_text.is_object), values))
 
 
-def _json_records(files: DataFrame) -> DataFrame:
-    objects = files.select("file_path", F.posexplode(_json_objects()).alias("position", "record"))
-    values = (text_of(F.col("record")[name], ("STRING", "BOOLEAN")).alias(name) for name in INVENTORY_COLUMNS)
-    return objects.select("file_path", (F.col("position") + 1).alias("record_no"), *values)
+def _json_lines(files: DataFrame) -> DataFrame:
+    objects = files.where(_has_suffix(".json")).select("file_path", F.posexplode(_json_objects()))
+    return objects.select("file_path", (F.col("pos") + 1).alias("record_no"), F.col("col").alias("object"))
 
 
 def _csv_fields(line: Column) -> Column:
@@ -49,23 +64,18 @@ def _csv_fields(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"\G,({_CSV_FIELD})")), unquoted)
 
 
-def _csv_records(files: DataFrame) -> DataFrame:
-    def place(name: Column) -> Column:
-        """Where the header has a name, from 0; the last place if it has it twice."""
-        from_the_end = F.array_position(F.reverse("header"), name).cast("int")
-        return F.when(from_the_end > 0, F.array_size("header") - from_the_end)
-
+def _csv_lines(files: DataFrame, layout: Column) -> DataFrame:
+    """Each record's ``fields``, and a ``layout`` that is worked out once per file from its ``header``."""
     non_blank = F.array_remove(F.regexp_extract_all("file_text", F.lit(_CSV_LINE)), "")
-    lines = (
-        files.select("file_path", non_blank.alias("lines"))
+    return (
+        files.where(_has_suffix(".csv"))
+        .select("file_path", non_blank.alias("lines"))
         .withColumn("header", _csv_fields(F.get("lines", 0)))
-        .withColumn("places", F.transform(F.lit(list(INVENTORY_COLUMNS)), place))
-        .select("file_path", "places", F.posexplode_outer("lines").alias("record_no", "line"))
+        .withColumn("layout", layout)
+        .select("file_path", "layout", F.posexplode_outer("lines").alias("record_no", "line"))
         .where(F.col("record_no") > 0)
         .withColumn("fields", _csv_fields(F.col("line")))
     )
-    values = (f"get(fields, places[{number}]) AS {name}" for number, name in enumerate(INVENTORY_COLUMNS))
-    return lines.selectExpr("file_path", "record_no", *values)
 
 
 def read_records(files: DataFrame) -> DataFrame:
@@ -73,19 +83,84 @@ def read_records(files: DataFrame) -> DataFrame:
 
     The suffix decides the format, in any letter case. Fields are matched by name within each file.
     """
-    return _json_records(files.where(_has_suffix(".json"))).union(_csv_records(files.where(_has_suffix(".csv"))))
+
+    def place(name: Column) -> Column:
+        """Where the header has a name, from 0; the last place if it has it twice."""
+        from_the_end = F.array_position(F.reverse("header"), name).cast("int")
+        return F.when(from_the_end > 0, F.array_size("header") - from_the_end)
+
+    objects = _json_lines(files).withColumn("members", json_text.members_of(F.col("object"), *INVENTORY_COLUMNS))
+    lines = _csv_lines(files, F.transform(F.lit(list(INVENTORY_COLUMNS)), place))
+    records = objects.select(*_RECORD, F.transform(F.array("members.*"), json_text.scalar_text).alias("texts")).union(
+        lines.select(*_RECORD, F.transform("layout", lambda position: F.get("fields", position)))
+    )
+    return records.selectExpr(*_RECORD, *(f"texts[{n}] AS {name}" for n, name in enumerate(INVENTORY_COLUMNS)))
+
+
+def read_fields(files: DataFrame) -> DataFrame:
+    """One row per record and field of its file: ``field_name``, ``field_type`` and ``field_value`` as text.
+
+    A file's fields are its header's names or the keys of all its objects; of a repeated name the last counts. The type
+    is the JSON kind that the field's values in that file share, ``mixed`` if they differ and ``void`` if it has none.
+    """
+
+    def csv_entry(name: Column, position: Column) -> Column:
+        return F.struct(name.alias("name"), json_text.tagged_string(F.get("fields", position)).alias("value"))
+
+    records = _json_lines(files).select(*_RECORD, json_text.entries_of(F.col("object")).alias("entries"))
+    records = records.union(_csv_lines(files, F.col("header")).select(*_RECORD, F.transform("layout", csv_entry)))
+    records = materialize(records, "records")
+    values = (
+        records.select(*_RECORD, F.posexplode("entries"))
+        .groupBy(*_RECORD, F.col("col.name").alias("field_name"))
+        .agg(F.max_by("col.value", "pos").alias("value"))
+    )
+    kind = json_text.kind_of(F.col("value"))
+    shared_kind = F.when(F.min(kind) != F.max(kind), "mixed").otherwise(F.coalesce(F.min(kind), F.lit("void")))
+    fields = values.groupBy("file_path", "field_name").agg(shared_kind.alias("field_type"))
+    cells = records.select(*_RECORD).join(fields, "file_path").join(values, [*_RECORD, "field_name"], "left")
+    return cells.select(*_RECORD, "field_name", "field_type", json_text.any_text(F.col("value")).alias("field_value"))
+
+
+def discover_schema(fields: DataFrame) -> StructType:
+    """The columns of one file's ``read_fields``, by name. Numbers and booleans that fit are typed, the rest is text."""
+    is_exact = F.col("field_value").isNull() | F.col("field_value").try_cast("long").isNotNull()
+    columns = fields.groupBy("field_name", "field_type").agg(F.every(is_exact)).orderBy("field_name")
+    found = columns.take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"more than {MAX_COLUMNS} fields do not make a table; use read_fields or give a schema")
+    types = {"boolean": BooleanType(), "float": DoubleType()}
+    return StructType(
+        [
+            StructField(name, LongType() if kind == "integer" and fits else types.get(kind, StringType()))
+            for name, kind, fits in found
+        ]
+    )
+
+
+def as_columns(fields: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of ``read_fields`` as one ``record`` of the schema each, with ``file_path`` and ``record_no``.
+
+    Fields that the schema lacks are left out, and a value that does not fit its type becomes null.
+    """
+    entries = F.collect_list(F.when(F.col("field_name").isin(schema.names), F.struct("field_name", "field_value")))
+    records, texts = fields.groupBy(*_RECORD).agg(F.map_from_entries(entries).alias("texts")), F.col("texts")
+    record = F.struct(*(_typed(texts[field.name], field.dataType).alias(field.name) for field in schema))
+    return records.select(*_RECORD, record.alias("record"))
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
-    """The files that ``read_records`` takes nothing from, each with its ``reason``."""
-    is_json = _has_suffix(".json")
-    rejected = F.when(is_json, _json_objects().isNull()).otherwise(~_has_suffix(".csv"))
-    reason = F.when(is_json, NOT_AN_ARRAY_OF_OBJECTS).otherwise(UNSUPPORTED_SUFFIX)
-    return files.where(rejected).select("file_path", reason.alias("reason"))
+    """The files that no records are taken from, each with its ``reason``."""
+    is_json, is_hidden = _has_suffix(".json"), F.col("file_path").rlike(HIDDEN_FILE)
+    reason = (
+        F.when(~is_json & ~_has_suffix(".csv"), UNSUPPORTED_SUFFIX)
+        .when(F.col("file_text").isNull(), F.when(is_hidden, HIDDEN_NAME).otherwise(TOO_LARGE))
+        .when(is_json & _json_objects().isNull(), NOT_AN_ARRAY_OF_OBJECTS)
+    )
+    return files.select("file_path", F.explode(F.array(reason)).alias("reason")).dropna()
 
 
-def _typed(name: str, kind: DataType) -> Column:
-    text = F.col(name)
+def _typed(text: Column, kind: DataType) -> Column:
     match kind:
         case TimestampType():
             return parse_timestamp(text)
@@ -93,13 +168,15 @@ def _typed(name: str, kind: DataType) -> Column:
             return parse_date(text)
         case BooleanType():
             return F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
+        case ArrayType() | MapType() | StructType():
+            return F.from_json(text, kind)
         case _:
-            return F.when(text != "", text.try_cast(kind))
+            return text.try_cast(kind)
 
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Records in the inventory's types. Empty text, and a value that does not fit its type, become null."""
-    return records.withColumns({field.name: _typed(field.name, field.dataType) for field in INVENTORY})
+    return records.withColumns({f.name: _typed(F.nullif(f.name, F.lit("")), f.dataType) for f in INVENTORY})
 
 
 def import_rows(records: DataFrame) -> DataFrame:

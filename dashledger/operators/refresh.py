@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dashledger.operators.merge import overwrite, upsert
+from dashledger.operators.merge import Pairing, overwrite, upsert
 from dashledger.operators.workspaces import classify_workspaces
 from dashledger.vocabulary import KEY
 
@@ -24,8 +24,8 @@ def workspace_corrections(inventory: DataFrame, directory: DataFrame) -> DataFra
     return outdated.select(KEY, "workspace_id", *(name for pair in zip(before, after, strict=True) for name in pair))
 
 
-def merge_corrections(inventory: DataFrame, corrections: DataFrame) -> DataFrame:
+def merge_corrections(inventory: DataFrame, corrections: DataFrame, pair: Pairing) -> DataFrame:
     """Apply ``workspace_corrections`` and return the trail. No other column changes and no row is added."""
     new_values = {KEY: F.col(KEY), **{column: F.col(f"new_{short}") for column, short in _REFRESHED.items()}}
     rows = corrections.select(*(new_values.get(name, F.lit(None)).alias(name) for name in inventory.columns))
-    return upsert(inventory, rows, dict.fromkeys(_REFRESHED, overwrite), admit=F.lit(False))
+    return upsert(inventory, rows, dict.fromkeys(_REFRESHED, overwrite), admit=F.lit(False), pair=pair)

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dashledger.functions.times import floor_div, instant
-from dashledger.operators.listing import explode_listing, normalize_listing
-from dashledger.operators.merge import conform_inventory, merge_counts, overwrite, upsert
+from dashledger.operators.listing import explode_listing, normalize_listing, parse_responses
+from dashledger.operators.merge import conform_inventory, merge_counts, overwrite, pair_with_snapshot, upsert
 from dashledger.operators.ordering import join_null_safe
 from dashledger.operators.paging import LAST, NO_RESPONSE, scan_listing
 from dashledger.operators.workspaces import workspace_endpoints
@@ -38,30 +38,31 @@ def endpoint_results(endpoints: DataFrame, scan: DataFrame) -> DataFrame:
     )
 
 
-def listed_items(results: DataFrame, scan: DataFrame, responses: DataFrame) -> DataFrame:
+def listed_items(results: DataFrame, scan: DataFrame, pages: DataFrame) -> DataFrame:
     """The items of every endpoint whose result has no error, with their workspace.
 
     Where endpoints share a host, its items appear once, under the greatest name, and ``endpoints`` says for
-    how many they stand. Pages meet their host in blocks and their bodies by response, so that no task gets
-    the whole of a huge host.
+    how many they stand. Requests meet their host in blocks and their parsed pages by response, so that no
+    task gets the whole of a huge host.
     """
     hosts = results.where(F.col("error").isNull()).groupBy("host", "pages").agg(
         F.max(F.struct(*WORKSPACE_COLUMNS)).alias("workspace"), F.count("*").alias("endpoints")
     )
     each_block = F.explode(F.sequence(F.lit(0), floor_div(F.col("pages"), _PAGES_PER_BLOCK)))
-    pages = scan.withColumn("block", floor_div(F.col("page_no"), _PAGES_PER_BLOCK)).join(
+    requests = scan.withColumn("block", floor_div(F.col("page_no"), _PAGES_PER_BLOCK)).join(
         hosts.withColumn("block", each_block), ["host", "block"]
     )
-    # Hashing the narrow side keeps the bodies from being sorted, or broadcast because they compress well.
-    bodies = responses.select("response_id", "body").join(pages.hint("shuffle_hash"), "response_id")
-    return normalize_listing(explode_listing(bodies.select("workspace.*", "endpoints", "response_id", "body")))
+    # Hashing the narrow side keeps the items from being sorted, or broadcast because they compress well.
+    answers = pages.select("response_id", "items").join(requests.hint("shuffle_hash"), "response_id")
+    return normalize_listing(explode_listing(answers.select("workspace.*", "endpoints", "response_id", "items")))
 
 
 def scan_workspaces(directory: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``endpoint_results`` and ``listed_items`` of all running workspaces, for those who store nothing."""
-    scan = materialize(scan_listing(responses), "scan")
+    pages = materialize(parse_responses(responses), "pages")
+    scan = materialize(scan_listing(pages), "scan")
     results = materialize(endpoint_results(workspace_endpoints(directory), scan), "results")
-    return results, listed_items(results, scan, responses)
+    return results, listed_items(results, scan, pages)
 
 
 def newest_per_dashboard(rows: DataFrame, tie_breakers: Sequence[str], *totals: Column) -> DataFrame:
@@ -89,7 +90,7 @@ def seed_rows(items: DataFrame, run_time: datetime) -> DataFrame:
 
 def merge_seed(inventory: DataFrame, rows: DataFrame) -> DataFrame:
     """Merge listed or imported rows and return the trail. Unknown ids are inserted and nothing is deleted."""
-    return upsert(inventory, conform_inventory(rows), dict.fromkeys(LISTED_COLUMNS, overwrite))
+    return upsert(inventory, conform_inventory(rows), dict.fromkeys(LISTED_COLUMNS, overwrite), pair=pair_with_snapshot)
 
 
 def ingest_report(results: DataFrame) -> DataFrame:

@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from dashledger.functions.times import instant, utc_date
 from dashledger.operators.audit import events_since, fold_events, status_after, tracked_events
-from dashledger.operators.merge import incoming, merge_counts, merged_rows, overwrite, overwrite_unless, stored, upsert
+from dashledger.operators.merge import (
+    Pairing,
+    incoming,
+    merge_counts,
+    merged_rows,
+    overwrite,
+    overwrite_unless,
+    pair_with_changes,
+    stored,
+    upsert,
+)
 from dashledger.operators.workspaces import enrich_workspace
 from dashledger.schedule import HISTORY_FLOOR
 from dashledger.schemas import WORKSPACE_COLUMNS
@@ -40,7 +50,7 @@ def summarize_events(events: DataFrame, directory: DataFrame, run_time: datetime
     return enrich_workspace(folded, directory)
 
 
-def combine_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def combine_summaries(earlier: DataFrame, later: DataFrame, pair: Pairing) -> DataFrame:
     """The summaries of two sets of events as if they had been folded together; the first stamp stays."""
     earlier_began = stored("first_event") <= incoming("first_event")
     rules = {
@@ -49,7 +59,7 @@ def combine_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
         **dict.fromkeys(("first_event", *WORKSPACE_COLUMNS), overwrite_unless(earlier_began)),
         "seed_timestamp": F.coalesce,
     }
-    return merged_rows(upsert(earlier, later, rules))
+    return merged_rows(upsert(earlier, later, rules, pair=pair))
 
 
 def audit_rows(summaries: DataFrame) -> DataFrame:
@@ -69,20 +79,25 @@ def pending_changes(audit: DataFrame, directory: DataFrame, cursor: datetime, ru
     return audit_rows(summarize_events(tracked_events(events_since(audit, cursor)), directory, run_time))
 
 
-def merge_audit(inventory: DataFrame, rows: DataFrame, keep_newer_status: bool = False) -> DataFrame:
+def merge_audit(
+    inventory: DataFrame, rows: DataFrame, late_until: datetime | None = None, pair: Pairing = pair_with_changes
+) -> DataFrame:
     """Merge audit rows and return the trail.
 
     A stored dashboard takes the new status and the later update time, and fills in a missing creator or
-    workspace column. An unknown dashboard is inserted only if its create was seen. ``keep_newer_status``
-    is for runs that read old events: they then cannot undo the status of a row updated after them.
+    workspace column. An unknown dashboard is inserted only if its create was seen. ``late_until`` is for runs that
+    read old events: those up to that time cannot undo the status of a row updated after them.
     """
-    stored_is_newer = stored("update_time") > incoming("update_time")
+    status_rule = overwrite
+    if late_until:
+        is_late = incoming("update_time") <= instant(late_until)
+        status_rule = overwrite_unless(is_late & (stored("update_time") > incoming("update_time")))
     rules = {
         "update_time": F.greatest,
-        "lifecycle_status": overwrite_unless(stored_is_newer) if keep_newer_status else overwrite,
+        "lifecycle_status": status_rule,
         **dict.fromkeys(("creator_user_name", *WORKSPACE_COLUMNS), F.coalesce),
     }
-    return upsert(inventory, rows, rules, admit=incoming("create_time").isNotNull())
+    return upsert(inventory, rows, rules, admit=incoming("create_time").isNotNull(), pair=pair)
 
 
 def sync_metrics(trail: DataFrame, cursor: datetime, floor: datetime = HISTORY_FLOOR) -> DataFrame:

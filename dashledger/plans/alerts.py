@@ -1,13 +1,14 @@
 """Queries on the daily check and on the alerts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dashledger.jobs.alerts import check_new_dashboards, queue_alerts, store_alert_rows
+from dashledger.jobs.alerts import LISTS, check_new_dashboards, queue_alerts, store_alert_rows
 from dashledger.jobs.seed import seed_inventory
-from dashledger.jobs.workflows import sync_and_check, sync_and_list_alerts
+from dashledger.jobs.workflows import morning_run, sync_and_check, sync_and_list_alerts
 from dashledger.operators import alerts
 from dashledger.operators.check import check_history
-from dashledger.plans.scenario import LAST_SYNC_DAY, SEED_TIME, SYNC_TIME, TODAY, new_table, stored_table
+from dashledger.plans.scenario import LAST_SYNC_DAY, SEED_TIME, SYNC_TIME, TODAY, catalog_table, new_table, stored_table
 from dashledger.sources.inputs import Inputs
 from dashledger.sources.scratch import scratch_path
 
@@ -78,3 +79,20 @@ def alert_outbox_later_run(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, path = Inputs(spark, data_dir), scratch_path(spark, "alerts")
     queue_alerts(path, inputs["inventory_earlier"], inputs["alert_rules"])
     return queue_alerts(path, inputs["inventory"], inputs["alert_rules"]).read()
+
+
+def daily_run_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's default alerts after a morning's run on a catalog table: each message with its full list."""
+    inputs = Inputs(spark, data_dir)
+    queued = morning_run(
+        catalog_table(inputs),
+        inputs["audit_log"],
+        inputs["workspaces"],
+        SYNC_TIME,
+        scratch_path(spark, "alerts"),
+        since=TODAY,
+        subscribers=["duty@corp.example"],
+        link="https://alerts.example/view",
+    )
+    listed = queued.read().drop("status").join(queued.read(LISTS), ["alert_name", "run_date"])
+    return listed.withColumn("body", F.when(F.col("row_no") == 1, F.col("body")))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dashledger.jobs.landing import land_events
-from dashledger.jobs.records import import_records, load_records
+from dashledger.jobs.records import import_records, load_any_records, load_records
 from dashledger.jobs.upkeep import CORRECTIONS, refresh_workspaces, store_changes, store_status_history
+from dashledger.operators import history
+from dashledger.operators.audit import tracked_events
 from dashledger.operators.changes import apply_changes
-from dashledger.operators.history import intervals_at
 from dashledger.operators.records import rejected_files
 from dashledger.plans.scenario import LAST_SYNC_DAY, stored_table
 from dashledger.schedule import midnight
@@ -20,6 +21,11 @@ def read_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_records(scratch_path(spark, "records"), files).read().drop("record_no")
 
 
+def read_any_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every record in the readable files, with the type that the field has in its file."""
+    return load_any_records(scratch_path(spark, "fields"), Inputs(spark, data_dir)["record_files"]).read()
+
+
 def rejected_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that an import would refuse, and why."""
     return rejected_files(Inputs(spark, data_dir)["record_files"])
@@ -60,4 +66,5 @@ def status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period that each dashboard was in when the day of the last sync began."""
-    return intervals_at(status_intervals(spark, data_dir), midnight(LAST_SYNC_DAY))
+    intervals = history.status_intervals(tracked_events(Inputs(spark, data_dir)["audit_log"]))
+    return history.intervals_at(intervals, midnight(LAST_SYNC_DAY))

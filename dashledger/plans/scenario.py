@@ -1,5 +1,6 @@
 """The day on which the named queries run, and the tables that their jobs work on."""
 
+import uuid
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
@@ -25,3 +26,11 @@ def stored_table(inputs: Inputs, change_feed: bool = False) -> InventoryTable:
     """A new table that starts from the input inventory, which is not copied and not changed."""
     path = scratch_path(inputs.spark, "inventory")
     return create_inventory(inputs.spark, path, start_from=inputs.location("inventory"), change_feed=change_feed)
+
+
+def catalog_table(inputs: Inputs) -> str:
+    """The three-part name of a new, ordinary catalog table that holds the input inventory."""
+    catalog = inputs.spark.catalog
+    name = f"{catalog.currentCatalog()}.{catalog.currentDatabase()}.inventory_{uuid.uuid4().hex}"
+    inputs["inventory"].write.saveAsTable(name, format="parquet", path=scratch_path(inputs.spark, "inventory"))
+    return name

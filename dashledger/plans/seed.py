@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dashledger.jobs.seed import ListingFailed, seed_inventory, seed_workspace, store_pages
 from dashledger.operators.listing import HTTP_OK, response_items
-from dashledger.operators.paging import scan_listing
 from dashledger.operators.seed import endpoint_results, ingest_report
 from dashledger.operators.workspaces import resolve_workspace, workspace_endpoints
 from dashledger.plans.scenario import SEED_TIME, new_table, stored_table
@@ -58,7 +57,7 @@ def resolve_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request of every host's scan, with its attempts, outcome and number of items."""
     responses = Inputs(spark, data_dir)["listing_responses"]
-    return store_pages(scratch_path(spark, "pages"), responses).read().drop("body")
+    return store_pages(scratch_path(spark, "pages"), responses).read()
 
 
 def listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,7 @@ def listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each workspace delivered to a seed, or why it failed, and the totals."""
     inputs = Inputs(spark, data_dir)
-    results = endpoint_results(workspace_endpoints(inputs["workspaces"]), scan_listing(inputs["listing_responses"]))
+    results = endpoint_results(workspace_endpoints(inputs["workspaces"]), listing_scan(spark, data_dir))
     return ingest_report(materialize(results, "results"))
 
 

@@ -25,7 +25,7 @@ def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_dashboard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per rule for each created dashboard that the inventory lacks."""
     inputs, path = Inputs(spark, data_dir), scratch_path(spark, "alerts")
-    sources = inputs.stream("audit_log"), inputs["workspaces"], inputs["inventory"], inputs["alert_rules"]
+    sources = inputs.stream("audit_log"), lambda: inputs["workspaces"], inputs["inventory"], inputs["alert_rules"]
     alerts.alert_stream(*sources, path, _from_the_start(spark)).awaitTermination()
     return alerts.raised_alerts(spark, path).read()
 

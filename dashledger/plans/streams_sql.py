@@ -5,7 +5,7 @@ from dashledger.plans.seed_sql import LISTING_ITEMS
 from dashledger.plans.shared_sql import TRACKED_EVENTS, WORKSPACE_TIERS
 from dashledger.plans.sync_sql import AFTER_FLOOR, synced
 
-STREAM_SYNC = synced("inventory", AFTER_FLOOR, keep_newer_status=True)
+STREAM_SYNC = synced("inventory", AFTER_FLOOR, is_late="true")
 
 STREAM_NEW_DASHBOARD_ALERTS = f"""
 SELECT DISTINCT alert_name, dashboard_id, workspace_id, workspace_name, workspace_environment

@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from dashledger.jobs.sync import catch_up, resync_inventory, sync_inventory
+from dashledger.jobs.upkeep import follow_changes
 from dashledger.jobs.workflows import install
 from dashledger.operators.workspaces import classify_workspaces
 from dashledger.plans.scenario import LAST_SYNC_DAY, SEED_TIME, SYNC_TIME, TODAY, new_table, stored_table
 from dashledger.reports.dry_runs import sync_effects, sync_totals
 from dashledger.schedule import HISTORY_FLOOR
 from dashledger.sources.inputs import Inputs
+from dashledger.sources.scratch import scratch_path
 
 LOOKBACK = timedelta(days=7)
 
@@ -54,6 +56,14 @@ def sync_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each row has had through ``sync_catch_up``, kept from the change feed alone."""
+    inputs = Inputs(spark, data_dir)
+    table = stored_table(inputs, change_feed=True)
+    catch_up(table, inputs["audit_log"], inputs["workspaces"], LAST_SYNC_DAY + timedelta(days=1), TODAY)
+    return follow_changes(scratch_path(spark, "history"), table).read()
+
+
 def setup_then_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new inventory at the end of its first day: seeded from the listings, then synced with the history."""
     inputs = Inputs(spark, data_dir)

@@ -22,7 +22,7 @@ def _logged_rows(taken: str, run_time: str) -> str:
     LEFT JOIN ({WORKSPACE_TIERS}) USING (workspace_id)"""
 
 
-def synced(table: str, taken: str, run_time: str = SYNC_TIME, keep_newer_status: bool = False) -> str:
+def synced(table: str, taken: str, run_time: str = SYNC_TIME, is_late: str = "false") -> str:
     """A table after merging the tracked events for which the condition ``taken`` holds."""
     filled = ("creator_user_name", "workspace_name", "workspace_id", "workspace_environment", "is_deprecated")
     return f"""
@@ -31,7 +31,7 @@ def synced(table: str, taken: str, run_time: str = SYNC_TIME, keep_newer_status:
     UNION ALL
     SELECT i.* REPLACE (
         list_max([i.update_time, l.update_time]) AS update_time,
-        if({keep_newer_status} AND i.update_time > l.update_time, i.lifecycle_status, l.lifecycle_status)
+        if({is_late} AND i.update_time > l.update_time, i.lifecycle_status, l.lifecycle_status)
             AS lifecycle_status,
         {", ".join(f"ifnull(i.{name}, l.{name}) AS {name}" for name in filled)})
     FROM {table} i JOIN logged l USING (dashboard_id)
@@ -40,12 +40,13 @@ def synced(table: str, taken: str, run_time: str = SYNC_TIME, keep_newer_status:
 
 
 def _synced_in_turn(run_days: list[str]) -> str:
+    """A WITH clause that names the table before the first sync ``step_0``, and after each the next step."""
     steps = ["step_0 AS (FROM inventory)"]
     for step, day in enumerate(run_days):
         table, run_time = f"step_{step}", f"timezone('America/New_York', TIMESTAMP '{day} 08:00:46')"
         taken = f"event_time > {cursor_of(table)} AND delivered_at <= {run_time}"
         steps.append(f"step_{step + 1} AS MATERIALIZED ({synced(table, taken, run_time)})")
-    return f"WITH {', '.join(steps)} SELECT * FROM step_{len(run_days)}"
+    return f"WITH {', '.join(steps)}"
 
 
 _AFTER_CURSOR = f"event_time > {cursor_of('inventory')}"
@@ -54,14 +55,27 @@ AFTER_FLOOR = f"event_time > {FLOOR}"
 DAILY_SYNC = synced("inventory", _AFTER_CURSOR)
 
 SYNC_WITH_LOOKBACK = synced(
-    "inventory", f"({_AFTER_CURSOR} OR {AFTER_FLOOR} AND {_AFTER_CURSOR} - INTERVAL 168 HOUR)", keep_newer_status=True
+    "inventory",
+    f"({_AFTER_CURSOR} OR {AFTER_FLOOR} AND {_AFTER_CURSOR} - INTERVAL 168 HOUR)",
+    is_late=f"l.update_time <= {cursor_of('inventory')}",
 )
 
 FIRST_SYNC_BACKFILL = f"{_logged_rows(AFTER_FLOOR, SYNC_TIME)} WHERE create_time IS NOT NULL"
 
 FULL_RESYNC = synced("inventory", AFTER_FLOOR)
 
-SYNC_CATCH_UP = _synced_in_turn(["2025-10-30", "2025-10-31", *(f"2025-11-0{day}" for day in range(1, 6))])
+_WEEK_OF_SYNCS = _synced_in_turn(["2025-10-30", "2025-10-31", *(f"2025-11-0{day}" for day in range(1, 6))])
+
+SYNC_CATCH_UP = f"{_WEEK_OF_SYNCS} SELECT * FROM step_7"
+
+INVENTORY_HISTORY = f"""
+{_WEEK_OF_SYNCS},
+states AS ({" UNION ALL ".join(f"SELECT s AS state, {n} AS version FROM step_{n} s" for n in range(8))}),
+periods AS (
+    SELECT state, min(version) AS from_version, nullif(max(version) + 1, 8) AS to_version
+    FROM (SELECT *, version - row_number() OVER (PARTITION BY state ORDER BY version) AS streak FROM states)
+    GROUP BY state, streak)
+SELECT state.*, from_version, to_version FROM periods"""
 
 SETUP_THEN_SYNC = f"WITH seeded AS MATERIALIZED ({INITIAL_SETUP}) SELECT * FROM ({synced('seeded', AFTER_FLOOR)})"
 

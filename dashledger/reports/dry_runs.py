@@ -9,6 +9,7 @@ from dashledger.operators.seed import merge_seed, scan_workspaces, seed_metrics,
 from dashledger.operators.sync import merge_audit, pending_changes, sync_cursor, sync_metrics
 from dashledger.schedule import HISTORY_FLOOR
 from dashledger.schemas import INVENTORY_COLUMNS
+from dashledger.sources.scratch import materialize
 
 
 def seed_totals(inventory: DataFrame, directory: DataFrame, responses: DataFrame, run_time: datetime) -> DataFrame:
@@ -22,7 +23,8 @@ def sync_totals(
 ) -> DataFrame:
     """One row: a sync's cursor, what it would read, and how many dashboards it would insert, change and drop."""
     cursor = sync_cursor(inventory, floor)
-    return sync_metrics(merge_audit(inventory, pending_changes(audit, directory, cursor, run_time)), cursor, floor)
+    rows = materialize(pending_changes(audit, directory, cursor, run_time), "changes")
+    return sync_metrics(merge_audit(inventory, rows), cursor, floor)
 
 
 def sync_effects(
@@ -32,5 +34,5 @@ def sync_effects(
 
     Unlike the change feed this also shows the dashboards that are dropped for want of a create.
     """
-    rows = pending_changes(audit, directory, sync_cursor(inventory, floor), run_time)
+    rows = materialize(pending_changes(audit, directory, sync_cursor(inventory, floor), run_time), "changes")
     return merge_audit(inventory, rows).where(~effect_is(KEPT)).select("effect", "event_rows", *INVENTORY_COLUMNS)

@@ -9,17 +9,9 @@ from pyspark.sql.types import StructType
 
 from dashledger.vocabulary import KEY
 
-BUCKET_BYTES = 128 << 20
-FEWEST_BUCKETS = 16
 MOST_BUCKETS = 1 << 16
 
 
-def buckets_for(table_bytes: int) -> int | None:
-    """A bucket count that suits a table, or None if it is so small that shuffling it costs little."""
-    wanted = table_bytes // BUCKET_BYTES
-    return min(1 << wanted.bit_length(), MOST_BUCKETS) if wanted >= FEWEST_BUCKETS else None
-
-
 def sql_text(text: str) -> str:
     """A string literal for a statement that takes no parameters."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

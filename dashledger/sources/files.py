@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system a path names."""
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -16,9 +17,27 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match a pattern."""
-        return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or ()]
+    def names(self, folder: str) -> list[str]:
+        """The names in a folder; none if there is no such folder."""
+        if not self.exists(folder):
+            return []
+        return [status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder))]
+
+    def walk(self, path: str) -> Iterator[tuple[str, int]]:
+        """Path and size of every file at or below a path, whatever its name."""
+        for status in self._hadoop.listStatus(self._path(path)):
+            found = status.getPath().toString()
+            yield from self.walk(found) if status.isDirectory() else [(found, status.getLen())]
+
+    def exists(self, path: str) -> bool:
+        """Whether a path names a file or a folder."""
+        return self._hadoop.exists(self._path(path))
+
+    def existing(self, path: str) -> str:
+        """The absolute form of a path that must exist."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"{path} does not exist")
+        return self.qualified(path)
 
     def is_file(self, path: str) -> bool:
         """Whether a path names a single file."""
@@ -26,9 +45,7 @@ class FileSystem:
 
     def size(self, path: str) -> int:
         """Bytes in and below a path."""
-        if not self._hadoop.exists(self._path(path)):
-            raise FileNotFoundError(f"{path} does not exist")
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
+        return self._hadoop.getContentSummary(self._path(self.existing(path))).getLength()
 
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
@@ -40,6 +57,11 @@ class FileSystem:
         with closing(self._hadoop.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 
+    def create_folder(self, path: str) -> None:
+        """Make a folder and its parents unless they exist."""
+        if not self._hadoop.mkdirs(self._path(path)):
+            raise OSError(f"could not create {path}")
+
     def rename(self, source: str, target: str) -> None:
         """Give a file a new name."""
         if not self._hadoop.rename(self._path(source), self._path(target)):

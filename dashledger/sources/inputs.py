@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dashledger.schemas import INPUT_SCHEMAS
+from dashledger.schemas import INPUT_SCHEMAS, RECORD_FILES
 from dashledger.sources.files import FileSystem
 
 CATALOG_PREFIX = "table:"
 BYTE_ORDER_MARK = "\ufeff"
 
+# A record file is parsed as one value, which must stay well below Spark's limit of 2 GiB.
+MAX_FILE_BYTES = 1 << 29
+
+# The file names that Spark's readers take for bookkeeping.
+HIDDEN_FILE = r"(?:(?:^|/)[_.][^/]*|\._COPYING_)$"
+
 # Inputs whose rows cost far more to parse than to move.
 _KEYS_OF_PARSED_INPUTS = {"listing_responses": "response_id", "record_files": "file_path"}
 
@@ -80,11 +86,30 @@ class Inputs:
         return rows.repartition(self.spark.sparkContext.defaultParallelism, _KEYS_OF_PARSED_INPUTS[name])
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in and below a folder as ``file_path``, relative to that folder, and ``file_text``."""
-    prefix = FileSystem(spark, folder).qualified(folder).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
+def read_folder(spark: SparkSession, path: str, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """One file, or every file in and below a folder, as ``file_path`` within that folder and ``file_text``.
+
+    Spark's reader passes over empty files and over names that begin with an underscore or a dot. Such files are
+    listed here all the same. The text is null if a file has such a name itself or exceeds ``max_file_bytes``.
+    """
+    files = FileSystem(spark, path)
+    path = files.existing(path)
+    prefix = path.rpartition("/")[0] + "/" if files.is_file(path) else path.rstrip("/") + "/"
+    roots, unread = set(), []
+    for file, size in files.walk(path):
+        name = file.removeprefix(prefix)
+        if size == 0 or size > max_file_bytes or re.search(HIDDEN_FILE, name):
+            unread.append((name, None if size else ""))
+        else:
+            hidden_folder = re.match(r"(?:.*/)?(?:_[^/=]*|\.[^/]*)(?=/)", name, re.DOTALL)
+            roots.add(prefix + hidden_folder[0] if hidden_folder else path)
+    listed = spark.createDataFrame(unread, RECORD_FILES)
+    if not roots:
+        return listed
+    patterns = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", root) for root in sorted(roots)]
+    contents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
+    texts = contents.where(F.col("length").between(1, max_file_bytes) & ~F.col("path").rlike(HIDDEN_FILE)).select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         F.regexp_replace(F.col("content").cast("string"), f"^{BYTE_ORDER_MARK}", "").alias("file_text"),
     )
+    return texts.union(listed)

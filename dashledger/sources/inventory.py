@@ -2,20 +2,27 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from dashledger.schemas import INVENTORY
-from dashledger.sources.buckets import MOST_BUCKETS, buckets_for, sql_text
+from dashledger.sources.buckets import MOST_BUCKETS, sql_text
 from dashledger.sources.files import FileSystem
-from dashledger.sources.inputs import read_table
+from dashledger.sources.inputs import CATALOG_PREFIX, read_table
 from dashledger.sources.tables import KeyedTable
-from dashledger.sources.versions import ROWS, STREAM_LABEL_PREFIX, Draft, Version
+from dashledger.sources.versions import ROWS, Draft, Version, read_folders
 
 CHANGES = "changes"
 CREATION = "create"
 
+# In the report of a version that a stream wrote: the number of the last version that no stream wrote.
+ORIGIN = "origin"
+
+# The property by which a catalog table names the folder of its versions.
+_PATH_PROPERTY = "dashledger.path"
+
 _CHANGE_FEED = StructType(
     [StructField("change_type", StringType()), *INVENTORY.fields, StructField("version", IntegerType())]
 )
@@ -26,6 +33,7 @@ class InventoryTable(KeyedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, INVENTORY)
+        self._named_version: Version | None = None
         self._load_settings()
 
     def _load_settings(self) -> None:
@@ -54,9 +62,8 @@ class InventoryTable(KeyedTable):
     ) -> None:
         """Create the table with its typed and commented columns. An existing table is left as it is.
 
-        ``start_from``: Parquet rows to begin with. They are read in place and never changed.
-        ``buckets``: store the rows in this many buckets by id, so that merges never shuffle them. With
-        ``start_from``, the default follows from the size of those rows.
+        ``start_from``: rows to begin with. A path is read in place and never changed; ``table:NAME`` is copied.
+        ``buckets``: store the rows in this many buckets by id, so that even large merges do not shuffle them.
         ``change_feed``: store the row-level changes of every merge next to its rows.
         ``catalog_name``: keep a catalog table of this name pointing at the newest version, for SQL users.
         """
@@ -64,21 +71,23 @@ class InventoryTable(KeyedTable):
             self._load_settings()
             self._point_catalog()
             return
-        if catalog_name and self.spark.catalog.tableExists(catalog_name):
-            raise ValueError(f"the catalog has a table {catalog_name} already")
         if buckets is not None and not 0 < buckets <= MOST_BUCKETS:
             raise ValueError(f"the number of buckets must be from 1 to {MOST_BUCKETS}")
-        if start_from:
-            files = FileSystem(self.spark, start_from)
-            start_from, size = files.qualified(start_from), files.size(start_from)
-            buckets = buckets or buckets_for(size)
+        copy_from = None
+        if start_from and start_from.startswith(CATALOG_PREFIX):
+            copy_from, start_from = start_from, None
+        elif start_from:
+            start_from = FileSystem(self.spark, start_from).existing(start_from)
+        if catalog_name and self.spark.catalog.tableExists(catalog_name):
+            if _parquet_location(self.spark, catalog_name) != start_from:
+                raise ValueError(f"the catalog has a table {catalog_name} already")
         with self.publish(CREATION) as draft:
             draft.report.update(
                 start_from=start_from, buckets=buckets, change_feed=change_feed, catalog_name=catalog_name
             )
             self._apply_settings(**draft.report)
             if not start_from:
-                draft.attach(ROWS, self.empty())
+                draft.attach(ROWS, read_table(self.spark, copy_from, self.schema) if copy_from else self.empty())
 
     @contextmanager
     def publish(self, label: str) -> Iterator[Draft]:
@@ -87,6 +96,8 @@ class InventoryTable(KeyedTable):
         self._point_catalog()
 
     def rows_of(self, version: Version) -> DataFrame:
+        if version == self._named_version and not self.buckets:
+            return read_table(self.spark, CATALOG_PREFIX + self.catalog_name, self.schema)
         if version.label == CREATION:
             return read_table(self.spark, self._location(version), self.schema)
         return super().rows_of(version)
@@ -95,20 +106,21 @@ class InventoryTable(KeyedTable):
         """The change feed since a version, with the ``version`` that made each change."""
         if not self.change_feed:
             raise ValueError(f"{self.path} was created without a change feed")
-        folders = [v.folder(CHANGES) for v in self.versions() if v.number > after_version and v.label != CREATION]
-        if not folders:
-            return self.spark.createDataFrame([], _CHANGE_FEED)
-        return self.spark.read.schema(_CHANGE_FEED).option("basePath", f"{self.path}/{CHANGES}").parquet(*folders)
+        folders = [version.folder(CHANGES) for version in self.versions(max(after_version, 0) + 1)]
+        return read_folders(self.spark, _CHANGE_FEED, f"{self.path}/{CHANGES}", folders)
 
     def last_batch_version(self) -> Version:
         """The newest version that no stream wrote. A stream derives its rows from this one."""
-        return next(v for v in reversed(self.versions()) if not v.label.startswith(STREAM_LABEL_PREFIX))
+        latest = self.latest()
+        return self.version(latest.report.get(ORIGIN, latest.number))
 
     def obsolete_folders(self) -> list[str]:
-        """The rows of earlier and of stopped runs that no job will read again. Removing them is up to the caller."""
-        newest, still_needed = self.latest().number, self.last_batch_version().number
-        numbered = {int(f.rpartition("=")[2]): f for f in self.files.glob(f"{self.path}/{ROWS}/version=*")}
-        return [numbered[number] for number in sorted(numbered) if number < newest and number != still_needed]
+        """The rows of earlier runs that no job will read again. Removing them is up to the caller."""
+        newest, still_needed = self.latest().number, {self.last_batch_version().number}
+        if self.change_feed:
+            still_needed.add(0)
+        numbers = sorted(int(name.partition("=")[2]) for name in self.files.names(f"{self.path}/{ROWS}"))
+        return [f"{self.path}/{ROWS}/version={n}" for n in numbers if n < newest and n not in still_needed]
 
     def _location(self, version: Version) -> str:
         return self.start_from if version.label == CREATION and self.start_from else version.folder()
@@ -116,26 +128,58 @@ class InventoryTable(KeyedTable):
     def _point_catalog(self) -> None:
         if not self.catalog_name:
             return
-        location = sql_text(self._location(self.latest()))
+        latest = self.latest()
+        location = sql_text(self._location(latest))
         table = f"IDENTIFIER({sql_text(self.catalog_name)})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({self.schema.toDDL()}) USING parquet "
             f"COMMENT 'The dashboards of all workspaces, one row each' LOCATION {location}"
         )
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_PATH_PROPERTY}' = {sql_text(self.path)})")
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
         self.spark.catalog.refreshTable(self.catalog_name)
+        self._named_version = latest
+
+
+def open_inventory(spark: SparkSession, target: str) -> InventoryTable:
+    """Open an inventory that exists. A wrong target is an error, lest it pass for a day without dashboards.
+
+    The target is a path, or a catalog table given as ``table:catalog.schema.name``.
+    """
+    if target.startswith(CATALOG_PREFIX):
+        if spark.catalog.tableExists(target.removeprefix(CATALOG_PREFIX)):
+            return create_inventory(spark, target)
+    elif (table := InventoryTable(spark, target)).latest():
+        return table
+    raise FileNotFoundError(f"there is no inventory at {target}; create or seed it first")
+
+
+def create_inventory(spark: SparkSession, target: str, **settings) -> InventoryTable:
+    """Open the inventory at a path or ``table:NAME``, first creating it with ``InventoryTable.create`` if need be.
+
+    A Parquet table that the catalog has already is adopted: its files stay as they are and become version 0, later
+    versions are stored beside them, and each finished run points the name at its own.
+    """
+    if target.startswith(CATALOG_PREFIX):
+        name = settings["catalog_name"] = target.removeprefix(CATALOG_PREFIX)
+        if not spark.catalog.tableExists(name):
+            schema, _, short_name = name.rpartition(".")
+            home = unquote(spark.catalog.getDatabase(schema or spark.catalog.currentDatabase()).locationUri)
+            target = f"{home}/{short_name}.versions"
+        elif not (target := dict(_about(spark, "SHOW TBLPROPERTIES", name)).get(_PATH_PROPERTY)):
+            settings["start_from"] = _parquet_location(spark, name)
+            target = f"{settings['start_from']}.versions"
+    table = InventoryTable(spark, target)
+    table.create(**settings)
+    return table
 
 
-def open_inventory(spark: SparkSession, path: str) -> InventoryTable:
-    """Open an inventory that exists. A wrong path is an error, lest it pass for a day without dashboards."""
-    table = InventoryTable(spark, path)
-    if not table.latest():
-        raise FileNotFoundError(f"there is no inventory at {table.path}; create or seed it first")
-    return table
+def _about(spark: SparkSession, command: str, name: str) -> list[tuple[str, str]]:
+    return [row[:2] for row in spark.sql(f"{command} IDENTIFIER({sql_text(name)})").collect()]
 
 
-def create_inventory(spark: SparkSession, path: str, **settings) -> InventoryTable:
-    """Open the inventory at a path, first creating it with ``InventoryTable.create`` unless it exists."""
-    table = InventoryTable(spark, path)
-    table.create(**settings)
-    return table
+def _parquet_location(spark: SparkSession, name: str) -> str:
+    details = dict(_about(spark, "DESCRIBE EXTENDED", name))
+    if details.get("Provider", "").lower() != "parquet" or details.keys() & {"# Partition Information", "Num Buckets"}:
+        raise ValueError(f"the catalog has a table {name} already, and it is not plain Parquet; start from it instead")
+    return FileSystem(spark, details["Location"]).qualified(details["Location"])

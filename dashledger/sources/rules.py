@@ -3,19 +3,38 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dashledger.operators.alerts import ALWAYS
 from dashledger.schemas import ALERT_RULES
-from dashledger.vocabulary import NAMED_TIERS
+from dashledger.vocabulary import DEV, PRODUCTION, SIT, TEST
 
-_SUBJECT = "@ALERT_STATUS: @ALERT_NAME"
-_BODY = "The daily alert @ALERT_NAME is @ALERT_STATUS.\n\n@QUERY_RESULT_TABLE\n"
+# The name of each tier's alert.
+_NAMES = {
+    PRODUCTION: "Prod_Dashboard_Alert",
+    TEST: "Cat_Dashboard_Alert",
+    DEV: "Dev_Dashboard_Alert",
+    SIT: "Sit_Dashboard_Alert",
+}
 
+_SUBJECT = "@ALERT_NAME - @ALERT_STATUS"
+_BODY = (
+    "The daily alert @ALERT_NAME is @ALERT_STATUS.\n\n"
+    "It fires when a new row meets `@ALERT_COLUMN @ALERT_CONDITION @ALERT_THRESHOLD`.\n\n"
+    "@QUERY_RESULT_TABLE\n"
+)
+_LINK = "\n[Go to this alert](@ALERT_URL)\n"
 
-def default_rules(spark: SparkSession, subscribers: Sequence[str]) -> DataFrame:
-    """One alert per named tier, which tells the subscribers on every day that has new dashboards."""
+
+def default_rules(spark: SparkSession, subscribers: Sequence[str], link: str | None = None) -> DataFrame:
+    """One alert per named tier, which tells the subscribers on every day that has new dashboards.
+
+    With a ``link``, each message points to ``<link>/<alert name>``.
+    """
+    body = _BODY + _LINK if link else _BODY
     rules = [
-        (f"new_{tier.lower()}_dashboards", tier, ALWAYS, False, list(subscribers), _SUBJECT, _BODY, None)
-        for tier in NAMED_TIERS
+        (name, tier, ALWAYS, False, list(subscribers), _SUBJECT, body, link and f"{link.rstrip('/')}/{name}")
+        for tier, name in _NAMES.items()
     ]
-    return spark.createDataFrame(rules, ALERT_RULES)
+    literals = (F.struct(*map(F.lit, rule)).cast(ALERT_RULES) for rule in rules)
+    return spark.range(1).select(F.inline(F.array(*literals)))

@@ -1,4 +1,4 @@
-"""The ways in which a table's versions add up to its rows."""
+"""The kinds of table that jobs keep."""
 
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dashledger.sources.buckets import read_bucketed, write_bucketed
-from dashledger.sources.versions import Version, VersionedTable
+from dashledger.sources.files import FileSystem
+from dashledger.sources.versions import Version, VersionedTable, read_folders
 from dashledger.vocabulary import KEY
 
+_DAY = "event_date"
+
 
 class SnapshotTable(VersionedTable):
     """Every version holds the whole table."""
@@ -43,38 +46,62 @@ class KeyedTable(SnapshotTable):
         return super().rows_of(version)
 
 
+class LogTable(VersionedTable):
+    """Every version adds rows."""
+
+    def read(self, first_version: int = 0) -> DataFrame:
+        """The rows added from a version on."""
+        return self._read_folders([version.folder() for version in self.versions(first_version)])
+
+
 class DailyTable(VersionedTable):
-    """A table partitioned by a date, in which a version replaces the days it has rows for."""
+    """Events in a folder per day. A version replaces the days it has rows for and the ``days`` it reports to cover."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        super().__init__(spark, path, schema, partition_by=_DAY)
 
     def read(self) -> DataFrame:
         """The newest rows of every day."""
-        return self._read_folders(dict(self._partition_folders(self.versions())).values())
+        folders = {}
+        for version in self.versions():
+            if covered := version.report.get("days"):
+                first, last = map(date.fromisoformat, covered)
+                folders = {day: folder for day, folder in folders.items() if not first <= day <= last}
+            folders |= _day_folders(self.files, version.folder())
+        return self._read_folders(folders.values())
 
 
-class LogTable(VersionedTable):
-    """Every version adds rows. If the table is partitioned, it is by a date."""
+class EventTable:
+    """Plain Parquet with a folder per ``event_date``, which holds each key once.
 
-    def read(self) -> DataFrame:
-        """All rows added so far."""
-        return self._read_folders([version.folder() for version in self.versions()])
-
-    def days_of(self, version: Version) -> set[date]:
-        """The days for which a version added rows."""
-        folders = self.files.glob(f"{version.folder()}/{self.partition_by}=*")
-        return {date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
-
-    def read_days(self, days: Collection[date], before: Version | None = None) -> DataFrame:
-        """The rows of some days, optionally only those added before a version. No other file is opened."""
-        versions = [v for v in self.versions() if before is None or v.number < before.number]
-        any_of_them = "{" + ",".join(map(str, days)) + "}"
-        return self._read_folders([folder for _, folder in self._partition_folders(versions, any_of_them)])
-
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The distinct rows whose key the table lacks. Rows with the same key must be copies."""
-        if not self.versions():
-            return rows.distinct()
-        if self.partition_by:
-            stored = self.read_days([day for (day,) in rows.select(self.partition_by).distinct().collect()])
-        else:
-            stored = self.read()
-        return rows.distinct().join(stored, list(keys), "left_anti")
+    It needs no versions: an append that is repeated, in whole or after half of it, finds its rows there already.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ("event_id",)):
+        self.spark, self.path, self.keys = spark, path, list(keys)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All rows, or those of some days. No other day's folder is opened."""
+        folders = _day_folders(FileSystem(self.spark, self.path), self.path)
+        wanted = [folder for day, folder in folders.items() if days is None or day in days]
+        return read_folders(self.spark, self.schema, self.path, wanted)
+
+    def unseen(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
+        """Of rows from the given days, the distinct ones whose key is new. Rows with the same key must be copies."""
+        return rows.distinct().join(self.read(days), self.keys, "left_anti")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, which must have an ``event_date``."""
+        arranged = rows.select(*dict.fromkeys([*self.schema.names, _DAY])).hint("rebalance", _DAY)
+        arranged.write.parquet(self.path, mode="append", partitionBy=_DAY)
+
+
+def days_of(events: DataFrame) -> set[date]:
+    """The distinct dates of some events."""
+    return {day for (day,) in events.select(_DAY).distinct().collect()}
+
+
+def _day_folders(files: FileSystem, parent: str) -> dict[date, str]:
+    names = (name for name in files.names(parent) if name.startswith(f"{_DAY}="))
+    return {date.fromisoformat(name.partition("=")[2]): f"{parent}/{name}" for name in names}

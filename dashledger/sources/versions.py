@@ -2,12 +2,13 @@
 
 Parquet cannot be changed in place, so every run writes new folders and then a marker::
 
-    <table>/rows/version=7/...           the rows
-    <table>/quarantine/version=7/...     further parts that belong to the same run
-    <table>/_versions/7.<label>.json     written last; holds the run's report
+    <table>/rows/version=7/attempt=3f9c.../         the rows
+    <table>/quarantine/version=7/attempt=3f9c.../   further parts that belong to the same run
+    <table>/_labels/<label>/7                       where to look for the run with this label
+    <table>/_versions/7.json                        written last; names the attempt and holds the run's report
 
 Folders without a marker are ignored. A stopped run therefore leaves the table as it was, and a label tells
-whether a run or a stream's batch has finished. Nothing is ever overwritten or deleted.
+whether a run or a stream's batch has finished. Nothing is overwritten or deleted, and no run lists the history.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Callable, Collection, Iterator, Sequence
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -32,11 +35,6 @@ log = logging.getLogger(__name__)
 
 ROWS = "rows"
 QUARANTINE = "quarantine"
-STREAM_LABEL_PREFIX = "stream-"
-
-_LABEL = r"[\w-]+"
-_MARKER = re.compile(rf"/(\d+)\.({_LABEL})\.json$")
-_CLAIM = re.compile(r"/(\d+)\.started$")
 
 
 class OverlappingRuns(RuntimeError):
@@ -45,25 +43,17 @@ class OverlappingRuns(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """What one finished run stored."""
+    """What one run stored, with the counts and settings in its ``report``. Versions count from 0 without gaps."""
 
     table: VersionedTable = field(repr=False, compare=False)
     number: int
     label: str
-
-    @property
-    def marker(self) -> str:
-        """The file that makes this version count."""
-        return f"{self.table.path}/_versions/{self.number}.{self.label}.json"
-
-    @property
-    def report(self) -> dict[str, Any]:
-        """The counts and settings the run recorded."""
-        return json.loads(self.table.files.read_text(self.marker))
+    attempt: str
+    report: dict[str, Any] = field(compare=False)
 
     def folder(self, part: str = ROWS) -> str:
         """Where a part of this version lies."""
-        return f"{self.table.path}/{part}/version={self.number}"
+        return f"{self.table.path}/{part}/version={self.number}/attempt={self.attempt}"
 
     def read(self, part: str = ROWS) -> DataFrame:
         """The rows this run wrote, or one of its further parts."""
@@ -73,10 +63,10 @@ class Version:
 class Draft:
     """A version being written on top of the version ``base``. What is put in ``report`` is kept with it."""
 
-    def __init__(self, version: Version, base: Version | None, background: Executor):
-        self.version = version
-        self.base = base
+    def __init__(self, table: VersionedTable, label: str, background: Executor):
+        self.base = table.latest()
         self.report: dict[str, Any] = {}
+        self.version = Version(table, self.base.number + 1 if self.base else 0, label, str(uuid.uuid4()), self.report)
         self._background = background
         self._set_aside: dict[str, Future] = {}
 
@@ -119,14 +109,20 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
 
-    def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        markers = filter(None, map(_MARKER.search, self.files.glob(f"{self.path}/_versions/*.json")))
-        return sorted((Version(self, int(m[1]), m[2]) for m in markers), key=lambda version: version.number)
+    def version(self, number: int) -> Version:
+        """A finished version by its number."""
+        return Version(self, number, **json.loads(self.files.read_text(self._marker(number))))
+
+    def versions(self, first: int = 0) -> list[Version]:
+        """The finished versions from a number on, oldest first."""
+        return [self.version(number) for number in range(first, self._count())]
 
     def latest(self, label: str | None = None) -> Version | None:
         """The newest finished version, or the newest with a given label."""
-        return next((v for v in reversed(self.versions()) if label in (None, v.label)), None)
+        count = self._count()
+        numbers = map(int, self.files.names(f"{self.path}/_labels/{label}")) if label else [count - 1]
+        finished = (self.version(number) for number in sorted(numbers, reverse=True) if 0 <= number < count)
+        return next((version for version in finished if label in (None, version.label)), None)
 
     @contextmanager
     def publish(self, label: str) -> Iterator[Draft]:
@@ -135,19 +131,20 @@ class VersionedTable:
         A table has one writer at a time. The check at the end catches a scheduler that lets two runs
         overlap; it is not a lock.
         """
-        if not re.fullmatch(_LABEL, label):
+        if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label holds letters, digits, underscores and hyphens only: {label!r}")
-        base = self.latest()
         with ThreadPoolExecutor() as background:
-            draft = Draft(Version(self, self._claim_number(), label), base, background)
+            draft = Draft(self, label, background)
             yield draft
             draft.finish()
-        if self.latest() != base:
+        number, attempt = draft.version.number, draft.version.attempt
+        if self.files.is_file(marker := self._marker(number)):
             raise OverlappingRuns(f"{self.path} changed during the run {label}; run it again")
-        pending, report = f"{draft.version.marker}.pending", json.dumps(draft.report, default=str)
-        self.files.create_text(pending, report)
-        self.files.rename(pending, draft.version.marker)
-        log.info("%s is at version %d after %s: %s", self.path, draft.version.number, label, report)
+        content = json.dumps({"label": label, "attempt": attempt, "report": draft.report})
+        self.files.create_folder(f"{self.path}/_labels/{label}/{number}")
+        self.files.create_text(f"{marker}.{attempt}", content)
+        self.files.rename(f"{marker}.{attempt}", marker)
+        log.info("%s is at version %d after %s: %s", self.path, number, label, draft.report)
 
     def publish_once(self, label: str, write: Callable[[Draft], None]) -> Version:
         """Publish what ``write`` stores, unless a run with this label has finished before."""
@@ -164,16 +161,9 @@ class VersionedTable:
             draft.write(rows)
         return draft.version
 
-    def _claim_number(self) -> int:
-        claims = filter(None, map(_CLAIM.search, self.files.glob(f"{self.path}/_versions/*.started")))
-        number = max((int(claim[1]) for claim in claims), default=0) + 1
-        self.files.create_text(f"{self.path}/_versions/{number}.started", "")
-        return number
-
     def empty(self) -> DataFrame:
         """No rows, in the table's schema."""
-        columns = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in self.schema]
-        return self.spark.range(0).select(*columns).limit(0)
+        return no_rows(self.spark, self.schema)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's schema. A large partition is spread over tasks and a small one gets one file."""
@@ -189,14 +179,27 @@ class VersionedTable:
         return self._read_folders([version.folder()])
 
     def _read_folders(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return self.empty()
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{ROWS}")
-        return reader.parquet(*folders).select(*self.schema.names)
-
-    def _partition_folders(self, versions: Sequence[Version], pattern: str = "*") -> list[tuple[str, str]]:
-        """Value and folder of each partition in these versions whose value matches, oldest version first."""
-        age = {version.folder(): version.number for version in versions}
-        folders = self.files.glob(f"{self.path}/{ROWS}/version=*/{self.partition_by}={pattern}")
-        found = sorted((age[parent], f) for f in folders if (parent := f.rpartition("/")[0]) in age)
-        return [(folder.rpartition("=")[2], folder) for _, folder in found]
+        return read_folders(self.spark, self.schema, f"{self.path}/{ROWS}", folders)
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_versions/{number}.json"
+
+    def _count(self) -> int:
+        """Numbers have no gaps, so the first without a marker is found by doubling and bisection."""
+        bound = 1
+        while self.files.is_file(self._marker(bound - 1)):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, bound // 2, key=lambda n: not self.files.is_file(self._marker(n)))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    columns = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
+    return spark.range(0).select(*columns).limit(0)
+
+
+def read_folders(spark: SparkSession, schema: StructType, base: str, folders: Collection[str]) -> DataFrame:
+    """Some of the Parquet folders below ``base``, whose names may hold columns."""
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", base).parquet(*folders).select(*schema.names)

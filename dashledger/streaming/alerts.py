@@ -1,5 +1,6 @@
 """Alerts raised as soon as an unknown dashboard's create arrives, instead of the next morning."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,11 @@ from dashledger.operators.audit import action_is, events_since, tracked_events
 from dashledger.operators.workspaces import classify_workspaces
 from dashledger.schedule import HISTORY_FLOOR
 from dashledger.sources.tables import LogTable
-from dashledger.streaming.batches import Progress, append_unseen, start_batches
+from dashledger.streaming.batches import Progress, start_batches
 from dashledger.vocabulary import CREATE, KEY
 
+CREATES = "creates"
+
 _RAISED_ALERTS = (
     "alert_name STRING, dashboard_id STRING, workspace_id BIGINT, workspace_name STRING, workspace_environment STRING"
 )
@@ -25,20 +28,28 @@ def raised_alerts(spark: SparkSession, path: str) -> LogTable:
 
 def alert_stream(
     audit: DataFrame,
-    directory: DataFrame,
+    read_directory: Callable[[], DataFrame],
     inventory: DataFrame,
     rules: DataFrame,
     path: str,
     progress: Progress,
     floor: datetime = HISTORY_FLOOR,
 ) -> StreamingQuery:
-    """Raise each rule of a workspace's tier once for each dashboard created there that the inventory lacks."""
+    """Raise each rule of a workspace's tier once for each dashboard created there that the inventory lacks.
+
+    The directory is read again for every batch, so a running stream sees new workspaces. Spark's state remembers
+    the creates that were handled, in one entry per unknown dashboard and workspace.
+    """
     table = raised_alerts(audit.sparkSession, path)
 
-    def apply_batch(creates: DataFrame, label: str) -> None:
-        unknown = creates.distinct().join(inventory, KEY, "left_anti")
-        alerts = route_alerts(unknown.join(classify_workspaces(directory), "workspace_id"), rules)
-        append_unseen(table, label, alerts, "alert_name", KEY, "workspace_id")
+    def apply_batch(first_creates: DataFrame, label: str) -> None:
+        # The state advances only if every batch is read in full, and a replayed one too.
+        if table.latest(label):
+            first_creates.write.format("noop").mode("append").save()
+            return
+        with table.publish(label) as draft:
+            located = draft.attach(CREATES, first_creates).join(classify_workspaces(read_directory()), "workspace_id")
+            draft.write(route_alerts(located, rules))
 
     creates = tracked_events(events_since(audit, floor)).where(action_is(CREATE)).select(KEY, "workspace_id")
-    return start_batches(creates, progress, apply_batch)
+    return start_batches(creates.join(inventory, KEY, "left_anti").dropDuplicates(), progress, apply_batch)

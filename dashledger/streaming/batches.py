@@ -1,8 +1,8 @@
 """Running a stream so that every batch takes effect exactly once.
 
-Events count however late they come, so no watermark could ever let Spark drop state. The streams therefore
-keep none on the executors: what they remember lies in their tables, of which a batch reads only the days it
-touches. Spark hands a batch over again after a failure; its label then shows which tables have it already.
+Spark hands a batch over again after a failure. Its label then shows which versioned tables have it already, and
+tables of events find its keys there already. Events count however late they come, so no watermark could ever let
+Spark drop state. Whatever grows with the log is therefore kept in tables, not on the executors.
 """
 
 from collections.abc import Callable
@@ -11,9 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dashledger.sources.tables import LogTable
-from dashledger.sources.versions import STREAM_LABEL_PREFIX, Version
-
 
 @dataclass(frozen=True)
 class Progress:
@@ -34,12 +31,7 @@ def start_batches(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The query's id is kept in the checkpoint, so batch 0 of a new checkpoint is not taken for a replay.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply_batch(batch, f"{STREAM_LABEL_PREFIX}{query_id}-{batch_id}")
+        apply_batch(batch, f"stream-{query_id}-{batch_id}")
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     return stream.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=progress.checkpoint)
-
-
-def append_unseen(table: LogTable, label: str, rows: DataFrame, *keys: str) -> Version:
-    """Append the rows of a batch whose key the table lacks, once each, unless the batch is there already."""
-    return table.publish_once(label, lambda draft: draft.write(table.unseen(rows.select(*table.schema.names), keys)))

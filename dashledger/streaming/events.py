@@ -11,9 +11,9 @@ from dashledger.functions.times import DAY, micros_between
 from dashledger.operators.audit import action_is, change_events, tracked_events
 from dashledger.operators.workspaces import with_tier
 from dashledger.schemas import LANDED_EVENTS
-from dashledger.sources.tables import LogTable, SnapshotTable
-from dashledger.sources.versions import Draft, Version
-from dashledger.streaming.batches import Progress, append_unseen, start_batches
+from dashledger.sources.tables import EventTable, SnapshotTable, days_of
+from dashledger.sources.versions import Draft
+from dashledger.streaming.batches import Progress, start_batches
 from dashledger.vocabulary import CREATE, KEY, TRASH, UNKNOWN, UPDATE
 
 _UNIDENTIFIED_EVENTS = (
@@ -29,14 +29,14 @@ _SHORT_LIVES = (
 _COUNTS = {"creates": CREATE, "updates": UPDATE, "trashes": TRASH}
 
 
-def streamed_events(spark: SparkSession, path: str) -> LogTable:
+def streamed_events(spark: SparkSession, path: str) -> EventTable:
     """The table that ``landing_stream`` appends to."""
-    return LogTable(spark, path, f"{LANDED_EVENTS.toDDL()}, workspace_environment STRING", partition_by="event_date")
+    return EventTable(spark, f"{path}/events", f"{LANDED_EVENTS.toDDL()}, workspace_environment STRING")
 
 
-def quarantined_events(spark: SparkSession, path: str) -> LogTable:
+def quarantined_events(spark: SparkSession, path: str) -> EventTable:
     """The changes that ``landing_stream`` set aside because they name no dashboard."""
-    return LogTable(spark, f"{path}/unidentified_events", _UNIDENTIFIED_EVENTS)
+    return EventTable(spark, f"{path}/unidentified_events", _UNIDENTIFIED_EVENTS)
 
 
 def landing_stream(audit: DataFrame, directory: DataFrame, path: str, progress: Progress) -> StreamingQuery:
@@ -47,13 +47,12 @@ def landing_stream(audit: DataFrame, directory: DataFrame, path: str, progress:
     spark = audit.sparkSession
     landed, quarantine = streamed_events(spark, path), quarantined_events(spark, path)
 
-    def land(events: DataFrame, draft: Draft) -> None:
+    def apply_batch(events: DataFrame, _label: str) -> None:
+        days = days_of(events)
+        unidentified = events.where(F.col(KEY).isNull()).select(*quarantine.schema.names, "event_date")
+        quarantine.append(quarantine.unseen(unidentified, days))
         tracked = events.where(F.col(KEY).isNotNull()).select(*LANDED_EVENTS.names)
-        draft.write(with_tier(landed.unseen(tracked, ["event_id"]), directory))
-
-    def apply_batch(events: DataFrame, label: str) -> None:
-        append_unseen(quarantine, label, events.where(F.col(KEY).isNull()), "event_id")
-        landed.publish_once(label, partial(land, events))
+        landed.append(with_tier(landed.unseen(tracked, days), directory))
 
     return start_batches(change_events(audit), progress, apply_batch)
 
@@ -66,58 +65,60 @@ def tier_activity(spark: SparkSession, path: str) -> SnapshotTable:
 def tier_activity_stream(audit: DataFrame, directory: DataFrame, path: str, progress: Progress) -> StreamingQuery:
     """Count distinct creates, updates and trashes per day and tier. A late event corrects its own day."""
     spark = audit.sparkSession
-    counted = LogTable(spark, f"{path}/counted_events", _COUNTED_EVENTS, partition_by="event_date")
+    counted = EventTable(spark, f"{path}/counted_events", _COUNTED_EVENTS)
     totals = tier_activity(spark, path)
 
-    def add_to_totals(arrivals: Version, draft: Draft) -> None:
+    def recount(events: DataFrame, draft: Draft) -> None:
+        days = days_of(events)
+        counted.append(counted.unseen(events, days))
         counts = (F.count_if(action_is(action)).alias(name) for name, action in _COUNTS.items())
-        per_workspace = arrivals.read().groupBy("event_date", "workspace_id").agg(*counts)
-        both = totals.read().unionByName(with_tier(per_workspace, directory, UNKNOWN).drop("workspace_id"))
-        draft.write(both.groupBy("event_date", "workspace_environment").agg(*(F.sum(c).alias(c) for c in _COUNTS)))
+        per_workspace = counted.read(days).groupBy("event_date", "workspace_id").agg(*counts)
+        per_tier = with_tier(per_workspace, directory, UNKNOWN).groupBy("event_date", "workspace_environment")
+        other_days = totals.read().where(~F.col("event_date").isin(days))
+        draft.write(other_days.unionByName(per_tier.agg(*(F.sum(name).alias(name) for name in _COUNTS))))
 
     def apply_batch(events: DataFrame, label: str) -> None:
-        totals.publish_once(label, partial(add_to_totals, append_unseen(counted, label, events, "event_id")))
+        totals.publish_once(label, partial(recount, events))
 
     return start_batches(tracked_events(audit).select(*counted.schema.names), progress, apply_batch)
 
 
-def short_lives(spark: SparkSession, path: str) -> LogTable:
-    """The table that ``short_life_stream`` appends to."""
-    return LogTable(spark, path, _SHORT_LIVES)
+def short_lives(spark: SparkSession, path: str) -> EventTable:
+    """The table that ``short_life_stream`` appends to, in folders by the day of the trash."""
+    return EventTable(spark, f"{path}/pairs", _SHORT_LIVES, keys=("create_event_id", "trash_event_id"))
 
 
-def pair_short_lives(creates_from: DataFrame, trashes_from: DataFrame) -> DataFrame:
-    """Each create in the first events with each trash of its dashboard in the second, 0 to 24 hours later.
+def pair_short_lives(events: DataFrame) -> DataFrame:
+    """Each create with each trash of its dashboard 0 to 24 hours later, under the ``event_date`` of the trash.
 
     The date is part of the join key, so a create meets only the trashes of its own day and the next.
     """
-    creates = creates_from.where(action_is(CREATE)).select(
+    creates = events.where(action_is(CREATE)).select(
         F.col("event_id").alias("create_event_id"),
         KEY,
         F.col("user_email").alias("creator"),
         F.col("event_time").alias("created_time"),
         F.explode(F.array("event_date", F.date_add("event_date", 1))).alias("event_date"),
     )
-    trashes = trashes_from.where(action_is(TRASH)).select(
+    trashes = events.where(action_is(TRASH)).select(
         F.col("event_id").alias("trash_event_id"), KEY, F.col("event_time").alias("trashed_time"), "event_date"
     )
-    pairs = creates.join(trashes, [KEY, "event_date"]).drop("event_date")
+    pairs = creates.join(trashes, [KEY, "event_date"])
     return pairs.where(micros_between("created_time", "trashed_time").between(0, DAY))
 
 
 def short_life_stream(audit: DataFrame, path: str, progress: Progress) -> StreamingQuery:
     """Append a row for each create that a trash follows within a day, as soon as both have arrived."""
     spark = audit.sparkSession
-    seen = LogTable(spark, f"{path}/seen_events", LANDED_EVENTS, partition_by="event_date")
+    seen = EventTable(spark, f"{path}/seen_events", LANDED_EVENTS)
     pairs = short_lives(spark, path)
 
-    def add_pairs(arrivals: Version, draft: Draft) -> None:
-        near_days = {day + timedelta(days=shift) for day in seen.days_of(arrivals) for shift in (-1, 0, 1)}
-        new, old = arrivals.read(), seen.read_days(near_days, before=arrivals)
-        draft.write(pair_short_lives(new, new.union(old)).union(pair_short_lives(old, new)))
-
-    def apply_batch(events: DataFrame, label: str) -> None:
-        pairs.publish_once(label, partial(add_pairs, append_unseen(seen, label, events, "event_id")))
+    def apply_batch(events: DataFrame, _label: str) -> None:
+        days = days_of(events)
+        seen.append(seen.unseen(events, days))
+        near_days = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
+        nearby = seen.read(near_days)
+        pairs.append(pairs.unseen(pair_short_lives(nearby), near_days))
 
     relevant = tracked_events(audit).where(action_is(CREATE, TRASH)).select(*seen.schema.names)
     return start_batches(relevant, progress, apply_batch)

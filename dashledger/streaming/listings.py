@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dashledger.operators.listing import response_items, unreadable_responses
+from dashledger.jobs.merging import INCOMING
+from dashledger.jobs.seed import PAGES
+from dashledger.operators.listing import page_items, parse_responses, unreadable_pages
 from dashledger.operators.merge import incoming, merged_rows, overwrite_unless, stored, upsert
 from dashledger.operators.seed import newest_per_dashboard
 from dashledger.sources.tables import SnapshotTable
@@ -15,7 +17,6 @@ from dashledger.sources.versions import QUARANTINE, Draft
 from dashledger.streaming.batches import Progress, start_batches
 from dashledger.vocabulary import KEY
 
-ITEMS = "items"
 UNREADABLE = "unreadable"
 
 _STAGED_ITEMS = (
@@ -40,15 +41,17 @@ def _keep_newest(staged: DataFrame, arrivals: DataFrame) -> DataFrame:
 def listing_stream(responses: DataFrame, path: str, progress: Progress) -> StreamingQuery:
     """Upsert the items of every successful response, whether or not its host's scan completes.
 
-    Each batch's version holds its ``items``, the ``unreadable`` bodies and a ``quarantine`` of items without an id.
+    Each batch's version holds its parsed ``pages``, the ``unreadable`` ones and a ``quarantine`` of items without
+    an id.
     """
     table = staged_items(responses.sparkSession, path)
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        draft.set_aside(UNREADABLE, unreadable_responses(batch))
-        items = draft.attach(ITEMS, response_items(batch))
+        pages = draft.attach(PAGES, parse_responses(batch))
+        draft.set_aside(UNREADABLE, unreadable_pages(pages))
+        items = page_items(pages)
         draft.set_aside(QUARANTINE, items.where(F.col(KEY).isNull()))
         arrivals = newest_per_dashboard(items, _TIE_BREAKERS, F.count("*").alias("times_listed"))
-        draft.write(_keep_newest(draft.base.read(), arrivals) if draft.base else arrivals)
+        draft.write(_keep_newest(draft.base.read(), draft.attach(INCOMING, arrivals)) if draft.base else arrivals)
 
     return start_batches(responses, progress, lambda batch, label: table.publish_once(label, partial(write, batch)))

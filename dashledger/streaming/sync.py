@@ -6,17 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dashledger.jobs.merging import store_merge
+from dashledger.jobs.merging import INCOMING, pairing_for, store_merge
 from dashledger.operators.audit import events_since, tracked_events
 from dashledger.operators.merge import KEPT, effect_is, merged_rows, replace_rows
 from dashledger.operators.sync import audit_rows, combine_summaries, merge_audit, summarize_events
 from dashledger.schedule import HISTORY_FLOOR
-from dashledger.sources.inventory import InventoryTable
+from dashledger.sources.inventory import ORIGIN, InventoryTable
 from dashledger.sources.tables import KeyedTable
-from dashledger.sources.versions import Draft
+from dashledger.sources.versions import Draft, Version
 from dashledger.streaming.batches import Progress, start_batches
 from dashledger.vocabulary import KEY
 
+TOUCHED = "touched"
+
 _SUMMARIES = (
     "dashboard_id STRING, creator_user_name STRING, create_time TIMESTAMP, update_time TIMESTAMP, "
     "trash_time TIMESTAMP, first_event STRUCT<event_time: TIMESTAMP, unnumbered: BOOLEAN, workspace_id: BIGINT>, "
@@ -24,7 +26,8 @@ _SUMMARIES = (
     "seed_timestamp TIMESTAMP"
 )
 
-_merge_late_events = partial(merge_audit, keep_newer_status=True)
+# Any event may be late in a stream.
+_LATE_UNTIL = datetime(9999, 1, 1, tzinfo=UTC)
 
 
 def sync_stream(
@@ -40,28 +43,36 @@ def sync_stream(
     Merging batch after batch would depend on the order of arrival: a trash that comes before its create
     would be dropped. So the stream keeps a running summary of each dashboard's events, and derives the rows
     that a batch touches afresh from that summary and from the table as the last batch job left it.
+    A batch is folded once, and only what it touches is shuffled as long as Spark can broadcast that.
     Inserted rows are stamped with ``run_time``, or with the time of their batch.
     """
     table.create()
     summaries = KeyedTable(table.spark, f"{table.path}/event_summaries", _SUMMARIES, table.buckets)
+    pair = pairing_for(table)
+    merge = partial(merge_audit, late_until=_LATE_UNTIL, pair=pair)
 
     def extend_summaries(events: DataFrame, draft: Draft) -> None:
-        latest = summaries.align(summarize_events(events, directory, run_time or datetime.now(UTC)))
-        draft.write(combine_summaries(draft.base.read(), latest) if draft.base else latest)
+        latest = summarize_events(events, directory, run_time or datetime.now(UTC))
+        if draft.base:
+            draft.write(combine_summaries(draft.base.read(), summaries.align(draft.attach(INCOMING, latest)), pair))
+        else:
+            draft.write(summaries.align(latest))
 
-    def update_inventory(events: DataFrame, draft: Draft) -> None:
-        origin, rows = table.last_batch_version(), audit_rows(summaries.read())
-        if len(summaries.versions()) > 1:
-            rows = rows.join(table.align(events.select(KEY).distinct()), KEY, "left_semi")
+    def update_inventory(summarized: Version, draft: Draft) -> None:
+        origin, touched = table.last_batch_version(), summarized.read()
+        if summarized.number:
+            touched = draft.attach(TOUCHED, touched.join(summarized.read(INCOMING), KEY, "left_semi"))
+        draft.report[ORIGIN] = origin.number
         if origin == draft.base:
-            store_merge(table, draft, _merge_late_events, rows)
+            store_merge(table, draft, merge, audit_rows(touched))
         else:
-            derived = _merge_late_events(table.align(origin.read()), rows).where(~effect_is(KEPT))
-            store_merge(table, draft, replace_rows, merged_rows(derived))
+            trail = merge(table.align(origin.read()), table.align(audit_rows(touched)))
+            derived = draft.attach(INCOMING, merged_rows(trail.where(~effect_is(KEPT))))
+            store_merge(table, draft, partial(replace_rows, pair=pair), derived)
 
     def apply_batch(events: DataFrame, label: str) -> None:
         if not events.isEmpty():
-            summaries.publish_once(label, partial(extend_summaries, events))
-            table.publish_once(label, partial(update_inventory, events))
+            summarized = summaries.publish_once(label, partial(extend_summaries, events))
+            table.publish_once(label, partial(update_inventory, summarized))
 
     return start_batches(tracked_events(events_since(audit, floor)), progress, apply_batch)

@@ -17,6 +17,7 @@ from dashledger.schedule import as_utc
 from dashledger.schemas import INPUT_SCHEMAS
 from dashledger.sources.files import FileSystem
 from dashledger.sources.inventory import create_inventory
+from dashledger.sources.tables import EventTable
 
 HOST = "https://one.example"
 
@@ -115,19 +116,32 @@ def failing(rows):
 
 
 @contextmanager
-def crash_after_next_version(monkeypatch):
-    """Let the next table version finish, and fail straight after."""
-    finish_version = FileSystem.rename
+def crash_after_next_write(monkeypatch):
+    """Let the next table version or append finish, and fail straight after."""
 
-    def finish_and_crash(*arguments):
-        finish_version(*arguments)
-        raise OSError("a made-up crash")
+    def and_crash(finish):
+        def finish_and_crash(*arguments):
+            finish(*arguments)
+            raise OSError("a made-up crash")
+
+        return finish_and_crash
 
     with monkeypatch.context() as patch:
-        patch.setattr(FileSystem, "rename", finish_and_crash)
+        patch.setattr(FileSystem, "rename", and_crash(FileSystem.rename))
+        patch.setattr(EventTable, "append", and_crash(EventTable.append))
         yield
 
 
+def recording(function, calls):
+    """The function, made to note the arguments and the result of each call."""
+
+    def recorded(*arguments, **options):
+        calls.append((arguments, result := function(*arguments, **options)))
+        return result
+
+    return recorded
+
+
 def read_input(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

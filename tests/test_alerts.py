@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dashledger.jobs.alerts import (
+    LISTS,
     AlertLists,
     alert_statuses,
     check_new_dashboards,
@@ -17,12 +18,13 @@ from dashledger.operators.alerts import (
     build_outbox,
     decide_notifications,
     evaluate_alerts,
+    notified_rows,
     notify_always,
 )
 from dashledger.plans.alerts import alert_outbox, alert_outbox_later_run
 from dashledger.plans.alerts_sql import ALERT_RECIPIENTS, LATER_RECIPIENTS
 from dashledger.sources.inputs import Inputs
-from tests.support import assert_matches_sql, at, bag, crash_after_next_version, dashboard, frame, rule
+from tests.support import assert_matches_sql, at, bag, crash_after_next_write, dashboard, frame, rule
 
 DAY = date(2025, 10, 2)
 
@@ -87,7 +89,8 @@ def test_messages_quote_the_newest_rows_and_state_the_total(spark):
     rules = frame(spark, "alert_rules", [rule("watch", notify_on_ok=True, **templates)])
     decisions = decide_notifications(evaluate_alerts(inventory, rules, through=date(2025, 10, 9)), rules)
 
-    triggered, recovered = build_outbox(decisions, inventory, rules, rows_per_message=2).orderBy("run_date").collect()
+    messages = build_outbox(decisions, notified_rows(decisions, inventory, rules), "/lists", rules, rows_per_message=2)
+    triggered, recovered = messages.orderBy("run_date").collect()
 
     assert triggered.subject == "watch TRIGGERED <> @QUERY_RESULT_TABLE"
     assert triggered.body.splitlines() == [
@@ -97,11 +100,23 @@ def test_messages_quote_the_newest_rows_and_state_the_total(spark):
         "| a |  |  | 2025-10-01 00:00 |",
         "| b | ann | x \\| @ALERT_NAME | 2025-10-01 00:00 |",
         "",
-        "These are the newest 2 of 3 dashboards.",
+        "These are the newest 2 of 3 dashboards. All of them are listed in `/lists`.",
     ]
     assert recovered.body.endswith("@DESK\nNo new dashboards.")
 
 
+def test_every_row_of_a_long_alert_is_stored_where_its_message_says(spark, tmp_path):
+    ids = [f"d{number:03}" for number in range(250)]
+    rules = frame(spark, "alert_rules", [rule("watch", body_template="@QUERY_RESULT_TABLE")])
+    queued = queue_alerts(str(tmp_path), frame(spark, "inventory", map(dashboard, ids)), rules, rows_per_message=7)
+
+    (message,) = queued.read().collect()
+    assert "newest 7 of 250" in message.body
+    listed = spark.read.parquet(message.body.split("`")[1])
+    assert bag(listed) == bag(queued.read(LISTS))
+    assert sorted(bag(listed.select("row_no", "dashboard_id")).elements()) == list(enumerate(ids, 1))
+
+
 def test_later_runs_queue_no_message_twice_and_keep_past_statuses(spark, tmp_path):
     path, rules = str(tmp_path), frame(spark, "alert_rules", [rule("once", notify_on_ok=True)])
     first, second = inserted_on(1, 2)
@@ -119,7 +134,7 @@ def test_later_runs_queue_no_message_twice_and_keep_past_statuses(spark, tmp_pat
 def test_a_run_stopped_after_queueing_repeats_nothing_and_newcomers_get_no_past(spark, tmp_path, monkeypatch):
     path, inventory = str(tmp_path), frame(spark, "inventory", inserted_on(1, 2))
     rules = frame(spark, "alert_rules", [rule("dev", notify_mode="always", subscribers=["ann"])])
-    with crash_after_next_version(monkeypatch), pytest.raises(OSError, match="made-up crash"):
+    with crash_after_next_write(monkeypatch), pytest.raises(OSError, match="made-up crash"):
         queue_alerts(path, inventory, rules, date(2025, 10, 1))
     queue_alerts(path, inventory, rules, date(2025, 10, 1))
     queue_alerts(path, inventory, rules.withColumn("subscribers", F.lit(["ann", "bo"])), DAY)

@@ -4,7 +4,7 @@ import pytest
 
 from dashledger.cli import COMMANDS, REPORTS, Run, build_parser, main
 from dashledger.jobs.alerts import outbox
-from tests.support import HOST, event, page, response, workspace, write_tables
+from tests.support import HOST, dashboard, event, frame, page, response, workspace, write_tables
 
 
 @pytest.fixture
@@ -37,6 +37,21 @@ def test_two_days_from_seed_to_outbox(spark, tmp_path, call):
     assert "| logged |" in second.body
 
 
+def test_the_daily_job_runs_on_a_table_by_name_and_alerts_on_its_own_day_only(spark, tmp_path, call):
+    name = "spark_catalog.default.dashboards"
+    frame(spark, "inventory", [dashboard("long ago")]).write.saveAsTable(name, format="parquet")
+    words = ["daily", "--table", f"table:{name}", "--run-time", "2025-11-05T13:00:46", "--out", tmp_path / "alerts"]
+    words += ["--since", "2025-11-05", "--subscriber", "ann@example.com", "--link", "https://alerts.example/"]
+
+    assert call(*words) == call(*words) == (0, "TRIGGERED: Production=1")
+
+    assert spark.table(name).count() == 2
+    (message,) = outbox(spark, str(tmp_path / "alerts")).read().collect()
+    assert message.subject == "Prod_Dashboard_Alert - TRIGGERED"
+    for part in ("dashboard_id IS_NOT_NULL 0", "(https://alerts.example/Prod_Dashboard_Alert)", "| logged |"):
+        assert part in message.body
+
+
 def test_failures_end_with_status_one(tmp_path, call):
     assert call("daily", "--table", tmp_path / "mistyped") == (1, "")
     assert call("check", "--input", f"inventory={tmp_path}/absent") == (1, "")
@@ -50,7 +65,7 @@ def test_each_command_runs_with_its_required_options(tmp_path, call, command):
     words = ["top-creators"] if command == "report" else []
     for option in COMMANDS[command][1].split():
         words += [f"--{option}", *values.get(option, [tmp_path / option])]
-    call("create", "--table", tmp_path / "table")
+    call("create", "--table", tmp_path / "table", "--change-feed")
     assert call(command, *words)[0] == 0
 
 

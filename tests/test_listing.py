@@ -4,9 +4,11 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import given
 
-from dashledger.operators.listing import response_items, unreadable_responses
+from dashledger.operators.listing import parse_responses, response_items, unreadable_pages
 from dashledger.operators.paging import SHORT_HOST_RESPONSES, scan_listing
+from tests.json_texts import FEW_EXAMPLES, page_bodies
 from tests.odd_tables import odd_rows
 from tests.support import bag, by_id, frame, page, response
 
@@ -45,6 +47,33 @@ def outcome_of(answer, asked):
     return "loop" if token in asked else "more", len(items), token
 
 
+def parsed(spark, responses):
+    return parse_responses(frame(spark, "listing_responses", responses))
+
+
+def items_by_hand(body):
+    def text(value):
+        return value if isinstance(value, str) else None
+
+    try:
+        listed = json.loads(body)["dashboards"]
+    except (TypeError, ValueError, KeyError):
+        return
+    for number, item in enumerate(listed if isinstance(listed, list) else [], 1):
+        if isinstance(item, dict):
+            creator = item.get("creator")
+            creator = creator.get("user_name") if isinstance(creator, dict) else creator
+            yield number, text(item.get("dashboard_id")), text(creator), text(item.get("lifecycle_status", "ACTIVE"))
+
+
+def assert_read_as_python_reads(spark, bodies):
+    responses = [response(body, host=str(number)) for number, body in enumerate(bodies)]
+    items = response_items(frame(spark, "listing_responses", responses))
+    found = bag(items.select("host", "item_no", "dashboard_id", "creator_user_name", "lifecycle_status"))
+    assert found == Counter((row["host"], *item) for row in responses for item in items_by_hand(row["body"]))
+    assert bag(scan_listing(parsed(spark, responses))) == scan_by_hand(responses)
+
+
 def chain(host, length, final_token=None):
     tokens = [None, *(f"t{number}" for number in range(1, length)), final_token]
     return [response(page("d", next_token=tokens[n + 1]), tokens[n], host=host) for n in range(length)]
@@ -59,7 +88,7 @@ def test_scan_agrees_with_a_plain_walk_whichever_way_hosts_are_followed(spark, s
     ]
     expected = scan_by_hand(responses)
     assert len({request[4] for request in expected}) == 8
-    assert bag(scan_listing(frame(spark, "listing_responses", responses), short_host_responses)) == expected
+    assert bag(scan_listing(parsed(spark, responses), short_host_responses)) == expected
 
 
 def test_long_chains_are_followed_to_their_end(spark):
@@ -69,7 +98,7 @@ def test_long_chains_are_followed_to_their_end(spark):
         *chain("breaks", SHORT_HOST_RESPONSES + 1, final_token="gone"),
         *chain("longest short one", SHORT_HOST_RESPONSES, final_token="gone"),
     ]
-    assert bag(scan_listing(frame(spark, "listing_responses", responses))) == scan_by_hand(responses)
+    assert bag(scan_listing(parsed(spark, responses))) == scan_by_hand(responses)
 
 
 def test_items_tolerate_missing_and_mistyped_values(spark):
@@ -97,4 +126,20 @@ def test_only_valid_json_gives_items(spark):
     ]
     responses = frame(spark, "listing_responses", [*map(response, bodies), response(page("refused"), status=500)])
     assert {key: row["item_no"] for key, row in by_id(response_items(responses)).items()} == {"mixed": 2, "second": 1}
-    assert unreadable_responses(responses).count() == 4
+    assert unreadable_pages(parse_responses(responses)).count() == 4
+
+
+def test_repeated_keys_lose_no_item_and_no_ending_makes_invalid_json_pass(spark):
+    repeats = [
+        '{"dashboards": [{"dashboard_id": "a", "creator": {"user_name": "x", "k": 1, "k": 2}}, {"dashboard_id": "b"}]}',
+        '{"dashboards": [{"creator": {"user_name": "x", "user_name": "y"}, "lifecycle_status": null}]}',
+        '{"dashboards": 5, "dashboards": [{"dashboard_id": 7}], "next_page_token": {"k": 1, "k": 2}}',
+    ]
+    endings = [",1", ",null]}<html>", ",{}]}", "]}", '],"values":[{}', ",{}"]
+    assert_read_as_python_reads(spark, [*repeats, *(page("a") + ending for ending in endings)])
+
+
+@FEW_EXAMPLES
+@given(bodies=page_bodies)
+def test_any_body_is_read_as_python_reads_it(spark, bodies):
+    assert_read_as_python_reads(spark, bodies)

@@ -1,21 +1,28 @@
 """Properties of the plans that decide whether the jobs scale."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from dashledger.operators.alerts import build_outbox, decide_notifications, evaluate_alerts
+from dashledger.jobs.alerts import queue_alerts
+from dashledger.jobs.seed import seed_inventory
+from dashledger.jobs.sync import sync_inventory
 from dashledger.operators.check import tier_messages
-from dashledger.operators.listing import response_items
+from dashledger.operators.listing import parse_responses, response_items
 from dashledger.operators.paging import scan_listing
 from dashledger.operators.records import read_records
 from dashledger.operators.sync import pending_changes
 from dashledger.operators.workspaces import with_tier
-from dashledger.plans.scenario import SYNC_TIME, TODAY
-from dashledger.reports.inventory import top_creators
+from dashledger.plans.scenario import SEED_TIME, SYNC_TIME, TODAY, new_table, stored_table
+from dashledger.reports.estimates import distinct_editors
+from dashledger.reports.inventory import decommission_worklist, orphaned_dashboards, top_creators
 from dashledger.schedule import HISTORY_FLOOR
 from dashledger.sources.inputs import Inputs
 from dashledger.streaming.batches import Progress, start_batches
-from tests.support import bag, physical_plan
+from dashledger.streaming.sync import sync_stream
+from tests.support import add_file, bag, event, physical_plan, recording
 
 
 @pytest.fixture
@@ -24,6 +31,80 @@ def inputs(spark, sample_dir, configure):
     return Inputs(spark, sample_dir)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Returns the plans of whatever has been written since it was last called."""
+    calls = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, calls))
+
+    def take():
+        plans = [physical_plan(arguments[0]._df) for arguments, _ in calls]
+        calls.clear()
+        return plans
+
+    return take
+
+
+def steps_after(plans, scan):
+    """For each scan that matches a pattern, the operators that its rows pass through, from the scan upwards."""
+    routes = []
+    for plan in plans:
+        route = []
+        for line in plan.splitlines():
+            step = line.lstrip(" :+-")
+            route[(len(line) - len(step)) // 3 :] = [step]
+            if re.match(f"FileScan.*{scan}", step):
+                routes.append(route[-2::-1])
+    assert routes
+    return routes
+
+
+def first_of(route, *words):
+    return next((word for step in route for word in words if word in step), None)
+
+
+def assert_not_shuffled_whole(plans, scan):
+    assert all(first_of(route, "Exchange", "LeftSemi") != "Exchange" for route in steps_after(plans, scan))
+
+
+@pytest.mark.parametrize("change_feed", [False, True])
+def test_a_small_sync_does_not_shuffle_the_stored_rows(inputs, written_plans, change_feed):
+    sync_inventory(stored_table(inputs, change_feed), inputs["audit_log"], inputs["workspaces"], SYNC_TIME)
+    assert_not_shuffled_whole(written_plans(), "inventory.parquet")
+
+
+def test_a_later_stream_batch_shuffles_neither_the_table_nor_the_summaries(spark, tmp_path, inputs, written_plans):
+    table = stored_table(inputs, change_feed=True)
+    for action in ("create", "trash"):
+        add_file(tmp_path, "audit_log", [event(action, "a", "2025-11-01")])
+        audit = Inputs(spark, str(tmp_path)).stream("audit_log")
+        sync_stream(audit, inputs["workspaces"], table, Progress(f"{tmp_path}/progress")).awaitTermination()
+        plans = written_plans()
+    assert_not_shuffled_whole(plans, "(inventory.parquet|/rows/version=)")
+
+
+def test_a_seed_reads_each_body_once_and_joins_none(spark, inputs, written_plans):
+    seed_inventory(new_table(spark), inputs["workspaces"], inputs["listing_responses"], SEED_TIME)
+    (parsing,) = (plan for plan in written_plans() if "body#" in plan)
+    assert "Join" not in parsing
+
+
+def test_reports_reduce_the_log_before_they_join_it(inputs, written_plans):
+    inventory, audit = inputs["inventory"], inputs["audit_log"]
+    reports = [
+        distinct_editors(audit, inputs["workspaces"]),
+        decommission_worklist(inventory, audit, SYNC_TIME),
+        orphaned_dashboards(inventory, audit, SYNC_TIME),
+    ]
+    routes = steps_after([*written_plans(), *map(physical_plan, reports)], "audit_log")
+    assert {first_of(route, "Aggregate", "Join") for route in routes} == {"Aggregate"}
+
+
+def test_only_the_rows_of_due_alerts_are_sorted(tmp_path, inputs, written_plans):
+    queue_alerts(str(tmp_path), inputs["inventory"], inputs["alert_rules"], TODAY, since=TODAY)
+    assert_not_shuffled_whole([plan for plan in written_plans() if "rangepartitioning" in plan], "inventory.parquet")
+
+
 def test_the_sync_reads_little_and_folds_before_its_only_shuffle(inputs):
     plan = physical_plan(pending_changes(inputs["audit_log"], inputs["workspaces"], HISTORY_FLOOR, SYNC_TIME))
     assert "GreaterThan(event_time," in plan
@@ -52,17 +133,15 @@ def test_the_check_is_one_scan_of_one_day(inputs):
 
 
 def test_texts_are_parsed_once_and_inside_the_jvm(inputs):
-    responses = inputs["listing_responses"]
-    for rows in (scan_listing(responses), response_items(responses), read_records(inputs["record_files"])):
+    # A page has a second reading, which is tried only where the first fails.
+    for rows, readings in ((response_items(inputs["listing_responses"]), 2), (read_records(inputs["record_files"]), 1)):
         plan = physical_plan(rows)
-        assert plan.count("from_json(") == 1
+        assert plan.count("from_json(StructField(seal_") == readings
         assert "Python" not in plan
 
 
 def test_limits_per_group_apply_before_the_shuffle(inputs):
-    inventory, rules = inputs["inventory"], inputs["alert_rules"]
-    messages = build_outbox(decide_notifications(evaluate_alerts(inventory, rules), rules), inventory, rules)
-    for rows in (messages, top_creators(inventory), scan_listing(inputs["listing_responses"])):
+    for rows in (top_creators(inputs["inventory"]), scan_listing(parse_responses(inputs["listing_responses"]))):
         assert any("WindowGroupLimit" in line and "Partial" in line for line in physical_plan(rows).splitlines())
 
 

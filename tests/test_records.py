@@ -8,34 +8,65 @@ from collections import Counter
 from contextlib import suppress
 from datetime import date
 
-from dashledger.jobs.records import REJECTED_FILES, import_records
-from dashledger.operators.records import read_records, rejected_files
-from dashledger.plans.loads import import_record_files, read_record_files, rejected_record_files
+import pytest
+from hypothesis import given
+
+from dashledger.jobs.records import REJECTED_FILES, import_records, load_any_records, read_file_as_table
+from dashledger.operators.records import read_fields, read_records, rejected_files
+from dashledger.plans.loads import import_record_files, read_any_records, read_record_files, rejected_record_files
 from dashledger.schemas import INVENTORY_COLUMNS
 from dashledger.sources.inputs import read_folder
 from dashledger.sources.inventory import InventoryTable
 from dashledger.sources.versions import QUARANTINE
+from tests.json_texts import FEW_EXAMPLES, record_files
 from tests.support import at, bag, by_id, frame, read_input
 
 
-def read_by_hand(file_path, file_text):
-    """A file's records as lists of texts, or None if it is rejected."""
+class Integer(str):
+    """A JSON number without fraction or exponent, as it was spelled."""
+
+
+class Float(str):
+    """Any other JSON number, as it was spelled."""
+
+
+def parse_json(text):
+    return json.loads(text, parse_int=Integer, parse_float=Float, parse_constant=int)
+
+
+def parse_by_hand(file_path, file_text):
+    """A file's records as dictionaries, or None if it is rejected."""
     if file_path.lower().endswith(".csv"):
         lines = [line for line in csv.reader(io.StringIO(file_text, newline="")) if line]
-        records = [dict(zip(lines[0], line, strict=False)) for line in lines[1:]]
-    elif file_path.lower().endswith(".json"):
-        try:
-            records = json.loads(file_text, parse_int=str, parse_float=str, parse_constant=int)
-        except ValueError:
-            return None
-        if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
-            return None
-    else:
+        return [dict(zip(lines[0], line + [None] * len(lines[0]), strict=False)) for line in lines[1:]]
+    with suppress(ValueError):
+        if file_path.lower().endswith(".json") and isinstance(records := parse_json(file_text), list):
+            return records if all(isinstance(record, dict) for record in records) else None
+    return None
+
+
+def read_by_hand(file_path, file_text):
+    """A file's records as lists of texts, or None if it is rejected."""
+    if (records := parse_by_hand(file_path, file_text)) is None:
         return None
-    as_text = {str: str, bool: json.dumps}
+    as_text = {str: str, Integer: str, Float: str, bool: json.dumps}
     return [[as_text.get(type(v), lambda _: None)(v) for v in map(r.get, INVENTORY_COLUMNS)] for r in records]
 
 
+def assert_fields_as_by_hand(fields, files):
+    kinds = {str: "string", Integer: "integer", Float: "float", bool: "boolean", list: "array", dict: "object"}
+    found = {row[:3]: row[3:] for row in fields.collect()}
+    for file in files:
+        records = parse_by_hand(**file) or []
+        for name in {name for record in records for name in record}:
+            shared = {kinds[type(record[name])] for record in records if record.get(name) is not None}
+            for number, value in enumerate((record.get(name) for record in records), 1):
+                kind, text = found.pop((file["file_path"], number, name))
+                assert kind == ("mixed" if len(shared) > 1 else min(shared, default="void"))
+                assert value == (parse_json(text) if isinstance(value, bool | list | dict) else text)
+    assert not found
+
+
 def records_by_hand(files):
     return Counter((file["file_path"], *values) for file in files for values in read_by_hand(**file) or [])
 
@@ -59,6 +90,7 @@ def test_files_are_read_as_python_reads_them(spark, data_dir):
     assert bag(read_record_files(spark, data_dir)) == records_by_hand(files)
     rejected = {path for path, _ in bag(rejected_record_files(spark, data_dir))}
     assert rejected == {file["file_path"] for file in files if read_by_hand(**file) is None}
+    assert_fields_as_by_hand(read_any_records(spark, data_dir), files)
 
 
 def test_an_import_equals_a_plain_upsert(spark, data_dir):
@@ -83,6 +115,8 @@ def test_awkward_texts_are_read_as_python_reads_them(spark):
         '[{"source": "a\\"1\\\\", "parent_path": 2, "dashboard_id": {"x": [1]}, "is_deprecated": true}]',
         '[{"source": "first", "source": "second"}, {}]',
         json.dumps([{"parent_path": 'long "1" \\' * 12_000, "workspace_id": 1}]),
+        '[{"dashboard_id": "kept", "source": {"k": 1, "k": [":2:", 2]}, "Source": null, "": ""}]',
+        *('[{"dashboard_id": "c"}],null]}junk', '[{}],"x"]}', "[{}]]}"),
         *("[]", "", "{}", "null", "[1]", "[null]", "[[]]", "[{},]", "[{}] []", "[{1: 2}]", '[{"source": 01}]'),
         *('[{"source": NaN}]', '[{"source": 1.}]', "[{'source': 1}]", '[{"source": "a\nb"}]'),
     ]
@@ -100,6 +134,7 @@ def test_awkward_texts_are_read_as_python_reads_them(spark):
     table = frame(spark, "record_files", files)
     assert bag(read_records(table).drop("record_no")) == records_by_hand(files)
     assert rejected_files(table).count() == sum(read_by_hand(**file) is None for file in files)
+    assert_fields_as_by_hand(read_fields(table), files)
 
 
 def test_a_folder_is_imported_with_its_rejects_set_aside(spark, tmp_path):
@@ -120,3 +155,44 @@ def test_a_folder_is_imported_with_its_rejects_set_aside(spark, tmp_path):
     }
     again = import_records(table, read_folder(spark, str(folder)))
     assert again.report.items() >= {"inserted": 0, "changed": 0, "total_rows": 1}.items()
+
+
+@FEW_EXAMPLES
+@given(texts=record_files)
+def test_any_json_file_is_read_as_python_reads_it(spark, texts):
+    files = [{"file_path": f"{number}.json", "file_text": text} for number, text in enumerate(texts)]
+    table = frame(spark, "record_files", files)
+    assert bag(read_records(table).drop("record_no")) == records_by_hand(files)
+    assert_fields_as_by_hand(read_fields(table), files)
+
+
+def test_every_file_in_a_folder_is_loaded_or_reported(spark, tmp_path):
+    loaded = ["ok.csv", "_old/x.csv", "_old/.older/y.csv", "a=1/b [2].csv", "_a=1/z.csv", "_[odd]/w.csv"]
+    texts = dict.fromkeys([*loaded, "_export.csv", "deep/.draft.csv", "_SUCCESS"], "id\n1")
+    for name, text in (texts | {"empty.json": "", "huge.csv": "id" + "\n1" * 50}).items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(text)
+
+    stored = load_any_records(f"{tmp_path}/out", read_folder(spark, f"{tmp_path}/in", max_file_bytes=99), "id INT")
+
+    assert bag(stored.read().select("file_path", "record.id")) == {(name, 1): 1 for name in loaded}
+    assert dict(bag(stored.read(REJECTED_FILES)).elements()) == {
+        "_export.csv": "hidden_file_name",
+        "deep/.draft.csv": "hidden_file_name",
+        "_SUCCESS": "unsupported_suffix",
+        "empty.json": "not_a_json_array_of_objects",
+        "huge.csv": "too_large",
+    }
+
+
+def test_one_file_becomes_a_table_with_its_own_columns(spark, tmp_path):
+    records = [{"n": 1, "big": 2**64, "a.b": 0.5, "on": True, "tags": ["x", 1], "file_path": ""}, {"n": None}]
+    (tmp_path / "one.json").write_text(json.dumps(records))
+    (tmp_path / "two.json").write_text("{}")
+
+    table = read_file_as_table(spark, f"{tmp_path}/one.json")
+
+    assert [kind for _, kind in table.dtypes] == ["double", "string", "string", "bigint", "boolean", "string"]
+    assert table.collect() == [(0.5, str(2**64), "", 1, True, '["x",1]'), (None,) * 6]
+    with pytest.raises(ValueError, match="not_a_json_array"):
+        read_file_as_table(spark, f"{tmp_path}/two.json")

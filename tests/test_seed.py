@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from dashledger.jobs.seed import RESULTS, ListingFailed, seed_inventory, seed_workspace, store_pages
+from dashledger.jobs.seed import PAGES, RESULTS, ListingFailed, seed_inventory, seed_workspace, store_pages
 from dashledger.operators.merge import conform_inventory
 from dashledger.sources.inventory import InventoryTable
 from dashledger.sources.versions import QUARANTINE
@@ -59,10 +59,11 @@ def test_a_failed_single_workspace_leaves_the_table_untouched(spark, tmp_path, d
     assert by_id(table.read()).keys() == {"known", "twice"}
 
 
-def test_stored_pages_keep_their_bodies(spark, tmp_path):
+def test_stored_pages_keep_their_items(spark, tmp_path):
     rows = [response(page("a", next_token="t")), response(page("orphan"), "elsewhere")]
-    pages = store_pages(str(tmp_path), frame(spark, "listing_responses", rows)).read()
-    assert set(bag(pages.select("page_no", "body"))) == {(1, rows[0]["body"]), (2, None)}
+    scan = store_pages(str(tmp_path), frame(spark, "listing_responses", rows))
+    pages = scan.read().join(scan.read(PAGES), "response_id", "left")
+    assert set(bag(pages.selectExpr("page_no", "items[0].dashboard_id"))) == {(1, "a"), (2, None)}
 
 
 def test_staged_rows_must_fit_the_schema(spark):

@@ -19,11 +19,13 @@ from tests.support import (
     assert_matches_sql,
     bag,
     by_id,
-    crash_after_next_version,
+    crash_after_next_write,
     event,
     frame,
     page,
     response,
+    rule,
+    workspace,
     write_tables,
 )
 
@@ -34,8 +36,8 @@ def start_sync(inputs, path, progress, buckets=None):
 
 
 def start_alerts(inputs, path, progress):
-    fixed = inputs["workspaces"], inputs["inventory"], inputs["alert_rules"]
-    return alerts.alert_stream(inputs.stream("audit_log", 1), *fixed, path, progress)
+    tables = lambda: inputs["workspaces"], inputs["inventory"], inputs["alert_rules"]
+    return alerts.alert_stream(inputs.stream("audit_log", 1), *tables, path, progress)
 
 
 def start_landing(inputs, path, progress):
@@ -85,7 +87,7 @@ def test_batches_restarts_and_replays_do_not_matter(spark, tmp_path, monkeypatch
     for source, rows in arriving.items():
         add_file(tmp_path, source, rows[1::3])
         add_file(tmp_path, source, rows[2::3])
-    with crash_after_next_version(monkeypatch), pytest.raises(StreamingQueryException, match="made-up crash"):
+    with crash_after_next_write(monkeypatch), pytest.raises(StreamingQueryException, match="made-up crash"):
         run(start)
     run(start)
 
@@ -112,7 +114,7 @@ def test_the_sync_keeps_insert_times_and_what_batch_jobs_did_in_between(spark, t
     assert final["b"]["seed_timestamp"] > inserted["seed_timestamp"]
     last_changes = table.changes(imported.number).select("dashboard_id", "change_type")
     assert set(bag(last_changes)) == {("a", "update_preimage"), ("a", "update_postimage"), ("b", "insert")}
-    assert table.obsolete_folders() == [version.folder() for version in table.versions()[:2]]
+    assert table.obsolete_folders() == [table.version(1).folder().rpartition("/")[0]]
 
 
 def test_a_batch_without_changes_does_not_rewrite_the_inventory(spark, tmp_path, run):
@@ -148,3 +150,16 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     finally:
         query.stop()
     assert events.short_lives(spark, f"{tmp_path}/table").read().count() == 1
+
+
+def test_running_alerts_see_a_workspace_that_is_added_later(spark, tmp_path):
+    write_tables(tmp_path, alert_rules=[rule("dev")], audit_log=[event("create", "early", "2025-11-01", workspace="9")])
+    query = start_alerts(Inputs(spark, str(tmp_path)), f"{tmp_path}/table", Progress(f"{tmp_path}/p", "1 second"))
+    try:
+        query.processAllAvailable()
+        add_file(tmp_path, "workspaces", [workspace(1, "fresh-dev")])
+        add_file(tmp_path, "audit_log", [event("create", "later", "2025-11-02")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert by_id(alerts.raised_alerts(spark, f"{tmp_path}/table").read()).keys() == {"later"}

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from dashledger.jobs import sync as sync_jobs
 from dashledger.jobs.merging import store_merge
 from dashledger.jobs.sync import catch_up, resync_inventory, sync_inventory
+from dashledger.jobs.upkeep import follow_changes
 from dashledger.jobs.workflows import install, sync_and_check
-from dashledger.operators.changes import apply_changes, change_feed
+from dashledger.operators.changes import apply_changes, as_of_version, change_feed, extend_periods
 from dashledger.operators.merge import merge_counts, merged_rows
 from dashledger.operators.sync import merge_audit, pending_changes, sync_cursor
 from dashledger.schedule import HISTORY_FLOOR
@@ -154,6 +155,35 @@ def test_events_behind_the_cursor_need_a_lookback_or_a_resync(spark, tmp_path, d
     assert repaired.report.items() >= {"inserted": 1, "matched": 1, "total_rows": 3}.items()
 
 
+def test_a_lookback_applies_fresh_statuses_and_no_outdated_ones(spark, tmp_path, directory):
+    future = {"update_time": at("2030-01-01"), "source": "AUDIT_LOG", "seed_timestamp": at(T2)}
+    stored = [dashboard("fresh", **future), dashboard("outdated", **future), dashboard("late")]
+    times = {"fresh": f"{T2} 00:00:00.000001", "outdated": T2, "late": T1}
+    table, events = stored_table(spark, tmp_path, stored), [event("trash", key, time) for key, time in times.items()]
+
+    synced = sync_inventory(table, frame(spark, "audit_log", events), directory, RUN, lookback=timedelta(days=7))
+
+    statuses = {key: row["lifecycle_status"] for key, row in by_id(synced.read()).items()}
+    assert statuses == {"fresh": "TRASHED", "outdated": "ACTIVE", "late": "TRASHED"}
+
+
+def test_a_feed_of_several_versions_gives_a_replica_and_the_history_of_every_row(spark, tmp_path, directory):
+    table = stored_table(spark, tmp_path, [dashboard("a"), dashboard("quiet")], change_feed=True)
+    runs = [event("trash", "a", T1), event("create", "b", T1)], [], [event("update", "a", T2), event("trash", "b", T2)]
+    for day, events in enumerate(runs):
+        resync_inventory(table, frame(spark, "audit_log", events), directory, RUN + timedelta(day), HISTORY_FLOOR)
+        step_by_step = follow_changes(f"{tmp_path}/steps", table)
+    history = follow_changes(f"{tmp_path}/at once", table).read()
+
+    assert by_id(apply_changes(table.version(0).read(), table.changes())) == by_id(table.read())
+    periods = set(bag(history.select("dashboard_id", "from_version", "to_version")))
+    assert periods == {("a", 0, 1), ("a", 1, 3), ("a", 3, None), ("b", 1, 3), ("b", 3, None), ("quiet", 0, None)}
+    assert bag(history) == bag(step_by_step.read()) == bag(extend_periods(history, table.changes()))
+    assert follow_changes(f"{tmp_path}/steps", table) == step_by_step
+    for version in table.versions():
+        assert by_id(as_of_version(history, version.number)) == by_id(version.read())
+
+
 def test_catching_up_resumes_with_the_first_unfinished_run(spark, tmp_path, directory, monkeypatch):
     events = [
         event("create", "first", "2025-11-01 01:00"),

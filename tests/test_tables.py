@@ -9,10 +9,10 @@ from dashledger.jobs.upkeep import CORRECTIONS, refresh_workspaces
 from dashledger.operators.sync import merge_audit, pending_changes
 from dashledger.plans.sync_sql import SYNC_CATCH_UP
 from dashledger.schemas import INVENTORY
-from dashledger.sources.buckets import buckets_for
+from dashledger.sources.files import FileSystem
 from dashledger.sources.inputs import Inputs
 from dashledger.sources.inventory import InventoryTable, create_inventory, open_inventory
-from dashledger.sources.tables import LogTable, SnapshotTable
+from dashledger.sources.tables import EventTable, SnapshotTable, days_of
 from dashledger.sources.versions import QUARANTINE, OverlappingRuns
 from tests.support import (
     assert_matches_sql,
@@ -24,6 +24,7 @@ from tests.support import (
     failing,
     frame,
     physical_plan,
+    recording,
     stored_table,
     workspace,
 )
@@ -54,17 +55,40 @@ def test_overlapping_runs_are_caught(spark, numbers):
     assert numbers.read().count() == 3
 
 
+def test_a_label_counts_only_for_the_run_that_finished(spark, numbers, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FileSystem, "rename", lambda *_: 1 / 0)
+        numbers.store("stopped", spark.range(2))
+    numbers.store("other", spark.range(3))
+    assert numbers.latest("stopped") is None
+    assert [numbers.latest(label).number for label in ("first", "other")] == [0, 1]
+
+
+def test_publishing_costs_about_the_same_after_thousands_of_versions(tmp_path, numbers, monkeypatch):
+    def files_touched(history):
+        for number in range(numbers.latest().number + 1, history):
+            (tmp_path / "_versions" / f"{number}.json").write_text('{"label": "old", "attempt": "a", "report": {}}')
+        touched = []
+        with monkeypatch.context() as patch:
+            for name in ("is_file", "read_text", "names"):
+                patch.setattr(FileSystem, name, recording(getattr(FileSystem, name), touched))
+            assert numbers.publish_once(f"after-{history}", lambda draft: None).number == history
+        return sum(len(result) + 1 if isinstance(result, list) else 1 for _, result in touched)
+
+    assert files_touched(10) * 3 >= files_touched(5000)
+
+
 def test_copies_are_looked_for_only_in_the_days_of_the_new_rows(spark, tmp_path):
     def rows(start, end):
-        return spark.range(start, end).selectExpr("id", "date_add(DATE '2025-11-01', int(id / 10)) AS day")
+        return spark.range(start, end).selectExpr("id", "date_add(DATE '2025-11-01', int(id / 10)) AS event_date")
 
-    table = LogTable(spark, str(tmp_path), "id BIGINT, day DATE", partition_by="day")
-    table.store("first", rows(0, 25))
-    unseen = table.unseen(rows(22, 32), ["id"])
+    table = EventTable(spark, str(tmp_path), "id BIGINT, event_date DATE", keys=["id"])
+    table.append(rows(0, 25))
+    unseen = table.unseen(rows(22, 32), days_of(rows(22, 32)))
 
     assert sorted(row.id for row in unseen.collect()) == list(range(25, 32))
-    assert {file.split("/")[-2] for file in unseen.inputFiles()} == {"day=2025-11-03"}
-    assert table.read_days([]).isEmpty()
+    assert {file.split("/")[-2] for file in unseen.inputFiles()} == {"event_date=2025-11-03"}
+    assert table.read(days=[]).isEmpty()
 
 
 def test_a_missing_inventory_is_not_an_empty_one(spark, tmp_path):
@@ -104,8 +128,30 @@ def test_a_bucketed_inventory_merges_alike_without_being_shuffled(spark, tmp_pat
     assert "Exchange" not in down_to_the_inventory
 
 
-def test_bucket_counts_follow_the_size():
-    assert [buckets_for(size) for size in (1 << 30, 3 << 30, 1 << 50)] == [None, 32, 65536]
+def test_a_catalog_table_is_adopted_and_stays_readable_when_a_run_stops(spark, tmp_path):
+    name, original = "spark_catalog.default.adopted", str(tmp_path / "plain rows")
+    frame(spark, "inventory", [dashboard("old")]).write.saveAsTable(name, format="parquet", path=original)
+    audit, directory = frame(spark, "audit_log", [event("create", "new", "2025-11-01")]), frame(spark, "workspaces", [])
+
+    with pytest.raises(PySparkException):
+        sync_inventory(open_inventory(spark, f"table:{name}"), failing(audit), directory, RUN)
+    assert by_id(spark.table(name)).keys() == {"old"}
+    sync_inventory(open_inventory(spark, f"table:{name}"), audit, directory, RUN)
+
+    assert by_id(spark.table(name)).keys() == {"old", "new"}
+    assert by_id(spark.read.parquet(original)).keys() == {"old"}
+    assert len(open_inventory(spark, f"table:{name}").versions()) == 2
+    copy = create_inventory(spark, "table:copy_of_adopted", start_from=f"table:{name}")
+    assert by_id(copy.read()) == by_id(spark.table("copy_of_adopted")) == by_id(spark.table(name))
+    with pytest.raises(FileNotFoundError):
+        open_inventory(spark, "table:mistyped")
+
+
+def test_landing_a_day_again_clears_it_if_it_is_empty_now(spark, tmp_path):
+    monday, tuesday = event("create", "a", "2025-11-03"), event("create", "b", "2025-11-04")
+    land_events(str(tmp_path), frame(spark, "audit_log", [monday, tuesday]))
+    land_events(str(tmp_path), frame(spark, "audit_log", [monday]), (date(2025, 11, 4), date(2025, 11, 5)))
+    assert by_id(landed_events(spark, str(tmp_path)).read()).keys() == {"a"}
 
 
 def test_landing_again_replaces_only_the_days_it_covers(spark, tmp_path):
