@@ -39,6 +39,7 @@ _FURNITURE_WORDS = frozenset(
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_STATE_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAX_DEPTH = 100
 
@@ -149,10 +150,13 @@ class _TreeBuilder(HTMLParser):
 
 
 def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[list[str], bool, bool]:
-    """The words that name an element, whether any word declares it furniture, and whether it is hidden."""
+    """The words that name an element, whether any word declares it furniture, and whether it is hidden.
+
+    Names such as ``has-sidebar`` say what an element holds or is about, not what it is, and are left out.
+    """
     values = {name: value or "" for name, value in attributes}
     classes, ids, roles = (
-        [word.lower() for word in _NAME_WORD.findall(values[name])] if name in values else []
+        [word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", values[name]))] if name in values else []
         for name in ("class", "id", "role")
     )
     is_hidden = "hidden" in values or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))

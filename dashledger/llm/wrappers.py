@@ -17,7 +17,9 @@ _MAX_SIBLING_LABELS = 100
 
 # A child is entered if it has this share of the varying text; the child with the headline needs less.
 _DOMINANT_SHARE, _HEADLINE_SHARE = 0.6, 0.25
+
 _MAX_LINK_SHARE = 0.6
+_MIN_TEMPLATE_SHARE = 0.1
 
 
 class _Slot:
@@ -32,15 +34,16 @@ class _Slot:
         self.template: set[str] = set()
         self.varying_chars = 0.0
 
-    def settle(self, constant_share: float) -> None:
+    def settle(self, constant_share: float, all_pages: int) -> None:
         """Decide, here and below, which texts are constant and how much other text a page has on average."""
-        # Two pages may share a paragraph by chance, but hardly a whole slot.
-        needed = max(constant_share * len(self.pages), 2 if set(self.texts.values()) == {len(self.pages)} else 3)
+        # A few pages may share a paragraph by chance. If two are all there is, only a whole slot is trusted.
+        is_whole_slot = set(self.texts.values()) == {all_pages}
+        needed = max(constant_share * len(self.pages), _MIN_TEMPLATE_SHARE * all_pages, 2 if is_whole_slot else 3)
         self.template = {text for text, pages in self.texts.items() if pages >= needed}
         constant_chars = sum(len(text) * self.texts[text] for text in self.template)
         self.varying_chars = max(self.chars - constant_chars - self.link_chars, 0) / max(len(self.pages), 1)
         for child in self.children:
-            child.settle(constant_share)
+            child.settle(constant_share, all_pages)
 
 
 class _Part:
@@ -82,7 +85,7 @@ def extract_articles(pages: Sequence[str], constant_share: float) -> list[str]:
         tree = _Part((), [root])
         _absorb(wrapper, tree, _simple_tree_matching(wrapper, tree)[1], _identity(tree, title))
         trees.append(tree)
-    wrapper.settle(constant_share)
+    wrapper.settle(constant_share, len(wrapper.pages))
     return ["\n\n".join(block.text for block in sorted(_content(tree))) for tree in trees]
 
 

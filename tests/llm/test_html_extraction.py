@@ -22,7 +22,7 @@ LAYOUTS = {
         <p>Thank you for reading The Site.</p><div>{links}</div></div><div><p>{noise}</p>{links}</div></div>
         <div>{comments}</div><div>{legal}</div>""",
     "headline apart": """<div class="x1">{links}</div><div class="q"><h1>{title}</h1></div>
-        <div class="z">{paragraphs}</div><div class="y">{noise}</div><div class="w">{legal}</div>""",
+        <div class="z has-comments tag-social">{paragraphs}</div><div class="y">{noise}</div><div class="w">{legal}</div>""",
     "table in a form": """<form><div class="has-sidebar"><table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}
         <td>{noise}<tr><td>{legal}</table></div></form>""",
 }
@@ -71,6 +71,11 @@ def test_copies_do_not_turn_their_article_into_template():
     assert extract_articles([copy[0]] * 20 + [other[0]], 0.8) == [copy[1]] * 20 + [other[1]]
 
 
+def test_a_heading_that_two_articles_happen_to_share_stays():
+    htmls = [f"<article><p>story {number}</p>{'<h2>Summary</h2>' * (number < 2)}</article>" for number in range(9)]
+    assert extract_articles(htmls, 0.8)[1:3] == ["story 1\n\nSummary", "story 2"]
+
+
 def test_a_page_alone_keeps_every_kind_of_block():
     page = """<nav>Home</nav><article>Lead<h2>A &amp; B&#33;</h2><p>one <b>t</b>wo\n <a href="/">three</a><br>four
         <p>five<ul><li>six<li>seven</ul>
