@@ -31,7 +31,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
         raise ValueError("a window needs at least one word")
     texts = texts_of(documents)
     buckets = postings.bucket_count(texts)
-    windows = texts.mapInArrow(
+    # Where a posting goes depends on its batch, so a task that is run again must form the same batches.
+    windows = texts.sortWithinPartitions("doc_id").mapInArrow(
         partial(_window_postings, window=window, buckets=buckets),
         f"{postings.PACKED}, hashes array<long>, is_repeat array<boolean>",
     )

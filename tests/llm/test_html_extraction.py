@@ -22,7 +22,8 @@ LAYOUTS = {
         <p>Thank you for reading The Site.</p><div>{links}</div></div><div><p>{noise}</p>{links}</div></div>
         <div>{comments}</div><div>{legal}</div>""",
     "headline apart": """<div class="x1">{links}</div><div class="q"><h1>{title}</h1></div>
-        <div class="z has-comments tag-social">{paragraphs}</div><div class="y">{noise}</div><div class="w">{legal}</div>""",
+        <div class="z has-comments tag-social">{paragraphs}</div>
+        <div class="y">{noise}</div><div class="w">{legal}</div>""",
     "table in a form": """<form><div class="has-sidebar"><table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}
         <td>{noise}<tr><td>{legal}</table></div></form>""",
 }

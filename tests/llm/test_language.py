@@ -4,7 +4,8 @@ from dashledger.llm.language import identify_languages, train_language_model
 from dashledger.llm.queries import document_languages
 from tests.llm.corpus import by_id, documents, sample, twice
 
-ENGLISH, RUSSIAN = "the weather is rather fine this morning", "сегодня утром стоит хорошая погода"
+ENGLISH = "the weather is rather fine this morning"
+RUSSIAN = "сегодня утром стоит хорошая погода"
 
 
 def test_accuracy_on_held_out_documents(spark, sample_dir):
