@@ -24,12 +24,12 @@ def _checked(rows: str, run_dates: str) -> str:
     FROM counts LEFT JOIN summaries USING (run_date)"""
 
 
-def _alerted(rows: str, run_date: str) -> str:
+def _alerted(rows: str, run_date: str, rules: str = "alert_rules") -> str:
     return f"""
     SELECT alert_name, row_number() OVER (PARTITION BY alert_name ORDER BY create_time DESC, dashboard_id) AS row_no,
            dashboard_id, creator_user_name AS creator, workspace_name,
            strftime(timezone('UTC', create_time), '%Y-%m-%d %H:%M') AS created_at
-    FROM ({rows}) JOIN alert_rules USING (workspace_environment)
+    FROM ({rows}) JOIN {rules} USING (workspace_environment)
     WHERE lifecycle_status = 'ACTIVE' AND create_time IS NOT NULL AND {_INSERT_DAY} = DATE '{run_date}'"""
 
 
@@ -84,6 +84,17 @@ ALERT_ROWS = _alerted("FROM inventory", "2025-10-29")
 
 DAILY_SYNC_TO_ALERTS = _alerted(DAILY_SYNC, "2025-11-05")
 
+_DEFAULT_RULES = """(
+    VALUES ('Prod_Dashboard_Alert', 'Production'), ('Cat_Dashboard_Alert', 'Test'),
+           ('Dev_Dashboard_Alert', 'Dev'), ('Sit_Dashboard_Alert', 'SIT')) rules(alert_name, workspace_environment)"""
+
+# All columns of ``daily_run_by_name`` but the body.
+MORNING_MESSAGE_LISTS = f"""
+SELECT alert_name, DATE '2025-11-05' AS run_date, 'duty@corp.example' AS subscriber,
+       count(*) OVER (PARTITION BY alert_name) AS row_count, alert_name || ' - TRIGGERED' AS subject,
+       * EXCLUDE (alert_name)
+FROM ({_alerted(DAILY_SYNC, "2025-11-05", _DEFAULT_RULES)})"""
+
 SEED_BACKFILL_ALERT_ROWS = _alerted(INITIAL_SETUP, "2025-11-05")
 
 ALERT_STATUS_HISTORY = _evaluated("inventory")

@@ -21,8 +21,8 @@ from dashledger.operators.alerts import (
     notified_rows,
     notify_always,
 )
-from dashledger.plans.alerts import alert_outbox, alert_outbox_later_run
-from dashledger.plans.alerts_sql import ALERT_RECIPIENTS, LATER_RECIPIENTS
+from dashledger.plans.alerts import alert_outbox, alert_outbox_later_run, daily_run_by_name
+from dashledger.plans.alerts_sql import ALERT_RECIPIENTS, LATER_RECIPIENTS, MORNING_MESSAGE_LISTS
 from dashledger.sources.inputs import Inputs
 from tests.support import assert_matches_sql, at, bag, crash_after_next_write, dashboard, frame, rule
 
@@ -65,6 +65,12 @@ def test_a_later_run_queues_only_what_is_new(spark, data_dir):
     assert_matches_sql(alert_outbox_later_run(spark, data_dir).drop("subject", "body"), data_dir, LATER_RECIPIENTS)
 
 
+def test_a_morning_run_queues_its_own_day_with_complete_lists(spark, data_dir):
+    queued = daily_run_by_name(spark, data_dir)
+    assert_matches_sql(queued.drop("body"), data_dir, MORNING_MESSAGE_LISTS)
+    assert queued.where(F.col("body").isNull() == (F.col("row_no") == 1)).isEmpty()
+
+
 def test_a_message_lists_what_the_full_list_begins_with(spark, sample_dir):
     inputs, backfill_day = Inputs(spark, sample_dir), date(2025, 9, 15)
     listed = alert_rows(inputs["inventory"], inputs["alert_rules"], backfill_day).orderBy("row_no").collect()
