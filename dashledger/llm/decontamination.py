@@ -41,8 +41,8 @@ def find_benchmark_overlaps(
     ``min_item_words`` words is too common to be evidence. ``benchmark`` has ``item_id`` and ``text``.
 
     Returns ``doc_id``, ``item_id`` and the ``matched_words`` of their best alignment. Items with the same text go by
-    their smallest id, which may be null. Null and empty texts match nothing, repeated rows count once, other columns
-    are ignored, and an empty table on either side gives no rows.
+    their smallest id, which may be null. Null and empty texts match nothing, repeated rows count once, documents
+    without an id and other columns are ignored, and an empty table on either side gives no rows.
     """
     _require_lossless(masks, window, max_substitutions)
     _require_lossless(masks, min_item_words, 0)

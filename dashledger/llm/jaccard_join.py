@@ -49,7 +49,8 @@ def jaccard_join(
 
     Returns a row per document: ``doc_id``, ``n_shingles``, ``component_id``, which is the smallest id in its group,
     and ``n_links``, the number of other documents that it links with directly. Null and blank texts have no shingles
-    and link with nothing. Repeated rows count once, other columns are ignored, and an empty table gives no rows.
+    and link with nothing. Repeated rows count once, rows without an id and other columns are ignored, and an empty
+    table gives no rows.
     """
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("a shingle needs a word, and the similarity must be above 0 and at most 1")

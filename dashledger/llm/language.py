@@ -64,8 +64,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The likeliest language of each whole text, as ``lang_pred``, and its posterior probability, as ``score``.
 
     Returns a row per input row, repeated or not, with its ``doc_id``. A text that is null or has no letter, and any
-    text under a model without languages, gets ``und`` and 0. Ties go to the first language by code point. Other
-    columns are ignored, and an empty table gives no rows.
+    text under a model without languages, gets ``und`` and 0. Ties go to the first language by code point. Rows
+    without an id and other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(documents)
     if not model.languages:

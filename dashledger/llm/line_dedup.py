@@ -17,8 +17,9 @@ def drop_boilerplate_lines(
     compared without the white space around them. A line counts once per page, and blank lines always stay.
 
     Returns every input row with its cleaned ``text``, ``n_lines`` and ``n_lines_dropped``. Columns of those names are
-    replaced and all others pass through. A null text stays null and has no lines, but counts as a page. A page may
-    end up empty. Repeated rows count as so many pages, and an empty table gives no rows.
+    replaced and all others pass through. A null text stays null and has no lines, but counts as a page. So does a row
+    without an id, which stays as it is. A page may end up empty. Repeated rows count as so many pages, and an empty
+    table gives no rows.
     """
     pages = documents.select(
         "doc_id", (F.col(host) if isinstance(host, str) else host).alias("host"), F.col("text").cast("string")

@@ -43,8 +43,8 @@ def mix_sources(
 
     Returns a row per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` words and ``copies``. The
     result depends only on the rows and the ``seed``; ties go to the smaller id. Null and empty texts have size 0 and
-    are not taken. A null source is a source, one without a weight gets nothing, and a null preference is 0.
-    Repeated rows count once, other columns are ignored, and an empty table gives no rows.
+    are not taken. A null source is a source, one without a weight gets nothing, and a null preference is 0. Repeated
+    rows count once, rows without an id and other columns are ignored, and an empty table gives no rows.
     """
     sized = documents.select(
         "doc_id",
@@ -52,7 +52,7 @@ def mix_sources(
         F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
         F.least(F.greatest(F.lit(preference).cast("double"), F.lit(0.0)), F.lit(1.0)).alias("preference"),
     )
-    sized = store(sized.distinct(), "sizes")
+    sized = store(sized.dropna(subset="doc_id").distinct(), "sizes")
     sources = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"),
         F.try_divide(F.sum(F.col("size") * F.col("preference")), F.sum("size")).alias("usual_preference"),

@@ -69,8 +69,8 @@ def nearest_neighbours(
     about ``tile_values`` components of indexed vectors and as many of queries.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id. Vectors that are null,
-    empty or zero, or have a null or non-finite component, take no part. Shorter vectors are padded with zeros,
-    repeated rows count once, and an empty table gives no rows.
+    empty or zero, or have a null or non-finite component or no id, take no part. Shorter vectors are padded with
+    zeros, repeated rows count once, and an empty table gives no rows.
     """
     asked = store(_usable(queries).distinct(), "queries")
     indexed = store(_first_copies(_usable(vectors).distinct(), k + 1), "vectors")

@@ -25,7 +25,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     Returns a row per input row: ``doc_id``, ``n_words``, ``n_removed``, the maximal ``removed`` intervals in word
     positions from 0 with the end excluded, and the remaining ``text`` in its own layout. A null text is empty, and a
     text shorter than a window loses nothing. Rows that repeat an id are one document and take nothing from each
-    other. Other columns are ignored, and an empty table gives no rows.
+    other. Rows without an id and other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

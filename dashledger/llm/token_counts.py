@@ -36,7 +36,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     broadcast.
 
     Returns a row per input row, repeated or not: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``. Null and empty
-    texts count zero, texts of any length count whole, other columns are ignored, and an empty table gives no rows.
+    texts count zero, texts of any length count whole, rows without an id and other columns are ignored, and an empty
+    table gives no rows.
     """
     vocabulary = documents.sparkSession.sparkContext.broadcast(_load_vocabulary(tokenizer_file))
 

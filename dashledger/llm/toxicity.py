@@ -117,7 +117,7 @@ def tag_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float =
     Returns a row per input row, repeated or not: ``doc_id``; ``score``, the probability that the document is toxic;
     ``predicted``, 1 if that reaches ``threshold``; and the ``spans`` of consecutive tokens whose marginals reach it,
     in code points from 0 with the end excluded. Null texts and texts without tokens score like a text without a toxic
-    token. Other columns are ignored, and an empty table gives no rows.
+    token. Rows without an id and other columns are ignored, and an empty table gives no rows.
     """
     logit = sum(F.col("summary")[place] * float(factor) for place, factor in enumerate(model.coefficients))
     scored = _tag(texts_of(documents), model.weights, threshold).withColumn("score", 1 / (1 + F.exp(-logit)))
