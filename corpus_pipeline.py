@@ -1,8 +1,9 @@
 """From raw documents to a training mix: toxicity, boilerplate, near duplicates, benchmark passages, mixing.
 
 Each stage takes the documents that the stage before it kept. All but the last return the columns they were given,
-extra ones included. Null and empty texts pass every filter and are left out of the mix, repeated rows are judged
-alike, and an empty table gives an empty mix.
+extra ones included. Null and empty texts and rows without an id offend no filter but are left out of the mix.
+Repeated rows are judged alike until the near duplicates go, when one stays. Ties go to the smallest id, and an empty
+table gives an empty mix.
 """
 
 from pyspark.sql import DataFrame, SparkSession
