@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job has more generated classes than the default cache holds, and streams need them again each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes a plan anew after every stage. The long form takes about a tenth of the time spent planning.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

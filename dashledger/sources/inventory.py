@@ -96,7 +96,7 @@ class InventoryTable(KeyedTable):
         self._point_catalog()
 
     def rows_of(self, version: Version) -> DataFrame:
-        if version == self._named_version and not self.buckets:
+        if version == self._named_version == self.latest() and not self.buckets:
             return read_table(self.spark, CATALOG_PREFIX + self.catalog_name, self.schema)
         if version.label == CREATION:
             return read_table(self.spark, self._location(version), self.schema)
