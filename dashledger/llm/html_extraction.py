@@ -9,22 +9,21 @@ from dashledger.llm.wrappers import extract_articles
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
-# Even an empty page takes room in a task.
-_MIN_PAGE_BYTES = 1 << 10
-
 
 def host_of(url: Column | str) -> Column:
     """A URL's host in lower case, without user and port; empty if it has none."""
     return F.coalesce(F.regexp_extract(F.lower(F.trim(url)), _HOST, 1), F.lit(""))
 
 
-def extract_main_text(pages: DataFrame, constant_share: float = 0.8, cohort_bytes: int = 1 << 21) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, constant_share: float = 0.8, cohort_pages: int = 48, cohort_bytes: int = 1 << 23
+) -> DataFrame:
     """The article of every page, without menus, headers, footers, notices, adverts, forms and reader comments.
 
-    Each host is split at random into cohorts of about ``cohort_bytes``, so a host of any size spreads over the
-    cluster and every page takes part in inducing the wrapper that is applied to it. A text is template if it fills
-    the same slot on ``constant_share`` of the cohort's different pages. A page alone on its host has no template and
-    is judged by its markup and the spread of its text.
+    Each host is split at random into cohorts of about ``cohort_pages``, or fewer if they exceed ``cohort_bytes``, so
+    a host of any size spreads over the cluster and every page takes part in inducing the wrapper that is applied to
+    it. A text is template if it fills the same slot on ``constant_share`` of the cohort's different pages. A page
+    alone on its host has no template and is judged by its markup and the spread of its text.
 
     Returns a row per input row, repeated or not: ``page_id``, ``url`` and ``text``. Character references are decoded,
     white space in a block becomes one space, and blocks are joined by a blank line. Null or empty ``html`` gives an
@@ -32,8 +31,8 @@ def extract_main_text(pages: DataFrame, constant_share: float = 0.8, cohort_byte
     """
     hosted = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
     hosted = hosted.withColumn("host", host_of("url"))
-    weight = F.greatest(F.octet_length("html"), F.lit(_MIN_PAGE_BYTES))
-    cohorts = hosted.groupBy("host").agg(F.ceil(F.sum(weight) / cohort_bytes).alias("cohorts"))
+    needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
+    cohorts = hosted.groupBy("host").agg(F.ceil(needed).alias("cohorts"))
     large_hosts = store(cohorts.where(F.col("cohorts") > 1), "hosts")
     cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
 

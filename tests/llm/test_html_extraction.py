@@ -101,6 +101,6 @@ def test_odd_and_repeated_rows_and_a_host_in_many_cohorts(spark):
         ("https://long.example/", "<h2>a</h2><div>b</div>" * 20_000, "\n\n".join("ab" * 20_000)),
     ]
     table = pages(spark, [(number, url, page) for number, (url, page, _) in enumerate(hot + odd)])
-    found = by_id(extract_main_text(twice(table), cohort_bytes=300_000), repeats=2)
+    found = by_id(extract_main_text(twice(table)), repeats=2)
     assert [found[number].text for number in range(len(found))] == [text for _, _, text in hot + odd]
     assert extract_main_text(pages(spark, [])).isEmpty()
