@@ -101,7 +101,7 @@ class _TreeBuilder(HTMLParser):
         names, is_named_furniture, is_hidden = _read_attributes(attrs) if attrs else ((), False, False)
         _, element, is_unread = self._stack[-1]
         if is_block and element.depth < _MAX_DEPTH:
-            is_headline = tag == "header" and self._open_tags["article"] > 0
+            is_headline = tag == "header" and self._open_tags["article"] + self._open_tags["main"] > 0
             is_furniture = is_named_furniture or (tag in _FURNITURE_TAGS and not is_headline)
             element.children.append(Element(tag, (tag, *names), element.depth + 1, is_furniture))
             element = element.children[-1]

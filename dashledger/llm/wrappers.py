@@ -5,7 +5,7 @@ slots that it lacks. Text that recurs in a slot from page to page is template. T
 tree in which most of the varying text lies.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from operator import itemgetter
 
@@ -20,6 +20,7 @@ _DOMINANT_SHARE, _HEADLINE_SHARE = 0.6, 0.25
 
 _MAX_LINK_SHARE = 0.6
 _MIN_TEMPLATE_SHARE = 0.1
+_MAX_BYLINE_CHARS = 40
 
 
 class _Slot:
@@ -33,6 +34,13 @@ class _Slot:
         self.texts: Counter[str] = Counter()
         self.template: set[str] = set()
         self.varying_chars = 0.0
+        self.holds_comments = False
+
+    def walk(self) -> Iterator["_Slot"]:
+        """This slot and all below it."""
+        yield self
+        for child in self.children:
+            yield from child.walk()
 
     def settle(self, constant_share: float, all_pages: int) -> None:
         """Decide, here and below, which texts are constant and how much other text a page has on average."""
@@ -86,6 +94,7 @@ def extract_articles(pages: Sequence[str], constant_share: float) -> list[str]:
         _absorb(wrapper, tree, _simple_tree_matching(wrapper, tree)[1], _identity(tree, title))
         trees.append(tree)
     wrapper.settle(constant_share, len(wrapper.pages))
+    _mark_comments(wrapper)
     return ["\n\n".join(block.text for block in sorted(_content(tree))) for tree in trees]
 
 
@@ -135,6 +144,28 @@ def _absorb(slot: _Slot, part: _Part, pairs: tuple, page: tuple[str, ...]) -> No
         _absorb(child_slot, child, below, page)
 
 
+def _mark_comments(slot: _Slot) -> None:
+    """Find comments that no markup declares: signed records of one shape, of which pages have varying numbers."""
+    if slot.label[:1] == ("article",):
+        return
+    records = defaultdict(list)
+    for child in slot.children:
+        _mark_comments(child)
+        fields = [each for each in child.walk() if each.chars]
+        if child.label[0] == "div" and len(fields) > 1 and any(map(_is_byline, fields)):
+            records[tuple(each.label for each in child.walk())].append(child)
+    for alike in records.values():
+        if len({len(record.pages) for record in alike}) > 1:
+            others = [child for child in slot.children if child not in alike]
+            is_thread = not slot.chars and all(other.label[0] in ("h2", "h3", "h4", "form") for other in others)
+            for found in [slot, *alike] if is_thread else alike:
+                found.holds_comments = True
+
+
+def _is_byline(slot: _Slot) -> bool:
+    return slot.label[0] == "div" and slot.chars <= _MAX_BYLINE_CHARS * slot.texts.total()
+
+
 def _content(tree: _Part) -> list[Block]:
     """The blocks in the article's part of a page that are neither template nor lists of links."""
     _drop_furniture(tree, tree.chars)
@@ -148,11 +179,11 @@ def _content(tree: _Part) -> list[Block]:
 
 
 def _drop_furniture(part: _Part, page_chars: int) -> None:
-    """Adverts and comments vary too, so markup that declares them is believed, unless it wraps the page's heart."""
+    """Adverts and comments vary too, so what is declared or found to be such goes, unless it wraps the main part."""
     part.children = [
         child
         for child in part.children
-        if not child.is_furniture
+        if not (child.is_furniture or child.slot.holds_comments)
         or "main" in child.tags
         or (child.tag != "header" and "h1" in child.tags and 2 * child.chars > page_chars)
     ]

@@ -24,6 +24,8 @@ LAYOUTS = {
     "headline apart": """<div class="x1">{links}</div><div class="q"><h1>{title}</h1></div>
         <div class="z has-comments tag-social">{paragraphs}</div>
         <div class="y">{noise}</div><div class="w">{legal}</div>""",
+    "comments beside the text": """<main><header><h1>{title}</h1></header>{paragraphs}
+        <div class="t"><h3>{noise}</h3>{comments}</div></main>""",
     "table in a form": """<form><div class="has-sidebar"><table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}
         <td>{noise}<tr><td>{legal}</table></div></form>""",
 }
