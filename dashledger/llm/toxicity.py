@@ -139,7 +139,7 @@ def _fit_tagger(labelled: DataFrame, penalty: float, steps: int, shard_bytes: in
         return pa.table({"slot": np.append(np.arange(crf.TRANSITIONS), used + crf.TRANSITIONS), "weight": fitted})
 
     sharded = labelled.select("doc_id", "text", "spans", F.pmod(F.hash("doc_id"), F.lit(shards)).alias("shard"))
-    fits = sharded.groupBy("shard").applyInArrow(fit, "slot long, weight double")
+    fits = sharded.repartitionById(shards, "shard").groupBy("shard").applyInArrow(fit, "slot long, weight double")
     # A decimal sum does not depend on the order of the shards.
     total = F.sum(F.col("weight").cast("decimal(8, 5)")).cast("float")
     sums = fits.groupBy("slot").agg(total.alias("total"), F.count("*").alias("fits")).toArrow()
