@@ -1,14 +1,14 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 Rounds grow with the logarithm of a component's size. A node's neighbours are never gathered: each step is an
-aggregate, which tasks reduce before the shuffle, and a join, whose hot keys Spark can split.
+aggregate, which tasks reduce before the shuffle, and a join, whose hot keys are salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dashledger.llm.skew import join_salted
 from dashledger.llm.tables import store
-from dashledger.operators.ordering import join_null_safe
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -26,13 +26,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours on to its smallest one."""
-    onward = join_null_safe(links, _lowest_neighbours(links).withColumnRenamed("node", "root"), ["root"], "left")
+    onward = join_salted(links, _lowest_neighbours(links).withColumnRenamed("node", "root"), ["root"], "node", "left")
     return onward.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
-    joined = join_null_safe(links, _lowest_neighbours(links), ["node"])
+    joined = join_salted(links, _lowest_neighbours(links), ["node"], "root")
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dashledger.llm.hashing import BASE
 from dashledger.llm.ragged import from_lists, offsets_of, owners_of, reduce_each, to_lists
+from dashledger.llm.skew import join_salted
 from dashledger.llm.tables import store, texts_of
 from dashledger.llm.text import Tokens, text_batches
 
@@ -54,9 +55,9 @@ def find_benchmark_overlaps(
     suspects = store(texts.mapInArrow(partial(_seed_texts, masks=masks, known=known), _SEEDED), "suspects")
 
     verify = partial(_verify, window=window, max_substitutions=max_substitutions, min_item_words=min_item_words)
-    verified = _aligned_words(suspects, tests).mapInArrow(verify, "doc_id long, id long, matched_words long")
-    named = verified.join(items.select("id", "item_id"), "id")
-    return named.groupBy("doc_id", "item_id").agg(F.max("matched_words").alias("matched_words"))
+    aligned = _aligned_words(suspects, tests, items.select("id", "item_id"))
+    verified = aligned.mapInArrow(verify, aligned.select("doc_id", "item_id").schema.toDDL() + ", matched_words long")
+    return verified.groupBy("doc_id", "item_id").agg(F.max("matched_words").alias("matched_words"))
 
 
 def flag_contaminated(documents: DataFrame, overlaps: DataFrame) -> DataFrame:
@@ -134,19 +135,20 @@ def _seed_texts(
         yield pa.record_batch(seeded).filter(np.diff(offsets) > 0)
 
 
-def _aligned_words(suspects: DataFrame, tests: DataFrame) -> DataFrame:
+def _aligned_words(suspects: DataFrame, tests: DataFrame, item_ids: DataFrame) -> DataFrame:
     """For each alignment that a seed suggests, the words of the document and of the item that face each other."""
     in_documents = suspects.select(F.col("id").alias("doc_id"), F.inline("seeds"))
     in_items = tests.select("id", F.inline("seeds").alias("seed", "item_place"))
     shift = (F.col("place") - F.col("item_place")).cast("int")
-    hits = in_documents.join(in_items, "seed").select("doc_id", "id", shift.alias("shift")).distinct()
-    hits = hits.join(tests.select("id", F.col("words").alias("item_words")), "id")
+    hits = join_salted(in_documents, in_items, ["seed"], "doc_id").select("doc_id", "id", shift.alias("shift"))
+    item_words = tests.select("id", F.col("words").alias("item_words")).join(item_ids, "id")
+    hits = join_salted(store(hits.distinct(), "hits"), item_words, ["id"], "doc_id")
     hits = hits.join(suspects.select(F.col("id").alias("doc_id"), "words"), "doc_id")
     start, item_start = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
     length = F.greatest(F.least(F.size("words") - start, F.size("item_words") - item_start), F.lit(0))
     return hits.select(
         "doc_id",
-        "id",
+        "item_id",
         F.size("item_words").alias("item_length"),
         F.slice("words", start + 1, length).alias("words"),
         F.slice("item_words", item_start + 1, length).alias("item_words"),
@@ -165,5 +167,5 @@ def _verify(
         is_close[starts] = agreed[starts + window] - agreed[starts] >= window - max_substitutions
         matched = np.diff(agreed[offsets])
         is_whole = (matched == batch["item_length"].to_numpy()) & (matched >= min_item_words)
-        verdicts = batch.select(["doc_id", "id"]).append_column("matched_words", pa.array(matched))
+        verdicts = batch.select(["doc_id", "item_id"]).append_column("matched_words", pa.array(matched))
         yield verdicts.filter(is_whole | reduce_each(np.logical_or, is_close, offsets))

@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dashledger.llm.skew import join_salted
 from dashledger.llm.tables import store
 from dashledger.llm.wrappers import extract_articles
 
@@ -32,7 +33,7 @@ def extract_main_text(
     hosted = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
     hosted = hosted.withColumn("host", host_of("url"))
     needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
-    cohorts = hosted.groupBy("host").agg(F.ceil(needed).alias("cohorts"))
+    cohorts = hosted.groupBy("host").agg(F.ceil(needed).alias("cohorts"), F.count("*").alias("count"))
     large_hosts = store(cohorts.where(F.col("cohorts") > 1), "hosts")
     cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
 
@@ -42,5 +43,5 @@ def extract_main_text(
         return rows.select(["page_id", "url"]).append_column("text", [extract_articles(htmls, constant_share)])
 
     schema = f"page_id {hosted.schema['page_id'].dataType.simpleString()}, url string, text string"
-    in_cohorts = hosted.join(large_hosts, "host", "left").withColumn("cohort", cohort)
+    in_cohorts = join_salted(hosted, large_hosts, ["host"], "page_id", "left", large_hosts).withColumn("cohort", cohort)
     return in_cohorts.groupBy("host", "cohort").applyInArrow(extract, schema)

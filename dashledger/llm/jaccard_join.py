@@ -29,6 +29,7 @@ from dashledger.llm import postings
 from dashledger.llm.components import connected_components
 from dashledger.llm.divide_skip import InvertedIndex
 from dashledger.llm.ragged import from_lists, offsets_of, run_starts, sorted_distinct, to_lists
+from dashledger.llm.skew import join_salted
 from dashledger.llm.tables import store, texts_of
 from dashledger.llm.text import Words, text_batches
 from dashledger.llm.tiles import search_in_tiles
@@ -66,7 +67,7 @@ def jaccard_join(
     twins = store(_classes_of_twins(shared), "twins")
     found = store(_search(twins, threshold, tile_shingles), "found")
     members = sets.select("doc_id", "size", "fingerprint").distinct()
-    return members.join(_outcomes(shared, twins, found, threshold), "fingerprint", "left").select(
+    return join_salted(members, _outcomes(shared, twins, found, threshold), ["fingerprint"], "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -155,7 +156,7 @@ def _shared_shingles(classes: DataFrame, threshold: Fraction) -> DataFrame:
     held = classes.select("id", F.explode("shingles").alias("shingle"))
     frequencies = store(held.groupBy("shingle").count().where(F.col("count") > 1), "frequencies")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles")
-    ranked = held.join(frequencies, "shingle").groupBy("id").agg(rarest_first)
+    ranked = join_salted(held, frequencies, ["shingle"], "id", counts=frequencies).groupBy("id").agg(rarest_first)
     may_link = F.array_size("shingles") >= _at_least(threshold, F.col("size"))
     signature = F.unhex(F.md5(F.struct("size", "shingles").cast("string")))
     joined = classes.drop("shingles").join(ranked, "id", "left")
@@ -184,7 +185,7 @@ def _outcomes(shared: DataFrame, twins: DataFrame, found: DataFrame, threshold:
     )
     group = F.when(F.col("are_linked") | (F.col("links") > 0), F.coalesce("root", "node")).otherwise(F.col("id"))
     alike = F.when(F.col("are_linked"), F.col("twins")).otherwise(F.col("copies"))
-    return shared.join(groups, "signature", "left").select(
+    return join_salted(shared, groups, ["signature"], "id", "left").select(
         "fingerprint", group.alias("component_id"), (F.coalesce("links", F.lit(0)) + alike - 1).alias("n_links")
     )
 
@@ -214,10 +215,9 @@ def _search(twins: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFr
         .groupBy("shingle", "shard")
         .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
     )
-    queries = (
-        prefixes.select("id", "size", "weight", F.explode("asked").alias("shingle"))
-        .join(directory, "shingle")
-        .where((F.col("smallest") <= F.col("size")) & (F.col("largest") >= _at_least(threshold, F.col("size"))))
+    asked = prefixes.select("id", "size", "weight", F.explode("asked").alias("shingle"))
+    queries = join_salted(asked, directory, ["shingle"], "id").where(
+        (F.col("smallest") <= F.col("size")) & (F.col("largest") >= _at_least(threshold, F.col("size")))
     )
     entries = indexed.select("shard", F.lit(False).alias("is_query"), "id", "weight").union(
         queries.select("shard", F.lit(True), "id", "weight").distinct()

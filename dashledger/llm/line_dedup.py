@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dashledger.llm.skew import join_salted
 from dashledger.llm.tables import store
-from dashledger.operators.ordering import join_null_safe
 
 
 def drop_boilerplate_lines(
@@ -27,7 +27,7 @@ def drop_boilerplate_lines(
     lines = store(_line_places(pages), "lines")
     boilerplate = store(_frequent_lines(lines, pages, max_ratio, min_pages), "boilerplate")
     dropped = (
-        join_null_safe(lines, boilerplate, ["host", "line"], "left_semi")
+        join_salted(lines, boilerplate, ["host", "line"], "page", "left_semi", counts=boilerplate)
         .groupBy("doc_id")
         .agg(F.collect_set("place").alias("dropped"))
     )
@@ -43,10 +43,12 @@ def _line_places(pages: DataFrame) -> DataFrame:
 
 
 def _frequent_lines(lines: DataFrame, pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """The ``host`` and ``line`` of all boilerplate, with the ``count`` of its pages."""
     holders = lines.groupBy("host", "line").agg(F.count_distinct("page").alias("holders"))
-    totals = pages.groupBy("host").agg(F.count("*").alias("total"))
-    shares = join_null_safe(holders.where(F.col("holders") >= min_pages), totals, ["host"])
-    return shares.where(F.col("holders") / F.col("total") > max_ratio).select("host", "line")
+    totals = store(pages.groupBy("host").count(), "hosts")
+    shares = join_salted(holders.where(F.col("holders") >= min_pages), totals, ["host"], "line", counts=totals)
+    frequent = shares.where(F.col("holders") / F.col("count") > max_ratio)
+    return frequent.select("host", "line", F.col("holders").alias("count"))
 
 
 def _without_lines(documents: DataFrame, dropped: DataFrame) -> DataFrame:

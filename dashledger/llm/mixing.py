@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dashledger.llm.skew import join_salted
 from dashledger.llm.tables import store
 from dashledger.operators.ordering import join_null_safe, number_rows
 
@@ -59,11 +60,11 @@ def mix_sources(
     )
     weighted = join_null_safe(sources, weights.select("source", "weight"), ["source"], "left").fillna({"weight": 0})
     targets = _with_targets(store(weighted, "sources"), budget, max_copies)
-    chances = store(_with_chances(join_null_safe(sized, targets, ["source"]), max_copies), "chances")
+    chances = store(_with_chances(join_salted(sized, targets, ["source"], "doc_id"), max_copies), "chances")
 
     strata = ["source", "stratum"]
     ranked = number_rows(chances.withColumn("odds", _odds_ratio(seed)), strata, ["odds", "doc_id"], "rank")
-    drawn = join_null_safe(ranked, _sample_sizes(chances), strata, "left")
+    drawn = join_salted(ranked, _sample_sizes(chances), strata, "doc_id", "left", chances.groupBy(*strata).count())
     copies = F.coalesce(F.col("whole_copies") + (F.col("rank") <= F.col("sample_size")).cast("long"), F.lit(0))
     return drawn.select(
         "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies")

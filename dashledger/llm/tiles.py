@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dashledger.llm.skew import join_salted
 from dashledger.llm.tables import store
 
 
@@ -28,12 +29,14 @@ def search_in_tiles(
     grids = entries.groupBy("shard").agg(
         F.ceil(F.sum(F.when(~is_query, F.col("weight"))) / tile_weight).alias("index_parts"),
         F.ceil(F.sum(F.when(is_query, F.col("weight"))) / tile_weight).alias("query_parts"),
+        F.count("*").alias("count"),
     )
+    grids = store(grids.dropna(), "grids")
     own_parts = F.when(is_query, F.col("query_parts")).otherwise(F.col("index_parts"))
     other_parts = F.when(is_query, F.col("index_parts")).otherwise(F.col("query_parts"))
     own, other = F.pmod(F.xxhash64("id", "shard"), own_parts), F.col("other_part")
     placed = (
-        entries.join(store(grids.dropna(), "grids"), "shard")
+        join_salted(entries, grids, ["shard"], "id", counts=grids)
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
         .select(
             *entries.columns,
