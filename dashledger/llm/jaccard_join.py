@@ -30,7 +30,7 @@ from dashledger.llm.components import connected_components
 from dashledger.llm.divide_skip import InvertedIndex
 from dashledger.llm.ragged import from_lists, offsets_of, run_starts, sorted_distinct, to_lists
 from dashledger.llm.skew import join_salted
-from dashledger.llm.tables import store, texts_of
+from dashledger.llm.tables import one_row_per_id, store, texts_of
 from dashledger.llm.text import Words, text_batches
 from dashledger.llm.tiles import search_in_tiles
 
@@ -50,13 +50,13 @@ def jaccard_join(
 
     Returns a row per document: ``doc_id``, ``n_shingles``, ``component_id``, which is the smallest id in its group,
     and ``n_links``, the number of other documents that it links with directly. Null and blank texts have no shingles
-    and link with nothing. Repeated rows count once, rows without an id and other columns are ignored, and an empty
-    table gives no rows.
+    and link with nothing. Rows that repeat an id count once, with the text that sorts last. Rows without an id and
+    other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("a shingle needs a word, and the similarity must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10**6)
-    texts = texts_of(documents)
+    texts = one_row_per_id(texts_of(documents))
     private = store(_private_shingle_counts(texts, shingle_words), "private")
     sets = texts.join(private, "doc_id", "left").mapInArrow(
         partial(_describe_sets, shingle_words=shingle_words, threshold=threshold),
@@ -66,7 +66,7 @@ def jaccard_join(
     shared = store(_shared_shingles(store(_classes_of_copies(sets), "classes"), threshold), "shared")
     twins = store(_classes_of_twins(shared), "twins")
     found = store(_search(twins, threshold, tile_shingles), "found")
-    members = sets.select("doc_id", "size", "fingerprint").distinct()
+    members = sets.select("doc_id", "size", "fingerprint")
     return join_salted(members, _outcomes(shared, twins, found, threshold), ["fingerprint"], "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -137,11 +137,8 @@ def _describe_sets(
 def _classes_of_copies(sets: DataFrame) -> DataFrame:
     """One row per distinct set worth a search, with its smallest document as ``id`` and its number of ``copies``."""
     searched = sets.where(F.size("shingles") > 0)
-    counts = searched.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("doc_id"), F.count_distinct("doc_id").alias("copies")
-    )
-    keys = ["doc_id", "fingerprint"]
-    return searched.join(counts, keys).dropDuplicates(keys).withColumnRenamed("doc_id", "id")
+    counts = searched.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    return searched.join(counts.drop("fingerprint"), "doc_id").withColumnRenamed("doc_id", "id")
 
 
 def _at_least(share: Fraction, size: Column) -> Column:

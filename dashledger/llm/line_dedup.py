@@ -18,26 +18,28 @@ def drop_boilerplate_lines(
 
     Returns every input row with its cleaned ``text``, ``n_lines`` and ``n_lines_dropped``. Columns of those names are
     replaced and all others pass through. A null text stays null and has no lines, but counts as a page. So does a row
-    without an id, which stays as it is. A page may end up empty. Repeated rows count as so many pages, and an empty
-    table gives no rows.
+    without an id, which stays as it is. A page may end up empty. Rows that repeat an id count as so many pages,
+    each judged by its own host and text. An empty table gives no rows.
     """
-    pages = documents.select(
-        "doc_id", (F.col(host) if isinstance(host, str) else host).alias("host"), F.col("text").cast("string")
-    )
+    host, text = F.col(host) if isinstance(host, str) else host, F.col("text").cast("string")
+    edition = F.xxhash64(host, text).alias("edition")
+    pages = documents.select("doc_id", edition, host.alias("host"), text)
     lines = store(_line_places(pages), "lines")
     boilerplate = store(_frequent_lines(lines, pages, max_ratio, min_pages), "boilerplate")
     dropped = (
         join_salted(lines, boilerplate, ["host", "line"], "page", "left_semi", counts=boilerplate)
-        .groupBy("doc_id")
+        .groupBy("doc_id", "edition")
         .agg(F.collect_set("place").alias("dropped"))
     )
-    return _without_lines(documents, dropped)
+    # The input row travels as one struct, out of reach of clashing names.
+    rows = documents.select("doc_id", edition, F.struct("*").alias("row"))
+    return _without_lines(rows.join(dropped, ["doc_id", "edition"], "left"))
 
 
 def _line_places(pages: DataFrame) -> DataFrame:
     """The hash and place of every line that is not blank, and a ``page`` number that tells repeated rows apart."""
     numbered = pages.withColumn("page", F.monotonically_increasing_id())
-    lines = numbered.select("doc_id", "host", "page", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = numbered.select("*", F.posexplode(F.split("text", "\n")).alias("place", "line")).drop("text")
     content = F.btrim("line", F.lit(" \t\r\f\v"))
     return lines.where(content != "").withColumn("line", F.xxhash64(content))
 
@@ -51,13 +53,12 @@ def _frequent_lines(lines: DataFrame, pages: DataFrame, max_ratio: float, min_pa
     return frequent.select("host", "line", F.col("holders").alias("count"))
 
 
-def _without_lines(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Apply the ``dropped`` places. The input row travels as one struct, out of reach of clashing names."""
-    rows = documents.select(F.struct("*").alias("row")).join(dropped, F.col("row.doc_id") == F.col("doc_id"), "left")
+def _without_lines(rows: DataFrame) -> DataFrame:
+    """Unpack each ``row`` and take the lines at the ``dropped`` places out of its text."""
     text, lines = F.col("row.text").cast("string"), F.col("lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
     cleaned = F.array_join(F.transform(kept, lambda place: lines[place]), "\n")
-    columns = {name: F.col("row")[name] for name in documents.columns} | {
+    columns = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names} | {
         "text": F.when(F.col("dropped").isNull(), text).otherwise(cleaned),
         "n_lines": F.when(text != "", F.size(lines)).otherwise(0).cast("long"),
         "n_lines_dropped": F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"),

@@ -23,6 +23,21 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna(subset="doc_id")
 
 
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of rows that repeat an id, keep the one whose text sorts last. Rows without an id all stay.
+
+    The repeated ids are found first, from that column alone, so the other texts need not be shuffled.
+    """
+    ids = documents.select("doc_id").dropna()
+    repeated = store(ids.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return documents
+    is_repeated, row = documents["doc_id"] == repeated["doc_id"], F.col("row")
+    rivals = documents.join(repeated, is_repeated, "left_semi").select(F.struct("*").alias("row"))
+    chosen = rivals.groupBy("row.doc_id").agg(F.max_by(row, F.struct(row["text"], row.cast("string"))).alias("row"))
+    return documents.join(repeated, is_repeated, "left_anti").union(chosen.select("row.*"))
+
+
 def is_held_out() -> Column:
     """A fixed quarter of the documents, from which no model learns, so that models can be judged on it."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

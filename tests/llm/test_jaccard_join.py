@@ -76,6 +76,12 @@ def test_a_pair_at_the_threshold_links_and_one_below_does_not(spark):
     assert found == {0: (10, 0, 1), 1: (9, 0, 1), 2: (9, 2, 0), 3: (8, 3, 0)}
 
 
+def test_an_id_with_several_texts_is_one_document_with_the_last_of_them(spark):
+    early, late = " ".join(["a", *prose(1, 30)]), " ".join(["z", *prose(2, 30)])
+    table = documents(spark, [early, late, early]).union(documents(spark, [late, None]))
+    assert groups_of(jaccard_join(table)) == {0: (27, 0, 1), 1: (27, 0, 1), 2: (27, 2, 0)}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_join(documents(spark, [])).isEmpty()
 

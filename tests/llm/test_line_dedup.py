@@ -29,6 +29,13 @@ def test_a_line_goes_only_where_it_exceeds_its_hosts_ratio(spark):
     ]
 
 
+def test_rows_that_share_an_id_lose_only_their_own_boilerplate(spark):
+    site = documents(spark, ["Menu\nfirst", "Menu\nsecond", "Menu\nthird"], source=["a"] * 3)
+    others = documents(spark, ["keep\nboth", "Menu\nsecond"], source=["a", "b"])
+    cleaned = drop_boilerplate_lines(site.union(others)).select("doc_id", "text").collect()
+    assert sorted(cleaned) == [(0, "first"), (0, "keep\nboth"), (1, "Menu\nsecond"), (1, "second"), (2, "third")]
+
+
 def test_odd_and_repeated_rows_without_a_host(spark):
     many_lines = "\n".join(f"line {number}" for number in range(40_000))
     texts = [*odd_texts()[:3], f"Menu\n{many_lines}", "Menu"]
