@@ -13,7 +13,7 @@ from dashledger.llm.decontamination import find_benchmark_overlaps
 from dashledger.llm.jaccard_join import jaccard_join
 from dashledger.llm.line_dedup import drop_boilerplate_lines
 from dashledger.llm.queries import toxicity_model, training_mix
-from dashledger.llm.tables import read_corpus_table, store
+from dashledger.llm.tables import one_row_per_id, read_corpus_table, store
 from dashledger.llm.toxicity import tag_toxicity
 
 
@@ -39,7 +39,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group under a Jaccard similarity of 0.8 on shingles of five words."""
     groups = jaccard_join(docs, shingle_words=5, similarity=0.8)
-    return _without(docs, groups.where("doc_id != component_id")).dropDuplicates(["doc_id"])
+    return _without(one_row_per_id(docs), groups.where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
