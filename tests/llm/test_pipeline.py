@@ -46,5 +46,11 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert set(Counter(row.doc_id for row in mix).values()) == {1, 2}
 
 
+def test_near_duplicate_removal_keeps_the_judged_row_of_an_id_and_all_rows_without_one(spark):
+    rows = [("b", "one", 1), ("a", "two", 1), ("b", "two", 1), (None, "three", None), (None, "four", None)]
+    docs = spark.createDataFrame(rows, "source string, text string, doc_id long")
+    assert Counter(corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == Counter(rows[2:])
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents(spark, []), {}, [])).isEmpty()
