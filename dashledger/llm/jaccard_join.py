@@ -9,9 +9,7 @@ search in three steps, none of which can lose a link:
 3. Each set is indexed in one shard, chosen by its rarest shared shingle. It is sent as a query only to the shards
    that hold a smaller set with one of its rarest shingles.
 
-Each shard then answers its queries with DivideSkip. Links are counted and joined up where they are found, so a
-group of near copies leaves a task as a tree and never as all its pairs. Counting the links does take time in
-proportion to the pairs of near copies that are not twins; that work is spread over tiles of bounded size.
+Each shard then answers its queries with DivideSkip; see ``set_search``.
 """
 
 from collections.abc import Iterator
@@ -21,26 +19,24 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dashledger.functions.times import floor_div
 from dashledger.llm import postings
 from dashledger.llm.components import connected_components
-from dashledger.llm.divide_skip import InvertedIndex
-from dashledger.llm.ragged import from_lists, offsets_of, run_starts, sorted_distinct, to_lists
+from dashledger.llm.ragged import offsets_of, run_starts, sorted_distinct, to_lists
+from dashledger.llm.set_search import all_links, among_equals, at_least, connecting_links
 from dashledger.llm.skew import join_salted
 from dashledger.llm.tables import one_row_per_id, store, texts_of
 from dashledger.llm.text import Words, text_batches
-from dashledger.llm.tiles import search_in_tiles
-
-# Every set weighs at least this many shingles, which bounds the number of sets in a tile as well as its bytes.
-_MIN_WEIGHT = 512
-_FOUND = "id long, partner long, links long"
 
 
 def jaccard_join(
-    documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8, tile_shingles: int = 1 << 19
+    documents: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    tile_shingles: int = 1 << 19,
+    count_links: bool = True,
 ) -> DataFrame:
     """Group the documents whose shingle sets are linked by a chain of Jaccard similarities of ``similarity`` or more.
 
@@ -52,6 +48,9 @@ def jaccard_join(
     and ``n_links``, the number of other documents that it links with directly. Null and blank texts have no shingles
     and link with nothing. Rows that repeat an id count once, with the text that sorts last. Rows without an id and
     other columns are ignored, and an empty table gives no rows.
+
+    Counting the links takes time in proportion to the pairs of near copies that are not twins. With ``count_links``
+    off, ``n_links`` is left out and the groups are the same, but a large group of close copies costs linear time.
     """
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("a shingle needs a word, and the similarity must be above 0 and at most 1")
@@ -65,14 +64,17 @@ def jaccard_join(
     sets = store(sets, "sets")
     shared = store(_shared_shingles(store(_classes_of_copies(sets), "classes"), threshold), "shared")
     twins = store(_classes_of_twins(shared), "twins")
-    found = store(_search(twins, threshold, tile_shingles), "found")
+    search = all_links if count_links else connecting_links
+    found = store(search(twins, threshold, tile_shingles), "found")
     members = sets.select("doc_id", "size", "fingerprint")
-    return join_salted(members, _outcomes(shared, twins, found, threshold), ["fingerprint"], "doc_id", "left").select(
+    outcomes = _outcomes(shared, twins, found, threshold)
+    grouped = join_salted(members, outcomes, ["fingerprint"], "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return grouped if count_links else grouped.drop("n_links")
 
 
 def _shingle_sets(texts: list[bytes], shingle_words: int) -> list[np.ndarray]:
@@ -141,10 +143,6 @@ def _classes_of_copies(sets: DataFrame) -> DataFrame:
     return searched.join(counts.drop("fingerprint"), "doc_id").withColumnRenamed("doc_id", "id")
 
 
-def _at_least(share: Fraction, size: Column) -> Column:
-    return -floor_div(-size * share.numerator, share.denominator)
-
-
 def _shared_shingles(classes: DataFrame, threshold: Fraction) -> DataFrame:
     """Each distinct set with the ``shingles`` that others have too, rarest first, if they are enough for a link.
 
@@ -154,7 +152,7 @@ def _shared_shingles(classes: DataFrame, threshold: Fraction) -> DataFrame:
     frequencies = store(held.groupBy("shingle").count().where(F.col("count") > 1), "frequencies")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles")
     ranked = join_salted(held, frequencies, ["shingle"], "id", counts=frequencies).groupBy("id").agg(rarest_first)
-    may_link = F.array_size("shingles") >= _at_least(threshold, F.col("size"))
+    may_link = F.array_size("shingles") >= at_least(threshold, F.col("size"))
     signature = F.unhex(F.md5(F.struct("size", "shingles").cast("string")))
     joined = classes.drop("shingles").join(ranked, "id", "left")
     return joined.withColumns(
@@ -175,7 +173,7 @@ def _classes_of_twins(shared: DataFrame) -> DataFrame:
 def _outcomes(shared: DataFrame, twins: DataFrame, found: DataFrame, threshold: Fraction) -> DataFrame:
     """By fingerprint, ``component_id`` and ``n_links``. Twins have the same partners, but need not link themselves."""
     groups = (
-        twins.withColumn("are_linked", F.size(_prefix(_among_equals(threshold))) > 0)
+        twins.withColumn("are_linked", F.size("shingles") >= at_least(among_equals(threshold), F.col("size")))
         .select("signature", "are_linked", F.col("id").alias("node"), F.col("copies").alias("twins"))
         .join(found.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(found, "id", "partner"), "node", "left")
@@ -185,65 +183,3 @@ def _outcomes(shared: DataFrame, twins: DataFrame, found: DataFrame, threshold:
     return join_salted(shared, groups, ["signature"], "id", "left").select(
         "fingerprint", group.alias("component_id"), (F.coalesce("links", F.lit(0)) + alike - 1).alias("n_links")
     )
-
-
-def _among_equals(threshold: Fraction) -> Fraction:
-    """The share of its shingles that a set must have in common with a partner of its own size or more."""
-    return 2 * threshold / (1 + threshold)
-
-
-def _prefix(overlap: Fraction) -> Column:
-    """A set's rarest shared shingles, so many that a partner with that overlap has one of them in its own prefix."""
-    length = F.size("shingles") - _at_least(overlap, F.col("size")) + 1
-    return F.slice("shingles", 1, F.greatest(length, F.lit(0)).cast("int"))
-
-
-def _search(twins: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
-    """Rows of ``id``, a ``partner`` in the same group, and a part of the number of its ``links``."""
-    weight = F.greatest("size", F.lit(_MIN_WEIGHT))
-    prefixes = twins.withColumns(
-        {"weight": weight, "asked": _prefix(threshold), "offered": _prefix(_among_equals(threshold))}
-    )
-    total_weight = prefixes.agg(F.sum("weight")).first()[0] or 0
-    shards = max(4 * total_weight // tile_shingles, 4 * twins.sparkSession.sparkContext.defaultParallelism)
-    indexed = prefixes.where(F.size("offered") > 0).withColumn("shard", F.pmod(F.get("offered", 0), F.lit(shards)))
-    directory = (
-        indexed.withColumn("shingle", F.explode("offered"))
-        .groupBy("shingle", "shard")
-        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    )
-    asked = prefixes.select("id", "size", "weight", F.explode("asked").alias("shingle"))
-    queries = join_salted(asked, directory, ["shingle"], "id").where(
-        (F.col("smallest") <= F.col("size")) & (F.col("largest") >= _at_least(threshold, F.col("size")))
-    )
-    entries = indexed.select("shard", F.lit(False).alias("is_query"), "id", "weight").union(
-        queries.select("shard", F.lit(True), "id", "weight").distinct()
-    )
-    sets = twins.select("id", "size", "copies", "shingles")
-    search = partial(_search_tile, threshold=threshold)
-    return search_in_tiles(store(entries, "entries"), sets, sets, search, _FOUND, tile_shingles)
-
-
-def _search_tile(indexed: pa.Table, queries: pa.Table, threshold: Fraction) -> pa.Table:
-    """Link each query with the indexed sets that come before it by size and id, so each pair is seen once."""
-    indexed = indexed.sort_by([("size", "ascending"), ("id", "ascending")])
-    ids, sizes, copies = (indexed[name].to_numpy() for name in ("id", "size", "copies"))
-    index = InvertedIndex(*from_lists(indexed["shingles"]))
-    groups, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
-    shingles, offsets = from_lists(queries["shingles"])
-    answers = []
-    described = zip(*(queries[name].to_pylist() for name in ("id", "size", "copies")))
-    for (query_id, size, query_copies), query in zip(described, np.split(shingles, offsets[1:-1])):
-        required = -(-size * threshold.numerator // threshold.denominator)
-        first, same_size, larger = np.searchsorted(sizes, [required, size, size + 1])
-        stop = same_size + np.searchsorted(ids[same_size:larger], query_id)
-        found, overlaps = index.search(np.sort(query), required, first, stop)
-        found = found[overlaps * threshold.denominator >= (size + sizes[found] - overlaps) * threshold.numerator]
-        if len(found):
-            links[found] += query_copies
-            groups[np.isin(groups, groups[found])] = groups[found[0]]
-            answers.append((query_id, ids[found].min(), copies[found].sum()))
-    roots = ids.copy()
-    np.minimum.at(roots, groups, ids)
-    rows = np.vstack([np.column_stack([ids, roots[groups], links])[links > 0], *answers])
-    return pa.table({"id": rows[:, 0], "partner": rows[:, 1], "links": rows[:, 2]})

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dashledger.llm import set_search
 from dashledger.llm.components import connected_components
 from dashledger.llm.divide_skip import InvertedIndex
 from dashledger.llm.jaccard_join import jaccard_join
@@ -12,6 +13,7 @@ from dashledger.llm.queries import near_duplicate_groups
 from dashledger.llm.ragged import offsets_of
 from tests.llm import plain
 from tests.llm.corpus import by_id, documents, odd_texts, prose, sample_texts, twice
+from tests.support import recording
 
 _sets = st.sets(st.integers(0, 11), min_size=1) | st.sets(st.integers(0, 39), max_size=4).map(set(range(40)).difference)
 
@@ -70,6 +72,33 @@ def test_a_huge_group_of_form_letters_is_not_compared_pair_by_pair(spark):
     assert found.groupBy("n_shingles", "component_id", "n_links").count().collect() == [(17, 0, 99_999, 100_000)]
 
 
+def test_groups_are_the_same_when_links_within_crowds_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(set_search, "CROWD_SETS", 4)
+    drifting = prose("drift", 300)
+    texts = [
+        *odd_texts()[:9],
+        *near_copies("close", 100, 200, 1),
+        *near_copies("loose", 300, 90, 3),
+        *(letter for length in (10, 14, 30) for letter in form_letters(length, 6)),
+        *(" ".join(drifting[start : start + 80]) for start in range(0, 60, 2)),
+    ]
+    random.Random(3).shuffle(texts)
+    found = jaccard_join(documents(spark, texts), tile_shingles=30_000, count_links=False)
+    assert groups_of(found) == {n: row[:2] for n, row in plain.jaccard_groups(dict(enumerate(texts)), 5, 0.8).items()}
+
+
+def test_the_members_of_a_crowd_are_not_searched_among_each_other(spark, monkeypatch):
+    searches, words = [], prose("crowd", 300)
+    monkeypatch.setattr(set_search, "search_in_tiles", recording(set_search.search_in_tiles, searches))
+    gaps = [(first, second) for first in range(0, 150, 3) for second in range(150, 300, 3)]
+    texts = [" ".join(word for place, word in enumerate(words) if place not in left_out) for left_out in gaps]
+    found = jaccard_join(documents(spark, texts), count_links=False)
+    assert found.groupBy("component_id").count().collect() == [(0, 2500)]
+    with_pilots, in_full = (arguments[0] for arguments, _ in searches)
+    assert with_pilots.where("NOT is_query").count() < 100
+    assert in_full.where("is_query").isEmpty()
+
+
 def test_a_pair_at_the_threshold_links_and_one_below_does_not(spark):
     texts = ["a b c d e f g h i j", "A b c d e f g h i", "k l m n o p q r s", "k l m n o p q r"]
     found = groups_of(jaccard_join(documents(spark, texts), shingle_words=1, similarity=0.9))
