@@ -38,7 +38,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group under a Jaccard similarity of 0.8 on shingles of five words."""
-    groups = jaccard_join(docs, shingle_words=5, similarity=0.8)
+    groups = jaccard_join(docs, shingle_words=5, similarity=0.8, count_links=False)
     return _without(one_row_per_id(docs), groups.where("doc_id != component_id"))
 
 
