@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dashledger.llm.hashing import mix
 from dashledger.llm.pstable import HashTables
-from dashledger.llm.ragged import from_lists, ranges, run_starts, to_lists
+from dashledger.llm.ragged import from_lists, offsets_of, owners_of, run_starts, to_lists
 from dashledger.llm.tables import store
 from dashledger.llm.tiles import search_in_tiles
 
@@ -27,6 +27,7 @@ _MAX_HASHES = 24
 _MAX_PROBES = 128
 _MIN_SHARDS_PER_TABLE = 4
 _POINTS_PER_STEP = 256
+_PRODUCTS_PER_STEP = 1 << 23
 _ENTRIES = "shard long, is_query boolean, id long, weight int, buckets array<long>"
 _CANDIDATES = "query_id long, vec_id long, score double"
 
@@ -186,23 +187,48 @@ def _rerank(indexed: pa.Table, queries: pa.Table, space: _Space, k: int) -> pa.T
     keys = from_lists(indexed["buckets"])[0]
     order = np.argsort(keys)
     keys, ids, vectors = keys[order], indexed["id"].to_numpy()[order], space.matrix(indexed["vector"])[order]
-    probed, offsets = from_lists(queries["buckets"])
+    # A query's own rows may be among its best, and are no answers.
+    wanted = k + np.unique(ids, return_counts=True)[1].max()
+    answers, step = [], max(_PRODUCTS_PER_STEP // len(ids), 1)
+    for start in range(0, len(queries), step):
+        some = queries[start : start + step]
+        query_ids, points = some["id"].to_numpy(), space.matrix(some["vector"])
+        askers, rows = _shortlist(keys, vectors, some["buckets"], points, wanted, space.radius)
+        is_other = ids[rows] != query_ids[askers]
+        askers, rows = askers[is_other], rows[is_other]
+        # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
+        pieces = np.array_split(np.arange(len(rows)), len(rows) // _POINTS_PER_STEP + 1)
+        scores = np.concatenate([(points[askers[piece]] * vectors[rows[piece]]).sum(axis=1) for piece in pieces])
+        ranks = np.arange(len(askers)) - np.searchsorted(askers, askers)
+        best = np.lexsort((ids[rows], -scores, askers))[ranks < k]
+        found = {"query_id": query_ids[askers[best]], "vec_id": ids[rows[best]], "score": scores[best]}
+        answers.append(pa.table(found))
+    return pa.concat_tables(answers)
+
+
+def _shortlist(
+    keys: np.ndarray, vectors: np.ndarray, probes: pa.ChunkedArray, points: np.ndarray, count: int, radius: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a point and a row in its buckets, in order of the points: its ``count`` best, and those within rounding.
+
+    The rows are sorted by their bucket ``keys``. Each bucket meets all its visitors in one matrix product.
+    """
+    probed, offsets = from_lists(probes)
     starts = np.searchsorted(keys, probed)
     lengths = np.searchsorted(keys, probed, side="right") - starts
-    query_ids, found, found_scores = queries["id"].to_numpy(), [], []
-    for query_id, query, first, stop in zip(query_ids, space.matrix(queries["vector"]), offsets, offsets[1:]):
-        rows = ranges(starts[first:stop], lengths[first:stop])
-        rows = rows[ids[rows] != query_id]
-        # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-        scores = np.einsum("rd,d->r", vectors.take(rows, axis=0), query)
-        best = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(rows) > k else np.arange(len(rows))
-        best = best[np.lexsort((ids[rows[best]], -scores[best]))[:k]]
-        found.append(ids[rows[best]])
-        found_scores.append(scores[best])
-    return pa.table(
-        {
-            "query_id": np.repeat(query_ids, [len(some) for some in found]),
-            "vec_id": np.concatenate(found),
-            "score": np.concatenate(found_scores),
-        }
-    )
+    askers, places = owners_of(offsets), offsets_of(lengths)
+    products = np.empty(places[-1])
+    hits = np.flatnonzero(lengths)
+    hits = hits[np.argsort(starts[hits])]
+    for visits in np.split(hits, np.flatnonzero(run_starts(starts[hits])))[1:]:
+        bucket = vectors[starts[visits[0]] :][: lengths[visits[0]]]
+        products[places[visits, None] + np.arange(len(bucket))] = points[askers[visits]] @ bucket.T
+    margins = 4 * points.shape[1] * np.finfo(float).eps * radius * np.linalg.norm(points, axis=1)
+    kept = []
+    for (first, stop), margin in zip(itertools.pairwise(places[offsets].tolist()), margins):
+        own = products[first:stop]
+        least = np.partition(own, -count)[-count] - margin if len(own) > count else -np.inf
+        kept.append(first + np.flatnonzero(own >= least))
+    kept = np.concatenate(kept)
+    visits = np.searchsorted(places, kept, side="right") - 1
+    return askers[visits], starts[visits] + kept - places[visits]
