Choose sets on narrow rows before moving texts and shingles

Symptom: op9 (near_duplicate_groups) wrote and read 2,826 MB of shuffle for 0.51 GB of documents, 5.55 times its input.
Evidence: Bulky columns moved before it was known that they were needed: 563 MB of texts to meet one count each, 213 MB to pick one of each set of copies, and 448 MB to load search tiles, with every shingle list joined twice.
Fix: Pick candidates and copies from ids, sizes and fingerprints, list shingles only for those, join the lists to the tiles once, and skip shards whose first common shingle comes too late for a link. Shingles are counted one file per task so that task memory does not rise.
Effect: at 0.6 GB of input CPU 781 -> 802 s, shuffle 2.37 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.84 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5022 -> 4455 s, shuffle 37.71 -> 25.72 GB, spill 3.34 -> 0.00 GB, read 36.97 -> 30.16 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 0.6 GB of input CPU 751 -> 579 s, shuffle 0.84 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.87 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 135 -> 134 MB.

@@ -9,7 +9,8 @@ search in three steps, none of which can lose a link:
 3. Each set is indexed in one shard, chosen by its rarest shared shingle. It is sent as a query only to the shards
    that hold a smaller set with one of its rarest shingles.
 
-Each shard then answers its queries with DivideSkip; see ``set_search``.
+Which documents are searched is decided on ids, sizes and fingerprints, and only their shingles are stored. Each shard
+then answers its queries with DivideSkip; see ``set_search``.
 """
 
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from dashledger.llm.components import connected_components
 from dashledger.llm.ragged import offsets_of, run_starts, sorted_distinct, to_lists
 from dashledger.llm.set_search import all_links, among_equals, at_least, connecting_links
 from dashledger.llm.skew import join_salted
-from dashledger.llm.tables import one_row_per_id, store, texts_of
+from dashledger.llm.tables import one_file_per_task, one_row_per_id, store, texts_of
 from dashledger.llm.text import Words, text_batches
 
 
@@ -56,13 +57,18 @@ def jaccard_join(
         raise ValueError("a shingle needs a word, and the similarity must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10**6)
     texts = one_row_per_id(texts_of(documents))
-    private = store(_private_shingle_counts(texts, shingle_words), "private")
-    sets = texts.join(private, "doc_id", "left").mapInArrow(
-        partial(_describe_sets, shingle_words=shingle_words, threshold=threshold),
-        "doc_id long, size long, fingerprint binary, shingles array<long>",
+    sets = texts.mapInArrow(
+        partial(_describe_sets, shingle_words=shingle_words),
+        "doc_id long, text_bytes long, size long, fingerprint binary",
     )
     sets = store(sets, "sets")
-    shared = store(_shared_shingles(store(_classes_of_copies(sets), "classes"), threshold), "shared")
+    private = _private_shingle_counts(texts, shingle_words, postings.bucket_count(sets, "text_bytes"))
+    candidates = store(_worth_a_search(sets, private, threshold), "candidates")
+    classes = store(_classes_of_copies(candidates), "classes")
+    searched = texts.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
+        partial(_list_shingles, shingle_words=shingle_words), "id long, shingles array<long>"
+    )
+    shared = store(_shared_shingles(classes, store(searched, "searched"), threshold), "shared")
     twins = store(_classes_of_twins(shared), "twins")
     search = all_links if count_links else connecting_links
     found = store(search(twins, threshold, tile_shingles), "found")
@@ -83,12 +89,11 @@ def _shingle_sets(texts: list[bytes], shingle_words: int) -> list[np.ndarray]:
     return [sorted_distinct(own) for own in np.split(hashes, offsets[1:-1])]
 
 
-def _private_shingle_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
+def _private_shingle_counts(texts: DataFrame, shingle_words: int, buckets: int) -> DataFrame:
     """How many shingles of each document nobody else has.
 
     Within its bucket a shingle goes by 32 bits. A collision makes it look shared, which only costs a search.
     """
-    buckets = postings.bucket_count(texts)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, contents in text_batches(batches, postings.TEXT_BYTES_PER_BATCH):
@@ -117,44 +122,52 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values[order[starts]], order[starts], np.diff(starts, append=len(values)) > 1
 
 
-def _describe_sets(
-    batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction
-) -> Iterator[pa.RecordBatch]:
-    """Each set's size and fingerprint, and its shingles if enough of them are shared for a link."""
+def _describe_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    """Each text's length, and its set's size and fingerprint."""
     for batch, texts in text_batches(batches):
         sets = _shingle_sets(texts, shingle_words)
-        sizes = np.array([len(own) for own in sets])
-        shared = sizes - batch["private"].fill_null(0).to_numpy()
-        may_link = shared * threshold.denominator >= sizes * threshold.numerator
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "size": sizes,
+                "text_bytes": [len(text) for text in texts],
+                "size": [len(own) for own in sets],
                 "fingerprint": [xxhash.xxh3_128_digest(own.tobytes()) for own in sets],
-                "shingles": to_lists(np.concatenate(sets)[np.repeat(may_link, sizes)], offsets_of(sizes * may_link)),
             }
         )
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    for batch, texts in text_batches(batches):
+        sets = _shingle_sets(texts, shingle_words)
+        shingles = to_lists(np.concatenate(sets), offsets_of([len(own) for own in sets]))
+        yield pa.record_batch({"id": batch["doc_id"], "shingles": shingles})
+
+
+def _worth_a_search(sets: DataFrame, private: DataFrame, threshold: Fraction) -> DataFrame:
+    """The documents that share enough of their shingles for a link."""
+    size = F.col("size")
+    may_link = (size > 0) & (size - F.zeroifnull("private") >= at_least(threshold, size))
+    return sets.join(private, "doc_id", "left").where(may_link).select("doc_id", "size", "fingerprint")
+
+
 def _classes_of_copies(sets: DataFrame) -> DataFrame:
-    """One row per distinct set worth a search, with its smallest document as ``id`` and its number of ``copies``."""
-    searched = sets.where(F.size("shingles") > 0)
-    counts = searched.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    return searched.join(counts.drop("fingerprint"), "doc_id").withColumnRenamed("doc_id", "id")
+    """One row per distinct set, with its smallest document as ``id`` and its number of ``copies``."""
+    return sets.groupBy("fingerprint", "size").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
 
 
-def _shared_shingles(classes: DataFrame, threshold: Fraction) -> DataFrame:
+def _shared_shingles(classes: DataFrame, searched: DataFrame, threshold: Fraction) -> DataFrame:
     """Each distinct set with the ``shingles`` that others have too, rarest first, if they are enough for a link.
 
     Twins have the same ``signature``. A set that cannot link has its fingerprint for a signature.
     """
-    held = classes.select("id", F.explode("shingles").alias("shingle"))
-    frequencies = store(held.groupBy("shingle").count().where(F.col("count") > 1), "frequencies")
+    held = searched.select("id", F.explode("shingles").alias("shingle"))
+    with one_file_per_task(searched.sparkSession):
+        frequencies = store(held.groupBy("shingle").count().where(F.col("count") > 1), "frequencies")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles")
     ranked = join_salted(held, frequencies, ["shingle"], "id", counts=frequencies).groupBy("id").agg(rarest_first)
     may_link = F.array_size("shingles") >= at_least(threshold, F.col("size"))
     signature = F.unhex(F.md5(F.struct("size", "shingles").cast("string")))
-    joined = classes.drop("shingles").join(ranked, "id", "left")
+    joined = classes.join(ranked, "id", "left")
     return joined.withColumns(
         {
             "signature": F.when(may_link, signature).otherwise(F.col("fingerprint")),

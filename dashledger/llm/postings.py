@@ -20,9 +20,9 @@ MIN_BUCKETS = 256
 PACKED = "bucket long, id_steps array<long>"
 
 
-def bucket_count(documents: DataFrame) -> int:
-    """How many buckets the postings of these documents need."""
-    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def bucket_count(documents: DataFrame, lengths: str | None = None) -> int:
+    """How many buckets the postings of these documents need. A column of ``lengths`` in bytes spares reading texts."""
+    text_bytes = documents.agg(F.sum(lengths or F.octet_length("text"))).first()[0] or 0
     return max(MIN_BUCKETS, text_bytes // TEXT_BYTES_PER_BUCKET)
 
 

@@ -79,9 +79,22 @@ def _prefix(overlap: Fraction) -> Column:
     return F.slice("shingles", 1, F.greatest(length, F.lit(0)).cast("int"))
 
 
+def _prefix_rows(sets: DataFrame, prefix: Column, threshold: Fraction) -> DataFrame:
+    """A row per ``shingle`` of each prefix. Its ``reach`` is the largest size of a partner that shares no rarer one.
+
+    Such a pair has at most the rest of the list in common, and threshold ``t`` asks for ``t / (1 + t)`` of both sizes.
+    """
+    counted = sets.withColumn("n_shared", F.size("shingles").cast("long"))
+    rows = counted.select("*", F.posexplode(prefix).alias("place", "shingle"))
+    rest = F.col("n_shared") - F.col("place")
+    both_sizes = floor_div(rest * (threshold.numerator + threshold.denominator), threshold.numerator)
+    return rows.withColumn("reach", both_sizes - F.col("size"))
+
+
 def _search(held: DataFrame, asking: DataFrame, threshold: Fraction, tile_shingles: int, one_way: bool) -> DataFrame:
     """Index the ``held`` sets, each crowd in a shard of its own, and look up the ``asking`` ones.
 
+    Every held set must be among the asking ones, which supply the shingles of both sides.
     ``one_way`` is for a self-join: a query meets only the sets before it by size and id, so each pair is seen once.
     """
     size, weight = F.col("size"), F.greatest("size", F.lit(_MIN_WEIGHT)).alias("weight")
@@ -91,21 +104,20 @@ def _search(held: DataFrame, asking: DataFrame, threshold: Fraction, tile_shingl
     home = F.when(F.col("crowd").isNull(), F.pmod(F.get(offered, 0), F.lit(shards))).otherwise(F.xxhash64("crowd"))
     indexed = held.where(F.size(offered) > 0).withColumn("shard", home)
     directory = (
-        indexed.withColumn("shingle", F.explode(offered))
+        _prefix_rows(indexed, offered, threshold)
         .groupBy("shingle", "shard", F.col("crowd").alias("held_crowd"))
-        .agg(F.min(size).alias("smallest"), F.max(size).alias("largest"))
+        .agg(F.min(size).alias("smallest"), F.max("reach").alias("held_reach"))
     )
-    asked = asking.select("id", size, "crowd", weight, F.explode(_prefix(threshold)).alias("shingle"))
-    least_size = F.col("smallest") if one_way else at_least(threshold, F.col("smallest"))
-    sizes_fit = (least_size <= size) & (F.col("largest") >= at_least(threshold, size))
+    asked = _prefix_rows(asking, _prefix(threshold), threshold).select("id", size, "crowd", weight, "shingle", "reach")
+    sizes_fit = (F.col("smallest") <= F.col("reach")) & (size <= F.col("held_reach"))
     is_own_crowd = (F.col("crowd") == F.col("held_crowd")).eqNullSafe(True)
     queries = join_salted(asked, directory, ["shingle"], "id").where(sizes_fit & ~is_own_crowd)
     entries = indexed.select("shard", F.lit(False).alias("is_query"), "id", weight).union(
         queries.select("shard", F.lit(True), "id", "weight").distinct()
     )
-    payloads = (side.select("id", "size", "copies", "shingles") for side in (held, asking))
+    payloads = asking.select("id", "size", "copies", "shingles")
     search = partial(_search_tile, threshold=threshold, one_way=one_way)
-    return search_in_tiles(store(entries, "entries"), *payloads, search, _FOUND, tile_shingles)
+    return search_in_tiles(store(entries, "entries"), payloads, None, search, _FOUND, tile_shingles)
 
 
 def _search_tile(indexed: pa.Table, queries: pa.Table, threshold: Fraction, one_way: bool) -> pa.Table:

@@ -1,5 +1,8 @@
 """The corpus tables, and the intermediate tables that operators store on the way."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from dashledger.sources.files import FileSystem
 from dashledger.sources.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COST_PER_FILE = "spark.sql.files.openCostInBytes"
+_BYTES_PER_TASK = "spark.sql.files.maxPartitionBytes"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +57,14 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
     finally:
         settings.set(_FREE_SHUFFLES, before)
+
+
+@contextmanager
+def one_file_per_task(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from packing several files into a task, for steps that need many times a file's size in memory."""
+    before = spark.conf.get(_COST_PER_FILE)
+    spark.conf.set(_COST_PER_FILE, spark.conf.get(_BYTES_PER_TASK))
+    try:
+        yield
+    finally:
+        spark.conf.set(_COST_PER_FILE, before)

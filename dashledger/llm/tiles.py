@@ -14,7 +14,7 @@ from dashledger.llm.tables import store
 def search_in_tiles(
     entries: DataFrame,
     index_payloads: DataFrame,
-    query_payloads: DataFrame,
+    query_payloads: DataFrame | None,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     tile_weight: int,
@@ -22,8 +22,9 @@ def search_in_tiles(
     """Call ``search(indexed, queries)`` so that each query meets each indexed row of its shards exactly once.
 
     ``entries`` has a row of ``shard``, ``is_query``, ``id`` and ``weight`` for everything that is indexed in a shard
-    or sent to it, and is read twice. The payloads hold the bulky columns by ``id``. Both sides of a shard are cut
-    into parts of about ``tile_weight``; a *tile* is one part of each. A hot shard thus becomes many tiles.
+    or sent to it, and is read twice. The payloads hold the bulky columns by ``id``; without ``query_payloads``, those
+    of the index serve both sides and are joined once. Both sides of a shard are cut into parts of about
+    ``tile_weight``; a *tile* is one part of each. A hot shard thus becomes many tiles.
     """
     is_query = F.col("is_query")
     grids = entries.groupBy("shard").agg(
@@ -49,8 +50,11 @@ def search_in_tiles(
         indexed, queries = tile.filter(pc.invert(tile["is_query"])), tile.filter(tile["is_query"])
         return search(indexed, queries) if len(indexed) and len(queries) else pa.table({})
 
-    payloads = index_payloads.withColumn("is_query", F.lit(False)).union(
-        query_payloads.withColumn("is_query", F.lit(True))
-    )
-    loaded = placed.join(payloads, ["id", "is_query"])
+    if query_payloads is None:
+        loaded = placed.join(index_payloads, "id")
+    else:
+        payloads = index_payloads.withColumn("is_query", F.lit(False)).union(
+            query_payloads.withColumn("is_query", F.lit(True))
+        )
+        loaded = placed.join(payloads, ["id", "is_query"])
     return loaded.groupBy("shard", "index_part", "query_part").applyInArrow(search_tile, schema)

@@ -1,9 +1,11 @@
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from dashledger.llm import set_search
 from dashledger.llm.components import connected_components
@@ -11,9 +13,10 @@ from dashledger.llm.divide_skip import InvertedIndex
 from dashledger.llm.jaccard_join import jaccard_join
 from dashledger.llm.queries import near_duplicate_groups
 from dashledger.llm.ragged import offsets_of
+from dashledger.llm.tables import one_file_per_task, store
 from tests.llm import plain
 from tests.llm.corpus import by_id, documents, odd_texts, prose, sample_texts, twice
-from tests.support import recording
+from tests.support import physical_plan, recording
 
 _sets = st.sets(st.integers(0, 11), min_size=1) | st.sets(st.integers(0, 39), max_size=4).map(set(range(40)).difference)
 
@@ -99,6 +102,49 @@ def test_the_members_of_a_crowd_are_not_searched_among_each_other(spark, monkeyp
     assert in_full.where("is_query").isEmpty()
 
 
+def test_shingles_are_stored_once_per_searched_set_and_joined_to_the_tiles_once(spark, monkeypatch):
+    writes, words = [], prose("copied", 60)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, writes))
+    texts = [" ".join(words)] * 20 + [" ".join(words[1:]), " ".join(prose("alone", 60)), None, ""]
+
+    found = jaccard_join(twice(documents(spark, {None: texts[0], **dict(enumerate(texts))})))
+
+    assert groups_of(found) == plain.jaccard_groups(dict(enumerate(texts)), 5, 0.8)
+    written = [(writer._df, path) for (writer, path), _ in writes]
+    assert {spark.read.parquet(path).count() for rows, path in written if "shingles" in rows.columns} == {2}
+    (search,) = (physical_plan(rows) for rows, _ in written if "partner" in rows.columns)
+    assert sum("FileScan" in step and "shingles#" in step for step in search.splitlines()) == 1
+
+
+def test_files_get_a_task_each_only_while_that_is_asked_for(spark):
+    stored = store(spark.range(100, numPartitions=20), "parts")
+    with one_file_per_task(spark):
+        assert stored.select("id").rdd.getNumPartitions() == 20
+    assert stored.select("id").rdd.getNumPartitions() < 20
+
+
+def test_a_set_is_not_sent_to_a_shard_whose_first_common_shingle_comes_too_late(spark, monkeypatch):
+    searches = []
+    monkeypatch.setattr(set_search, "search_in_tiles", recording(set_search.search_in_tiles, searches))
+    linked, alone = [range(100, 120), range(100, 121)], range(200, 220)
+    meeting_too_late = [range(304, 324), [*range(300, 305), *range(400, 415)]]
+    rows = [(n, len(own), 1, list(own)) for n, own in enumerate([*linked, alone, *meeting_too_late])]
+    sets = spark.createDataFrame(rows, "id long, size long, copies long, shingles array<long>")
+
+    found = set_search.all_links(sets, Fraction(4, 5), tile_shingles=30_000)
+
+    assert sorted(found.collect()) == [(0, 0, 1), (1, 0, 1)]
+    (entries,) = (arguments[0] for arguments, _ in searches)
+    assert sorted(row.id for row in entries.where("is_query").collect()) == [0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.75, 1])
+def test_small_sets_that_crowd_around_the_threshold_keep_every_link(spark, similarity):
+    texts = [" ".join(prose(n, 1 + n % 16, 16)) for n in range(300)]
+    found = jaccard_join(documents(spark, texts), shingle_words=1, similarity=similarity)
+    assert groups_of(found) == plain.jaccard_groups(dict(enumerate(texts)), 1, similarity)
+
+
 def test_a_pair_at_the_threshold_links_and_one_below_does_not(spark):
     texts = ["a b c d e f g h i j", "A b c d e f g h i", "k l m n o p q r s", "k l m n o p q r"]
     found = groups_of(jaccard_join(documents(spark, texts), shingle_words=1, similarity=0.9))
