@@ -3,10 +3,11 @@
 import hashlib
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 
-from dashledger.operators.changes import change_feed, new_images
+from dashledger.operators.changes import change_feed, inserted_rows, new_images
 from dashledger.operators.merge import (
     Pairing,
     merge_counts,
@@ -32,20 +33,24 @@ def run_label(job: str, run_time: datetime, variant: str | None = None) -> str:
     return label if variant is None else f"{label}-{hashlib.sha256(variant.encode()).hexdigest()[:12]}"
 
 
-def pairing_for(table: InventoryTable) -> Pairing:
+def pairing_for(table: InventoryTable, unknown: DataFrame | None = None) -> Pairing:
     """How changes meet a table. Buckets are joined where they lie, and a single join keeps each in one sorted file."""
-    return pair_with_snapshot if table.buckets else pair_with_changes
+    return pair_with_snapshot if table.buckets else partial(pair_with_changes, unknown=unknown)
 
 
-def store_merge(table: InventoryTable, draft: Draft, merge: Merge, rows: DataFrame) -> None:
+def store_merge(table: InventoryTable, draft: Draft, merge: Merge, rows: DataFrame, *totals: Column) -> None:
     """Merge rows into the draft's base and store the result. The counts are taken during the write.
 
-    With a change feed, the changes are stored first and the new rows are built from them, so the two agree.
+    With a change feed, the changes are stored first and the new rows are built from them, so the two agree. The
+    merge's trail then need not hold the untouched rows. Named aggregates over the new table go into the report.
     """
-    base, counts = table.align(draft.base.read()), Observation()
+    base, counts, summary = table.align(draft.base.read()), Observation(), Observation()
     trail = merge(base, table.align(rows)).observe(counts, *merge_counts())
     if table.change_feed:
-        changed = new_images(draft.attach(CHANGES, change_feed(trail)))
-        trail = replace_rows(base, table.align(changed), pairing_for(table))
-    draft.write(merged_rows(trail))
-    draft.report.update(counts.get)
+        feed = draft.attach(CHANGES, change_feed(trail))
+        trail = replace_rows(base, table.align(new_images(feed)), pairing_for(table, unknown=inserted_rows(feed)))
+    merged = merged_rows(trail)
+    draft.write(merged.observe(summary, *totals) if totals else merged)
+    draft.report.update(counts.get, total_rows=draft.report["total_rows"])
+    if totals:
+        draft.report.update(summary.get)

@@ -3,17 +3,21 @@
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dashledger.functions.times import instant
 from dashledger.jobs.merging import INCOMING, pairing_for, run_label, store_merge
-from dashledger.operators.sync import merge_audit, pending_changes, sync_cursor
+from dashledger.operators.merge import pair_touched
+from dashledger.operators.sync import cursor_at, cursor_of, merge_audit, pending_changes, sync_cursor
 from dashledger.schedule import HISTORY_FLOOR, as_utc, sync_times
 from dashledger.schemas import INVENTORY_COLUMNS
 from dashledger.sources.inventory import InventoryTable
 from dashledger.sources.versions import Draft, Version
 
+# In a sync's report: the cursor of the rows that it wrote.
+NEXT_CURSOR = "next_cursor_micros"
+
 
 def sync_inventory(
     table: InventoryTable,
@@ -22,19 +26,23 @@ def sync_inventory(
     run_time: datetime,
     floor: datetime = HISTORY_FLOOR,
     lookback: timedelta = timedelta(0),
+    known_cursor: datetime | None = None,
 ) -> Version:
     """Merge the events after the table's cursor, creating the table if need be.
 
     The cursor is the time of a past run, so an event that is stamped before it but delivered after it is
     never read. A ``lookback`` starts that much earlier, though not before the floor, to catch such events.
     They cannot undo a newer status, while events after the cursor take effect just as without a lookback.
+    A caller that has the table's current cursor can pass it as ``known_cursor``, which spares a scan.
     """
 
     def write(draft: Draft) -> None:
-        cursor = sync_cursor(draft.base.read(), floor)
+        cursor = known_cursor or sync_cursor(draft.base.read(), floor)
         start = max(cursor - lookback, min(cursor, as_utc(floor)))
         draft.report["cursor"] = str(start)
-        _merge_changes(table, draft, pending_changes(audit, directory, start, run_time), cursor if lookback else None)
+        changes = pending_changes(audit, directory, start, run_time)
+        next_cursor = F.unix_micros(cursor_of(floor)).alias(NEXT_CURSOR)
+        _merge_changes(table, draft, changes, next_cursor, late_until=cursor if lookback else None)
 
     if lookback < timedelta(0):
         raise ValueError("a negative lookback would skip events")
@@ -66,14 +74,22 @@ def catch_up(
 ) -> list[Version]:
     """Run the syncs of a range of days in order, each seeing only what had been delivered by its time.
 
-    Finished runs are skipped, so after a stop the same call resumes with the first unfinished one.
+    Finished runs are skipped, so after a stop the same call resumes with the first unfinished one. That run scans the
+    table for its cursor; each later one gets the cursor that the run before it took from the rows as it wrote them.
     """
-    return [
-        sync_inventory(table, audit.where(F.col("delivered_at") <= instant(run_time)), directory, run_time, floor)
-        for run_time in sync_times(first_day, last_day)
-    ]
-
-
-def _merge_changes(table: InventoryTable, draft: Draft, changes: DataFrame, late_until: datetime | None = None) -> None:
+    runs, cursor = [], None
+    for run_time in sync_times(first_day, last_day):
+        was_finished = table.latest(run_label("sync", run_time))
+        delivered = audit.where(F.col("delivered_at") <= instant(run_time))
+        run = sync_inventory(table, delivered, directory, run_time, floor, known_cursor=cursor)
+        cursor = None if was_finished else cursor_at(run.report[NEXT_CURSOR])
+        runs.append(run)
+    return runs
+
+
+def _merge_changes(
+    table: InventoryTable, draft: Draft, changes: DataFrame, *totals: Column, late_until: datetime | None = None
+) -> None:
     rows = draft.attach(INCOMING, changes.select(*INVENTORY_COLUMNS))
-    store_merge(table, draft, partial(merge_audit, late_until=late_until, pair=pairing_for(table)), rows)
+    pair = pair_touched if table.change_feed and not table.buckets else pairing_for(table)
+    store_merge(table, draft, partial(merge_audit, late_until=late_until, pair=pair), rows, *totals)

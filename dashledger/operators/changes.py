@@ -53,6 +53,11 @@ def new_images(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("change_type").isin(INSERT, POSTIMAGE)).drop("change_type")
 
 
+def inserted_rows(feed: DataFrame) -> DataFrame:
+    """The rows that a feed inserts."""
+    return feed.where(F.col("change_type") == INSERT).drop("change_type")
+
+
 def apply_changes(table: DataFrame, feed: DataFrame) -> DataFrame:
     """Bring a copy of the table up to date with a feed. Applying it twice does no harm.
 

@@ -25,7 +25,7 @@ UNCHANGED = "unchanged"
 # Gives a matched row's value from the stored and the incoming one. ``F.coalesce`` and ``F.greatest`` are rules.
 Rule = Callable[[Column, Column], Column]
 
-# Joins a table and incoming rows into their ``stored`` and ``incoming`` sides, keeping the unmatched rows of both.
+# Joins a table and incoming rows into their ``stored`` and ``incoming`` sides, as a rule with all rows of both.
 Pairing = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -54,18 +54,25 @@ def pair_with_snapshot(table: DataFrame, rows: DataFrame) -> DataFrame:
     return table.alias("stored").join(rows.alias("incoming"), stored(KEY) == incoming(KEY), "full")
 
 
-def pair_with_changes(table: DataFrame, rows: DataFrame) -> DataFrame:
+def pair_with_changes(table: DataFrame, rows: DataFrame, unknown: DataFrame | None = None) -> DataFrame:
     """Pairing for rows that concern part of the table. If Spark broadcasts them, the stored rows are not shuffled.
 
-    The rows are read more than once, so store them first, which also tells Spark their size.
+    The rows are read more than once, so store them first, which also tells Spark their size. The table is read a
+    second time to find the rows whose ids it lacks, unless these are given as ``unknown``.
     """
     joined = table.alias("stored").join(rows.alias("incoming"), stored(KEY) == incoming(KEY), "left")
-    unknown = rows.join(table.select(KEY).join(rows, KEY, "left_semi"), KEY, "left_anti")
+    if unknown is None:
+        unknown = rows.join(table.select(KEY).join(rows, KEY, "left_semi"), KEY, "left_anti")
     return joined.selectExpr("struct(stored.*) AS stored", "struct(incoming.*) AS incoming").union(
         unknown.select(F.lit(None).cast(table.schema), F.struct(*rows.columns))
     )
 
 
+def pair_touched(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairing that reads the table once and leaves out its untouched rows. It gives a change feed, but no new table."""
+    return pair_with_snapshot(table.join(rows, KEY, "left_semi"), rows)
+
+
 def upsert(
     table: DataFrame,
     rows: DataFrame,

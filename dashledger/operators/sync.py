@@ -31,9 +31,14 @@ def cursor_of(floor: datetime = HISTORY_FLOOR) -> Column:
     return F.coalesce(F.max(F.when(F.col("source") == AUDIT_LOG, F.col("seed_timestamp"))), instant(floor))
 
 
+def cursor_at(micros: int) -> datetime:
+    """A cursor from microseconds since 1970, the form in which it leaves Spark untouched by any time zone."""
+    return _EPOCH + timedelta(microseconds=micros)
+
+
 def sync_cursor(inventory: DataFrame, floor: datetime = HISTORY_FLOOR) -> datetime:
     """Where the next sync starts to read. The table itself is the only record of progress."""
-    return _EPOCH + timedelta(microseconds=inventory.agg(F.unix_micros(cursor_of(floor))).first()[0])
+    return cursor_at(inventory.agg(F.unix_micros(cursor_of(floor))).first()[0])
 
 
 def summarize_events(events: DataFrame, directory: DataFrame, run_time: datetime) -> DataFrame:

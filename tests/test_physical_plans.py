@@ -1,14 +1,16 @@
 """Properties of the plans that decide whether the jobs scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from dashledger.jobs import sync as sync_jobs
 from dashledger.jobs.alerts import queue_alerts
 from dashledger.jobs.seed import seed_inventory
-from dashledger.jobs.sync import sync_inventory
+from dashledger.jobs.sync import catch_up, sync_inventory
 from dashledger.operators.check import tier_messages
 from dashledger.operators.listing import parse_responses, response_items
 from dashledger.operators.paging import scan_listing
@@ -73,6 +75,16 @@ def test_a_small_sync_does_not_shuffle_the_stored_rows(inputs, written_plans, ch
     assert_not_shuffled_whole(written_plans(), "inventory.parquet")
 
 
+def test_catching_up_scans_once_for_the_cursor_and_once_for_each_feed_and_table(inputs, written_plans, monkeypatch):
+    cursor_scans = []
+    monkeypatch.setattr(sync_jobs, "sync_cursor", recording(sync_jobs.sync_cursor, cursor_scans))
+    table = stored_table(inputs, change_feed=True)
+    catch_up(table, inputs["audit_log"], inputs["workspaces"], TODAY - timedelta(days=1), TODAY)
+    scans = [len(re.findall("FileScan.*(inventory.parquet|/rows/version=)", plan)) for plan in written_plans()]
+    assert scans == [0, 1, 1] * 2
+    assert len(cursor_scans) == 1
+
+
 def test_a_later_stream_batch_shuffles_neither_the_table_nor_the_summaries(spark, tmp_path, inputs, written_plans):
     table = stored_table(inputs, change_feed=True)
     for action in ("create", "trash"):

@@ -15,7 +15,7 @@ from dashledger.jobs.workflows import install, sync_and_check
 from dashledger.operators.changes import apply_changes, as_of_version, change_feed, extend_periods
 from dashledger.operators.merge import merge_counts, merged_rows
 from dashledger.operators.sync import merge_audit, pending_changes, sync_cursor
-from dashledger.schedule import HISTORY_FLOOR
+from dashledger.schedule import HISTORY_FLOOR, sync_times
 from dashledger.sources.inputs import Inputs
 from dashledger.sources.inventory import InventoryTable, create_inventory
 from tests.support import at, bag, by_id, dashboard, event, failing, frame, page, response, stored_table, workspace
@@ -208,6 +208,34 @@ def test_catching_up_resumes_with_the_first_unfinished_run(spark, tmp_path, dire
     assert stamps == {"first": at("2025-11-01 12:00:46"), "slow": at("2025-11-03 13:00:46")}
 
 
+def test_catching_up_over_odd_rows_gives_what_separate_syncs_without_a_feed_give(spark, tmp_path, directory):
+    # Made-up damage: a row without an id, and an id that is stored twice.
+    stored = [dashboard(None, source="AUDIT_LOG"), dashboard("twice"), dashboard("twice"), dashboard("old")]
+    events = [
+        *[event("create", "new", "2025-11-02", email=None, workspace=None)] * 2,
+        *(event("trash", key, "2025-11-02") for key in ("old", "unknown", None)),
+    ]
+    audit, days = frame(spark, "audit_log", events), (date(2025, 11, 1), date(2025, 11, 3))
+    plain = stored_table(spark, tmp_path / "plain", stored)
+
+    runs = catch_up(stored_table(spark, tmp_path / "fed", stored, change_feed=True), audit, directory, *days)
+
+    for run, run_time in zip(runs, sync_times(*days), strict=True):
+        alone = sync_inventory(plain, audit.where(F.col("delivered_at") <= run_time), directory, run_time)
+        assert run.report == alone.report
+        assert bag(run.read()) == bag(alone.read())
+    assert [run.report["total_rows"] for run in runs] == [4, 5, 5]
+
+
+def test_catching_up_takes_no_cursor_from_a_run_that_had_finished_before(spark, tmp_path, directory):
+    table, first_day = InventoryTable(spark, str(tmp_path)), date(2025, 11, 1)
+    audit = frame(spark, "audit_log", [event("create", "between", "2025-11-01 15:00")])
+    catch_up(table, audit, directory, first_day, first_day)
+    sync_inventory(table, audit, directory, at("2025-11-01 18:00"))
+    _, second = catch_up(table, audit, directory, first_day, first_day + timedelta(days=1))
+    assert second.report["cursor"] == str(at("2025-11-01 18:00"))
+
+
 def test_an_installation_resumes_without_listing_again(spark, tmp_path, directory):
     table = InventoryTable(spark, str(tmp_path))
     audit = frame(spark, "audit_log", [event("create", "logged", T1)])
